@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.datetimes import hire_day
@@ -87,36 +87,39 @@ def _likeliest(scores: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def with_suggested_department(
-    records: DataFrame, hires: DataFrame, departments: DataFrame, jobs: DataFrame
-) -> DataFrame:
-    """Add ``suggested_id`` and ``confidence`` to records with ``job_id_value`` and ``datetime``.
+class DepartmentModel:
+    """Naive Bayes over the stored hires whose department and job exist.
 
-    This is naive Bayes over the stored hires whose department and job exist: how often a
-    department filled the job, weighed with how much it hires in the record's month. A job that
-    was never filled gets the largest department. Without such hires, both columns are null.
+    How often a department filled a job is weighed with how much it hires in a given month.
     """
-    counts = _with_hire_month(hires).groupBy("department_id", "job_id", "hire_month").count()
-    training = materialize(with_names(counts, departments, jobs).select(*counts.columns))
-    filled = training.groupBy("department_id", "job_id").agg(F.expr("sum(count) AS filled"))
-    seasons = training.groupBy("department_id").agg(
-        F.expr(_months("count")),
-        F.expr("sum(IF(hire_month > 0, count, 0)) AS dated"),
-        F.expr("sum(count) AS score"),
-    )
-    season = f"transform(months, n -> (n + {_MONTH_PRIOR}) / (dated + {12 * _MONTH_PRIOR}))"
-    scores = (
-        filled.join(seasons, "department_id")
-        .selectExpr("*", f"posexplode(array_prepend({season}, 1D)) AS (hire_month, likelihood)")
-        .withColumn("score", F.expr("filled * likelihood"))
-    )
-    model = _likeliest(scores, "job_id", "hire_month").withColumnRenamed("job_id", "job_id_value")
-    return (
-        _with_hire_month(records)
-        .join(model, ["job_id_value", "hire_month"], "left")
-        .withColumn("likeliest", F.coalesce("likeliest", _likeliest(seasons).scalar()))
-        .select(*records.columns, "likeliest.*")
-    )
+
+    def __init__(self, hires: DataFrame, departments: DataFrame, jobs: DataFrame):
+        counts = _with_hire_month(hires).groupBy("department_id", "job_id", "hire_month").count()
+        self._counts = materialize(with_names(counts, departments, jobs).select(*counts.columns))
+
+    def with_likeliest(self, records: DataFrame) -> DataFrame:
+        """Add ``likeliest`` to records that have ``job_id_value`` and ``datetime``.
+
+        It is a struct of ``suggested_id`` and ``confidence``, or null if the job was never filled.
+        """
+        filled = self._counts.groupBy("department_id", "job_id").agg(F.expr("sum(count) AS filled"))
+        seasons = self._counts.groupBy("department_id").agg(
+            F.expr(_months("count")), F.expr("sum(IF(hire_month > 0, count, 0)) AS dated")
+        )
+        season = f"transform(months, n -> (n + {_MONTH_PRIOR}) / (dated + {12 * _MONTH_PRIOR}))"
+        scores = (
+            filled.join(seasons, "department_id")
+            .selectExpr("*", f"posexplode(array_prepend({season}, 1D)) AS (hire_month, likelihood)")
+            .selectExpr("*", "job_id AS job_id_value", "filled * likelihood AS score")
+        )
+        keys = ["job_id_value", "hire_month"]
+        joined = _with_hire_month(records).join(_likeliest(scores, *keys), keys, "left")
+        return joined.select(*records.columns, "likeliest")
+
+    def largest(self) -> Column:
+        """The ``likeliest`` struct when nothing is known: the department with the most hires."""
+        sizes = self._counts.groupBy("department_id").agg(F.expr("sum(count) AS score"))
+        return _likeliest(sizes).scalar()
 
 
 def suggest_departments(
@@ -134,9 +137,12 @@ def suggest_departments(
         )
         .distinct()
     )
-    suggested = with_suggested_department(records, hires, departments, jobs)
-    return suggested.where("suggested_id IS NOT NULL").select(
-        "seq", "suggested_id", "confidence", "given_id"
+    model = DepartmentModel(hires, departments, jobs)
+    return (
+        model.with_likeliest(records)
+        .withColumn("likeliest", F.coalesce("likeliest", model.largest()))
+        .select("seq", "likeliest.*", "given_id")
+        .where("suggested_id IS NOT NULL")
     )
 
 

@@ -17,7 +17,7 @@ from hireledger.operators.admission import ID_EXISTS
 from hireledger.operators.changes import DETAILS
 from hireledger.operators.skew import join_lookup
 from hireledger.operators.validation import check_hires
-from hireledger.plans.models import with_suggested_department
+from hireledger.plans.models import DepartmentModel
 from hireledger.schemas import HIRES, INTEGER_FIELDS
 from hireledger.session import materialize
 from hireledger.sources.reject_log import logged_hires
@@ -173,10 +173,10 @@ def propose_repairs(
     filled = _filled_from_store(materialize(reformatted.drop("text", "day_first")), hires)
 
     with_job = with_computed(filled, job_id_value=integer_value("job_id"))
-    suggested = with_suggested_department(with_job, hires, departments, jobs).drop("job_id_value")
-    likely = is_blank("department_id") & (F.col("confidence") >= min_confidence)
-    guess = _fix("usual for the job", likely, F.expr("string(suggested_id)"))
-    proposals = _mended(suggested, department_id=guess).where("size(fixes) > 0")
+    suggested = DepartmentModel(hires, departments, jobs).with_likeliest(with_job)
+    likely = is_blank("department_id") & (F.col("likeliest.confidence") >= min_confidence)
+    guess = _fix("usual for the job", likely, F.expr("string(likeliest.suggested_id)"))
+    proposals = _mended(suggested.drop("job_id_value"), department_id=guess).where("size(fixes) > 0")
 
     shown = proposals.selectExpr(
         "* EXCEPT (reason)", "reason AS first_reason", f"struct({', '.join(HIRES.columns)}) AS proposed"

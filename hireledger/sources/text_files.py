@@ -83,7 +83,10 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
 
 
 def numbered_csv_records(lines: DataFrame) -> DataFrame:
-    """Like ``numbered_lines``, but lines broken inside a quoted field form one record."""
+    """Like ``numbered_lines``, but lines broken inside a quoted field form one record.
+
+    A quote that is never closed runs to the end of its file, not counting the last line end.
+    """
     placed, in_split = _in_reading_order(lines)
     steps = {
         "from_closed": ends_in_quotes("line"),

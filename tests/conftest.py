@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from hireledger import Store, build_session
+from hireledger import DEPARTMENTS, HIRES, JOBS, Store, build_session
 from tests import hostile
+from tests.helpers import frame
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +56,13 @@ def data_dir(request) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "tables"), str(tmp_path / "logs"))
+
+
+@pytest.fixture
+def stocked(spark, store) -> Store:
+    """A store with one made-up department, job and hire, each with id 1."""
+    with store.load() as load:
+        load.append(DEPARTMENTS, frame(spark, DEPARTMENTS, [(1, "Archives")]))
+        load.append(JOBS, frame(spark, JOBS, [(1, "Clerk")]))
+        load.append(HIRES, frame(spark, HIRES, [(1, "Ana Lind", "2021-01-05", 1, 1)]))
+    return store

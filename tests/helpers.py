@@ -1,6 +1,8 @@
 """Building small frames and comparing results."""
 
+import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -31,6 +33,19 @@ def frame(spark, schema: Table | str, rows):
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+@contextmanager
+def settings(spark, values: dict):
+    """Session settings that hold inside the block only."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
@@ -78,3 +93,25 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     got, wanted = _comparable(actual), _comparable(expected)
     unexpected, missing = list(got - wanted), list(wanted - got)
     assert not unexpected and not missing, f"unexpected {unexpected[:5]}, missing {missing[:5]}"
+
+
+def local_path(location: str) -> Path:
+    """A path that Spark reported, without its scheme."""
+    return Path(location.removeprefix("file:"))
+
+
+def log_text(store) -> list[str]:
+    """The lines of a store's reject log, read without Spark."""
+    files = (file for folder in store.log_folders() for file in local_path(folder).glob("part-*"))
+    return [line.decode() for file in sorted(files) for line in file.read_bytes().splitlines()]
+
+
+def ids(store, table: Table) -> list[int]:
+    """The ids in a table, in order and with any repeats."""
+    return sorted(row[0] for row in rows(store.read(table)))
+
+
+def request(request_id: int, table: Table, *records: tuple, at=datetime(2021, 1, 1)) -> tuple:
+    """A row of the requests table that posts ``records`` to ``table``."""
+    body = json.dumps({"records": [dict(zip(table.columns, record)) for record in records]})
+    return request_id, at, table.name, body
