@@ -37,8 +37,11 @@ def _store(spark: SparkSession, args: Arguments) -> Store:
     return Store(spark, args.tables, args.logs)
 
 
-def _counts(applied: Applied) -> dict:
-    return {"inserted": applied.inserted, "rejected": applied.rejected}
+def _counts(*results: Applied) -> dict:
+    return {
+        "inserted": sum(applied.inserted for applied in results),
+        "rejected": sum(applied.rejected for applied in results),
+    }
 
 
 def _migrate(spark: SparkSession, args: Arguments) -> dict:
@@ -60,12 +63,12 @@ def _load_csv(spark: SparkSession, args: Arguments) -> dict:
 
 def _ingest(spark: SparkSession, args: Arguments) -> dict:
     """Apply a batch of JSON requests or of feed records."""
-    source, job = {
-        "requests": (REQUESTS, ingest.ingest_requests),
-        "feed": (FEED, ingest.ingest_feed),
-    }[args.kind]
     with _store(spark, args).load() as load:
-        return _counts(job(load, spark.read.load(args.path, args.format, source.schema)))
+        if args.kind == "feed":
+            feed = spark.read.load(args.path, args.format, FEED.schema)
+            return _counts(ingest.ingest_feed(load, feed))
+        requests = spark.read.load(args.path, args.format, REQUESTS.schema)
+        return _counts(*ingest.ingest_requests(load, requests).values())
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:

@@ -18,7 +18,9 @@ _QUOTED_FIELD = rf'(?s)\A"({_IN_QUOTES})"?(.*)'
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
 
 
-def _unquoted(field: Column) -> Column:
+@column_rule
+def unquoted(field: Column) -> Column:
+    """The text of one of ``written_fields``."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
@@ -29,16 +31,22 @@ def _quoted(field: Column) -> Column:
 
 
 @column_rule
-def csv_fields(line: Column) -> Column:
-    """All fields of ``line``, untrimmed. An empty line has none."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+def written_fields(line: Column) -> Column:
+    """The fields of ``line`` as they are written, quotes included. An empty line has none."""
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
     return (
         F.when(line == "", F.array().cast("array<string>"))
-        .when(line.contains('"'), F.transform(raw, _unquoted))
+        .when(line.contains('"'), around_quotes)
         .otherwise(F.split(line, ","))
     )
 
 
+@column_rule
+def csv_fields(line: Column) -> Column:
+    """The text of all fields of ``line``, untrimmed."""
+    return F.transform(written_fields(line), unquoted)
+
+
 @column_rule
 def ends_in_quotes(line: Column) -> Column:
     """True if ``line`` stops inside a quoted field, so that a line break after it is text."""

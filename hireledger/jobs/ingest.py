@@ -9,142 +9,142 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.operators.admission import admit
+from hireledger.functions.csv_text import csv_fields
+from hireledger.functions.text import integer_value
+from hireledger.jobs.deliveries import Delivery
+from hireledger.operators.admission import admit, ids_at_stake
+from hireledger.operators.frames import union_all
 from hireledger.operators.validation import check_hires
-from hireledger.plans.store_audits import stacked
 from hireledger.schemas import (
     CATALOGS,
     DEPARTMENTS,
     HIRES,
+    INTEGER_FIELDS,
     JOBS,
-    STORED,
     STORED_TABLES,
-    Catalog,
     Table,
 )
-from hireledger.session import materialize
-from hireledger.sources.dataset import once_per_seq
+from hireledger.session import staged
 from hireledger.sources.exports import export_records
-from hireledger.sources.requests import (
-    MAX_RECORDS,
-    OK,
-    RECORD_TYPES,
-    UNKNOWN_TARGET,
-    accepted_records,
-    gate,
-)
+from hireledger.sources.requests import MAX_RECORDS, UNKNOWN_TARGET, gate, unpacked
 from hireledger.storage.store import Applied, Load
 
 FEED_RECEIPTS = Table("feed_receipts", "seq bigint")
 RESPONSES = Table("responses", "request_id bigint, status int, inserted bigint, rejected bigint")
 
+_REQUEST_ORDER = ("request_id", "record_index")
+
 CREATED, NOT_FOUND, UNPROCESSABLE = 201, 404, 422
 
 
-def raw_fields() -> Column:
-    """The five text fields of a hire as the object to log. Unlike a struct, it keeps nulls."""
-    return F.expr("map({})".format(", ".join(f"'{name}', {name}" for name in HIRES.columns)))
+def _stored_ids(load: Load, records: DataFrame, record_count: int | None) -> DataFrame:
+    incoming = records.select(integer_value("id").alias("id"))
+    return ids_at_stake(load.read(HIRES), incoming, record_count)
 
 
-def insert_hires(
-    load: Load,
-    records: DataFrame,
-    order: Sequence[str],
-    record_count: int | None = None,
-    ledger: Table | None = None,
-) -> Applied:
-    """Insert hire records in ``order``, which identifies them. ``record`` is what gets logged."""
-    checked = check_hires(records, load.read(DEPARTMENTS), load.read(JOBS))
-    verdicts = admit(checked, load.read(HIRES), order, record_count=record_count)
-    return load.apply(verdicts, HIRES, ledger=ledger)
+def _checked(load: Load, records: DataFrame) -> DataFrame:
+    return check_hires(records, load.read(DEPARTMENTS), load.read(JOBS))
+
+
+def _checked_fields(load: Load, records: DataFrame) -> DataFrame:
+    """Check records of five text columns, keeping the ids as they were written in ``raw``."""
+    return _checked(load, records.withColumn("raw", F.struct(*INTEGER_FIELDS)))
+
+
+def _logged_fields() -> Column:
+    """A record of ``_checked_fields`` as a map, which unlike a struct is logged with its nulls."""
+    texts = (f"raw.{name}" if name in INTEGER_FIELDS else name for name in HIRES.columns)
+    return F.map_from_arrays(F.lit(HIRES.columns), F.array(*texts))
+
+
+def _raw_for_rejects(verdicts: DataFrame) -> DataFrame:
+    return verdicts.withColumn("raw", F.expr("IF(reason IS NULL, NULL, raw)"))
 
 
 def ingest_hire_export(
-    load: Load,
-    lines: DataFrame,
-    order: Sequence[str] = ("line_no",),
-    record_count: int | None = None,
+    load: Load, lines: DataFrame, order: Sequence[str] = ("line_no",), line_count: int | None = None
 ) -> Applied:
-    """Append the new, valid lines of a hires export. A reject is logged with all its fields."""
-    return insert_hires(load, export_records(lines, HIRES), order, record_count)
+    """Append the new, valid lines of a hires export. A reject is logged with all its fields.
+
+    ``order`` identifies the lines. ``line_count`` is their counted number, if it is known.
+    """
+    records = export_records(lines, HIRES).drop("field_count").withColumnRenamed("line", "raw")
+    verdicts = admit(_checked(load, records), _stored_ids(load, records, line_count), order)
+    return load.apply(HIRES, _raw_for_rejects(verdicts), csv_fields("raw"))
+
+
+def ingest_hire_fields(load: Load, records: DataFrame, order: Sequence[str]) -> Applied:
+    """Like ``ingest_hire_export``, for records that are five text columns already."""
+    verdicts = admit(_checked_fields(load, records), load.read(HIRES), order)
+    return load.apply(HIRES, _raw_for_rejects(verdicts), _logged_fields())
 
 
 def ingest_feed(load: Load, feed: DataFrame) -> Applied:
     """Apply feed records in ``seq`` order, skipping any that an earlier load has handled.
 
-    A redelivered record is thus neither stored nor logged again, however late it comes. Only the
-    receipts in the delivery's own range of ``seq`` are read.
+    A redelivered record is thus neither stored nor logged again, however late it comes.
     """
-    low, high, row_count = feed.selectExpr("min(seq)", "max(seq)", "count(*)").first()
-    records = once_per_seq(feed)
-    if row_count and load.has(FEED_RECEIPTS):
-        handled = load.read(FEED_RECEIPTS).where(F.col("seq").between(low, high))
-        records = records.join(handled, "seq", "left_anti")
-    records = records.withColumn("record", raw_fields())
-    return insert_hires(load, records, ["seq"], row_count, ledger=FEED_RECEIPTS)
-
-
-def _growing_catalog(load: Load, catalog: Catalog, records: DataFrame) -> DataFrame:
-    """Each id of a catalog with the request that brings it; null if it is stored already."""
-    stored = load.read(catalog).selectExpr("id", "CAST(NULL AS BIGINT) AS request_id")
-    posted = records.where(f"table_name = '{catalog.name}'").select("id", "request_id")
-    since = F.expr("IF(bool_or(request_id IS NULL), NULL, min(request_id)) AS request_id")
-    return stored.unionByName(posted).groupBy("id").agg(since)
-
-
-def _checked_records(load: Load, records: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    entries = records.where(f"table_name != '{HIRES.name}'").selectExpr(
-        "*", "CAST(NULL AS STRING) AS reason"
+    delivery = Delivery.of(feed)
+    checked = delivery.unseen(_checked_fields(load, feed), load, FEED_RECEIPTS)
+    verdicts = admit(checked, _stored_ids(load, feed, delivery.row_count), ["seq"])
+    return load.apply(HIRES, _raw_for_rejects(verdicts), _logged_fields(), FEED_RECEIPTS)
+
+
+def _growing(before: DataFrame, posted: Applied | None) -> DataFrame:
+    """A catalog's ids with the request that brought each; null for those that were there."""
+    ids = before.selectExpr("id", "bigint(NULL) AS request_id")
+    return ids.union(posted.verdicts.where("stored").select(*ids.columns)) if posted else ids
+
+
+def _insert_posted(load: Load, records: DataFrame, sizes: dict[str, int]) -> dict[str, Applied]:
+    """Insert the typed records of requests, catalogs first. ``sizes`` counts them by table."""
+    before = {c.name: load.read(c) for c in CATALOGS} if HIRES.name in sizes else {}
+    results = {}
+    for table in (table for table in STORED_TABLES if table.name in sizes):
+        own = records.where(f"table_name = '{table.name}'").select(*_REQUEST_ORDER, *table.columns)
+        if table is HIRES:
+            catalogs = (_growing(ids, results.get(name)) for name, ids in before.items())
+            checked = check_hires(own, *catalogs, as_of="request_id")
+            stored = ids_at_stake(load.read(table), own, sizes[table.name])
+        else:
+            checked, stored = own.selectExpr("*", "string(NULL) AS reason"), load.read(table)
+        verdicts = admit(checked, stored, _REQUEST_ORDER)
+        results[table.name] = load.apply(table, verdicts, F.struct(*table.columns))
+    return results
+
+
+def _responses(records: DataFrame, results: dict[str, Applied]) -> DataFrame:
+    refusal = f"IF(verdict = '{UNKNOWN_TARGET}', {NOT_FOUND}, {UNPROCESSABLE}) AS status"
+    refused = records.where("table_name IS NULL").selectExpr(
+        "request_id", refusal, "boolean(NULL) AS stored"
+    )
+    served = (
+        applied.verdicts.selectExpr("request_id", f"{CREATED} AS status", "stored")
+        for applied in results.values()
     )
-    if HIRES not in tables:
-        return entries
-    if len(tables) == 1:
-        return check_hires(records, load.read(DEPARTMENTS), load.read(JOBS))
-    catalogs = (_growing_catalog(load, catalog, records) for catalog in CATALOGS)
-    hires = records.where(f"table_name = '{HIRES.name}'")
-    return check_hires(hires, *catalogs, as_of="request_id").unionByName(entries)
-
-
-def _responses(gated: DataFrame, verdicts: DataFrame) -> DataFrame:
-    rejected = verdicts.where(f"outcome != '{STORED}'").groupBy("request_id").count()
-    return gated.join(rejected, "request_id", "left").selectExpr(
-        "request_id",
-        f"""CASE verdict WHEN '{OK}' THEN {CREATED}
-                         WHEN '{UNKNOWN_TARGET}' THEN {NOT_FOUND}
-                         ELSE {UNPROCESSABLE} END AS status""",
-        f"IF(verdict = '{OK}', record_count - coalesce(count, 0), 0) AS inserted",
-        "coalesce(count, 0) AS rejected",
+    return (
+        union_all(refused, *served)
+        .groupBy("request_id", "status")
+        .agg(F.expr("count_if(stored) AS inserted"), F.expr("count_if(NOT stored) AS rejected"))
     )
 
 
 def ingest_requests(
-    load: Load,
-    requests: DataFrame,
-    only: Sequence[Table] | None = None,
-    max_records: int = MAX_RECORDS,
-    request_count: int | None = None,
-) -> Applied:
+    load: Load, requests: DataFrame, only: Sequence[Table] = (), max_records: int = MAX_RECORDS
+) -> dict[str, Applied]:
     """Apply JSON batch requests as if they were served one by one, in ``request_id`` order.
 
     A malformed request is refused whole and logs nothing. A hire sees the departments and jobs
     of earlier requests, but not of later ones. Each request's status and counts are appended to
-    ``RESPONSES``. ``only`` ignores requests for other targets, and ``request_count`` is the
-    counted number of requests, if it is known.
+    ``RESPONSES``. With ``only``, requests for any other target are ignored. Returns what was
+    applied, by the name of each table that got records.
     """
     if only:
         requests = requests.where(F.col("target").isin(*(table.name for table in only)))
-    tables = only or STORED_TABLES
-    gated = materialize(gate(requests, max_records))
-
-    verdicts = admit(
-        _checked_records(load, accepted_records(gated), tables),
-        stacked({table: load.read(table).select("id") for table in tables}),
-        order=["request_id", "record_index"],
-        key=["table_name", "id"],
-        record_count=None if request_count is None else request_count * max_records,
-    )
-    applied = load.apply(verdicts.withColumn("record", F.struct(*RECORD_TYPES)), *tables)
-    refused = F.expr(f"count_if(status != {CREATED})")
-    answered = load.append(RESPONSES, _responses(gated, applied.verdicts), refused=refused)
-    load.report(RESPONSES, requests=answered["rows"], refused=answered["refused"])
-    return applied
+    with staged(unpacked(gate(requests, max_records)), "table_name") as records:
+        # At most four rows: the three tables, and null for refused requests.
+        sizes = dict(records.groupBy("table_name").count().collect())
+        results = _insert_posted(load, records, sizes)
+        answered = load.append(RESPONSES, _responses(records, results))["rows"]
+    load.report(RESPONSES, requests=answered, refused=sizes.get(None, 0))
+    return results

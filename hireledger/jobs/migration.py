@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireledger.functions.csv_text import csv_fields
 from hireledger.jobs.ingest import ingest_hire_export
 from hireledger.operators.admission import upsert
+from hireledger.operators.frames import stacked, sums, union_all
 from hireledger.operators.validation import check_catalog
-from hireledger.plans.reports import sums
-from hireledger.plans.store_audits import stacked
 from hireledger.schemas import CATALOGS, HIRES, STORED_TABLES, Catalog, Table
 from hireledger.sources.exports import export_records, read_export
 from hireledger.storage.store import Load, Store
@@ -29,10 +29,9 @@ def merge_catalog(load: Load, catalog: Catalog, lines: DataFrame) -> LineCounts:
     checked = check_catalog(export_records(lines, catalog), catalog)
     merged = upsert(checked, load.read(catalog), catalog).drop("old_name")
     loaded = load.replace(catalog, merged, lines=F.expr("coalesce(sum(line_count), 0)"))["lines"]
-    rejects = checked.where("reason IS NOT NULL").withColumn("table_name", F.lit(catalog.name))
-    counts = LineCounts(loaded, load.log(rejects))
-    load.report(catalog, loaded=counts.loaded, rejected=counts.rejected)
-    return counts
+    rejected = load.log(catalog, checked.where("reason IS NOT NULL"), csv_fields("line"))
+    load.report(catalog, loaded=loaded, rejected=rejected)
+    return LineCounts(loaded, rejected)
 
 
 def migrate_exports(
@@ -96,5 +95,5 @@ def migration_summary(store: Store) -> DataFrame:
         for table in STORED_TABLES
     }
     logged = store.rejects().selectExpr("`table` AS table_name", "1 AS rejected")
-    tallies = stacked(written).unionByName(logged, allowMissingColumns=True)
+    tallies = union_all(stacked(written), logged)
     return tallies.groupBy("table_name").agg(*sums(["loaded", "rejected", "stored"]))

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.jobs.ingest import FEED_RECEIPTS, ingest_feed, insert_hires, raw_fields
+from hireledger.jobs.ingest import FEED_RECEIPTS, ingest_feed, ingest_hire_fields
 from hireledger.operators.validation import check_hires
 from hireledger.schemas import DEPARTMENTS, HIRES, INVALID, JOBS, STORED, STORED_TABLES
+from hireledger.session import materialize
 from hireledger.sources.reject_log import logged_hires
 from hireledger.storage.snapshots import read_snapshot, snapshot_path
 from hireledger.storage.store import Applied, Load, Store
@@ -47,8 +48,7 @@ def restore_missing_hires(load: Load, saved_hires: DataFrame) -> Applied:
     # These ids are unique and not stored, so the row rules alone decide.
     checked = check_hires(lost, load.read(DEPARTMENTS), load.read(JOBS))
     outcome = F.expr(f"IF(reason IS NULL, '{STORED}', '{INVALID}')")
-    verdicts = checked.withColumns({"outcome": outcome, "record": F.struct(*HIRES.columns)})
-    return load.apply(verdicts, HIRES)
+    return load.apply(HIRES, checked.withColumn("outcome", outcome), F.struct(*HIRES.columns))
 
 
 def retry_rejects(load: Load, log_lines: DataFrame) -> Applied:
@@ -56,5 +56,5 @@ def retry_rejects(load: Load, log_lines: DataFrame) -> Applied:
 
     Those that pass are stored. The others go to the load's own log; ``log_lines`` is only read.
     """
-    records = logged_hires(log_lines).select("line_no", *HIRES.columns)
-    return insert_hires(load, records.withColumn("record", raw_fields()), ["line_no"])
+    records = materialize(logged_hires(log_lines).select("line_no", *HIRES.columns))
+    return ingest_hire_fields(load, records, ["line_no"])

@@ -5,53 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireledger.operators.skew import BROADCAST_ROWS
 from hireledger.schemas import DUPLICATE, INVALID, STORED, Catalog
 
 ID_EXISTS = "id already exists"
 
-# The most ids that are ever broadcast: some tens of megabytes.
-BROADCAST_IDS = 1_000_000
+
+def ids_at_stake(stored: DataFrame, incoming: DataFrame, incoming_count: int | None) -> DataFrame:
+    """The stored ids that the ``incoming`` ids must be checked against.
+
+    If the incoming ids were counted and are few, they are broadcast and pick out their matches,
+    so that a small batch never shuffles a large table. Otherwise this is all stored ids.
+    """
+    if incoming_count is None or incoming_count > BROADCAST_ROWS:
+        return stored.select("id")
+    return F.broadcast(stored.select("id").join(F.broadcast(incoming), "id", "left_semi"))
 
 
 def first_claims(
-    valid: DataFrame,
-    stored: DataFrame,
-    order: Sequence[str],
-    key: Sequence[str] = ("id",),
-    carry: Sequence[str] = (),
-    record_count: int | None = None,
+    valid: DataFrame, stored: DataFrame, order: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``key`` not in ``stored``, the ``order`` and ``carry`` columns of its earliest record.
+    """Per ``id`` not in ``stored``, the ``order`` and ``carry`` columns of its earliest record.
 
     This is an aggregate, not a window, so the claims on a hot id shrink to one per task before
-    the shuffle. ``record_count`` is a counted upper bound on the size of ``valid``. If it is
-    small, the claimed ids are broadcast and the stored ids are scanned without being shuffled.
+    the shuffle.
     """
-    key = list(key)
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    earliest = (F.min_by(name, position).alias(name) for name in (*order, *carry))
-    claims = valid.groupBy(*key).agg(*earliest)
-    taken = stored.select(*key)
-    if record_count is not None and record_count <= BROADCAST_IDS:
-        taken = F.broadcast(taken.join(F.broadcast(valid.select(*key)), key, "left_semi"))
-    return claims.join(taken, key, "left_anti")
-
-
-def admit(
-    checked: DataFrame,
-    stored: DataFrame,
-    order: Sequence[str],
-    key: Sequence[str] = ("id",),
-    record_count: int | None = None,
-) -> DataFrame:
+    carried = (F.min_by(name, position).alias(name) for name in carry)
+    claims = valid.groupBy("id").agg(F.min(position).alias("first"), *carried)
+    first = f"first AS {order[0]}" if len(order) == 1 else "first.*"
+    return claims.join(stored, "id", "left_anti").selectExpr("id", first, *carry)
+
+
+def admit(checked: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``outcome`` to checked records, as if they were inserted one by one in ``order``.
 
     A record with a ``reason`` is invalid and reserves nothing. Of the others, the first per id
     is stored unless ``stored`` has the id; the rest are duplicates and get that as their reason.
     ``order`` identifies a record, so joining the winners back on it can't be skewed.
     """
-    valid = checked.where("reason IS NULL")
-    winners = first_claims(valid, stored, order, key, record_count=record_count)
+    winners = first_claims(checked.where("reason IS NULL"), stored, order)
     marked = checked.join(winners.selectExpr(*order, "true AS _first"), list(order), "left")
     return marked.selectExpr(
         "* EXCEPT (reason, _first)",

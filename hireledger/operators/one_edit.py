@@ -13,30 +13,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.operators.skew import join_group_totals
+from hireledger.operators.skew import join_group_totals, join_lookup
 from hireledger.session import materialize
 
 
-def _cut_keys(text: str, width: int) -> Column:
+def _cut_keys(text: str, width: int, chunk_size: int = 256) -> Column:
     """For each way to cut ``width`` letters out of ``text``, a hash of the two remaining sides."""
 
     # Nested so that it is shipped by value. Running sums give all keys of a text in linear time;
     # hashing each variant with built-in functions would be quadratic in its length.
     @F.arrow_udf("array<bigint>")
     def cut_keys(texts: pa.Array) -> pa.Array:
-        def running_hash(letters: np.ndarray, factor: int) -> np.ndarray:
-            places = np.arange(1, len(letters) + 1, dtype=np.uint64)
-            mixed = (places << np.uint64(21) | letters) * np.uint64(factor)
+        def running_hash(letters: np.ndarray, places: np.ndarray, factor: int) -> np.ndarray:
+            mixed = (places << 21 | letters).astype(np.uint64) * np.uint64(factor)
             mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(factor)
-            return np.concatenate([np.zeros(1, np.uint64), (mixed ^ mixed >> np.uint64(32)).cumsum()])
-
-        def keys(value: str) -> np.ndarray:
-            letters = np.frombuffer(value.encode("utf-32-le"), np.uint32).astype(np.uint64)
-            left = running_hash(letters, 0x9E3779B97F4A7C15)
-            right = running_hash(letters[::-1], 0xBF58476D1CE4E5B9)[::-1]
-            return (left[: len(left) - width] + right[width:]).view(np.int64)
-
-        return pa.array([keys(value) for value in texts.to_pylist()], pa.list_(pa.int64()))
+            return np.insert((mixed ^ mixed >> np.uint64(32)).cumsum(), 0, 0)
+
+        def keys(values: list[str]) -> pa.Array:
+            letters = np.frombuffer("".join(values).encode("utf-32-le"), np.uint32)
+            sizes = np.array([len(value) for value in values])
+            ends, at = sizes.cumsum(), np.arange(len(letters))
+            starts = ends - sizes
+            # Letters left of a cut keep their distance to the start, those right of it to the end.
+            left = running_hash(letters, at + 1 - starts.repeat(sizes), 0x9E3779B97F4A7C15)
+            right = running_hash(letters, ends.repeat(sizes) - at, 0xBF58476D1CE4E5B9)
+
+            counts = sizes + 1 - width
+            offsets = np.insert(counts.cumsum(), 0, 0)
+            start, end = starts.repeat(counts), ends.repeat(counts)
+            cut = start + np.arange(offsets[-1]) - offsets[:-1].repeat(counts)
+            sides = left[cut] - left[start] + right[end] - right[cut + width]
+            return pa.ListArray.from_arrays(offsets, sides.view(np.int64))
+
+        chunks = (texts[first : first + chunk_size] for first in range(0, len(texts), chunk_size))
+        return pa.concat_arrays([keys(chunk.to_pylist()) for chunk in chunks])
 
     return cut_keys(text)
 
@@ -54,20 +64,29 @@ def _sharing_a_half(rows: DataFrame, block: Sequence[str]) -> DataFrame:
 
 
 def _spelling_pairs(spellings: DataFrame, block: Sequence[str]) -> DataFrame:
-    """``spelling_a, spelling_b`` for distinct spellings that share a key."""
-    keyed = spellings.select(
-        "spelling",
-        F.xxhash64(*block).alias("block"),
-        _cut_keys("text", 1).alias("holes"),
-        _cut_keys("text", 0).alias("slots"),
+    """``block`` and the ``rarer`` and ``commoner`` text of all spellings one edit apart."""
+
+    def keyed(name: str, cuts: Column) -> DataFrame:
+        keys = F.xxhash64(*block).alias("block"), F.explode(cuts).alias("cut")
+        return spellings.select(F.col("spelling").alias(name), *keys)
+
+    def side(name: str) -> DataFrame:
+        return spellings.selectExpr(f"spelling AS {name}", f"(copies, text) AS of_{name}", *block)
+
+    holes, slots = _cut_keys("text", 1), _cut_keys("text", 0)
+    # Spark's size estimate overlooks how much the keys multiply, so it must not broadcast them.
+    cuts = keyed("b", F.concat(holes, slots)).hint("merge")
+    return (
+        keyed("a", holes)
+        .join(cuts, ["block", "cut"])
+        .where("a != b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .distinct()
+        .join(side("a"), "a")
+        .join(side("b"), ["b", *block])
+        .where("levenshtein(of_a.text, of_b.text, 1) = 1")
+        .selectExpr(*block, "least(of_a, of_b).text AS rarer", "greatest(of_a, of_b).text AS commoner")
     )
-    keyed = materialize(keyed)
-    holes = keyed.selectExpr("spelling AS a", "block", "explode(holes) AS cut")
-    cuts = keyed.selectExpr("spelling AS b", "block", "explode(concat(holes, slots)) AS cut")
-    matches = holes.join(cuts.hint("merge"), ["block", "cut"]).where("a != b")
-    return matches.selectExpr(
-        "least(a, b) AS spelling_a", "greatest(a, b) AS spelling_b"
-    ).distinct()
 
 
 def one_edit_pairs(rows: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -77,21 +96,15 @@ def one_edit_pairs(rows: DataFrame, block: Sequence[str]) -> DataFrame:
     An edit inserts, deletes or replaces one code point. Rows with equal text are matched once,
     as one spelling, and every match is verified on the whole texts.
     """
-    block = list(block)
     suspects = materialize(_sharing_a_half(materialize(rows), block))
-    spellings = suspects.groupBy(*block, "text").agg(F.min("id").alias("spelling"))
-
-    def side(suffix: str, id_as: str) -> DataFrame:
-        return suspects.selectExpr(f"id AS {id_as}_{suffix}", f"text AS text_{suffix}", *block)
-
-    verified = (
-        _spelling_pairs(spellings, block)
-        .join(side("a", "spelling"), "spelling_a")
-        .join(side("b", "spelling"), ["spelling_b", *block])
-        .where("levenshtein(text_a, text_b, 1) = 1")
+    spellings = suspects.groupBy(*block, "text").agg(
+        F.expr("min(id) AS spelling"), F.expr("count(*) AS copies")
     )
-    return (
-        verified.join(side("a", "id"), [*block, "text_a"])
-        .join(side("b", "id"), [*block, "text_b"])
-        .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", *block)
+    pairs = _spelling_pairs(materialize(spellings), block)
+    # The commoner spelling's rows come last, so that they are spread and never shuffled again.
+    for side in ("rarer", "commoner"):
+        bearers = suspects.selectExpr(f"id AS {side}_id", f"text AS {side}", *block)
+        pairs = join_lookup(bearers, pairs, [*block, side], spread=f"{side}_id")
+    return pairs.selectExpr(
+        "least(rarer_id, commoner_id) AS id_a", "greatest(rarer_id, commoner_id) AS id_b", *block
     )

@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 
 _SALTS = 64
 
+# The most rows that are ever broadcast on the strength of a count. They are all narrow.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count materialized ``rows``, whose size Spark can only guess, and broadcast them if few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
 
 def _salted(rows: DataFrame, spread: str) -> DataFrame:
-    return rows.withColumn("_salt", F.expr(f"CAST(pmod(xxhash64({spread}), {_SALTS}) AS INT)"))
+    return rows.withColumn("_salt", F.expr(f"hash({spread}) & {_SALTS - 1}"))
 
 
 def _per_key(salted: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -32,7 +40,7 @@ def _join_back(salted: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
 def join_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``table``, which has one row per key. ``spread`` tells the rows apart."""
+    """Join ``rows`` to ``table``, which has no hot key itself. ``spread`` tells the rows apart."""
     salted = _salted(rows, spread)
     return _join_back(salted, _per_key(salted, keys).join(table, list(keys)), keys, how)
 

@@ -1,7 +1,7 @@
 """What the hire feed holds and what would become of it, found without storing anything.
 
-The feed is delivered at least once. Where only a few values per record matter, they are worked out
-first and the copies are dropped afterwards, which keeps names out of the shuffle.
+The feed is delivered at least once. Each function first works out the few values per record that it
+needs and drops the copies afterwards, so the rules run once and little is shuffled.
 """
 
 from functools import cache
@@ -22,9 +22,9 @@ from hireledger.functions.rules import with_computed
 from hireledger.functions.text import integer_value, is_blank
 from hireledger.operators.admission import admit, first_claims
 from hireledger.operators.changes import details, differing
+from hireledger.operators.frames import sums, union_all
 from hireledger.operators.skew import join_group_totals, join_lookup
 from hireledger.operators.validation import check_hires, inspect_hires, valid_hires
-from hireledger.plans.reports import sums
 from hireledger.schemas import CATALOGS, HIRES, INTEGER_FIELDS, STORED
 from hireledger.sources.dataset import once_per_seq
 
@@ -35,7 +35,8 @@ def validate_hires(
     feed: DataFrame, departments: DataFrame, jobs: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """``seq, accepted, reason`` per record; the reason of an accepted record is empty."""
-    verdicts = admit(check_hires(once_per_seq(feed), departments, jobs), stored, _BY_SEQ)
+    checked = check_hires(feed, departments, jobs)
+    verdicts = admit(once_per_seq(checked.select("seq", "id", "reason")), stored, _BY_SEQ)
     return verdicts.selectExpr(
         "seq", f"outcome = '{STORED}' AS accepted", "coalesce(reason, '') AS reason"
     )
@@ -103,7 +104,7 @@ def existing_id_conflicts(
     feed: DataFrame, departments: DataFrame, jobs: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Valid records whose id is stored: a ``resend`` if they equal the row, else a ``conflict``."""
-    sent = valid_hires(once_per_seq(feed), departments, jobs).select("seq", "id", details("sent"))
+    sent = once_per_seq(valid_hires(feed, departments, jobs).select("seq", "id", details("sent")))
     compared = join_lookup(sent, stored.select("id", details("kept")), ["id"], spread="seq")
     return compared.select("seq", "id", differing("sent", "kept").alias("differing")).selectExpr(
         "seq", "id", "IF(differing = '', 'resend', 'conflict') AS kind", "differing"
@@ -112,10 +113,10 @@ def existing_id_conflicts(
 
 def repeated_feed_ids(feed: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Ids that several valid records claim: who came first, and in how many versions."""
-    valid = valid_hires(once_per_seq(feed), departments, jobs)
-    contested = join_group_totals(valid, ["id"], spread="seq")
+    valid = valid_hires(feed, departments, jobs).select("seq", "id", "batch_id", details("version"))
+    # Most ids have one record. Dropping them first spares them the costly distinct counts.
     return (
-        contested.select("id", "seq", "batch_id", details("version"))
+        join_group_totals(once_per_seq(valid), ["id"], spread="seq")
         .groupBy("id")
         .agg(
             F.expr("min(seq) AS first_seq"),
@@ -141,12 +142,11 @@ def feed_batch_counters(
         "int(id IS NULL) AS invalid",
         "count - 1 AS redelivered",
     )
-    winners = first_claims(valid_hires(feed, departments, jobs), stored, _BY_SEQ, carry=["batch_id"])
-    tallies = delivered.unionByName(
-        winners.selectExpr("batch_id", "1 AS inserted"), allowMissingColumns=True
-    )
+    valid = valid_hires(feed, departments, jobs)
+    winners = first_claims(valid, stored, _BY_SEQ, carry=["batch_id"])
     return (
-        tallies.groupBy("batch_id")
+        union_all(delivered, winners.selectExpr("batch_id", "1 AS inserted"))
+        .groupBy("batch_id")
         .agg(*sums(["inserted", "valid", "invalid", "redelivered"]))
         .selectExpr(
             "batch_id",
@@ -214,8 +214,7 @@ def profile_feed_fields(feed: DataFrame) -> DataFrame:
     # One row of weight 0 per field keeps all five in the profile of an empty feed.
     fields = feed.sparkSession.range(1).select(F.explode(F.lit(HIRES.columns)).alias("field"))
     return (
-        values.withColumn("state", _value_state())
-        .unionByName(fields, allowMissingColumns=True)
+        union_all(values.withColumn("state", _value_state()), fields)
         .groupBy("field")
         .agg(
             *(F.expr(f"sum(IF(state = '{name}', count, 0)) AS {name}_count") for name in states),

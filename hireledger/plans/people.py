@@ -11,6 +11,7 @@ from hireledger.operators.one_edit import one_edit_pairs
 from hireledger.operators.skew import join_group_totals, join_lookup
 from hireledger.plans.reports import dated_hires
 from hireledger.session import materialize
+from hireledger.sources.dataset import once_per_seq
 
 _PERSON = ["person", "hired_at"]
 
@@ -65,10 +66,10 @@ def hire_identity_clusters(feed: DataFrame, finish_edges: int = FINISH_EDGES) ->
         integer_value("id").alias("id"),
         F.nullif(folded("name"), F.lit("")).alias("person"),
         hire_time("datetime").alias("hired_at"),
-    ).distinct()
+    )
     anchors = F.expr("min(id) AS person_id"), F.expr("min(seq) AS person_seq")
     records = materialize(
-        join_group_totals(links, _PERSON, "seq", *anchors, how="left").selectExpr(
+        join_group_totals(once_per_seq(links), _PERSON, "seq", *anchors, how="left").selectExpr(
             "seq", "id", "person_id", "person_seq", "coalesce(id, person_id) AS node"
         )
     )

@@ -4,7 +4,7 @@ Each fix has a name and is listed with the record it changed. The proposal then
 normal checks, so that the reader sees whether approving it would be enough.
 """
 
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from hireledger.operators.validation import check_hires
 from hireledger.plans.models import DepartmentModel
 from hireledger.schemas import HIRES, INTEGER_FIELDS
 from hireledger.session import materialize
+from hireledger.sources.exports import export_records
 from hireledger.sources.reject_log import logged_hires
 
 _DATE_LIKE = r"\A\s*\d{1,4}[-/W]?\d{1,2}[-/]?\d"
@@ -41,16 +42,18 @@ def rejected_records(
     """``source, position, fields, reason`` for the records of three inputs that break a rule."""
     five = f"array({', '.join(HIRES.columns)})"
     extras = "filter(try_cast(record AS ARRAY<STRING>), (field, place) -> place >= 5)"
-    logged = f"concat({five}, coalesce({extras}, array()))"
-    sources = (
-        export_lines.select(F.lit("csv"), "line_no", csv_fields("line")),
-        feed.selectExpr("'feed'", "seq", five),
-        logged_hires(log_lines).selectExpr("'log'", "line_no", logged),
+
+    def rejected(source: str, records: DataFrame, position: str, fields: Column) -> DataFrame:
+        checked = check_hires(records.withColumn("five", F.expr(five)), departments, jobs)
+        found = checked.where("reason IS NOT NULL").select(F.lit(source), position, fields, "reason")
+        return found.toDF("source", "position", "fields", "reason")
+
+    logged_fields = F.expr(f"concat(five, coalesce({extras}, array()))")
+    return (
+        rejected("csv", export_records(export_lines, HIRES), "line_no", csv_fields("line"))
+        .union(rejected("feed", feed, "seq", F.col("five")).distinct())
+        .union(rejected("log", logged_hires(log_lines), "line_no", logged_fields))
     )
-    records = reduce(lambda left, right: left.union(right), sources).toDF("source", "position", "raw")
-    checked = check_hires(_as_fields(with_computed(records, fields=F.col("raw"))), departments, jobs)
-    rejected = checked.where("reason IS NOT NULL")
-    return rejected.select("source", "position", "fields", "reason").distinct()
 
 
 def _fix(name: str, applies: Column, value: Column) -> Column:

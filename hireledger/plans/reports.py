@@ -8,11 +8,12 @@ any other.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.datetimes import hire_day, utc_date, wall_day
 from hireledger.functions.rules import with_computed
+from hireledger.operators.frames import sums, union_all
 from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, Catalog
 
 REPORT_YEAR = 2021
@@ -53,11 +54,6 @@ def dated_hires(
     return dated.where("year(hire_day) BETWEEN {:d} AND {:d}".format(*years))
 
 
-def sums(columns: Sequence[str]) -> list[Column]:
-    """The sum of each column under its own name; 0 if there is nothing to add."""
-    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns]
-
-
 def with_name(rows: DataFrame, catalog: Catalog, entries: DataFrame) -> DataFrame:
     """Add the name of each row's department or job. Rows with an unknown id are dropped."""
     return rows.join(entries.selectExpr(f"id AS {catalog.key}", catalog.label), catalog.key)
@@ -130,7 +126,7 @@ def hiring_totals(
     # A nameless row without counts keeps the grand total in the cube when nobody was hired.
     seed = hires.sparkSession.range(1).selectExpr("CAST(NULL AS STRING) AS department")
     level = F.expr("elt(int(grouping_id()) + 1, 'pair', 'department', 'job', 'all') AS level")
-    cube = pairs.unionByName(seed, allowMissingColumns=True).cube(*PAIR).agg(level, *sums(QUARTERS))
+    cube = union_all(pairs, seed).cube(*PAIR).agg(level, *sums(QUARTERS))
     return cube.where("level = 'all' OR coalesce(department, job) IS NOT NULL").selectExpr(
         "level", *PAIR, *QUARTERS, f"{' + '.join(QUARTERS)} AS total"
     )

@@ -1,7 +1,6 @@
 """Audits of the stored tables: against each other, their exports and their snapshots."""
 
 from collections.abc import Mapping
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -12,30 +11,17 @@ from hireledger.functions.rules import with_computed
 from hireledger.functions.text import folded
 from hireledger.operators.admission import upsert
 from hireledger.operators.changes import changed_hires, details, differing
+from hireledger.operators.frames import stacked, sums, union_all
 from hireledger.operators.ordering import with_previous_mark
 from hireledger.operators.skew import join_group_totals, join_lookup
 from hireledger.operators.validation import check_catalog, check_hires, with_presence
-from hireledger.plans.reports import REPORT_YEAR, sums
+from hireledger.plans.reports import REPORT_YEAR
 from hireledger.schemas import CATALOGS, HIRES, Catalog, Table
 from hireledger.sources.exports import export_records
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
-def stacked(frames: Mapping[Table, DataFrame]) -> DataFrame:
-    """Rows of several tables in one frame, led by ``table_name``; a catalog's name is ``name``."""
-
-    def labelled(table: Table, rows: DataFrame) -> DataFrame:
-        if isinstance(table, Catalog):
-            rows = rows.withColumnRenamed(table.label, "name")
-        return rows.selectExpr(f"'{table.name}' AS table_name", "*")
-
-    def union(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.unionByName(right, allowMissingColumns=True)
-
-    return reduce(union, (labelled(table, rows) for table, rows in frames.items()))
-
-
 def with_hire_counts(entries: DataFrame, hires: DataFrame) -> DataFrame:
     """Add to ``stacked`` catalog entries the number of ``hires`` that point to each."""
     pointers = [F.expr(f"{catalog.key} AS {catalog.name}") for catalog in CATALOGS]
@@ -220,9 +206,8 @@ def ids_beyond_32_bits(stored: Mapping[Table, DataFrame]) -> DataFrame:
 
 def id_gaps(hires: DataFrame, saved_hires: DataFrame) -> DataFrame:
     """The runs of ids missing between stored hires, and how many of them a snapshot holds."""
-    points = hires.selectExpr("id AS position", "id AS mark").unionByName(
-        saved_hires.selectExpr("id AS position"), allowMissingColumns=True
-    )
+    marked = hires.selectExpr("id AS position", "id AS mark")
+    points = union_all(marked, saved_hires.selectExpr("id AS position"))
     # What remains is each stored id that ends a gap, and each saved id that lies in one.
     in_gaps = with_previous_mark(points).where(
         "position > previous AND (mark IS NULL OR try_subtract(position, 1) > previous)"

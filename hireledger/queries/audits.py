@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hireledger.jobs.recovery import retry_rejects
 from hireledger.plans import log_audits, people, store_audits
 from hireledger.plans.reports import REPORT_YEAR
-from hireledger.schemas import CATALOGS, HIRES, STORED
+from hireledger.schemas import CATALOGS, HIRES
 from hireledger.sources.dataset import Dataset
 
 
@@ -70,7 +70,4 @@ def retry_logged_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     with data.working_copy().load() as load:
         applied = retry_rejects(load, data.reject_log)
-    stored = f"outcome = '{STORED}'"
-    return applied.verdicts.selectExpr(
-        "line_no", f"{stored} AS stored", f"IF({stored}, id, NULL) AS id", "reason"
-    )
+    return applied.verdicts.selectExpr("line_no", "stored", "IF(stored, id, NULL) AS id", "reason")

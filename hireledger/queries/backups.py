@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.jobs import recovery
+from hireledger.operators.frames import stacked
 from hireledger.plans import store_audits
-from hireledger.schemas import CATALOGS, HIRES, STORED, STORED_TABLES, Table
+from hireledger.schemas import CATALOGS, HIRES, STORED_TABLES, Table
 from hireledger.session import scratch_folder
 from hireledger.sources.dataset import Dataset
 from hireledger.storage.snapshots import backup_table, read_snapshot, restore_table, write_snapshot
@@ -17,9 +18,7 @@ def backup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the three stored tables to Avro, and read every record back."""
     store, backup_dir = Dataset(spark, data_dir).working_copy(), scratch_folder(spark, "backups")
     paths = {table: backup_table(store, table.name, backup_dir) for table in STORED_TABLES}
-    return store_audits.stacked(
-        {table: read_snapshot(spark, table, path) for table, path in paths.items()}
-    )
+    return stacked({table: read_snapshot(spark, table, path) for table, path in paths.items()})
 
 
 def _earlier_snapshots(data: Dataset, tables: Sequence[Table]) -> str:
@@ -45,7 +44,7 @@ def restore_hires(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore departments and jobs but not the hires, and count the hires of each entry."""
     store = _restored(Dataset(spark, data_dir), CATALOGS)
-    entries = store_audits.stacked({catalog: store.read(catalog) for catalog in CATALOGS})
+    entries = stacked({catalog: store.read(catalog) for catalog in CATALOGS})
     return store_audits.with_hire_counts(entries, store.read(HIRES))
 
 
@@ -62,7 +61,7 @@ def restore_missing_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     with data.working_copy().load() as load:
         applied = recovery.restore_missing_hires(load, data.backup(HIRES))
-    return applied.verdicts.selectExpr(*HIRES.columns, f"outcome = '{STORED}' AS restored", "reason")
+    return applied.verdicts.selectExpr(*HIRES.columns, "stored AS restored", "reason")
 
 
 def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.jobs.ingest import ingest_hire_export
 from hireledger.jobs.migration import merge_catalog, migrate, migration_summary
+from hireledger.operators.frames import stacked, union_all
 from hireledger.plans import reports, store_audits
 from hireledger.schemas import CATALOGS, DEPARTMENTS, HIRES, JOBS, STORED_TABLES, Catalog, Table
 from hireledger.session import scratch_folder
@@ -14,7 +15,7 @@ from hireledger.storage.store import Store
 
 def _scanned(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     records = export_records(read_export(spark, data_dir, table), table)
-    return records.selectExpr("line_no", *table.columns, "size(record) AS field_count")
+    return records.select("line_no", *table.columns, "field_count")
 
 
 def scan_hire_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def scan_hire_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the two catalog exports as unchecked id and name, with its number of fields."""
-    return store_audits.stacked({table: _scanned(spark, data_dir, table) for table in CATALOGS})
+    return stacked({table: _scanned(spark, data_dir, table) for table in CATALOGS})
 
 
 def _new_folders(spark: SparkSession) -> tuple[str, str]:
@@ -80,8 +81,7 @@ def resume_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, table_dir, log_dir)
     stored = store.read(HIRES, "line_no").selectExpr("line_no", "'stored' AS outcome", "id")
     logged = store.rejects("line_no").where(f"`table` = '{HIRES.name}'")
-    rejected = logged.selectExpr("line_no", "'rejected' AS outcome")
-    return stored.unionByName(rejected, allowMissingColumns=True)
+    return union_all(stored, logged.selectExpr("line_no", "'rejected' AS outcome"))
 
 
 def _merged(spark: SparkSession, data_dir: str, catalog: Catalog) -> DataFrame:

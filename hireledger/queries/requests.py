@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.jobs.ingest import RESPONSES, ingest_requests
+from hireledger.operators.frames import stacked
 from hireledger.plans import reports
-from hireledger.plans.store_audits import stacked
 from hireledger.schemas import CATALOGS, DEPARTMENTS, HIRES, JOBS, Table
 from hireledger.sources.dataset import Dataset
 from hireledger.sources.requests import MAX_RECORDS, gate, records_for

@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.operators.admission import ID_EXISTS
-from hireledger.plans.reports import REPORT_YEAR, hire_details, sums
-from hireledger.plans.store_audits import stacked
+from hireledger.operators.frames import stacked, sums
+from hireledger.plans.reports import REPORT_YEAR, hire_details
 from hireledger.schemas import CATALOGS, DEPARTMENTS, DUPLICATE, HIRES, INVALID, JOBS, STORED, Table
 from hireledger.session import scratch_folder
-from hireledger.sources.dataset import Dataset
+from hireledger.sources.dataset import REQUESTS, Dataset
 from hireledger.storage.store import Store
 from hireledger.streaming import holding, live_reports
-from hireledger.streaming.ingest import LOADED_FILES, stream_feed, stream_hire_files, stream_requests
-from hireledger.streaming.replay import CrashDrill, export_number, replay, replay_files
+from hireledger.streaming.ingest import (
+    LOADED_FILES,
+    monitor_reject_rate,
+    stream_feed,
+    stream_hire_files,
+    stream_requests,
+)
+from hireledger.streaming.replay import CrashDrill, cut, export_number, replay, replay_files
 from hireledger.streaming.runner import StreamSink
 
 
@@ -27,7 +33,7 @@ def _sink(data: Dataset, drill: CrashDrill | None = None) -> StreamSink:
 
 def _fed(data: Dataset, *reports: live_reports.LiveReport) -> Store:
     sink = _sink(data)
-    replay(data.feed, F.col("seq"), lambda feed: stream_feed(feed, sink, reports))
+    replay(cut(data.feed, F.col("seq")), lambda feed: stream_feed(feed, sink, reports))
     return sink.store
 
 
@@ -36,8 +42,8 @@ def _followed(data: Dataset, report: live_reports.LiveReport) -> DataFrame:
 
 
 def _served(data: Dataset, *only: Table) -> Store:
-    sink = _sink(data)
-    replay(data.requests, F.col("request_id"), lambda calls: stream_requests(calls, sink, only))
+    sink, deliveries = _sink(data), cut(data.read(REQUESTS), F.col("request_id"))
+    replay(deliveries, lambda requests: stream_requests(requests, sink, only))
     return sink.store
 
 
@@ -52,9 +58,11 @@ def stream_ingest_hires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the feed stream after a batch is written, restart it, and tell each record's fate."""
-    data, drill = Dataset(spark, data_dir), CrashDrill()
+    data = Dataset(spark, data_dir)
+    deliveries = cut(data.feed, F.col("seq"))
+    drill = CrashDrill(batch_id=len(deliveries) // 2)
     sink = _sink(data, drill)
-    replay(data.feed, F.col("seq"), lambda feed: drill.run(lambda: stream_feed(feed, sink)))
+    replay(deliveries, lambda feed: drill.run(lambda: stream_feed(feed, sink)))
 
     stored = _inserted(sink.store, HIRES, "seq").selectExpr("seq", f"'{STORED}' AS outcome")
     outcome = f"IF(reason = '{ID_EXISTS}', '{DUPLICATE}', '{INVALID}') AS outcome"
@@ -82,7 +90,10 @@ def stream_daily_hires(spark: SparkSession, data_dir: str, late_days: int = 30)
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of invalid records per hour of arrival, kept current while the feed streams in."""
-    return _followed(Dataset(spark, data_dir), live_reports.RejectRate())
+    data = Dataset(spark, data_dir)
+    sink = _sink(data)
+    replay(cut(data.feed, F.col("seq")), lambda feed: monitor_reject_rate(feed, sink))
+    return live_reports.RejectRate().read(sink.store)
 
 
 def stream_ingest_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +122,8 @@ def stream_load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_held_hires(spark: SparkSession, data_dir: str, hold_hours: int = 24) -> DataFrame:
     """Hires that came without a stored department: ready, released in time, or expired."""
     data = Dataset(spark, data_dir)
-    sink = _sink(data)
-    arrival = F.unix_micros("received_at")
-    replay(data.requests, arrival, lambda calls: holding.stream_held_hires(calls, sink, hold_hours))
+    sink, deliveries = _sink(data), cut(data.read(REQUESTS), F.unix_micros("received_at"))
+    replay(deliveries, lambda requests: holding.stream_held_hires(requests, sink, hold_hours))
     holding.expire_held_hires(sink.store)
     decided = sink.store.read(holding.CLEARED).unionByName(sink.store.read(holding.QUARANTINE))
     return decided.select("request_id", "record_index", "department_id", "status", "released_at")

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +56,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def staged(frame: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+    """``frame`` as a Parquet table in the shared folder, which is removed after the block.
+
+    Unlike with ``materialize``, its readers get only the partitions and columns they ask for.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "staged")
+    try:
+        frame.write.partitionBy(partition_by).parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    finally:
+        FileSystem(spark, folder).remove_temporary_folder(folder)
+
+
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, by its unique ``key``.
+
+    This pays off before costly parsing. A large input has splits enough and is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

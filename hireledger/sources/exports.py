@@ -1,25 +1,18 @@
 """Headerless CSV exports: finding them, and reading their fields by position."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hireledger.functions.csv_text import csv_fields, file_safe
+from hireledger.functions.csv_text import file_safe, unquoted, written_fields
 from hireledger.functions.rules import with_computed
 from hireledger.schemas import Table
-from hireledger.session import materialize
 from hireledger.sources.dataset import EXPORTS, Dataset
-from hireledger.sources.text_files import (
-    numbered_across_files,
-    numbered_csv_records,
-    physical_lines,
-)
+from hireledger.sources.text_files import numbered_csv_records, read_numbered
 from hireledger.storage.files import FileSystem
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, file_name, line`` for every record of a CSV file, or of a folder of them."""
-    records = numbered_csv_records(physical_lines(spark.read, path))
-    return numbered_across_files(materialize(records))
+    return read_numbered(spark, path, numbered_csv_records)
 
 
 def write_csv(lines: DataFrame, folder: str, split_by: tuple[str, ...] = ()) -> None:
@@ -28,9 +21,8 @@ def write_csv(lines: DataFrame, folder: str, split_by: tuple[str, ...] = ()) ->
     Each value of ``split_by`` gets a subfolder. A large export is written in parallel, as
     several files.
     """
-    ordered = lines.select(*split_by, "line_no", file_safe("line").alias("line"))
-    writer = ordered.orderBy(*split_by, "line_no").drop("line_no").write
-    writer.mode("append").partitionBy(*split_by).text(folder)
+    ordered = lines.orderBy(*split_by, "line_no").select(*split_by, file_safe("line"))
+    ordered.write.mode("append").partitionBy(*split_by).text(folder)
 
 
 def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -49,10 +41,13 @@ def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def export_records(lines: DataFrame, table: Table) -> DataFrame:
-    """Replace ``line`` by ``record``, all its fields, and one text column per table column.
+    """Add one text column per column of ``table``, taken by position, and ``field_count``.
 
-    Fields are taken by position. An absent one is null and extra ones only stay in ``record``.
+    An absent field is null, and extra fields are only counted.
     """
-    by_position = (f"get(record, {place}) AS {name}" for place, name in enumerate(table.columns))
-    split = with_computed(lines, record=csv_fields("line"))
-    return split.drop("line").selectExpr("*", *by_position)
+    by_position = (f"get(fields, {place}) AS {name}" for place, name in enumerate(table.columns))
+    return (
+        with_computed(lines, fields=written_fields("line"))
+        .selectExpr(*lines.columns, *by_position, "size(fields) AS field_count")
+        .withColumns({name: unquoted(name) for name in table.columns})
+    )

@@ -9,14 +9,12 @@ from hireledger.functions.datetimes import hire_time
 from hireledger.functions.json_text import json_string, with_document
 from hireledger.functions.rules import let, with_computed
 from hireledger.schemas import HIRES
-from hireledger.session import materialize
-from hireledger.sources.text_files import numbered_across_files, numbered_lines, physical_lines
+from hireledger.sources.text_files import numbered_lines, read_numbered
 
 
 def read_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``line_no, line`` for log files, such as those in ``Store.log_folders``, in path order."""
-    lines = materialize(numbered_lines(physical_lines(spark.read, path)))
-    return numbered_across_files(lines).drop("file_name")
+    return read_numbered(spark, path, numbered_lines).drop("file_name")
 
 
 @cache

@@ -18,12 +18,7 @@ OK, UNKNOWN_TARGET = "ok", "unknown target"
 
 # Every record has the columns of all three tables; those of other tables are null.
 RECORD_TYPES = {name: kind for table in STORED_TABLES for name, kind in table.types.items()}
-
-
-def _typed_value(value: Column, kind: str) -> Column:
-    if kind == "bigint":
-        return json_whole_number(value)
-    return F.when(value.cast("string") != "", json_string(value))
+_READERS = {"bigint": json_whole_number, "string": json_string}
 
 
 def _typed_records(table: Table) -> Column:
@@ -32,13 +27,17 @@ def _typed_records(table: Table) -> Column:
 
     def typed(element: Column) -> Column:
         values = {
-            name: _typed_value(element[name], kind) if name in own else F.lit(None).cast(kind)
+            name: _READERS[kind](element[name]) if name in own else F.lit(None).cast(kind)
             for name, kind in RECORD_TYPES.items()
         }
         return let(F.struct(*(value.alias(name) for name, value in values.items())), if_complete)
 
     def if_complete(record: Column) -> Column:
-        return F.when(reduce(and_, (record[name].isNotNull() for name in own)), record)
+        present = (
+            record[name] != "" if kind == "string" else record[name].isNotNull()
+            for name, kind in own.items()
+        )
+        return F.when(reduce(and_, present), record)
 
     shape = ", ".join(f"{name}: variant" for name in own)
     return F.transform(F.try_variant_get("document", "$.records", f"array<struct<{shape}>>"), typed)
@@ -79,14 +78,19 @@ def gate(requests: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
     )
 
 
-def accepted_records(gated: DataFrame) -> DataFrame:
-    """One row per record of the requests that passed, with ``record_index`` counted from 0."""
-    records = f"posexplode(IF(verdict = '{OK}', records, NULL)) AS (record_index, record)"
-    exploded = gated.selectExpr("request_id", "received_at", "target AS table_name", records)
-    return exploded.select("*", "record.*").drop("record")
+def unpacked(gated: DataFrame) -> DataFrame:
+    """One row per record of the requests that passed, with ``table_name`` and ``record_index``.
+
+    A refused request leaves one row with just its ``verdict``, and a null ``table_name``.
+    """
+    records = f"posexplode_outer(IF(verdict = '{OK}', records, NULL)) AS (record_index, record)"
+    return gated.selectExpr("request_id", "received_at", "verdict", "target", records).selectExpr(
+        "* EXCEPT (target, record)", "IF(record IS NULL, NULL, target) AS table_name", "record.*"
+    )
 
 
 def records_for(requests: DataFrame, table: Table, max_records: int = MAX_RECORDS) -> DataFrame:
     """The typed records of the well-formed requests addressed to ``table``."""
     gated = gate(requests.where(F.col("target") == table.name), max_records)
-    return accepted_records(gated).select("request_id", "record_index", *table.columns)
+    records = unpacked(gated).where("record_index IS NOT NULL")
+    return records.select("request_id", "record_index", *table.columns)

@@ -6,11 +6,15 @@ assumptions, that it starts inside quotes or outside, and a pass over one summar
 then tells which assumption holds.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hireledger.functions.csv_text import ends_in_quotes
+from hireledger.operators.skew import broadcast_if_few
+from hireledger.session import materialize
 
 _SPLIT = ["file_name", "split_start"]
 
@@ -68,6 +72,10 @@ def _in_file() -> WindowSpec:
     return Window.partitionBy("file_name").orderBy("split_start")
 
 
+def _with_summary(lines: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    return lines.join(broadcast_if_few(materialize(summary)), keys)
+
+
 def _without_line_end(records: DataFrame) -> DataFrame:
     line = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line")
     return records.select("line_no", "file_name", line)
@@ -76,60 +84,83 @@ def _without_line_end(records: DataFrame) -> DataFrame:
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """``line_no, file_name, line`` for ``physical_lines``, counted from 1 in each file."""
     placed, in_split = _in_reading_order(lines)
-    sizes = lines.groupBy(*_SPLIT).count()
+    counted = materialize(placed.withColumn("number", F.row_number().over(in_split)))
+    sizes = counted.groupBy(*_SPLIT).count()
     starts = sizes.select(*_SPLIT, _sum_before(F.col("count"), _in_file()).alias("before"))
-    line_no = F.col("before") + F.row_number().over(in_split)
-    return _without_line_end(placed.join(starts, _SPLIT).withColumn("line_no", line_no))
+    numbered = _with_summary(counted, starts, _SPLIT).selectExpr("*", "before + number AS line_no")
+    return _without_line_end(numbered)
 
 
-def numbered_csv_records(lines: DataFrame) -> DataFrame:
-    """Like ``numbered_lines``, but lines broken inside a quoted field form one record.
+def _traced(lines: DataFrame) -> DataFrame:
+    """Follow the quotes through each split, once from a closed start and once from an open one.
 
-    A quote that is never closed runs to the end of its file, not counting the last line end.
+    For either start, a line learns how many records ``ended`` before it in its split, and whether
+    it is only a ``fragment`` of its own record.
     """
     placed, in_split = _in_reading_order(lines)
     steps = {
         "from_closed": ends_in_quotes("line"),
         "from_open": ~F.col("line").contains('"') | ends_in_quotes(F.concat(F.lit('"'), "line")),
     }
-    traced = _chained(placed.withColumns(steps), in_split)
 
+    def outlook(state: str, starts_open: bool) -> Column:
+        ended = _sum_before((~F.col(state)).cast("int"), in_split)
+        fragment = F.col(state) | F.lag(state, 1, starts_open).over(in_split)
+        return F.struct(ended.alias("ended"), fragment.alias("fragment"))
+
+    outlooks = {"if_closed": outlook("from_closed", False), "if_open": outlook("from_open", True)}
+    return _chained(placed.withColumns(steps), in_split).withColumns(outlooks)
+
+
+def _split_starts(traced: DataFrame) -> DataFrame:
+    """Per split, whether it starts ``in_quotes`` and how many records ended ``before`` it."""
     splits = traced.groupBy(*_SPLIT).agg(
         F.expr("count_if(NOT from_closed) AS ends_from_closed"),
         F.expr("count_if(NOT from_open) AS ends_from_open"),
         F.expr("max_by(from_closed, place) AS from_closed"),
         F.expr("max_by(from_open, place) AS from_open"),
     )
-    record_ends = F.expr("IF(starts_open, ends_from_open, ends_from_closed)")
-    starts = (
+    record_ends = F.expr("IF(in_quotes, ends_from_open, ends_from_closed)")
+    return (
         _chained(splits, _in_file())
-        .withColumn("starts_open", F.lag("from_closed", 1, False).over(_in_file()))
-        .select(*_SPLIT, "starts_open", _sum_before(record_ends, _in_file()).alias("before"))
+        .withColumn("in_quotes", F.lag("from_closed", 1, False).over(_in_file()))
+        .select(*_SPLIT, "in_quotes", _sum_before(record_ends, _in_file()).alias("before"))
     )
 
-    ends_open = F.expr("IF(starts_open, from_open, from_closed)")
-    numbered = traced.join(starts, _SPLIT).withColumns(
-        {
-            "line_no": F.col("before") + _sum_before((~ends_open).cast("int"), in_split) + 1,
-            "broken": ends_open | F.coalesce(F.lag(ends_open).over(in_split), "starts_open"),
-        }
+
+def numbered_csv_records(lines: DataFrame) -> DataFrame:
+    """Like ``numbered_lines``, but lines broken inside a quoted field form one record.
+
+    A quote that is never closed runs to the end of its file, not counting the last line end.
+    """
+    traced = materialize(_traced(lines))
+    numbered = (
+        _with_summary(traced, _split_starts(traced), _SPLIT)
+        .selectExpr("*", "IF(in_quotes, if_open, if_closed) AS actual")
+        .selectExpr("*", "before + actual.ended + 1 AS line_no")
     )
-    pieces = F.array_sort(F.collect_list(F.struct("split_start", "place", "line")))
+    fragments = F.array_sort(F.collect_list(F.struct("split_start", "place", "line")))
     rejoined = (
-        numbered.where("broken")
+        numbered.where("actual.fragment")
         .groupBy("line_no", "file_name")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+        .agg(F.array_join(fragments["line"], "\n").alias("line"))
     )
-    whole = numbered.where("NOT broken").select(*rejoined.columns)
+    whole = numbered.where("NOT actual.fragment").select(*rejoined.columns)
     return _without_line_end(whole.unionByName(rejoined))
 
 
-def numbered_across_files(records: DataFrame) -> DataFrame:
-    """Let ``line_no`` run on from file to file, in code point order of ``file_name``."""
+def read_numbered(
+    spark: SparkSession, path: str | list[str], number: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Read and ``number`` the files under ``path``; ``line_no`` runs on from file to file."""
+    lines = physical_lines(spark.read, path)
+    records = number(lines)
+    if len(lines.inputFiles()) <= 1:
+        return records
     sizes = records.groupBy("file_name").agg(F.max("line_no").alias("size"))
     # This window sees one row per file, no more than the listing that Spark plans the scan from.
     before = _sum_before(F.col("size"), Window.orderBy("file_name"))
     starts = sizes.select("file_name", before.alias("before"))
-    return records.join(starts, "file_name").selectExpr(
+    return _with_summary(records, starts, ["file_name"]).selectExpr(
         "before + line_no AS line_no", "file_name", "line"
     )

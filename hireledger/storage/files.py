@@ -29,6 +29,11 @@ class FileSystem:
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
 
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder of ``make_temporary_folder`` now. Any other path is left alone."""
+        if self._system.cancelDeleteOnExit(self._path(path)):
+            self._system.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

@@ -9,15 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hireledger.schemas import (
-    DUPLICATE,
-    INVALID,
-    ORIGIN_TYPES,
-    OUTCOMES,
-    STORED,
-    STORED_TABLES,
-    Table,
-)
+from hireledger.schemas import ORIGIN_TYPES, OUTCOMES, STORED, STORED_TABLES, Table
 from hireledger.storage.commits import Commit, CommitLog
 from hireledger.storage.files import FileSystem
 
@@ -38,7 +30,10 @@ def _ddl(types: dict[str, str]) -> str:
 def _read(spark: SparkSession, state: Commit, table: Table, origin: Sequence[str]) -> DataFrame:
     types = table.types | {name: ORIGIN_TYPES[name] for name in origin}
     folders = state.folders.get(table.name)
-    return spark.read.schema(_ddl(types)).parquet(*folders) if folders else _empty(spark, types)
+    if not folders:
+        return _empty(spark, types)
+    reader = spark.read.schema(_ddl(types))
+    return reader.parquet(*folders, recursiveFileLookup=not table.partition_by)
 
 
 class Store:
@@ -160,16 +155,16 @@ class Load:
         self._add_folder(table.name, folder)
         return measured.get
 
-    def log(self, rejects: DataFrame) -> int:
-        """Append one JSON line per reject, and return their number.
+    def log(self, table: Table, rejects: DataFrame, record: Column) -> int:
+        """Append one JSON line per reject, showing it as ``record``, and return their number.
 
-        ``rejects`` has ``table_name``, ``record`` and ``reason``. Its origin columns are logged
-        too, so that every line can be traced back to its input.
+        ``rejects`` has a ``reason``. Its origin columns are logged too, so that every line can be
+        traced back to its input.
         """
         lines = rejects.select(
             F.lit(datetime.now(timezone.utc).isoformat()).alias("timestamp"),
-            F.col("table_name").alias("table"),
-            "record",
+            F.lit(table.name).alias("table"),
+            record.alias("record"),
             "reason",
             *(name for name in ORIGIN_TYPES if name in rejects.columns),
         )
@@ -181,47 +176,32 @@ class Load:
             self._add_folder(_LOG, folder)
         return logged
 
-    def apply(self, verdicts: DataFrame, *tables: Table, ledger: Table | None = None) -> Applied:
-        """Append the stored records of ``verdicts`` to their tables and log all others.
+    def apply(
+        self, table: Table, verdicts: DataFrame, record: Column, ledger: Table | None = None
+    ) -> Applied:
+        """Append the stored records of ``verdicts`` to ``table``, and ``log`` all others.
 
-        ``verdicts`` has ``outcome``, ``reason``, ``record``, the tables' columns and, if it is
-        for several tables, ``table_name``. It is computed and written once, in one folder per
-        table and outcome. The folder of stored records then becomes part of its table as it
-        is, so a record cannot end up both stored and logged. ``ledger`` gains all the records,
-        whatever their outcome.
+        ``verdicts`` has the table's columns, ``outcome`` and ``reason``. It is computed and
+        written once, split into stored and rejected records. The folder of the stored ones then
+        becomes part of the table as it is, so a record cannot end up both stored and logged.
+        ``ledger`` gains all records alike.
         """
-        if len(tables) == 1:
-            verdicts = verdicts.withColumn("table_name", F.lit(tables[0].name))
-        verdicts = verdicts.withColumn("record", F.expr(f"IF(outcome = '{STORED}', NULL, record)"))
-        parts = [(table, outcome) for table in tables for outcome in OUTCOMES]
-        observed, measured = _observe(
-            verdicts,
-            {
-                f"{table.name}_{outcome}": F.expr(
-                    f"count_if(table_name = '{table.name}' AND outcome = '{outcome}')"
-                )
-                for table, outcome in parts
-            },
-        )
-        folder = self._draft.new_folder(f"{self._store.table_dir}/loads")
-        observed.write.partitionBy("table_name", "outcome").parquet(folder)
-
-        counts, totals = measured.get, dict.fromkeys(OUTCOMES, 0)
-        for table, outcome in parts:
-            count = counts[f"{table.name}_{outcome}"]
-            totals[outcome] += count
-            self.report(table, **{"inserted" if outcome == STORED else outcome: count})
-            part = f"{folder}/table_name={table.name}/outcome={outcome}"
-            if count and outcome == STORED:
-                self._add_folder(table.name, part)
-            if count and ledger:
-                self._add_folder(ledger.name, part)
-
-        written = self.spark.read.schema(verdicts.schema).parquet(folder)
-        applied = Applied(written, totals[STORED], totals[INVALID], totals[DUPLICATE])
-        if applied.rejected:
-            self.log(written.where(f"outcome != '{STORED}'"))
-        return applied
+        sizes = {outcome: F.expr(f"count_if(outcome = '{outcome}')") for outcome in OUTCOMES}
+        split = verdicts.selectExpr("*", f"outcome = '{STORED}' AS stored")
+        observed, measured = _observe(split, sizes)
+        folder = self._draft.new_folder(f"{self._store.table_dir}/{table.name}")
+        observed.write.partitionBy("stored").parquet(folder)
+
+        written = self.spark.read.schema(split.schema).parquet(folder)
+        inserted, invalid, duplicate = (measured.get[outcome] for outcome in OUTCOMES)
+        self.report(table, inserted=inserted, invalid=invalid, duplicate=duplicate)
+        if inserted:
+            self._add_folder(table.name, f"{folder}/stored=true")
+        if invalid + duplicate:
+            self.log(table, written.where("NOT stored"), record)
+        if ledger:
+            self._add_folder(ledger.name, folder)
+        return Applied(written, inserted, invalid, duplicate)
 
     def _add_folder(self, name: str, folder: str) -> None:
         self._draft.folders.setdefault(name, []).append(folder)

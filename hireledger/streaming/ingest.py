@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hireledger.jobs.deliveries import Delivery
 from hireledger.jobs.ingest import ingest_feed, ingest_hire_export, ingest_requests
-from hireledger.schemas import DUPLICATE, INVALID, STORED, Table
-from hireledger.session import materialize
+from hireledger.operators.validation import check_hires
+from hireledger.schemas import DEPARTMENTS, DUPLICATE, INVALID, JOBS, STORED, Table
+from hireledger.session import materialize, on_all_cores
 from hireledger.sources.text_files import numbered_csv_records, physical_lines
 from hireledger.storage.store import Load
-from hireledger.streaming.live_reports import LiveReport
+from hireledger.streaming.live_reports import LiveReport, RejectRate
 from hireledger.streaming.runner import StreamSink
 
+MONITOR_RECEIPTS = Table("monitor_receipts", "seq bigint")
 LOADED_FILES = Table(
     "loaded_files", "file_name string, inserted bigint, duplicate bigint, invalid bigint"
 )
@@ -39,13 +42,30 @@ def stream_feed(
     return sink.start(feed, handle)
 
 
+def monitor_reject_rate(feed: DataFrame, sink: StreamSink) -> StreamingQuery:
+    """Keep ``RejectRate`` current without ingesting: no hire is read, stored or logged.
+
+    A store that ingests the feed gives the report to ``stream_feed`` instead.
+    """
+
+    def handle(load: Load, batch: DataFrame) -> None:
+        checked = check_hires(batch, load.read(DEPARTMENTS), load.read(JOBS)).selectExpr(
+            "seq", "received_at", f"IF(reason IS NULL, NULL, '{INVALID}') AS outcome"
+        )
+        records = materialize(Delivery.of(batch).unseen(checked, load, MONITOR_RECEIPTS))
+        load.append(MONITOR_RECEIPTS, records.select("seq"))
+        RejectRate().update(load, records)
+
+    return sink.start(feed, handle)
+
+
 def stream_requests(
-    requests: DataFrame, sink: StreamSink, only: Sequence[Table] | None = None
+    requests: DataFrame, sink: StreamSink, only: Sequence[Table] = ()
 ) -> StreamingQuery:
     """Serve a stream of JSON batch requests, routing each to the table it addresses."""
 
     def handle(load: Load, batch: DataFrame) -> None:
-        ingest_requests(load, batch, only)
+        ingest_requests(load, on_all_cores(batch, "request_id"), only)
 
     return sink.start(requests, handle)
 

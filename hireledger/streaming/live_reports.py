@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from hireledger.functions.datetimes import SECONDS_PER_DAY, hire_time, utc_date, utc_hour
 from hireledger.functions.rules import with_computed
 from hireledger.jobs.publishing import QUARTER_COLUMNS
+from hireledger.operators.frames import sums
 from hireledger.plans.reports import (
     PAIR,
     REPORT_YEAR,
     above_average,
     hires_per_department,
     quarter_report,
-    sums,
 )
 from hireledger.schemas import DEPARTMENTS, HIRES, INVALID, JOBS, STORED, Table
 from hireledger.storage.store import Load, Store
@@ -41,7 +41,7 @@ class LiveReport(ABC):
         """Add a batch to the stored counts."""
         counts = (name for name in self.table.columns if name not in self.keys)
         both = self.count(load, verdicts).unionByName(load.read(self.table))
-        load.replace(self.table, both.groupBy(*self.keys).agg(*sums(list(counts))))
+        load.replace(self.table, both.groupBy(*self.keys).agg(*sums(counts)))
 
     def read(self, store: Store) -> DataFrame:
         """The report as of the last committed batch."""

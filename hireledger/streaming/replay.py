@@ -4,42 +4,42 @@ The input is cut into deliveries that keep its order. Each one is dropped into a
 stream is started from its checkpoint and runs until it has caught up, as a scheduled job would.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hireledger.operators.skew import broadcast_if_few
 from hireledger.session import materialize, scratch_folder
 from hireledger.sources.exports import write_csv
 
 DELIVERIES = 3
 
 
-def delivery_ranges(rows: DataFrame, order: Column, count: int = DELIVERIES) -> Iterator[Column]:
-    """Conditions that cut ``rows`` into up to ``count`` consecutive, similar ranges of ``order``."""
-    fractions = [step / count for step in range(1, count)]
-    cuts = rows.select(F.percentile_approx(order, fractions)).first()[0] if fractions else None
-    after_previous = F.lit(True)
-    for cut in sorted(set(cuts or [])):
-        yield after_previous & (order <= cut)
-        after_previous = order > cut
-    yield after_previous
-
-
-def replay(
-    rows: DataFrame,
-    order: Column,
-    run: Callable[[DataFrame], StreamingQuery],
-    count: int = DELIVERIES,
-) -> None:
-    """Deliver all ``rows`` by the integer ``order`` to the stream that ``run`` starts."""
-    spark = rows.sparkSession
+def cut(rows: DataFrame, order: Column, count: int = DELIVERIES) -> list[DataFrame]:
+    """All ``rows`` as up to ``count`` deliveries: consecutive ranges of the integer ``order``.
+
+    Rows of equal ``order`` stay together.
+    """
+    fractions = [step / count for step in range(1, count + 1)]
+    measures = F.min(order), F.max(order), F.percentile_approx(order, fractions)
+    low, high, quantiles = rows.select(*measures).first()
+    if low == high:
+        return [rows]
+    ends = sorted({max(low, min(quantile, high - 1)) for quantile in quantiles[:-1]} | {high})
+    starts = [low, *(end + 1 for end in ends)]
+    return [rows.where(order.between(start, end)) for start, end in zip(starts, ends)]
+
+
+def replay(deliveries: Sequence[DataFrame], run: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Hand ``deliveries`` one by one to the stream that ``run`` starts."""
+    spark, schema = deliveries[0].sparkSession, deliveries[0].schema
     inbox = scratch_folder(spark, "inbox")
-    stream = spark.readStream.schema(rows.schema).parquet(inbox)
-    for in_delivery in delivery_ranges(rows, order, count):
-        rows.where(in_delivery).write.mode("append").parquet(inbox)
+    stream = spark.readStream.schema(schema).parquet(inbox)
+    for delivery in deliveries:
+        delivery.write.mode("append").parquet(inbox)
         run(stream).awaitTermination()
 
 
@@ -54,8 +54,8 @@ def replay_files(
     names = lines.select("file_name").distinct().orderBy("file_name")
     numbers = materialize(names.selectExpr("monotonically_increasing_id() AS export", "file_name"))
     drop_dir = scratch_folder(lines.sparkSession, "drop")
-    for in_delivery in delivery_ranges(numbers, F.col("export"), count):
-        delivery = lines.join(numbers.where(in_delivery), "file_name")
+    for files in cut(broadcast_if_few(numbers), F.col("export"), count):
+        delivery = lines.join(files, "file_name")
         sortable = delivery.withColumn("export", F.expr("lpad(export, 19, '0')"))
         write_csv(sortable, drop_dir, split_by=("export",))
         run(drop_dir).awaitTermination()
@@ -70,16 +70,18 @@ def export_number(path: str) -> Column:
 class CrashDrill:
     """A rehearsal of the worst moment to crash: a batch is stored, and Spark doesn't know yet.
 
-    Give it to a ``StreamSink`` as ``after_commit`` and start the stream through ``run``.
+    Give it to a ``StreamSink`` as ``after_commit`` and start the stream through ``run``. It
+    strikes once, after the batch ``batch_id``.
     """
 
     _MESSAGE = "crash drill: stopping the stream on purpose"
 
-    def __init__(self) -> None:
+    def __init__(self, batch_id: int):
+        self.batch_id = batch_id
         self.crashed = False
 
     def __call__(self, batch_id: int) -> None:
-        if not self.crashed:
+        if batch_id == self.batch_id and not self.crashed:
             self.crashed = True
             raise RuntimeError(f"{self._MESSAGE} after batch {batch_id}")
 

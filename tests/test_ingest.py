@@ -97,7 +97,8 @@ def test_a_migration_continues_after_a_stop_and_a_crash(store, run_migration, mo
 
 def _serve(spark, store, *requests: tuple):
     with store.load() as load:
-        return ingest_requests(load, frame(spark, REQUESTS, requests))
+        results = ingest_requests(load, frame(spark, REQUESTS, requests))
+    return {name: (done.inserted, done.invalid, done.duplicate) for name, done in results.items()}
 
 
 def test_requests_are_served_in_order(spark, store):
@@ -110,8 +111,8 @@ def test_requests_are_served_in_order(spark, store):
         request(5, HIRES, (6, *hire[1:]), (7.5, *hire[1:])),
         (6, START, "people", "{}"),
     ]
-    applied = _serve(spark, store, *calls)
-    assert (applied.inserted, applied.invalid, applied.duplicate) == (3, 2, 2)
+    counts = {"departments": (1, 0, 0), "jobs": (1, 0, 1), "hired_employees": (1, 2, 1)}
+    assert _serve(spark, store, *calls) == counts
     assert sorted(rows(store.read(RESPONSES))) == [
         *((1, 201, 1, 1), (2, 201, 0, 1), (3, 201, 1, 0), (4, 201, 1, 2)),
         *((5, 422, 0, 0), (6, 404, 0, 0)),
@@ -123,7 +124,7 @@ def test_requests_are_served_in_order(spark, store):
         (4, 0, fields | {"name": " ", "datetime": "x"}, "missing required field: name"),
         (4, 2, fields, "id already exists"),
     ]
-    assert _serve(spark, store, *calls).inserted == 0
+    assert [inserted for inserted, *_ in _serve(spark, store, *calls).values()] == [0, 0, 0]
     assert rows(store.read(HIRES, "request_id")) == [(*hire, 4)]
 
 

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from hireledger.operators.admission import admit
+from hireledger.operators.admission import admit, ids_at_stake
 from hireledger.operators.components import connected_components
 from hireledger.operators.kmeans import kmeans
 from hireledger.operators.one_edit import one_edit_pairs
@@ -35,7 +35,7 @@ def test_admission_equals_inserting_one_by_one(spark, record_count):
             expected.append((request, index, id_, None, "stored"))
 
     checked = frame(spark, "a bigint, b int, id bigint, reason string", rng.sample(records, 500))
-    verdicts = admit(checked, spark.range(20), ["a", "b"], record_count=record_count)
+    verdicts = admit(checked, ids_at_stake(spark.range(20), checked, record_count), ["a", "b"])
     assert bag(verdicts) == Counter(expected)
 
 

@@ -60,8 +60,9 @@ def test_totals_reuse_the_one_scan_of_the_hires(spark, sample_dir, query):
         backups.backup_int_range_check,
     ],
 )
-def test_row_by_row_jobs_do_not_shuffle(spark, sample_dir, query):
-    assert "Exchange" not in plan_of(query(spark, sample_dir))
+def test_row_by_row_jobs_do_not_shuffle_an_input_of_many_splits(spark, sample_dir, query):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        assert "Exchange" not in plan_of(query(spark, sample_dir))
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,8 +12,13 @@ from hireledger import DEPARTMENTS, HIRES
 from hireledger.queries import streams_sql
 from hireledger.sources.dataset import FEED, REQUESTS, Dataset
 from hireledger.streaming import holding, live_reports
-from hireledger.streaming.ingest import LOADED_FILES, stream_feed, stream_hire_files
-from hireledger.streaming.replay import CrashDrill, replay
+from hireledger.streaming.ingest import (
+    LOADED_FILES,
+    monitor_reject_rate,
+    stream_feed,
+    stream_hire_files,
+)
+from hireledger.streaming.replay import CrashDrill, cut, replay
 from hireledger.streaming.runner import StreamSink
 from tests.helpers import assert_same_rows, frame, ids, log_text, request, rows, run_sql
 from tests.hostile import START
@@ -45,7 +51,7 @@ def _record(seq: int, id_: str, department: str = "1") -> tuple:
 
 
 def test_a_crash_after_the_commit_repeats_nothing(feed, stocked, tmp_path):
-    drill, report = CrashDrill(), live_reports.HiresByQuarter()
+    drill, report = CrashDrill(batch_id=0), live_reports.HiresByQuarter()
     sink = StreamSink(stocked, str(tmp_path / "progress"), after_commit=drill)
     feed.deliver(_record(1, "2"), _record(2, "x"))
     drill.run(lambda: stream_feed(feed.stream, sink, [report])).awaitTermination()
@@ -61,7 +67,7 @@ def test_a_crash_before_the_commit_loses_nothing(feed, sink):
 
     feed.deliver(_record(1, "2"), _record(2, "x"))
     with pytest.raises(StreamingQueryException, match="lost after"):
-        CrashDrill().run(lambda: stream_feed(feed.stream, sink, [Failing()]))
+        CrashDrill(batch_id=0).run(lambda: stream_feed(feed.stream, sink, [Failing()]))
     assert ids(sink.store, HIRES) == [1] and log_text(sink.store) == []
     stream_feed(feed.stream, sink).awaitTermination()
     assert ids(sink.store, HIRES) == [1, 2] and len(log_text(sink.store)) == 1
@@ -101,17 +107,23 @@ def test_reports_do_not_depend_on_the_batches(spark, hostile_dir, tmp_path, deli
     }
     data = Dataset(spark, hostile_dir)
     sink = StreamSink(data.working_copy(), str(tmp_path))
-    replay(data.feed, F.col("seq"), lambda rows: stream_feed(rows, sink, [*expected]), deliveries)
+    parts = cut(data.feed, F.col("seq"), deliveries)
+    replay(parts, lambda feed: stream_feed(feed, sink, [*expected]))
     for report, sql in expected.items():
         assert_same_rows(report.read(sink.store).toArrow(), run_sql(hostile_dir, sql))
     assert sum(HIRES.name in commit.counts for commit in sink.store.history()) == batches
 
 
-def test_reject_rate_takes_rows_and_their_copies_in_any_order(spark, hostile_dir, tmp_path):
+@pytest.mark.parametrize(
+    "start",
+    [monitor_reject_rate, partial(stream_feed, reports=[live_reports.RejectRate()])],
+    ids=["alone", "with ingest"],
+)
+def test_reject_rate_takes_rows_and_their_copies_in_any_order(spark, hostile_dir, tmp_path, start):
     data, report = Dataset(spark, hostile_dir), live_reports.RejectRate()
     sink = StreamSink(data.working_copy(), str(tmp_path))
     scattered = data.feed.withColumn("luck", F.xxhash64(F.monotonically_increasing_id()))
-    replay(scattered, F.col("luck"), lambda rows: stream_feed(rows.drop("luck"), sink, [report]))
+    replay(cut(scattered, F.col("luck")), lambda feed: start(feed.drop("luck"), sink))
     expected = run_sql(hostile_dir, streams_sql.STREAM_REJECT_RATE)
     assert_same_rows(report.read(sink.store).toArrow(), expected)
 
