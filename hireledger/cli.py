@@ -122,6 +122,11 @@ def _compact(spark: SparkSession, args: Arguments) -> dict:
     return {"rows": publishing.compact(_store(spark, args), table_named(args.table))}
 
 
+def _unused(spark: SparkSession, args: Arguments) -> dict:
+    """List the folders that no table or log uses any more."""
+    return {"unused": _store(spark, args).unused_folders()}
+
+
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute one of the two main reports from the stored tables."""
     store = _store(spark, args)
@@ -189,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_retry, "path", *store)
     command(_publish, *store)
     command(_compact, "table", *store)
+    command(_unused, *store)
 
     main_reports = "hires-by-quarter", "departments-above-average"
     sub = command(_report, "--year", "--output", *store, name=main_reports)

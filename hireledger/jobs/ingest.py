@@ -32,10 +32,13 @@ from hireledger.storage.store import Applied, Load
 FEED_RECEIPTS = Table("feed_receipts", "seq bigint")
 RESPONSES = Table("responses", "request_id bigint, status int, inserted bigint, rejected bigint")
 
-_REQUEST_ORDER = ("request_id", "record_index")
-
+# The HTTP status of a served request, of an unknown target and of a malformed body.
 CREATED, NOT_FOUND, UNPROCESSABLE = 201, 404, 422
 
+_REQUEST_ORDER = ("request_id", "record_index")
+# A few catalog records among many hires would otherwise leave a tiny file in every task.
+_MIN_TASK_RECORDS = 10_000
+
 
 def _stored_ids(load: Load, records: DataFrame, record_count: int | None) -> DataFrame:
     incoming = records.select(integer_value("id").alias("id"))
@@ -102,6 +105,7 @@ def _insert_posted(load: Load, records: DataFrame, sizes: dict[str, int]) -> dic
     results = {}
     for table in (table for table in STORED_TABLES if table.name in sizes):
         own = records.where(f"table_name = '{table.name}'").select(*_REQUEST_ORDER, *table.columns)
+        own = own.coalesce(sizes[table.name] // _MIN_TASK_RECORDS + 1)
         if table is HIRES:
             catalogs = (_growing(ids, results.get(name)) for name, ids in before.items())
             checked = check_hires(own, *catalogs, as_of="request_id")

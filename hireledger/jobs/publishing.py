@@ -11,8 +11,9 @@ from hireledger.plans.reports import (
     REPORT_YEAR,
     dated_hires,
     near_years,
-    quarter_counts,
     quarter_report,
+    quarters_by_id,
+    quarters_by_name,
 )
 from hireledger.schemas import HIRES, ORIGIN_TYPES, Table
 from hireledger.storage.store import Store
@@ -21,12 +22,13 @@ HIRES_BY_YEAR = Table(
     "hires_by_year", f"{HIRES.schema}, hired_at timestamp, hire_year int", ("hire_year",)
 )
 
-QUARTER_COLUMNS = "department string, job string, q1 bigint, q2 bigint, q3 bigint, q4 bigint"
+QUARTER_COLUMNS = ", ".join(f"{name} bigint" for name in QUARTERS)
+REPORT_COLUMNS = f"department string, job string, {QUARTER_COLUMNS}"
 
 
 def saved_report(year: int = REPORT_YEAR) -> Table:
     """The table that holds the saved quarterly report of ``year``."""
-    return Table(f"quarter_report_{year}", f"{QUARTER_COLUMNS}, delta bigint, changed boolean")
+    return Table(f"quarter_report_{year}", f"{REPORT_COLUMNS}, delta bigint, changed boolean")
 
 
 def publish_hires_by_year(store: Store) -> int:
@@ -69,7 +71,7 @@ def refresh_quarter_report(
     changes = changed_hires(near_years(before, year, year), near_years(after, year, year))
     signed = changes.selectExpr("stack(2, -1, before, 1, after) AS (sign, hire)")
     dated = dated_hires(signed.select("sign", "hire.*"), (year, year))
-    moves = quarter_counts(dated, departments, jobs, weight="sign")
+    moves = quarters_by_name(quarters_by_id(dated, weight="sign"), departments, jobs)
     moved = [f"move_{name}" for name in QUARTERS]
 
     with store.load() as load:

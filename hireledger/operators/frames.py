@@ -14,6 +14,11 @@ def sums(columns: Iterable[str]) -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns]
 
 
+def array_sum(numbers: str) -> str:
+    """SQL for the sum of the integer array ``numbers``."""
+    return f"aggregate({numbers}, 0L, (total, number) -> total + number)"
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """The rows of all ``frames`` by column name, with nulls where a frame lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

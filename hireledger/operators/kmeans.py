@@ -5,24 +5,30 @@ hashing and the centres are summed exactly. Each step is one aggregate over the
 the k centres leave the executors.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Centre = list[float]
 
-# Centres that move less than this have settled.
-_TOLERANCE = 1e-9
+# A point this close to a centre lies on it, but for floating-point noise.
+_NOISE = 1e-12
 
 
-def _nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
+def _distances(centres: list[Centre]) -> str:
+    """SQL for the array of distances from ``profile`` to each of ``centres``."""
     literal = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
     squares = "zip_with(profile, centre, (x, y) -> (x - y) * (x - y))"
     distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
-    measured = points.selectExpr("*", f"transform(array({literal}), centre -> {distance}) AS _to")
-    return measured.selectExpr(
-        "* EXCEPT (_to)",
-        "array_position(_to, array_min(_to)) AS cluster",
-        "array_min(_to) AS distance",
+    return f"transform(array({literal}), centre -> {distance})"
+
+
+def _nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
+    return points.selectExpr("*", f"{_distances(centres)} AS distances").selectExpr(
+        "* EXCEPT (distances)",
+        "int(array_position(distances, array_min(distances))) AS cluster",
+        "array_min(distances) AS distance",
     )
 
 
@@ -34,7 +40,7 @@ def _seeded(points: DataFrame, centres: list[Centre], k: int) -> list[Centre]:
         # The winner of an exponential race is drawn in proportion to its squared distance.
         uniform = f"(shiftrightunsigned(xxhash64(profile, {len(centres)}), 12) + 0.5D) / pow(2, 52)"
         winner = F.expr(f"max_by(profile, distance * distance / -ln({uniform}))")
-        drawn = far.where(f"distance > {_TOLERANCE}").agg(winner).first()[0]
+        drawn = far.where(f"distance > {_NOISE}").agg(winner).first()[0]
         if drawn is None:
             break
         centres.append(drawn)
@@ -47,24 +53,22 @@ def _means(assigned: DataFrame, size: int) -> list[Centre]:
     return [mean for _, mean in sorted(assigned.groupBy("cluster").agg(centre).collect())]
 
 
-def _settled(before: list[Centre], after: list[Centre]) -> bool:
-    moves = (abs(x - y) for old, new in zip(before, after) for x, y in zip(old, new))
-    return len(before) == len(after) and max(moves) < _TOLERANCE
-
-
-def kmeans(points: DataFrame, k: int) -> DataFrame:
-    """Add ``cluster`` and the ``distance`` to its centre to points with a ``profile`` array.
+def kmeans(points: DataFrame, k: int, tolerance: float = 1e-4) -> DataFrame:
+    """Add ``cluster`` and the ``distance`` to its mean to points with a ``profile`` array.
 
-    There are ``k`` clusters, or one per distinct profile if those are fewer. Steps are repeated
-    until no point changes its cluster, so ``points`` should be materialized.
+    There are ``k`` clusters, or one per distinct profile if those are fewer. Steps are repeated,
+    so ``points`` should be materialized, until no centre moves by more than ``tolerance``. No
+    point is then nearer to another mean by more than twice that.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     centres = _seeded(points, [], k)
     if not centres:
-        return points.selectExpr("*", "0L AS cluster", "0D AS distance")
+        return points.selectExpr("*", "0 AS cluster", "0D AS distance")
     while True:
-        means = _means(_nearest(points, centres), len(centres[0]))
-        if _settled(centres, means):
-            return _nearest(points, means)
+        assigned = _nearest(points, centres)
+        means = _means(assigned, len(centres[0]))
+        if len(means) == len(centres) and max(map(math.dist, centres, means)) <= tolerance:
+            own_mean = f"element_at({_distances(means)}, cluster)"
+            return assigned.withColumn("distance", F.expr(own_mean))
         centres = _seeded(points, means, len(centres))

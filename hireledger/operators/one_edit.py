@@ -85,7 +85,9 @@ def _spelling_pairs(spellings: DataFrame, block: Sequence[str]) -> DataFrame:
         .join(side("a"), "a")
         .join(side("b"), ["b", *block])
         .where("levenshtein(of_a.text, of_b.text, 1) = 1")
-        .selectExpr(*block, "least(of_a, of_b).text AS rarer", "greatest(of_a, of_b).text AS commoner")
+        .selectExpr(
+            *block, "least(of_a, of_b).text AS rarer", "greatest(of_a, of_b).text AS commoner"
+        )
     )
 
 

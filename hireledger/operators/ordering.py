@@ -1,32 +1,31 @@
 """The nearest smaller marked value, without a window over the whole table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bits of a position that each level of blocks resolves; together they cover all 64.
-_LEVEL_BITS = (16, 24, 24)
+from hireledger.session import materialize
+
+_BLOCK_BITS = 16
 
 
-def with_previous_mark(points: DataFrame, level_bits: Sequence[int] = _LEVEL_BITS) -> DataFrame:
+def with_previous_mark(points: DataFrame, position_bits: int = 64) -> DataFrame:
     """Add ``previous``: the greatest ``mark`` among the points that come before this one.
 
     ``points`` has a bigint ``position`` that few rows share, and a nullable ``mark`` that grows
     with it. Points are ordered by position, marked ones first.
 
-    A window answers within each block of neighbouring positions. The blocks, each marked with
-    its greatest mark, then pose the same question one level up. No window holds more positions
-    than a block has, wherever in the 64-bit range they lie.
+    A window answers within each block of 65,536 neighbouring positions. The blocks, each marked
+    with its greatest mark, then pose the same question one level up, and after four levels a
+    single block is left. So no window is ever larger than a block, however the positions lie.
     """
-    blocked = points.withColumn("block", F.shiftright("position", level_bits[0]))
     order = ("position", F.col("mark").asc_nulls_last())
     earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    if len(level_bits) == 1:
+    if position_bits <= _BLOCK_BITS:
         return points.withColumn("previous", F.max("mark").over(earlier))
 
-    blocks = blocked.groupBy(F.col("block").alias("position")).agg(F.max("mark").alias("mark"))
-    carried = with_previous_mark(blocks, level_bits[1:]).selectExpr(
+    blocked = points.withColumn("block", F.shiftright("position", _BLOCK_BITS))
+    blocks = blocked.groupBy(F.expr("block AS position")).agg(F.expr("max(mark) AS mark"))
+    carried = with_previous_mark(materialize(blocks), position_bits - _BLOCK_BITS).selectExpr(
         "position AS block", "previous AS carried"
     )
     local = blocked.withColumn("previous", F.max("mark").over(earlier.partitionBy("block")))

@@ -117,5 +117,5 @@ def standard_titles(mentions: DataFrame, min_support: int = 3, min_length: int =
 
 def with_standard_titles(jobs: DataFrame, titles: DataFrame) -> DataFrame:
     """The jobs table renamed by ``standard_titles``, ready to be handed to any report."""
-    renaming = titles.selectExpr("title AS job", "standard_title")
-    return jobs.join(renaming, "job", "left").selectExpr("id", "coalesce(standard_title, job) AS job")
+    mapped = jobs.join(titles.selectExpr("title AS job", "standard_title"), "job", "left")
+    return mapped.selectExpr("id", "coalesce(standard_title, job) AS job")

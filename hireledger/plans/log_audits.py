@@ -23,8 +23,10 @@ def reject_reasons_by_month(lines: DataFrame) -> DataFrame:
         "table_name": F.col("table_name"),
         "rule": rule_of("reason"),
     }
-    readable = F.col("readable")
-    groups = (F.when(readable, key).otherwise("unreadable").alias(name) for name, key in keys.items())
+    groups = (
+        F.when(F.col("readable"), key).otherwise("unreadable").alias(name)
+        for name, key in keys.items()
+    )
     return log_entries(lines).groupBy(*groups).agg(F.expr("count(*) AS line_count"))
 
 

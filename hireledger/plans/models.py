@@ -1,11 +1,10 @@
 """Small models of hiring, each fitted from counts that one pass over the hires produces."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.datetimes import hire_day
+from hireledger.operators.frames import array_sum
 from hireledger.operators.kmeans import kmeans
 from hireledger.operators.validation import inspect_hires
 from hireledger.plans.reports import REPORT_YEAR, dated_hires, period_counts, with_names
@@ -21,8 +20,17 @@ _MONTH_PRIOR = 5
 _REPEAT_WEIGHT = 0.25
 
 
-def _weighted(terms: Sequence[str], weights: Sequence[float]) -> str:
-    return " + ".join(f"{weight!r}D * {term}" for term, weight in zip(terms, weights))
+def _with_level(series: DataFrame, years: int) -> DataFrame:
+    """Add ``level``, the hires expected next year, from the quarterly counts in ``past``."""
+    spread = years * (years**2 - 1) / 12
+    twice_centred = f"2 * (period DIV 4) - {years - 1}"
+    moment = array_sum(f"transform(past, (hired, period) -> hired * ({twice_centred}))")
+    mean, slope = F.expr(array_sum("past")) / years, F.expr(moment) / (2 * spread)
+    signal = _GROWTH_SPREAD**2 * spread * mean
+    trend = slope * signal / (signal + 1)
+    from_line = mean + trend * (years + 1) / 2
+    from_last_year = F.expr(array_sum("slice(past, -4, 4)")) + trend
+    return series.withColumn("level", F.greatest((from_line + from_last_year) / 2, F.lit(0.0)))
 
 
 def forecast_department_hires(
@@ -35,33 +43,18 @@ def forecast_department_hires(
     """
     if history < 2:
         raise ValueError("a trend needs at least two years of history")
-    totals = [
-        f"({' + '.join(f'counts[{4 * past + quarter}]' for quarter in range(4))})"
-        for past in range(history)
-    ]
-    centred = [past - (history - 1) / 2 for past in range(history)]
-    spread = sum(offset**2 for offset in centred)
-    signal = f"{_GROWTH_SPREAD**2 * spread}D * mean"
-
-    fitted = period_counts(hires, departments, year - history, year, per_year=4).selectExpr(
-        "*",
-        f"{_weighted(totals, [1 / history] * history)} AS mean",
-        f"{_weighted(totals, [offset / spread for offset in centred])} AS slope",
+    series = period_counts(hires, departments, year - history, year, per_year=4).selectExpr(
+        "*", f"slice(counts, 1, {4 * history}) AS past", "slice(counts, -4, 4) AS actuals"
     )
-    trend = f"slope * {signal} / ({signal} + 1)"
-    from_line, from_last_year = f"mean + {(history + 1) / 2}D * {trend}", f"{totals[-1]} + {trend}"
-    quarters = fitted.selectExpr(
-        "*",
-        f"greatest(({from_line} + {from_last_year}) / 2, 0) AS level",
-        "explode(sequence(1, 4)) AS hire_quarter",
+    quarters = _with_level(series, history).selectExpr(
+        "*", "posexplode(actuals) AS (quarter, actual)"
     )
-
-    same_quarter = [f"element_at(counts, {4 * past} + hire_quarter)" for past in range(history + 1)]
-    *seen, actual = same_quarter
-    share = f"({' + '.join(seen)} + {_QUARTER_PRIOR}) / (mean * {history} + {4 * _QUARTER_PRIOR})"
-    forecast = _weighted([f"level * {share}", seen[-1]], [1 - _REPEAT_WEIGHT, _REPEAT_WEIGHT])
-    return quarters.selectExpr(
-        "department_id", "hire_quarter", f"{forecast} AS forecast", f"{actual} AS actual"
+    in_season = array_sum("filter(past, (hired, period) -> period % 4 = quarter)")
+    share = f"({in_season} + {_QUARTER_PRIOR}) / ({array_sum('past')} + {4 * _QUARTER_PRIOR})"
+    last_year = F.expr("element_at(past, quarter - 4)")
+    forecast = (1 - _REPEAT_WEIGHT) * F.expr(f"level * {share}") + _REPEAT_WEIGHT * last_year
+    return quarters.select(
+        "department_id", F.expr("quarter + 1 AS hire_quarter"), forecast.alias("forecast"), "actual"
     )
 
 
@@ -146,7 +139,9 @@ def suggest_departments(
     )
 
 
-def cluster_departments_by_season(hires: DataFrame, departments: DataFrame, k: int = 4) -> DataFrame:
+def cluster_departments_by_season(
+    hires: DataFrame, departments: DataFrame, k: int = 4
+) -> DataFrame:
     """Departments grouped into ``k`` clusters by their twelve monthly shares of hires.
 
     ``cluster_id`` is a cluster's smallest department id and ``distance`` is to its centre.
@@ -162,4 +157,5 @@ def cluster_departments_by_season(hires: DataFrame, departments: DataFrame, k: i
     assigned = kmeans(materialize(profiles), k)
     # One row per cluster, so at most k.
     names = F.broadcast(assigned.groupBy("cluster").agg(F.expr("min(department_id) AS cluster_id")))
-    return assigned.join(names, "cluster").select("department_id", "hires", "cluster_id", "distance")
+    named = assigned.join(names, "cluster")
+    return named.select("department_id", "hires", "cluster_id", "distance")

@@ -77,11 +77,11 @@ def hire_identity_clusters(feed: DataFrame, finish_edges: int = FINISH_EDGES) ->
     edges = records.where("id != person_id").selectExpr("id AS a", "person_id AS b")
     components = connected_components(edges, finish_edges)
     # A cluster without any id is one person or one record, and is named by a seq instead.
-    clustered = join_lookup(records, components, ["node"], "seq", how="left").selectExpr(
-        "seq", "id", "node IS NULL AS by_seq", "coalesce(component, node, person_seq, seq) AS cluster"
-    )
+    cluster = "node IS NULL AS by_seq", "coalesce(component, node, person_seq, seq) AS cluster"
+    clustered = join_lookup(records, components, ["node"], "seq", "left").selectExpr("*", *cluster)
     totals = F.expr("min(seq) AS first_seq"), F.expr("count(DISTINCT id) AS ids")
-    return join_group_totals(clustered, ["by_seq", "cluster"], "seq", *totals, how="left").selectExpr(
+    measured = join_group_totals(clustered, ["by_seq", "cluster"], "seq", *totals, how="left")
+    return measured.selectExpr(
         "seq",
         "coalesce(first_seq, seq) AS cluster_seq",
         "coalesce(group_size, 1) AS cluster_size",

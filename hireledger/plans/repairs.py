@@ -4,17 +4,16 @@ Each fix has a name and is listed with the record it changed. The proposal then
 normal checks, so that the reader sees whether approving it would be enough.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.csv_text import csv_fields
-from hireledger.functions.datetimes import is_iso, utc_text
+from hireledger.functions.mending import datetime_fix, day_first_vote, fix, integer_fix, realignment
 from hireledger.functions.rules import with_computed
-from hireledger.functions.text import folded, integer_value, is_blank, squeezed
+from hireledger.functions.text import folded, integer_value, is_blank
 from hireledger.operators.admission import ID_EXISTS
-from hireledger.operators.changes import DETAILS
+from hireledger.operators.changes import DETAILS, details
+from hireledger.operators.frames import union_all
 from hireledger.operators.skew import join_lookup
 from hireledger.operators.validation import check_hires
 from hireledger.plans.models import DepartmentModel
@@ -23,14 +22,6 @@ from hireledger.session import materialize
 from hireledger.sources.exports import export_records
 from hireledger.sources.reject_log import logged_hires
 
-_DATE_LIKE = r"\A\s*\d{1,4}[-/W]?\d{1,2}[-/]?\d"
-_DECORATED_INTEGER = r"\A\s*(?:[#a-zA-Z]|--)?(\d{1,18})(?:\.0+|_)?\s*\z"
-_SLASHED = r"\A(\d{1,2})[/.](\d{1,2})[/.](\d{4})\b"
-
-
-def _as_fields(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.get("fields", at) for at, name in enumerate(HIRES.columns)})
-
 
 def rejected_records(
     export_lines: DataFrame,
@@ -40,118 +31,77 @@ def rejected_records(
     jobs: DataFrame,
 ) -> DataFrame:
     """``source, position, fields, reason`` for the records of three inputs that break a rule."""
-    five = f"array({', '.join(HIRES.columns)})"
-    extras = "filter(try_cast(record AS ARRAY<STRING>), (field, place) -> place >= 5)"
 
     def rejected(source: str, records: DataFrame, position: str, fields: Column) -> DataFrame:
-        checked = check_hires(records.withColumn("five", F.expr(five)), departments, jobs)
-        found = checked.where("reason IS NOT NULL").select(F.lit(source), position, fields, "reason")
-        return found.toDF("source", "position", "fields", "reason")
-
-    logged_fields = F.expr(f"concat(five, coalesce({extras}, array()))")
-    return (
-        rejected("csv", export_records(export_lines, HIRES), "line_no", csv_fields("line"))
-        .union(rejected("feed", feed, "seq", F.col("five")).distinct())
-        .union(rejected("log", logged_hires(log_lines), "line_no", logged_fields))
+        checked = check_hires(records.withColumn("raw", F.array(*HIRES.columns)), departments, jobs)
+        return (
+            checked.where("reason IS NOT NULL")
+            .select(F.lit(source), position, fields, "reason")
+            .toDF("source", "position", "fields", "reason")
+        )
+
+    extras = "filter(try_cast(record AS ARRAY<STRING>), (field, place) -> place >= size(raw))"
+    logged_fields = F.expr(f"concat(raw, coalesce({extras}, array()))")
+    return union_all(
+        rejected("csv", export_records(export_lines, HIRES), "line_no", csv_fields("line")),
+        rejected("feed", feed, "seq", F.col("raw")).distinct(),
+        rejected("log", logged_hires(log_lines), "line_no", logged_fields),
     )
 
 
-def _fix(name: str, applies: Column, value: Column) -> Column:
-    return F.when(applies, F.struct(F.lit(name).alias("fix"), value.alias("value")))
-
-
-def _mended(rows: DataFrame, **proposals: Column) -> DataFrame:
-    """Give each named column the value of its ``_fix``, where there is one, and note the fix."""
-    proposed = with_computed(rows, **{f"new_{name}": fix for name, fix in proposals.items()})
-    changed = {name: f"coalesce(new_{name}.value, {name}) AS {name}" for name in proposals}
-    notes = ", ".join(f"'{name}: ' || new_{name}.fix" for name in proposals)
-    changed["fixes"] = f"concat(fixes, array_compact(array({notes}))) AS fixes"
+def _mended(rows: DataFrame, **fixes: Column) -> DataFrame:
+    """Give each named column the value of its fix, where there is one, and note it in ``fixes``."""
+    proposed = with_computed(rows, **{f"new_{name}": column for name, column in fixes.items()})
+    changed = {name: f"coalesce(new_{name}.value, {name}) AS {name}" for name in fixes}
+    notes = ", ".join(f"'{name}: ' || new_{name}.fix" for name in fixes)
+    changed["fixes"] = f"concat_ws('; ', nullif(fixes, ''), {notes}) AS fixes"
     return proposed.selectExpr(*(changed.get(name, name) for name in rows.columns))
 
 
-@cache
-def _realignment() -> Column:
-    resplit = r"split(array_join(fields, ','), r'[;\t|]')"
-    shifted = (
-        f"size(fields) > 5 AND NOT fields[2] RLIKE r'{_DATE_LIKE}'"
-        f" AND fields[3] RLIKE r'{_DATE_LIKE}' AND length(fields[3]) >= 7"
-    )
-    rejoined = "concat(array(fields[0], fields[1] || ',' || fields[2]), slice(fields, 4, 3))"
-    return F.coalesce(
-        _fix("other separator", F.expr(f"size(fields) < 5 AND size({resplit}) >= 5"), F.expr(resplit)),
-        _fix("unquoted comma in name", F.expr(shifted), F.expr(rejoined)),
-    )
-
+def _realigned(rejected: DataFrame) -> DataFrame:
+    """The five fields of each record as columns, once they are in their right places."""
+    untouched = rejected.selectExpr("*", "to_json(fields) AS original", "'' AS fixes")
+    columns = {name: F.get("fields", place) for place, name in enumerate(HIRES.columns)}
+    return _mended(untouched, fields=realignment("fields")).withColumns(columns).drop("fields")
 
-@cache
-def _integer_fix(field: str) -> Column:
-    digits = F.regexp_extract(field, _DECORATED_INTEGER, 1)
-    return _fix("stray characters", integer_value(field).isNull() & (digits != ""), digits)
 
+def _reformatted(rows: DataFrame) -> DataFrame:
+    """Mend ids and datetimes from their own text.
 
-def _with_day_first(rows: DataFrame) -> DataFrame:
-    """Add ``day_first`` for dates like ``03/04/2021``.
-
-    Where the date itself leaves it open, it follows the majority of the unambiguous dates that
-    have the same source and layout.
+    A date like ``03/04/2021`` is read as most unambiguous dates of its source and layout are.
     """
-    first, second = (f"try_cast(regexp_extract(text, r'{_SLASHED}', {n}) AS INT)" for n in (1, 2))
-    slashed = f"text RLIKE r'{_SLASHED}'"
-    laid_out = rows.selectExpr(
-        "*",
-        f"IF({slashed}, contains(text, ':'), NULL) AS has_time",
-        f"IF({slashed}, int({first} > 12) - int({second} > 12), 0) AS vote",
-    )
+    layout = {"has_time": F.col("datetime").contains(":"), "vote": day_first_vote("datetime")}
+    voting = rows.withColumns(layout)
     # Three sources and two layouts: a handful of rows.
-    votes = F.broadcast(laid_out.groupBy("source", "has_time").agg(F.expr("sum(vote) AS votes")))
-    return laid_out.join(votes, ["source", "has_time"], "left").selectExpr(
-        *rows.columns, "IF(vote = 0, votes >= 0, vote > 0) AS day_first"
+    habits = F.broadcast(voting.groupBy("source", "has_time").agg(F.expr("sum(vote) AS habit")))
+    mended = _mended(
+        voting.join(habits, ["source", "has_time"], "left"),
+        datetime=datetime_fix("datetime", F.expr("IF(vote = 0, habit >= 0, vote > 0)")),
+        **{field: integer_fix(field) for field in INTEGER_FIELDS},
     )
-
-
-@cache
-def _datetime_fix() -> Column:
-    """The first rewrite of the squeezed ``text`` that turns a malformed datetime into ISO text."""
-    text = F.col("text")
-
-    def rewrite(pattern: str, replacement: str | Column) -> Column:
-        return F.when(text.rlike(pattern), F.regexp_replace(text, F.lit(pattern), F.lit(replacement)))
-
-    def padded(date: Column) -> Column:
-        return F.regexp_replace(date, r"-(\d)(?=[-T ]|\z)", "-0$1")
-
-    def after(pattern: str, value: str) -> Column:
-        return F.when(text.rlike(pattern), F.expr(value))
-
-    ordinal = "date_add(make_date(int(left(text, 4)), 1, 1), int(right(text, 3)) - 1)"
-    next_day = "date_add(try_cast(left(text, 10) AS DATE), 1)"
-    epoch = F.when(text.rlike(r"\A1\d{9}\z"), F.timestamp_seconds(text.try_cast("bigint")))
-    rewrites = {
-        "padding": text,
-        "zone name": rewrite(r"(?i)(?<=\d) ?(?:z|utc|gmt)\z", "Z"),
-        "missing zeros": padded(text),
-        "day and month": padded(rewrite(_SLASHED, F.expr("IF(day_first, '$3-$2-$1', '$3-$1-$2')"))),
-        "swapped month": rewrite(r"\A(\d{4})-(1[3-9]|[23]\d)-(\d\d)", "$1-$3-$2"),
-        "day of year": after(r"\A\d{4}-(?!000)(?:[0-2]\d\d|3[0-5]\d|36[0-5])\z", f"string({ordinal})"),
-        "hour 24": after(r"\A.{11}24:00(?::00)?(?!:)", f"{next_day} || 'T00' || substr(text, 14)"),
-        "unix time": F.concat(F.translate(utc_text(epoch), " ", "T"), F.lit("Z")),
-    }
-    candidates = F.array(*(_fix(name, F.lit(True), value) for name, value in rewrites.items()))
-    readable = F.filter(candidates, lambda candidate: is_iso(candidate["value"]))
-    return F.when(~is_blank("datetime") & ~is_iso("datetime"), F.get(readable, 0))
+    return mended.select(*rows.columns)
 
 
 def _filled_from_store(rows: DataFrame, hires: DataFrame) -> DataFrame:
     """Fill blank fields from the stored hire of the same id, if its name or datetime agrees."""
-    kept = hires.selectExpr("id AS id_value", *(f"string({name}) AS kept_{name}" for name in DETAILS))
     keyed = with_computed(rows, id_value=integer_value("id"))
-    joined = join_lookup(keyed, kept, ["id_value"], spread="position", how="left")
-    same = (folded("name") == folded("kept_name")) | F.expr("datetime = kept_datetime")
+    stored = hires.select(F.expr("id AS id_value"), details("kept"))
+    joined = join_lookup(keyed, stored, ["id_value"], spread="position", how="left")
+    same_hire = (folded("name") == folded("kept.name")) | F.expr("datetime = kept.datetime")
     fills = {
-        name: _fix("from stored hire", is_blank(name) & same, F.col(f"kept_{name}"))
+        name: fix("from stored hire", is_blank(name) & same_hire, F.expr(f"string(kept.{name})"))
         for name in DETAILS
     }
-    return _mended(joined, **fills).selectExpr(*rows.columns, "kept_name IS NOT NULL AS id_taken")
+    return _mended(joined, **fills).selectExpr(*rows.columns, "kept IS NOT NULL AS id_taken")
+
+
+def _with_usual_department(
+    rows: DataFrame, model: DepartmentModel, min_confidence: float
+) -> DataFrame:
+    suggested = model.with_likeliest(with_computed(rows, job_id_value=integer_value("job_id")))
+    likely = is_blank("department_id") & (F.col("likeliest.confidence") >= min_confidence)
+    guess = fix("usual for the job", likely, F.expr("string(likeliest.suggested_id)"))
+    return _mended(suggested, department_id=guess).select(*rows.columns)
 
 
 def propose_repairs(
@@ -167,29 +117,16 @@ def propose_repairs(
     the ``remaining_reason``, null if the proposal would be stored today. A missing department is
     guessed from the job only with at least ``min_confidence``.
     """
-    rows = rejected.selectExpr("*", "to_json(fields) AS original", "CAST(array() AS ARRAY<STRING>) AS fixes")
-    aligned = _as_fields(_mended(rows, fields=_realignment())).drop("fields")
-    aligned = materialize(aligned.withColumn("text", squeezed("datetime")))
-
-    integers = {field: _integer_fix(field) for field in INTEGER_FIELDS}
-    reformatted = _mended(_with_day_first(aligned), datetime=_datetime_fix(), **integers)
-    filled = _filled_from_store(materialize(reformatted.drop("text", "day_first")), hires)
-
-    with_job = with_computed(filled, job_id_value=integer_value("job_id"))
-    suggested = DepartmentModel(hires, departments, jobs).with_likeliest(with_job)
-    likely = is_blank("department_id") & (F.col("likeliest.confidence") >= min_confidence)
-    guess = _fix("usual for the job", likely, F.expr("string(likeliest.suggested_id)"))
-    proposals = _mended(suggested.drop("job_id_value"), department_id=guess).where("size(fixes) > 0")
-
-    shown = proposals.selectExpr(
-        "* EXCEPT (reason)", "reason AS first_reason", f"struct({', '.join(HIRES.columns)}) AS proposed"
-    )
-    return check_hires(shown, departments, jobs).selectExpr(
+    rows = materialize(_realigned(rejected.withColumnRenamed("reason", "rejected_for")))
+    rows = _filled_from_store(materialize(_reformatted(rows)), hires)
+    rows = _with_usual_department(rows, DepartmentModel(hires, departments, jobs), min_confidence)
+    proposals = rows.where("fixes != ''").withColumn("proposed", F.struct(*HIRES.columns))
+    return check_hires(proposals, departments, jobs).selectExpr(
         "source",
         "position",
-        "first_reason AS reason",
+        "rejected_for AS reason",
         "original",
         "proposed.*",
-        "array_join(fixes, '; ') AS fixes",
+        "fixes",
         f"coalesce(reason, IF(id_taken, '{ID_EXISTS}', NULL)) AS remaining_reason",
     )

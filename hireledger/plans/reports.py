@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.datetimes import hire_day, utc_date, wall_day
 from hireledger.functions.rules import with_computed
-from hireledger.operators.frames import sums, union_all
+from hireledger.operators.frames import array_sum, sums, union_all
 from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, Catalog
 
 REPORT_YEAR = 2021
@@ -72,19 +72,19 @@ def hire_details(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> D
     )
 
 
-def quarter_counts(
-    dated: DataFrame,
-    departments: DataFrame,
-    jobs: DataFrame,
-    by: Sequence[str] = (),
-    weight: str = "1",
-) -> DataFrame:
-    """``q1`` to ``q4`` per ``by``, department name and job name; each hire adds ``weight``."""
+def quarters_by_id(dated: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """``q1`` to ``q4`` of ``dated_hires`` per ``by`` and pair of ids; a hire adds ``weight``."""
     quarters = (
         F.expr(f"sum(IF(quarter(hire_day) = {number}, {weight}, 0)) AS {name}")
         for number, name in enumerate(QUARTERS, start=1)
     )
-    by_id = dated.groupBy(*by, "department_id", "job_id").agg(*quarters)
+    return dated.groupBy(*by, "department_id", "job_id").agg(*quarters)
+
+
+def quarters_by_name(
+    by_id: DataFrame, departments: DataFrame, jobs: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """``quarters_by_id`` regrouped by names. Unknown ids drop out and equal names merge."""
     return with_names(by_id, departments, jobs).groupBy(*by, *PAIR).agg(*sums(QUARTERS))
 
 
@@ -92,7 +92,8 @@ def quarter_report(
     hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int, clock: Clock = "utc"
 ) -> DataFrame:
     """The rows of ``hires_by_quarter`` in no particular order, for further processing."""
-    return quarter_counts(dated_hires(hires, (year, year), clock), departments, jobs)
+    by_id = quarters_by_id(dated_hires(hires, (year, year), clock))
+    return quarters_by_name(by_id, departments, jobs)
 
 
 def hires_by_quarter(
@@ -115,7 +116,7 @@ def hires_by_quarter_all_years(
 ) -> DataFrame:
     """The quarterly report of every year, from one scan."""
     dated = dated_hires(hires).withColumn("hire_year", F.year("hire_day"))
-    return quarter_counts(dated, departments, jobs, by=["hire_year"])
+    return quarters_by_name(quarters_by_id(dated, ["hire_year"]), departments, jobs, ["hire_year"])
 
 
 def hiring_totals(
@@ -230,10 +231,6 @@ def period_counts(
     )
 
 
-def _total(counts: str) -> str:
-    return f"aggregate({counts}, 0L, (total, n) -> total + n)"
-
-
 def monthly_hiring_trend(
     hires: DataFrame, departments: DataFrame, year: int = REPORT_YEAR
 ) -> DataFrame:
@@ -245,8 +242,8 @@ def monthly_hiring_trend(
         "department_id",
         "hire_month",
         "element_at(counts, 12 + hire_month) AS hired",
-        f"{_total('slice(counts, 13, hire_month)')} AS year_to_date",
-        f"{_total('slice(counts, 10 + hire_month, 3)')} / 3 AS three_month_average",
+        f"{array_sum('slice(counts, 13, hire_month)')} AS year_to_date",
+        f"{array_sum('slice(counts, 10 + hire_month, 3)')} / 3 AS three_month_average",
     )
 
 

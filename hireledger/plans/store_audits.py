@@ -38,7 +38,8 @@ def _with_known(rows: DataFrame, departments: DataFrame, jobs: DataFrame, flag:
 def catalog_name_collisions(catalogs: Mapping[Catalog, DataFrame], hires: DataFrame) -> DataFrame:
     """Entries whose names are equal but for case and spacing; ``merged`` if exactly equal."""
     entries = stacked(catalogs).withColumn("folded", folded("name"))
-    alike = join_group_totals(entries, ["table_name", "folded"], "id", F.expr("min(id) AS group_id"))
+    group_id = F.expr("min(id) AS group_id")
+    alike = join_group_totals(entries, ["table_name", "folded"], "id", group_id)
     equal = join_group_totals(entries, ["table_name", "name"], "id")
     marked = alike.join(
         equal.selectExpr("table_name", "id", "true AS merged"), ["table_name", "id"], "left"

@@ -21,15 +21,15 @@ def _member(key: str) -> str:
 
 def _logged_field(place: int, name: str) -> str:
     value = f"coalesce(entry -> '$.record[{place}]', entry -> '$.record.{name}')"
-    literal = rf"regexp_full_match({value}, '-?\d+')"
-    return f"CASE WHEN json_type({value}) = 'VARCHAR' OR {literal} THEN {value} ->> '$' END AS {name}"
+    usable = rf"json_type({value}) = 'VARCHAR' OR regexp_full_match({value}, '-?\d+')"
+    return f"CASE WHEN {usable} THEN {value} ->> '$' END AS {name}"
 
 
 _HIRES = timed("hires", "hired_employees")
 _PEOPLE = f"""people AS (
     SELECT *, {folded("name")} AS person FROM hires WHERE t IS NOT NULL AND person != '')"""
 _LOG_STEPS = (
-    "documents AS (SELECT line_no, CASE WHEN json_valid(line) THEN line END AS entry FROM reject_log)",
+    "documents AS (SELECT line_no, if(json_valid(line), line, NULL) AS entry FROM reject_log)",
     f"""members AS (
         SELECT *, {_member("timestamp")} AS stamp, {_member("table")} AS table_name,
                {_member("reason")} AS logged_reason FROM documents)""",

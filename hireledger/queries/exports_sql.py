@@ -39,6 +39,7 @@ def _upsert(table: str, label: str) -> str:
     )
 
 
+_LABELS = {"departments": "department", "jobs": "job", "hired_employees": "hire"}
 _CATALOGS = (_catalog_steps("department"), _catalog_steps("job"))
 _HIRE_FIELDS = split_lines("hire_fields", "hire_csv", HIRE_FIELDS)
 _MIGRATION = (
@@ -78,7 +79,7 @@ MIGRATION_COUNTS = statement(
         f"""SELECT '{table}' AS table_name, count(*) - count(reason) AS loaded,
             count(reason) AS rejected, count(DISTINCT id) FILTER (reason IS NULL) AS "stored"
         FROM {label}_lines"""
-        for table, label in (("departments", "department"), ("jobs", "job"), ("hired_employees", "hire"))
+        for table, label in _LABELS.items()
     ),
 )
 
@@ -93,7 +94,9 @@ MIGRATION_REJECT_LOG = statement(
 )
 
 MIGRATE_AND_REPORT = statement(
-    *_MIGRATION, timed("hires", "migrated"), select=quarter_report("hires", "department_loaded", "job_loaded")
+    *_MIGRATION,
+    timed("hires", "migrated"),
+    select=quarter_report("hires", "department_loaded", "job_loaded"),
 )
 
 RESUME_MIGRATION = statement(

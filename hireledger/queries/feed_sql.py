@@ -41,7 +41,7 @@ _FIELD_STEPS = (
 
 VALIDATE_HIRES = statement(
     *VERDICT_STEPS,
-    select="SELECT seq, outcome = 'stored' AS accepted, coalesce(reason, '') AS reason FROM verdicts",
+    select="SELECT seq, reason IS NULL AS accepted, coalesce(reason, '') AS reason FROM verdicts",
 )
 
 INGEST_HIRE_FEED = statement(*ACCEPTED_STEPS, select=f"SELECT {HIRE_COLUMNS}, seq FROM accepted")

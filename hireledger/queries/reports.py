@@ -15,7 +15,9 @@ def hires_by_quarter(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
     return reports.hires_by_quarter(data.hires, data.departments, data.jobs, year)
 
 
-def hires_by_quarter_local(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def hires_by_quarter_local(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """The quarterly report by the date written in each record, whatever its offset."""
     data = Dataset(spark, data_dir)
     return reports.hires_by_quarter(data.hires, data.departments, data.jobs, year, "local")
@@ -41,7 +43,9 @@ def top_jobs_per_department(
     return reports.top_jobs_per_department(data.hires, data.departments, data.jobs, year, k)
 
 
-def department_hire_counts(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def department_hire_counts(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """Every department's hires of a year beside the average over all departments."""
     data = Dataset(spark, data_dir)
     return reports.department_hire_counts(data.hires, data.departments, year)
@@ -97,10 +101,13 @@ def hires_by_quarter_published(
     return reports.hires_by_quarter(published, data.departments, data.jobs, year)
 
 
-def refresh_quarter_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def refresh_quarter_report(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """Save the quarterly report of the snapshot, then update it from what changed since."""
     data = Dataset(spark, data_dir)
-    store, earlier, catalogs = data.working_copy(), data.backup(HIRES), (data.departments, data.jobs)
+    store, earlier = data.working_copy(), data.backup(HIRES)
+    catalogs = data.departments, data.jobs
     publishing.save_quarter_report(store, earlier, *catalogs, year)
     publishing.refresh_quarter_report(store, earlier, data.hires, *catalogs, year)
     return store.read(publishing.saved_report(year))

@@ -71,7 +71,7 @@ GATE_STEPS = (
                     WHEN record_count > 1000 THEN 'too many records'
                     WHEN bad_records > 0 THEN 'bad record' ELSE 'ok' END AS verdict
         FROM bodies LEFT JOIN bad USING (request_id))""",
-    "records AS (FROM typed WHERE request_id IN (SELECT request_id FROM gated WHERE verdict = 'ok'))",
+    "records AS (FROM typed SEMI JOIN (FROM gated WHERE verdict = 'ok') USING (request_id))",
     "hire_records AS (FROM records WHERE target = 'hired_employees')",
 )
 CATALOG_STEPS = (
@@ -81,7 +81,9 @@ CATALOG_STEPS = (
 )
 SERVICE_STEPS = (
     *CATALOG_STEPS,
-    checked("hire_checks", as_text("hire_records"), _known_before("department"), _known_before("job")),
+    checked(
+        "hire_checks", as_text("hire_records"), _known_before("department"), _known_before("job")
+    ),
     judged("hire_verdicts", "hire_checks", _ORDER),
     f"""verdicts AS (
         SELECT {_ORDER}, target, id, reason FROM hire_verdicts

@@ -115,7 +115,7 @@ def stream_load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = _sink(data)
     names = replay_files(data.export(HIRES), lambda drop_dir: stream_hire_files(drop_dir, sink))
     counts = LOADED_FILES.columns[1:]
-    parts = sink.store.read(LOADED_FILES).select(export_number("file_name").alias("export"), *counts)
+    parts = sink.store.read(LOADED_FILES).select(export_number("file_name"), *counts)
     return parts.join(names, "export").groupBy("file_name").agg(*sums(counts))
 
 

@@ -115,7 +115,8 @@ def split_lines(name: str, source: str, columns: list[str]) -> str:
     fields = f"""CASE WHEN line = '' THEN [] ELSE list_transform(
         regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*)?[^,]*)', 1),
         lambda f: CASE WHEN f[1] = '"'
-            THEN replace(regexp_extract(f, {quoted}, 1), '""', '"') || regexp_extract(f, {quoted}, 2)
+            THEN replace(regexp_extract(f, {quoted}, 1), '""', '"')
+                 || regexp_extract(f, {quoted}, 2)
             ELSE f END) END"""
     picked = ", ".join(f"fields[{place}] AS {column}" for place, column in enumerate(columns, 1))
     return f"{name} AS (SELECT *, {picked} FROM (SELECT *, {fields} AS fields FROM {source}))"
@@ -132,7 +133,8 @@ def checked(name: str, source: str, departments: str = "departments", jobs: str
         return f"'{field} value is not a valid integer: ''' || r.{field} || ''''"
 
     return f"""{name} AS (
-        SELECT * EXCLUDE (i, d, j) REPLACE (i AS id, d AS department_id, j AS job_id), CASE {missing}
+        SELECT * EXCLUDE (i, d, j) REPLACE (i AS id, d AS department_id, j AS job_id),
+            CASE {missing}
             WHEN i IS NULL THEN {malformed("id")}
             WHEN NOT {iso("datetime")}
                 THEN 'invalid datetime format (expected ISO-8601): ''' || datetime || ''''
@@ -165,6 +167,7 @@ def as_text(source: str) -> str:
 
 def both_catalogs(template: str) -> str:
     """``template`` filled in for departments and for jobs, by ``{table}`` and ``{label}``."""
-    names = (("departments", "department"), ("jobs", "job"))
-    filled = (template.replace("{table}", table).replace("{label}", label) for table, label in names)
-    return " UNION ALL ".join(f"({select})" for select in filled)
+    return " UNION ALL ".join(
+        f"({template})".replace("{table}", table).replace("{label}", label)
+        for table, label in (("departments", "department"), ("jobs", "job"))
+    )

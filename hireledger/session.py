@@ -73,10 +73,10 @@ def staged(frame: DataFrame, partition_by: str) -> Iterator[DataFrame]:
         FileSystem(spark, folder).remove_temporary_folder(folder)
 
 
-def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, by its unique ``key``.
+def fanned_out(scan: DataFrame, key: str, fan_out: int = 8) -> DataFrame:
+    """Deal each split of a small scan to up to ``fan_out`` idle cores, by its unique ``key``.
 
-    This pays off before costly parsing. A large input has splits enough and is left alone.
+    This pays off before costly parsing. An input with a split for every core is left alone.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, splits * fan_out), key) if 0 < splits < cores else scan

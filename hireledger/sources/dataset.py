@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, STORED_TABLES, Table
-from hireledger.session import on_all_cores, scratch_folder
+from hireledger.session import fanned_out, scratch_folder
 from hireledger.storage.store import Store
 
 FEED = Table(
@@ -73,12 +73,12 @@ class Dataset:
     @property
     def requests(self) -> DataFrame:
         """JSON batches addressed to the stored tables."""
-        return on_all_cores(self.read(REQUESTS), "request_id")
+        return fanned_out(self.read(REQUESTS), "request_id")
 
     @property
     def reject_log(self) -> DataFrame:
         """The lines that earlier loads logged."""
-        return on_all_cores(self.read(REJECT_LOG), "line_no")
+        return fanned_out(self.read(REJECT_LOG), "line_no")
 
     def backup(self, table: Table) -> DataFrame:
         """The records of an earlier snapshot of a stored table."""

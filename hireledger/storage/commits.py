@@ -6,6 +6,7 @@ of it, and what a failed run wrote stays invisible. Nothing is overwritten or de
 """
 
 import json
+import threading
 import uuid
 from dataclasses import asdict, dataclass, field
 
@@ -13,6 +14,13 @@ from pyspark.sql import SparkSession
 
 from hireledger.storage.files import FileSystem
 
+# The name of a folder from ``Commit.new_folder``: a version and a random suffix.
+FOLDER_GLOB = "[0-9]" * 10 + "-" + "[0-9a-f]" * 12
+
+# HDFS refuses to rename onto an existing file, but a local disk doesn't. This keeps the streams
+# of one application from taking the same version anywhere.
+_PUBLISHING = threading.Lock()
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another writer committed first. Nothing was changed, and the job can be run again."""
@@ -37,6 +45,11 @@ class Commit:
         return f"{parent}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
 
 
+def version_of(folder: str) -> int:
+    """The version for which ``Commit.new_folder`` named ``folder``."""
+    return int(folder.rsplit("/", 1)[1].split("-")[0])
+
+
 class CommitLog:
     """The commits of the folder ``root``."""
 
@@ -67,7 +80,8 @@ class CommitLog:
         target = self._file(commit.version)
         draft = commit.new_folder(f"{self.root}/_commits") + ".draft"
         try:
-            self._files.publish_text(target, draft, json.dumps(asdict(commit), indent=1))
+            with _PUBLISHING:
+                self._files.publish_text(target, draft, json.dumps(asdict(commit), indent=1))
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self.root} was changed by another writer") from error
 

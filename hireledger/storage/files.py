@@ -18,6 +18,11 @@ class FileSystem:
         """True if a file or folder lies at ``path``."""
         return self._system.exists(self._path(path))
 
+    def paths_like(self, pattern: str) -> list[str]:
+        """The absolute paths that match a pattern with wildcards."""
+        matches = self._system.globStatus(self._path(pattern))
+        return [match.getPath().toString() for match in matches]
+
     def make_folder(self, path: str) -> None:
         """Create the folder and its parents where they are missing."""
         self._system.mkdirs(self._path(path))

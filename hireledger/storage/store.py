@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.schemas import ORIGIN_TYPES, OUTCOMES, STORED, STORED_TABLES, Table
-from hireledger.storage.commits import Commit, CommitLog
+from hireledger.storage.commits import FOLDER_GLOB, Commit, CommitLog, version_of
 from hireledger.storage.files import FileSystem
 
 logger = logging.getLogger(__name__)
 
 _LOG = "reject_log"
+_STORED = "/stored=true"
 
 
 def _empty(spark: SparkSession, types: dict[str, str]) -> DataFrame:
@@ -27,9 +28,8 @@ def _ddl(types: dict[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
-def _read(spark: SparkSession, state: Commit, table: Table, origin: Sequence[str]) -> DataFrame:
+def _read(spark: SparkSession, table: Table, folders: Sequence[str], *origin: str) -> DataFrame:
     types = table.types | {name: ORIGIN_TYPES[name] for name in origin}
-    folders = state.folders.get(table.name)
     if not folders:
         return _empty(spark, types)
     reader = spark.read.schema(_ddl(types))
@@ -55,7 +55,7 @@ class Store:
 
     def read(self, table: Table, *origin: str) -> DataFrame:
         """The committed rows of ``table``, followed by the ``origin`` columns asked for."""
-        return _read(self.spark, self._commits.latest(), table, origin)
+        return _read(self.spark, table, self.folders(table), *origin)
 
     def folders(self, table: Table) -> list[str]:
         """The folders that make up ``table`` now."""
@@ -79,6 +79,21 @@ class Store:
         for version in range(self._commits.latest().version, 0, -1):
             yield self._commits.read(version)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced tables and failed loads, for a retention job to remove.
+
+        The store itself deletes nothing, as a reader may still be using an earlier version.
+        Folders that a running load may yet commit are left out.
+        """
+        latest = self._commits.latest()
+        in_use = {path.removesuffix(_STORED) for paths in latest.folders.values() for path in paths}
+        written = {
+            path
+            for parent in (f"{self.table_dir}/*", self.log_dir)
+            for path in FileSystem(self.spark, parent).paths_like(f"{parent}/{FOLDER_GLOB}")
+        }
+        return sorted(path for path in written - in_use if version_of(path) <= latest.version)
+
     @contextmanager
     def load(self) -> Iterator["Load"]:
         """Everything written inside the block becomes visible at its end, or not at all."""
@@ -125,7 +140,19 @@ class Load:
 
     def read(self, table: Table, *origin: str) -> DataFrame:
         """The rows of ``table`` as this load has left them so far."""
-        return _read(self.spark, self._draft, table, origin)
+        return _read(self.spark, table, self._draft.folders.get(table.name, []), *origin)
+
+    def read_new(self, table: Table, reader: str) -> tuple[DataFrame, bool]:
+        """The rows appended to ``table`` since ``reader`` last asked, and True.
+
+        The first time, or if the table was replaced in between, it is all rows and False.
+        """
+        bookmark, current = f"{table.name} read by {reader}", self._draft.folders[table.name]
+        seen = self._draft.folders.get(bookmark)
+        only_appended = seen is not None and current[: len(seen)] == seen
+        self._draft.folders[bookmark] = list(current)
+        unseen = current[len(seen) :] if only_appended else current
+        return _read(self.spark, table, unseen), only_appended
 
     def report(self, table: Table, **counts: int) -> None:
         """Record counts for ``table`` in the commit and in the application's log."""
@@ -196,7 +223,7 @@ class Load:
         inserted, invalid, duplicate = (measured.get[outcome] for outcome in OUTCOMES)
         self.report(table, inserted=inserted, invalid=invalid, duplicate=duplicate)
         if inserted:
-            self._add_folder(table.name, f"{folder}/stored=true")
+            self._add_folder(table.name, folder + _STORED)
         if invalid + duplicate:
             self.log(table, written.where("NOT stored"), record)
         if ledger:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hireledger.functions.datetimes import SECONDS_PER_HOUR
 from hireledger.schemas import DEPARTMENTS, HIRES, Table
-from hireledger.session import materialize, on_all_cores
+from hireledger.session import fanned_out, materialize
 from hireledger.sources.requests import gate, unpacked
 from hireledger.storage.store import Load, Store
 from hireledger.streaming.runner import StreamSink
@@ -29,7 +29,7 @@ def _hold_batch(load: Load, requests: DataFrame, hold_hours: int) -> None:
     clock = requests.selectExpr("unix_micros(max(received_at))").first()[0]
     if clock is None:
         return
-    records = materialize(unpacked(gate(on_all_cores(requests, "request_id"))))
+    records = materialize(unpacked(gate(fanned_out(requests, "request_id"))))
 
     posted = records.where(f"table_name = '{DEPARTMENTS.name}'")
     first_posted = posted.groupBy(F.expr("id AS department_id")).agg(

@@ -14,7 +14,7 @@ from hireledger.jobs.deliveries import Delivery
 from hireledger.jobs.ingest import ingest_feed, ingest_hire_export, ingest_requests
 from hireledger.operators.validation import check_hires
 from hireledger.schemas import DEPARTMENTS, DUPLICATE, INVALID, JOBS, STORED, Table
-from hireledger.session import materialize, on_all_cores
+from hireledger.session import fanned_out, materialize
 from hireledger.sources.text_files import numbered_csv_records, physical_lines
 from hireledger.storage.store import Load
 from hireledger.streaming.live_reports import LiveReport, RejectRate
@@ -65,7 +65,7 @@ def stream_requests(
     """Serve a stream of JSON batch requests, routing each to the table it addresses."""
 
     def handle(load: Load, batch: DataFrame) -> None:
-        ingest_requests(load, on_all_cores(batch, "request_id"), only)
+        ingest_requests(load, fanned_out(batch, "request_id"), only)
 
     return sink.start(requests, handle)
 

@@ -1,7 +1,7 @@
 """Reports that a stream keeps current.
 
-Each is a table of counts. A batch adds its own counts in the commit that stores its hires, so the
-report and the hires always agree, and the stored hires are counted only once, at the start.
+Each rests on a table of counts that add up. A batch adds its own counts in the commit that stores
+its hires, so a report never misses a hire or counts one twice, whenever the stream stops.
 """
 
 from abc import ABC, abstractmethod
@@ -11,88 +11,107 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.datetimes import SECONDS_PER_DAY, hire_time, utc_date, utc_hour
 from hireledger.functions.rules import with_computed
-from hireledger.jobs.publishing import QUARTER_COLUMNS
+from hireledger.jobs.publishing import QUARTER_COLUMNS, REPORT_COLUMNS
 from hireledger.operators.frames import sums
-from hireledger.plans.reports import (
-    PAIR,
-    REPORT_YEAR,
-    above_average,
-    hires_per_department,
-    quarter_report,
-)
-from hireledger.schemas import DEPARTMENTS, HIRES, INVALID, JOBS, STORED, Table
+from hireledger.plans import reports
+from hireledger.plans.reports import REPORT_YEAR
+from hireledger.schemas import DEPARTMENTS, HIRES, INVALID, JOBS, Table
 from hireledger.storage.store import Load, Store
 
 
 class LiveReport(ABC):
-    """A ``table`` of ``keys`` and counts that add up over batches."""
+    """A report that ``stream_feed`` updates with every batch."""
 
-    table: Table
+    counts: Table
     keys: tuple[str, ...]
 
     @abstractmethod
-    def count(self, load: Load, verdicts: DataFrame) -> DataFrame:
-        """The rows of ``table`` that a batch's verdicts add."""
+    def update(self, load: Load, verdicts: DataFrame) -> None:
+        """Take in a batch, given the verdicts on its records."""
 
     def open(self, load: Load) -> None:
         """Prepare the report before the first batch. By default it starts from nothing."""
 
-    def update(self, load: Load, verdicts: DataFrame) -> None:
-        """Add a batch to the stored counts."""
-        counts = (name for name in self.table.columns if name not in self.keys)
-        both = self.count(load, verdicts).unionByName(load.read(self.table))
-        load.replace(self.table, both.groupBy(*self.keys).agg(*sums(counts)))
-
     def read(self, store: Store) -> DataFrame:
         """The report as of the last committed batch."""
-        return store.read(self.table)
+        return store.read(self.counts)
+
+    def _add(self, load: Load, rows: DataFrame) -> None:
+        totals = sums(name for name in self.counts.columns if name not in self.keys)
+        both = rows.unionByName(load.read(self.counts))
+        load.replace(self.counts, both.groupBy(*self.keys).agg(*totals))
+
+
+class StoredHiresReport(LiveReport):
+    """A report on the whole hires table.
 
+    Only rows appended since the last update are counted, whichever load brought them; after a
+    restore the count starts over. Counts are kept by id, and ``listing`` is written from them
+    with today's catalogs.
+    """
+
+    listing: Table
+
+    @abstractmethod
+    def count(self, hires: DataFrame) -> DataFrame:
+        """What ``hires`` add to ``counts``."""
 
-class _AllHiresReport(LiveReport):
-    """A report over all hires: those stored before the stream began are its first batch."""
+    @abstractmethod
+    def present(self, load: Load, counts: DataFrame) -> DataFrame:
+        """The rows of ``listing``."""
 
     def open(self, load: Load) -> None:
-        if not load.has(self.table):
-            self.update(load, load.read(HIRES).withColumn("outcome", F.lit(STORED)))
+        if not load.has(self.listing):
+            self._catch_up(load)
 
+    def update(self, load: Load, verdicts: DataFrame) -> None:
+        self._catch_up(load)
 
-def _accepted(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where(f"outcome = '{STORED}'")
+    def read(self, store: Store) -> DataFrame:
+        return store.read(self.listing)
+
+    def _catch_up(self, load: Load) -> None:
+        hires, only_appended = load.read_new(HIRES, reader=self.counts.name)
+        if not only_appended:
+            load.forget(self.counts)
+        self._add(load, self.count(hires))
+        load.replace(self.listing, self.present(load, load.read(self.counts)))
 
 
-class HiresByQuarter(_AllHiresReport):
-    """The quarterly report of a year, under the names that were current when each hire came."""
+class HiresByQuarter(StoredHiresReport):
+    """The quarterly report of a year."""
 
-    keys = PAIR
+    keys = ("department_id", "job_id")
 
     def __init__(self, year: int = REPORT_YEAR):
         self.year = year
-        self.table = Table(f"live_hires_by_quarter_{year}", QUARTER_COLUMNS)
+        self.counts = Table(
+            f"live_quarter_counts_{year}", f"department_id bigint, job_id bigint, {QUARTER_COLUMNS}"
+        )
+        self.listing = Table(f"live_hires_by_quarter_{year}", REPORT_COLUMNS)
+
+    def count(self, hires: DataFrame) -> DataFrame:
+        return reports.quarters_by_id(reports.dated_hires(hires, (self.year, self.year)))
 
-    def count(self, load: Load, verdicts: DataFrame) -> DataFrame:
-        catalogs = load.read(DEPARTMENTS), load.read(JOBS)
-        return quarter_report(_accepted(verdicts), *catalogs, self.year)
+    def present(self, load: Load, counts: DataFrame) -> DataFrame:
+        return reports.quarters_by_name(counts, load.read(DEPARTMENTS), load.read(JOBS))
 
 
-class DepartmentsAboveAverage(_AllHiresReport):
-    """The departments above a year's average, listed anew after every batch."""
+class DepartmentsAboveAverage(StoredHiresReport):
+    """The departments above a year's average. One that the average overtakes leaves the list."""
 
     keys = ("id",)
 
     def __init__(self, year: int = REPORT_YEAR):
         self.year = year
-        self.table = Table(f"live_department_hires_{year}", "id bigint, hired bigint")
+        self.counts = Table(f"live_department_counts_{year}", "id bigint, hired bigint")
         self.listing = Table(f"live_above_average_{year}", f"{DEPARTMENTS.schema}, hired bigint")
 
-    def count(self, load: Load, verdicts: DataFrame) -> DataFrame:
-        return hires_per_department(_accepted(verdicts), self.year)
+    def count(self, hires: DataFrame) -> DataFrame:
+        return reports.hires_per_department(hires, self.year)
 
-    def update(self, load: Load, verdicts: DataFrame) -> None:
-        super().update(load, verdicts)
-        load.replace(self.listing, above_average(load.read(self.table), load.read(DEPARTMENTS)))
-
-    def read(self, store: Store) -> DataFrame:
-        return store.read(self.listing)
+    def present(self, load: Load, counts: DataFrame) -> DataFrame:
+        return reports.above_average(counts, load.read(DEPARTMENTS))
 
 
 class DailyHires(LiveReport):
@@ -106,32 +125,34 @@ class DailyHires(LiveReport):
 
     def __init__(self, late_days: int = 30):
         self.late_days = late_days
-        self.table = Table(
+        self.counts = Table(
             f"live_daily_hires_{late_days}", "hire_day date, on_time bigint, late bigint"
         )
 
-    def count(self, load: Load, verdicts: DataFrame) -> DataFrame:
-        timed = with_computed(_accepted(verdicts), hired_at=hire_time("datetime"))
+    def update(self, load: Load, verdicts: DataFrame) -> None:
+        timed = with_computed(verdicts.where("stored"), hired_at=hire_time("datetime"))
         due = f"timestamp_seconds(unix_seconds(hired_at) + {self.late_days * SECONDS_PER_DAY:d})"
-        return timed.where("hired_at IS NOT NULL").select(
+        tallies = timed.where("hired_at IS NOT NULL").select(
             utc_date("hired_at").alias("hire_day"),
             F.expr(f"bigint(received_at <= {due}) AS on_time"),
             F.expr(f"bigint(received_at > {due}) AS late"),
         )
+        self._add(load, tallies)
 
 
 class RejectRate(LiveReport):
     """Records and invalid records per UTC hour of arrival, in whatever order they come."""
 
     keys = ("hour_start",)
-    table = Table("live_reject_rate", "hour_start timestamp, record_count bigint, invalid bigint")
+    counts = Table("live_reject_rate", "hour_start timestamp, record_count bigint, invalid bigint")
 
-    def count(self, load: Load, verdicts: DataFrame) -> DataFrame:
-        return verdicts.select(
+    def update(self, load: Load, verdicts: DataFrame) -> None:
+        tallies = verdicts.select(
             utc_hour("received_at").alias("hour_start"),
             F.expr("1L AS record_count"),
-            F.expr(f"bigint(outcome = '{INVALID}') AS invalid"),
+            F.expr(f"bigint(outcome <=> '{INVALID}') AS invalid"),
         )
+        self._add(load, tallies)
 
     def read(self, store: Store) -> DataFrame:
         return super().read(store).selectExpr("*", "invalid / record_count AS invalid_share")

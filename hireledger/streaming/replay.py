@@ -64,7 +64,7 @@ def replay_files(
 
 def export_number(path: str) -> Column:
     """The ``export`` of ``replay_files`` to which the delivered file at column ``path`` belongs."""
-    return F.regexp_extract(path, r"/export=(\d+)/[^/]+$", 1).cast("bigint")
+    return F.regexp_extract(path, r"/export=(\d+)/[^/]+$", 1).cast("bigint").alias("export")
 
 
 class CrashDrill:

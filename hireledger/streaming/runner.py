@@ -6,15 +6,19 @@ found in the store, and it is skipped instead of being rejected against its own
 """
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hireledger.storage.commits import ConcurrentChangeError
 from hireledger.storage.store import Load, Store
 
 BatchHandler = Callable[[Load, DataFrame], object]
 
+_ATTEMPTS = 10
+
 
 @dataclass(frozen=True)
 class StreamSink:
@@ -32,18 +36,25 @@ class StreamSink:
     def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Pass each micro-batch of ``stream`` to ``handle``, inside a load of its own."""
 
-        def apply_once(batch: DataFrame, batch_id: int) -> None:
-            # The query id lives in the checkpoint, so a stream begun afresh gets a new marker.
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            marker = f"stream/{query_id or self.checkpoint_dir}"
-            with self.store.load() as load:
-                if load.progress.get(marker, -1) >= batch_id:
-                    return
-                handle(load, batch)
-                load.progress[marker] = batch_id
-            if self.after_commit:
-                self.after_commit(batch_id)
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            # Another writer may have stored the same ids meanwhile, so the batch is judged anew.
+            for _ in range(_ATTEMPTS - 1):
+                with suppress(ConcurrentChangeError):
+                    return self._apply_once(batch, batch_id, handle)
+            return self._apply_once(batch, batch_id, handle)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint_dir).start()
+
+    def _apply_once(self, batch: DataFrame, batch_id: int, handle: BatchHandler) -> None:
+        # The query id lives in the checkpoint, so a stream begun afresh gets a new marker.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        marker = f"stream/{query_id or self.checkpoint_dir}"
+        with self.store.load() as load:
+            if load.progress.get(marker, -1) >= batch_id:
+                return
+            handle(load, batch)
+            load.progress[marker] = batch_id
+        if self.after_commit:
+            self.after_commit(batch_id)

@@ -20,13 +20,15 @@ ALL_TABLES = (*STORED_TABLES, *BACKUPS.values(), *EXPORTS.values(), FEED, REQUES
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 EXTREME_IDS = [LOWEST, LOWEST + 2, -(2**31) - 1, -(2**31), -1, 2**31 - 1, 2**31, 2**40, HIGHEST]
 START = datetime(2021, 3, 13, tzinfo=timezone.utc)
+BROKEN_BATCH = 7
 
 BLANKS = ["", " ", "\t\n", "\xa0", "\x1c", "\x85", "\N{IDEOGRAPHIC SPACE} "]
 BAD_INTEGERS = ["5.0", "1e3", "0x1", "5_", "_5", "1__0", "--5", "+", "1 2", "\xa05", "x'y", "\x005"]
 BAD_INTEGERS += ["\N{ARABIC-INDIC DIGIT THREE}", str(HIGHEST + 1), str(LOWEST - 1), "9" * 50]
 NAMES = ["Ana Lind", "ana  LIND ", "Ana Lynd", "Ana Lin", "Anna Lind", "Aana Lind", "Naa Lind"]
 NAMES += ["Ána Lind", "Lind, Ana", 'Bo "Jr" Ek', "Bo\nEk", "Bo\r\nEk", "Bo\\Ek", "𠮷田", "吉田", "A"]
-NAMES += ["B", "Ｎa", "\N{ZERO WIDTH SPACE}", "null", "x" * 300, "x" * 301, "x" * 150 + "y" + "x" * 149]
+NAMES += ["B", "Ｎa", "\N{ZERO WIDTH SPACE}", "null"]
+NAMES += ["x" * 300, "x" * 301, "x" * 150 + "y" + "x" * 149]
 ODD_DATETIMES = [
     *("2021-12-31T23:30:00-05:00", "2021-01-01T01:00:00+05:00", "2020-12-31T09:30-14:59"),
     *("2022-01-01T14:00:00+14:30", "2021-03-31T23:59:59.9999999Z", "2021-04-01 00:10-00:30"),
@@ -37,6 +39,10 @@ ODD_DATETIMES = [
     *("2021-02-29", "1900-02-29", "2021-W53", "0000-01-01", "2021-7-27", "2021-07-27T24:00:00"),
     *("2021-07-27T16:02:60", "2021-07-27T16:02:08z", " 2021-07-27", "2021-07-27\n", "27/07/2021"),
 ]
+REASONS = [
+    *("job_id -7 does not exist", "job_id x does not exist", "missing required field: id"),
+    *("id value is not a valid integer: 'a: \"b\n'", 'bad: "x"', "id already exists", ""),
+]
 
 
 class _Maker(random.Random):
@@ -88,7 +94,8 @@ class _Maker(random.Random):
         def written(field: str) -> str:
             quoted = '"' + field.replace('"', '""') + '"'
             usual = quoted if set(field) & set(',"\r\n') else field
-            return self.choices([usual, quoted, field, quoted + "x", quoted[:-1]], [85, 10, 3, 1, 1])[0]
+            forms = [usual, quoted, field, quoted + "x", quoted[:-1]]
+            return self.choices(forms, [85, 10, 3, 1, 1])[0]
 
         fields = self.fields(table)
         if self.chance(0.12):
@@ -113,18 +120,17 @@ class _Maker(random.Random):
         broken = [None, "", "null", body[:-1], body + "x", json.dumps(records), '{"records": {}}']
         broken += [json.dumps({"records": [*records, odd]}) for odd in (7, None, [], "{}")]
         target = table.name.upper() if self.chance(0.03) else table.name
-        return request_id, self.arrival(), target, self.choice(broken) if self.chance(0.12) else body
+        arrival = self.arrival()
+        return request_id, arrival, target, self.choice(broken) if self.chance(0.12) else body
 
     def log_line(self) -> str:
         values = [self.json_value(value) for value in self.record(HIRES)]
         shapes = [self.fields(HIRES), dict(zip(HIRES.columns, values)), values[:4], "text", None]
-        reasons = ["job_id -7 does not exist", "job_id x does not exist", "missing required field: id"]
-        reasons += ["id value is not a valid integer: 'a: \"b\n'", 'bad: "x"', "id already exists", ""]
         entry = {
             "timestamp": self.arrival().isoformat() if self.chance(0.8) else self.datetime_text(),
             "table": self.choices([HIRES.name, JOBS.name, "unreadable", 5], [85, 9, 3, 3])[0],
             "record": self.choices(shapes, [45, 45, 6, 2, 2])[0],
-            "reason": self.choice([*reasons, None]),
+            "reason": self.choice([*REASONS, None]),
         }
         line = json.dumps(entry)
         return self.choices([line, line[:40], line + line, "", "[]"], [90, 3, 3, 2, 2])[0]
@@ -136,17 +142,21 @@ class _Maker(random.Random):
 
     def earlier(self, table: Table, stored: list[tuple]) -> list[tuple]:
         current = {row[0]: row for row in stored}
-        return [
-            tuple(old if self.chance(0.1) else new for old, new in zip(row, current.get(row[0], row)))
-            for row in self.stored(table)
-        ]
+
+        def mostly_unchanged(row: tuple) -> tuple:
+            pairs = zip(row, current.get(row[0], row))
+            return tuple(old if self.chance(0.1) else new for old, new in pairs)
+
+        return [mostly_unchanged(row) for row in self.stored(table)]
 
     def feed(self) -> list[tuple]:
         records = []
         for seq in self.positions(1200):
             batch_id = 0 if self.chance(0.33) else self.randrange(25)
             fields = [None if self.chance(0.01) else field for field in self.fields(HIRES)]
-            records.append((seq, batch_id, self.arrival(), *fields[:4], "" if batch_id == 7 else fields[4]))
+            if batch_id == BROKEN_BATCH:
+                fields[-1] = ""
+            records.append((seq, batch_id, self.arrival(), *fields))
         # Each person comes again under the next id, which chains all of them together.
         for step in range(120):
             fields = str(5000 + (step + 1) // 2), f"Chained {step // 2}", "2021-05-05", "1", "1"
@@ -170,7 +180,8 @@ def tables(seed: int) -> dict[Table, list[tuple]]:
     data[REQUESTS] = [make.request(request_id) for request_id in make.positions(400)]
     for size in (1000, 1001):
         jobs = [{"id": 100 + number % 900, "job": f"Job {number}"} for number in range(size)]
-        data[REQUESTS].append((5000 - size, make.arrival(), JOBS.name, json.dumps({"records": jobs})))
+        body = json.dumps({"records": jobs})
+        data[REQUESTS].append((5000 - size, make.arrival(), JOBS.name, body))
     data[REJECT_LOG] = [(at, make.log_line()) for at in make.positions(600)]
     return data
 

@@ -85,7 +85,8 @@ def components(links) -> set[frozenset]:
         if small is not large:
             large |= small
             group_of.update(dict.fromkeys(small, large))
-    return {frozenset(group) for group in {id(group): group for group in group_of.values()}.values()}
+    groups = {id(group): group for group in group_of.values()}
+    return set(map(frozenset, groups.values()))
 
 
 def feed_records(data_dir: str) -> set[tuple]:

@@ -52,7 +52,8 @@ def test_a_stores_life(run, tmp_path):
         ("Archives", "Clerk", 1, 0, 1, 0),
         ("Archives", "Guide", 0, 1, 0, 0),
     ]
-    assert run("report", "departments-above-average") == [dict(id=1, department="Archives", hired=3)]
+    [listed] = run("report", "departments-above-average")
+    assert listed == {"id": 1, "department": "Archives", "hired": 3}
 
 
 def test_a_query_can_be_written_out(spark, sample_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 import pytest
 
@@ -37,7 +38,7 @@ REJECTS = [
 def run_migration(spark, store, tmp_path):
     for name, text in EXPORTS.items():
         (tmp_path / name).write_bytes(text.encode())
-    return lambda **options: migrate(spark, str(tmp_path), store.table_dir, store.log_dir, **options)
+    return partial(migrate, spark, str(tmp_path), store.table_dir, store.log_dir)
 
 
 def _logged(store, *members: str) -> list[tuple]:

@@ -37,7 +37,8 @@ def test_forecast_beats_repeating_last_year(spark, data_root, sample):
     counts = _per_quarter(str(data_root / sample))
     found = rows(models.forecast_department_hires(spark, str(data_root / sample)))
     error = sum(abs(forecast - actual) for *_, forecast, actual in found)
-    assert error < sum(abs(counts[dept, 2021, quarter] - actual) for dept, quarter, _, actual in found)
+    naive = sum(abs(counts[dept, 2021, quarter] - actual) for dept, quarter, _, actual in found)
+    assert error < naive
 
 
 def test_forecast_learns_from_all_four_years_and_no_others(spark):
@@ -88,7 +89,8 @@ def test_the_month_decides_between_departments_that_share_a_job(spark):
     seasons = [(at, "x", "2021-01-10", 1, 1) for at in range(30)]
     seasons += [(at, "x", "2021-07-10", 2, 1) for at in range(30, 50)]
     asked = [("2022-07-01", "1"), ("2022-01-01", "1"), ("unreadable", "1"), ("2022-07-01", "2")]
-    feed = frame(spark, FEED, [(at, 0, START, "", "", t, "", job) for at, (t, job) in enumerate(asked)])
+    records = [(seq, 0, START, "", "", text, "", job) for seq, (text, job) in enumerate(asked)]
+    feed = frame(spark, FEED, records)
 
     found = suggest_departments(feed, departments, jobs, frame(spark, HIRES, seasons))
     assert dict(rows(found.select("seq", "suggested_id"))) == {0: 2, 1: 1, 2: 1, 3: 1}

@@ -57,7 +57,7 @@ def test_salted_joins_spread_a_hot_key(spark):
 
 
 def test_rows_without_a_group_are_kept_by_a_left_join(spark):
-    keyed = frame(spark, "id bigint, key string", [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)])
+    keyed = frame(spark, "id bigint, key string", enumerate(["a", "a", "b", None, None], start=1))
     sizes = join_group_totals(keyed, ["key"], "id", how="left").select("id", "group_size")
     assert dict(rows(sizes)) == {1: 2, 2: 2, 3: None, 4: None, 5: None}
 
@@ -71,7 +71,8 @@ def test_previous_mark_carries_across_blocks_of_every_size(spark):
     for position, mark in points:
         expected.append((position, mark, last))
         last = last if mark is None else mark
-    assert bag(with_previous_mark(frame(spark, "position bigint, mark bigint", points))) == Counter(expected)
+    found = with_previous_mark(frame(spark, "position bigint, mark bigint", points))
+    assert bag(found) == Counter(expected)
 
 
 @pytest.mark.parametrize("finish_edges", [0, 200, 10**6])
@@ -81,8 +82,9 @@ def test_components_of_chains_hubs_and_noise(spark, finish_edges):
     hub = [(hostile.LOWEST, node) for node in range(1000, 1400)]
     noise = [(rng.randrange(2000, 2500), rng.randrange(2000, 2500)) for _ in range(300)]
     edges = chain + hub + noise + [(9000, 9000), (1, 0)]
+    labels = connected_components(frame(spark, "a bigint, b bigint", edges), finish_edges)
     members = defaultdict(list)
-    for node, component in rows(connected_components(frame(spark, "a bigint, b bigint", edges), finish_edges)):
+    for node, component in rows(labels):
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, plain.components(edges)))
     assert all(component in nodes for component, nodes in members.items())

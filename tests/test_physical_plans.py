@@ -42,7 +42,11 @@ def test_a_report_on_published_hires_reads_one_folder_and_parses_nothing(spark,
 
 @pytest.mark.parametrize(
     "query",
-    [reports.departments_above_average, reports.above_average_by_year, reports.top_jobs_per_department],
+    [
+        reports.departments_above_average,
+        reports.above_average_by_year,
+        reports.top_jobs_per_department,
+    ],
 )
 def test_totals_reuse_the_one_scan_of_the_hires(spark, sample_dir, query):
     result = query(spark, sample_dir)

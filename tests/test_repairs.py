@@ -68,7 +68,7 @@ def test_a_proposal_says_what_was_done_and_what_remains(propose):
     [proposal] = propose(log=[json.dumps(entry)]).values()
     assert json.loads(proposal["original"]) == record
     assert proposal["reason"] == "id value is not a valid integer: 'x50'"
-    assert sorted(proposal["fixes"].split("; ")) == ["datetime: missing zeros", "id: stray characters"]
+    assert proposal["fixes"] == "datetime: missing zeros; id: stray characters"
     assert proposal["remaining_reason"] == "department_id 77 does not exist"
 
 
@@ -81,8 +81,8 @@ def test_blanks_are_filled_only_from_the_same_hire(propose):
 
 def test_nothing_is_proposed_without_evidence(propose):
     hopeless = ["", "50,Bo,unknown,4,9", "18.5,Bo,2021-03-04,4,9", "5 0,Bo,2021-02-30,4,9"]
-    never_filled_job = "50,Bo,2021-03-04,,8"
-    assert propose([*hopeless, never_filled_job, "50,Bo,2021-03-04,,", "50,Bo,2021-03-04,4,9"]) == {}
+    never_filled_job, no_job, valid = (f"50,Bo,2021-03-04,{ids}" for ids in (",8", ",", "4,9"))
+    assert propose([*hopeless, never_filled_job, no_job, valid]) == {}
 
 
 def test_proposals_called_complete_pass_the_rules(spark, data_dir):

@@ -8,14 +8,21 @@ from hireledger.plans import reports
 from hireledger.queries import all_queries
 from tests.helpers import frame, ids, local_path, rows
 
-EDGES = ["2019-01-01T01:00:00+05:00", "2019-03-31T23:59:59.9Z", "2019-04-01", "2019-12-31T23:30-05:00"]
+EDGES = [
+    "2019-01-01T01:00:00+05:00",
+    "2019-03-31T23:59:59.9Z",
+    "2019-04-01",
+    "2019-12-31T23:30-05:00",
+]
 
 
 def _hires(spark, *placed: tuple[str, int]):
     return frame(spark, HIRES, [(at, "x", text, dept, 1) for at, (text, dept) in enumerate(placed)])
 
 
-@pytest.mark.parametrize("name", ["hires_by_quarter", "hires_by_quarter_local", "migrate_and_report"])
+@pytest.mark.parametrize(
+    "name", ["hires_by_quarter", "hires_by_quarter_local", "migrate_and_report"]
+)
 def test_quarterly_reports_are_sorted_by_code_point(spark, sample_dir, name):
     found = rows(all_queries()[name](spark, sample_dir))
     assert len(found) > 100 and found == sorted(found)
@@ -42,7 +49,8 @@ def test_department_lists_start_with_the_most_hires(spark, sample_dir, name):
 def test_offsets_move_hires_across_years(spark, year, clock, quarters):
     hires = _hires(spark, *((text, 1 + at % 2) for at, text in enumerate(EDGES)))
     namesakes = frame(spark, DEPARTMENTS, [(1, "Archives"), (2, "Archives")])
-    report = reports.hires_by_quarter(hires, namesakes, frame(spark, JOBS, [(1, "Clerk")]), year, clock)
+    jobs = frame(spark, JOBS, [(1, "Clerk")])
+    report = reports.hires_by_quarter(hires, namesakes, jobs, year, clock)
     assert rows(report) == [("Archives", "Clerk", *quarters)]
 
 

@@ -59,7 +59,8 @@ def test_frequent_bad_values_are_found_and_rare_ones_are_not(spark, data_dir):
                 bad[field][text] += 1
     found = {row[:2]: row[2] for row in rows(feed.approx_frequent_bad_values(spark, data_dir))}
     for field, counts in bad.items():
-        assert all((field, text) in found for text in counts if counts[text] >= 0.02 * counts.total())
+        frequent = (text for text, count in counts.items() if count >= 0.02 * counts.total())
+        assert all((field, text) in found for text in frequent)
     for (field, text), estimate in found.items():
         one_percent = 0.01 * bad[field].total()
         assert bad[field][text] >= one_percent and abs(estimate - bad[field][text]) <= one_percent

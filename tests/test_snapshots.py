@@ -75,7 +75,8 @@ def test_bad_requests_leave_the_table_intact(stocked, backup_dir):
 
 def test_narrow_ids_are_read_back_and_never_wrapped(spark, store, backup_dir):
     _set_jobs(spark, store, (2**31 - 1, "Fits"))
-    [(file, content)] = _avro_files(backup_table(store, "jobs", backup_dir, narrow_ids=True)).items()
+    path = backup_table(store, "jobs", backup_dir, narrow_ids=True)
+    [(file, content)] = _avro_files(path).items()
     assert b'"type":"int"' in content
     _set_jobs(spark, store, (2**31, "Too wide"))
     with pytest.raises(Exception, match="id 2147483648 does not fit 32 bits"):

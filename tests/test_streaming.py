@@ -3,14 +3,17 @@
 import os
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hireledger import DEPARTMENTS, HIRES
+from hireledger.jobs.ingest import ingest_feed
 from hireledger.queries import streams_sql
 from hireledger.sources.dataset import FEED, REQUESTS, Dataset
+from hireledger.storage.store import Load
 from hireledger.streaming import holding, live_reports
 from hireledger.streaming.ingest import (
     LOADED_FILES,
@@ -62,7 +65,7 @@ def test_a_crash_after_the_commit_repeats_nothing(feed, stocked, tmp_path):
 
 def test_a_crash_before_the_commit_loses_nothing(feed, sink):
     class Failing(live_reports.DailyHires):
-        def count(self, load, verdicts):
+        def update(self, load, verdicts):
             raise ConnectionError("lost after the hires and the log were written")
 
     feed.deliver(_record(1, "2"), _record(2, "x"))
@@ -97,6 +100,38 @@ def test_a_running_stream_keeps_the_list_current(spark, feed, stocked, tmp_path)
     assert listed == [[(1, "Archives", 1)], [], [(2, "Grounds", 2)]]
 
 
+def test_a_live_report_follows_other_loads_renames_and_restores(spark, feed, sink):
+    report, seqs = live_reports.HiresByQuarter(), count(10)
+
+    def after(change, table, *records: tuple) -> list[tuple]:
+        with sink.store.load() as load:
+            change(load, table, frame(spark, table, records))
+        feed.deliver(_record(seq := next(seqs), str(seq)))
+        stream_feed(feed.stream, sink, [report]).awaitTermination()
+        return rows(report.read(sink.store))
+
+    assert after(Load.append, HIRES) == [("Archives", "Clerk", 1, 1, 0, 0)]
+    autumn_hire = 2, "Cy", "2021-10-01", 1, 1
+    assert after(Load.append, HIRES, autumn_hire) == [("Archives", "Clerk", 1, 2, 0, 1)]
+    assert after(Load.replace, DEPARTMENTS, (1, "Records")) == [("Records", "Clerk", 1, 3, 0, 1)]
+    assert after(Load.replace, HIRES, autumn_hire) == [("Records", "Clerk", 0, 1, 0, 1)]
+
+
+def test_a_batch_that_loses_a_race_is_judged_again(spark, feed, sink):
+    rivals = [(2, "First", "2021-01-05", 1, 1)]
+
+    def handle(load, batch):
+        ingest_feed(load, batch)
+        if rivals:
+            with sink.store.load() as faster:
+                faster.append(HIRES, frame(spark, HIRES, [rivals.pop()]))
+
+    feed.deliver(_record(1, "2"), _record(2, "3"))
+    sink.start(feed.stream, handle).awaitTermination()
+    assert ids(sink.store, HIRES) == [1, 2, 3]
+    assert rows(sink.store.rejects("seq").select("seq", "reason")) == [(1, "id already exists")]
+
+
 # The copies of one record fill a third of this feed and stay together, so two of five cuts meet.
 @pytest.mark.parametrize(("deliveries", "batches"), [(1, 1), (5, 4)])
 def test_reports_do_not_depend_on_the_batches(spark, hostile_dir, tmp_path, deliveries, batches):
@@ -144,7 +179,8 @@ def test_each_dropped_file_is_loaded_once_however_old(sink, tmp_path):
 
 
 def test_hires_wait_across_restarts_until_their_time_is_up(spark, sink, tmp_path):
-    inbox, noon, day = Inbox(spark, tmp_path / "in", REQUESTS), datetime(2021, 1, 1, 12), timedelta(1)
+    inbox = Inbox(spark, tmp_path / "requests", REQUESTS)
+    noon, day = datetime(2021, 1, 1, 12), timedelta(days=1)
 
     def hires(request_id: int, at: datetime, *departments: int) -> tuple:
         return request(request_id, HIRES, *((9, "Bo", "x", id_, 1) for id_ in departments), at=at)

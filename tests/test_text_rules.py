@@ -87,8 +87,8 @@ def test_datetime_verdicts(spark):
         "0001-01-01T00:00+01:00": "0000-12-31 23:00:00",
         "9999-12-31T23:00-01:00": "10000-01-01 00:00:00",
     }
-    only_stored = ["20210727", "2021-W30-2", "2021-07-27Z", "2021-07-27T16:02:08+0530", "9999-W52-5"]
-    refused = ["not-a-date", "", None, "2021-02-30", "2021-07-27T24:00:00", "2021-208", "9999-W52-6"]
+    only_stored = ["20210727", "2021-W30-2", "2021-07-27Z", "2021-07-27T16:02+0530", "9999-W52-5"]
+    refused = ["not-a-date", "", None, "2021-02-30", "2021-07-27T24:00", "2021-208", "9999-W52-6"]
     texts = [*counted, *only_stored, *refused]
     assert evaluate(spark, is_iso, texts) == {text: text not in refused for text in texts}
     times = evaluate(spark, lambda name: utc_text(hire_time(name)), texts)
