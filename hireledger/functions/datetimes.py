@@ -47,15 +47,20 @@ def is_iso(text: Column) -> Column:
     well_formed = F.replace(text, F.lit("Z"), F.lit("+00:00")).rlike(_ISO_TEXT)
     december_28 = F.make_date(F.substring(text, 1, 4).try_cast("int"), F.lit(12), F.lit(28))
     week_exists = ~text.contains("W53") | (F.weekofyear(december_28) == 53)
-    return F.when(well_formed, week_exists).otherwise(False)
+    # Nearly all text has the narrow form, which is quicker to recognise.
+    return F.when(text.rlike(_HIRE_TIME_TEXT), True).when(well_formed, week_exists).otherwise(False)
 
 
 def _two_digits(text: Column, position: int) -> Column:
     return F.substring(text, position, 2).try_cast("int")
 
 
+def _written_day(text: Column) -> Column:
+    return F.substring(text, 1, 10).try_cast("date")
+
+
 def _wall_seconds(text: Column) -> Column:
-    days = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint")
+    days = F.unix_date(_written_day(text)).cast("bigint")
     clock = _two_digits(text, 12) * SECONDS_PER_HOUR + _two_digits(text, 15) * 60
     seconds = F.when(F.substring(text, 17, 1) == ":", _two_digits(text, 18)).otherwise(0)
     return days * SECONDS_PER_DAY + F.when(F.octet_length(text) > 10, clock + seconds).otherwise(0)
@@ -68,14 +73,17 @@ def _offset_seconds(text: Column) -> Column:
     return F.when(no_offset, 0).when(sign == "+", size).when(sign == "-", -size).otherwise(0)
 
 
+def _instant(text: Column) -> Column:
+    return F.timestamp_seconds(_wall_seconds(text) - _offset_seconds(text))
+
+
 @column_rule
 def hire_time(text: Column) -> Column:
     """The instant of ``YYYY-MM-DD[(T| )HH:MM[:SS[.f]][Z|±HH:MM]]``, or null for other text.
 
     The offset is applied, no offset means UTC, and the fraction is dropped.
     """
-    seconds = _wall_seconds(text) - _offset_seconds(text)
-    return F.when(text.rlike(_HIRE_TIME_TEXT), F.timestamp_seconds(seconds))
+    return F.when(text.rlike(_HIRE_TIME_TEXT), _instant(text))
 
 
 @column_rule
@@ -102,22 +110,23 @@ def utc_text(instant: Column) -> Column:
     """``instant`` in UTC as ``YYYY-MM-DD HH:MM:SS``."""
     since_epoch = F.expr("INTERVAL 1 SECOND") * F.unix_seconds(instant)
     clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
-    return F.ltrim(clock.cast("string"), F.lit("+"))
+    return F.replace(clock.cast("string"), F.lit("+"))
 
 
 @column_rule
 def utc_month(instant: Column) -> Column:
     """The UTC month of ``instant`` as ``YYYY-MM``."""
-    return F.ltrim(F.substring_index(utc_date(instant).cast("string"), "-", 2), F.lit("+"))
+    return F.replace(F.substring_index(utc_date(instant).cast("string"), "-", 2), F.lit("+"))
 
 
 @column_rule
 def hire_day(text: Column) -> Column:
     """The UTC day of the hire time."""
-    return utc_date(hire_time(text))
+    day = F.when(text.endswith("Z"), _written_day(text)).otherwise(utc_date(_instant(text)))
+    return F.when(text.rlike(_HIRE_TIME_TEXT), day)
 
 
 @column_rule
 def wall_day(text: Column) -> Column:
     """The day as written, for text that has a hire time."""
-    return F.when(text.rlike(_HIRE_TIME_TEXT), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(_HIRE_TIME_TEXT), _written_day(text))

@@ -15,16 +15,8 @@ from hireledger.jobs.deliveries import Delivery
 from hireledger.operators.admission import admit, ids_at_stake
 from hireledger.operators.frames import union_all
 from hireledger.operators.validation import check_hires
-from hireledger.schemas import (
-    CATALOGS,
-    DEPARTMENTS,
-    HIRES,
-    INTEGER_FIELDS,
-    JOBS,
-    STORED_TABLES,
-    Table,
-)
-from hireledger.session import staged
+from hireledger.schemas import CATALOGS, DEPARTMENTS, HIRES, INTEGER_FIELDS, JOBS, Table
+from hireledger.session import side_by_side, staged
 from hireledger.sources.exports import export_records
 from hireledger.sources.requests import MAX_RECORDS, UNKNOWN_TARGET, gate, unpacked
 from hireledger.storage.store import Applied, Load
@@ -101,20 +93,27 @@ def _growing(before: DataFrame, posted: Applied | None) -> DataFrame:
 
 def _insert_posted(load: Load, records: DataFrame, sizes: dict[str, int]) -> dict[str, Applied]:
     """Insert the typed records of requests, catalogs first. ``sizes`` counts them by table."""
-    before = {c.name: load.read(c) for c in CATALOGS} if HIRES.name in sizes else {}
-    results = {}
-    for table in (table for table in STORED_TABLES if table.name in sizes):
+
+    def posted(table: Table) -> DataFrame:
         own = records.where(f"table_name = '{table.name}'").select(*_REQUEST_ORDER, *table.columns)
-        own = own.coalesce(sizes[table.name] // _MIN_TASK_RECORDS + 1)
-        if table is HIRES:
-            catalogs = (_growing(ids, results.get(name)) for name, ids in before.items())
-            checked = check_hires(own, *catalogs, as_of="request_id")
-            stored = ids_at_stake(load.read(table), own, sizes[table.name])
-        else:
-            checked, stored = own.selectExpr("*", "string(NULL) AS reason"), load.read(table)
-        verdicts = admit(checked, stored, _REQUEST_ORDER)
-        results[table.name] = load.apply(table, verdicts, F.struct(*table.columns))
-    return results
+        return own.coalesce(sizes[table.name] // _MIN_TASK_RECORDS + 1)
+
+    def insert(table: Table, checked: DataFrame, stored: DataFrame) -> Applied:
+        return load.apply(table, admit(checked, stored, _REQUEST_ORDER), F.struct(*table.columns))
+
+    def insert_entries(catalog: Table) -> Applied:
+        all_valid = posted(catalog).selectExpr("*", "string(NULL) AS reason")
+        return insert(catalog, all_valid, load.read(catalog))
+
+    before = {catalog: load.read(catalog) for catalog in CATALOGS if HIRES.name in sizes}
+    addressed = [catalog for catalog in CATALOGS if catalog.name in sizes]
+    results = side_by_side(load.spark, insert_entries, addressed)
+    if HIRES.name in sizes:
+        catalogs = (_growing(ids, results.get(catalog)) for catalog, ids in before.items())
+        checked = check_hires(posted(HIRES), *catalogs, as_of="request_id")
+        stored = ids_at_stake(load.read(HIRES), posted(HIRES), sizes[HIRES.name])
+        results[HIRES] = insert(HIRES, checked, stored)
+    return {table.name: applied for table, applied in results.items()}
 
 
 def _responses(records: DataFrame, results: dict[str, Applied]) -> DataFrame:

@@ -12,6 +12,7 @@ from hireledger.operators.admission import upsert
 from hireledger.operators.frames import stacked, sums, union_all
 from hireledger.operators.validation import check_catalog
 from hireledger.schemas import CATALOGS, HIRES, STORED_TABLES, Catalog, Table
+from hireledger.session import side_by_side
 from hireledger.sources.exports import export_records, read_export
 from hireledger.storage.store import Load, Store
 
@@ -47,13 +48,14 @@ def migrate_exports(
     crash, or a planned stop at ``through_line`` of the hires, nothing is loaded or logged twice.
     Returns the counts of the lines that this call handled, by table name.
     """
-    counts = {table.name: LineCounts() for table in STORED_TABLES}
+    counts = dict.fromkeys(STORED_TABLES, LineCounts())
     catalogs_done, last_line = f"migration/{run_id}/catalogs", f"migration/{run_id}/hire_line"
 
     with store.load() as load:
         if catalogs_done not in load.progress:
-            for catalog in CATALOGS:
-                counts[catalog.name] = merge_catalog(load, catalog, exports[catalog])
+            counts |= side_by_side(
+                store.spark, lambda table: merge_catalog(load, table, exports[table]), CATALOGS
+            )
             if run_id:
                 load.progress[catalogs_done] = 1
 
@@ -64,10 +66,10 @@ def migrate_exports(
         if through_line is not None:
             lines = lines.where(F.col("line_no") <= through_line)
         applied = ingest_hire_export(load, lines)
-        counts[HIRES.name] = LineCounts(applied.inserted, applied.rejected)
+        counts[HIRES] = LineCounts(applied.inserted, applied.rejected)
         if run_id and applied.inserted + applied.rejected:
             load.progress[last_line] = applied.verdicts.selectExpr("max(line_no)").first()[0]
-    return counts
+    return {table.name: handled for table, handled in counts.items()}
 
 
 def migrate(

@@ -10,7 +10,7 @@ from hireledger.operators.validation import check_hires
 from hireledger.schemas import DEPARTMENTS, HIRES, INVALID, JOBS, STORED, STORED_TABLES
 from hireledger.session import materialize
 from hireledger.sources.reject_log import logged_hires
-from hireledger.storage.snapshots import read_snapshot, snapshot_path
+from hireledger.storage.snapshots import load_snapshot, snapshot_path
 from hireledger.storage.store import Applied, Load, Store
 
 
@@ -29,11 +29,7 @@ def recover(store: Store, backup_dir: str, feed: DataFrame) -> Recovery:
     """
     paths = {table: snapshot_path(store.spark, table, backup_dir) for table in STORED_TABLES}
     with store.load() as load:
-        restored = {}
-        for table, path in paths.items():
-            records = read_snapshot(store.spark, table, path)
-            restored[table.name] = load.replace(table, records)["rows"]
-            load.report(table, restored=restored[table.name])
+        restored = {table.name: load_snapshot(load, table, path) for table, path in paths.items()}
         # Receipts speak of the lost tables. Kept, they would make the replay skip its records.
         load.forget(FEED_RECEIPTS)
         return Recovery(restored, ingest_feed(load, feed))

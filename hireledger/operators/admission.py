@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.operators.skew import BROADCAST_ROWS
+from hireledger.operators.validation import ID_EXISTS
 from hireledger.schemas import DUPLICATE, INVALID, STORED, Catalog
 
-ID_EXISTS = "id already exists"
-
 
 def ids_at_stake(stored: DataFrame, incoming: DataFrame, incoming_count: int | None) -> DataFrame:
     """The stored ids that the ``incoming`` ids must be checked against.

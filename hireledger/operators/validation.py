@@ -14,6 +14,15 @@ from hireledger.functions.rules import with_computed
 from hireledger.functions.text import integer_value, is_blank
 from hireledger.schemas import CATALOGS, HIRES, INTEGER_FIELDS, Catalog
 
+# The reasons given for rejects, in the order of the checks. Readers of the log rely on the wording.
+MISSING_FIELD = "missing required field: {field}"
+NOT_AN_INTEGER = "{field} value is not a valid integer: '%s'"
+NOT_ISO = "invalid datetime format (expected ISO-8601): '%s'"
+UNKNOWN_ID = "{field} %s does not exist"
+ID_EXISTS = "id already exists"
+INCOMPLETE_CATALOG_LINE = "missing id or {label} name"
+BAD_CATALOG_ID = "id is not a valid integer"
+
 
 def with_presence(
     rows: DataFrame, key: str, catalog: DataFrame, flag: str, as_of: str | None = None
@@ -48,10 +57,6 @@ def inspect_hires(
     return with_presence(placed, "job_id_value", jobs, "job_known", as_of)
 
 
-def _quoting(message: str, field: str) -> Column:
-    return F.concat(F.lit(f"{message}: '"), field, F.lit("'"))
-
-
 @cache
 def _first_reason(raw: bool) -> Column:
     def missing(field: str) -> Column:
@@ -59,17 +64,16 @@ def _first_reason(raw: bool) -> Column:
         if field in INTEGER_FIELDS:
             unread = F.isnull(f"{field}_value")
             blank = unread & blank if raw else unread
-        return F.when(blank, f"missing required field: {field}")
+        return F.when(blank, MISSING_FIELD.format(field=field))
 
     def malformed(field: str) -> Column:
         if field == "datetime":
-            message = "invalid datetime format (expected ISO-8601)"
-            return F.when(~is_iso(field), _quoting(message, field))
-        message = f"{field} value is not a valid integer"
-        return F.when(F.isnull(f"{field}_value"), _quoting(message, field))
+            return F.when(~is_iso(field), F.format_string(NOT_ISO, field))
+        message = F.format_string(NOT_AN_INTEGER.format(field=field), field)
+        return F.when(F.isnull(f"{field}_value"), message)
 
     def unknown(catalog: Catalog) -> Column:
-        message = F.expr(f"concat('{catalog.key} ', {catalog.key}_value, ' does not exist')")
+        message = F.format_string(UNKNOWN_ID.format(field=catalog.key), f"{catalog.key}_value")
         return F.when(~F.col(f"{catalog.label}_known"), message)
 
     return F.coalesce(
@@ -104,7 +108,7 @@ def check_catalog(records: DataFrame, catalog: Catalog) -> DataFrame:
     """Make the id of exported catalog records an integer and add ``reason``, null if good."""
     incomplete = is_blank("id") | is_blank(catalog.label)
     reason = F.coalesce(
-        F.when(incomplete, f"missing id or {catalog.label} name"),
-        F.when(integer_value("id").isNull(), "id is not a valid integer"),
+        F.when(incomplete, INCOMPLETE_CATALOG_LINE.format(label=catalog.label)),
+        F.when(integer_value("id").isNull(), BAD_CATALOG_ID),
     )
     return records.withColumns({"id": integer_value("id"), "reason": reason})

@@ -131,30 +131,24 @@ def feed_batch_counters(
     feed: DataFrame, departments: DataFrame, jobs: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Per delivery, how many records would be inserted, are invalid or repeat an id."""
-    records = (
-        check_hires(feed, departments, jobs)
-        .groupBy("seq", "batch_id", F.expr("IF(reason IS NULL, id, NULL) AS id"))
-        .count()
-    )
-    delivered = records.selectExpr(
-        "batch_id",
-        "int(id IS NOT NULL) AS valid",
-        "int(id IS NULL) AS invalid",
-        "count - 1 AS redelivered",
+    checked = check_hires(feed, departments, jobs)
+    records = once_per_seq(checked.selectExpr("seq", "batch_id", "id", "reason IS NULL AS passed"))
+    winners = first_claims(records.where("passed"), stored, _BY_SEQ, carry=["batch_id"])
+    tallies = union_all(
+        feed.selectExpr("batch_id", "1 AS delivered"),
+        records.selectExpr("batch_id", "int(passed) AS valid", "int(NOT passed) AS invalid"),
+        winners.selectExpr("batch_id", "1 AS inserted"),
     )
-    valid = valid_hires(feed, departments, jobs)
-    winners = first_claims(valid, stored, _BY_SEQ, carry=["batch_id"])
     return (
-        union_all(delivered, winners.selectExpr("batch_id", "1 AS inserted"))
-        .groupBy("batch_id")
-        .agg(*sums(["inserted", "valid", "invalid", "redelivered"]))
+        tallies.groupBy("batch_id")
+        .agg(*sums(["delivered", "valid", "invalid", "inserted"]))
         .selectExpr(
             "batch_id",
             "inserted",
             "invalid",
             "valid - inserted AS duplicate",
             "invalid + valid - inserted AS rejected",
-            "redelivered",
+            "delivered - valid - invalid AS redelivered",
         )
     )
 

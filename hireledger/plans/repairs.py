@@ -11,11 +11,10 @@ from hireledger.functions.csv_text import csv_fields
 from hireledger.functions.mending import datetime_fix, day_first_vote, fix, integer_fix, realignment
 from hireledger.functions.rules import with_computed
 from hireledger.functions.text import folded, integer_value, is_blank
-from hireledger.operators.admission import ID_EXISTS
 from hireledger.operators.changes import DETAILS, details
 from hireledger.operators.frames import union_all
 from hireledger.operators.skew import join_lookup
-from hireledger.operators.validation import check_hires
+from hireledger.operators.validation import ID_EXISTS, check_hires
 from hireledger.plans.models import DepartmentModel
 from hireledger.schemas import HIRES, INTEGER_FIELDS
 from hireledger.session import materialize

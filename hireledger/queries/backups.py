@@ -8,7 +8,7 @@ from hireledger.jobs import recovery
 from hireledger.operators.frames import stacked
 from hireledger.plans import store_audits
 from hireledger.schemas import CATALOGS, HIRES, STORED_TABLES, Table
-from hireledger.session import scratch_folder
+from hireledger.session import scratch_folder, side_by_side
 from hireledger.sources.dataset import Dataset
 from hireledger.storage.snapshots import backup_table, read_snapshot, restore_table, write_snapshot
 from hireledger.storage.store import Store
@@ -17,15 +17,18 @@ from hireledger.storage.store import Store
 def backup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the three stored tables to Avro, and read every record back."""
     store, backup_dir = Dataset(spark, data_dir).working_copy(), scratch_folder(spark, "backups")
-    paths = {table: backup_table(store, table.name, backup_dir) for table in STORED_TABLES}
+    paths = side_by_side(
+        spark, lambda table: backup_table(store, table.name, backup_dir), STORED_TABLES
+    )
     return stacked({table: read_snapshot(spark, table, path) for table, path in paths.items()})
 
 
 def _earlier_snapshots(data: Dataset, tables: Sequence[Table]) -> str:
     """A backup folder that holds the dataset's earlier records of ``tables``."""
     backup_dir = scratch_folder(data.spark, "backups")
-    for table in tables:
-        write_snapshot(data.backup(table), table, backup_dir)
+    side_by_side(
+        data.spark, lambda table: write_snapshot(data.backup(table), table, backup_dir), tables
+    )
     return backup_dir
 
 

@@ -7,8 +7,8 @@ its checkpoint between them. Each result is read from the store once the stream
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireledger.operators.admission import ID_EXISTS
 from hireledger.operators.frames import stacked, sums
+from hireledger.operators.validation import ID_EXISTS
 from hireledger.plans.reports import REPORT_YEAR, hire_details
 from hireledger.schemas import CATALOGS, DEPARTMENTS, DUPLICATE, HIRES, INVALID, JOBS, STORED, Table
 from hireledger.session import scratch_folder

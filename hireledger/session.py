@@ -1,10 +1,12 @@
-"""Session settings, and the shared folder that holds intermediate results."""
+"""Running on a cluster: settings, the shared folder for intermediate results, and idle cores."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.storage.files import FileSystem
@@ -14,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -80,3 +83,12 @@ def fanned_out(scan: DataFrame, key: str, fan_out: int = 8) -> DataFrame:
     """
     splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(min(cores, splits * fan_out), key) if 0 < splits < cores else scan
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+) -> dict[Item, Result]:
+    """Run ``job`` for a few independent ``items`` at once, as small jobs mostly wait."""
+    with ThreadPoolExecutor() as pool:
+        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    return {item: future.result() for item, future in running.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, Table, table_named
 from hireledger.storage.commits import CommitLog
 from hireledger.storage.files import FileSystem
-from hireledger.storage.store import Store
+from hireledger.storage.store import Load, Store
 
 logger = logging.getLogger(__name__)
 
@@ -83,6 +83,13 @@ def backup_table(store: Store, table_name: str, backup_dir: str, narrow_ids: boo
     return write_snapshot(store.read(table), table, backup_dir, narrow_ids)
 
 
+def load_snapshot(load: Load, table: Table, path: str) -> int:
+    """Replace ``table`` by the snapshot at ``path`` as part of ``load``; returns its records."""
+    restored = load.replace(table, read_snapshot(load.spark, table, path))["rows"]
+    load.report(table, restored=restored)
+    return restored
+
+
 def restore_table(
     store: Store, table_name: str, backup_dir: str | None = None, path: str | None = None
 ) -> int:
@@ -95,8 +102,5 @@ def restore_table(
     if path is None and backup_dir is None:
         raise ValueError("give a backup folder or the path of a snapshot")
     path = path or snapshot_path(store.spark, table, backup_dir)
-    records = read_snapshot(store.spark, table, path)
     with store.load() as load:
-        restored = load.replace(table, records)["rows"]
-        load.report(table, restored=restored)
-    return restored
+        return load_snapshot(load, table, path)

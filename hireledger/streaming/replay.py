@@ -54,8 +54,8 @@ def replay_files(
     names = lines.select("file_name").distinct().orderBy("file_name")
     numbers = materialize(names.selectExpr("monotonically_increasing_id() AS export", "file_name"))
     drop_dir = scratch_folder(lines.sparkSession, "drop")
-    for files in cut(broadcast_if_few(numbers), F.col("export"), count):
-        delivery = lines.join(files, "file_name")
+    for files in cut(numbers, F.col("export"), count):
+        delivery = lines.join(broadcast_if_few(files), "file_name")
         sortable = delivery.withColumn("export", F.expr("lpad(export, 19, '0')"))
         write_csv(sortable, drop_dir, split_by=("export",))
         run(drop_dir).awaitTermination()

@@ -87,9 +87,9 @@ def test_nothing_is_proposed_without_evidence(propose):
 
 def test_proposals_called_complete_pass_the_rules(spark, data_dir):
     departments, jobs, hires = (plain.ids_of(data_dir, t.name) for t in (DEPARTMENTS, JOBS, HIRES))
-    found = rows(repair_rejected_records(spark, data_dir))
+    found, unusable_ids = rows(repair_rejected_records(spark, data_dir)), {None, *hires}
     assert len({row[:2] for row in found}) == len(found)
     for *_, id_, name, text, department, job, fixes, remaining in found:
-        new = plain.integer(id_) not in {None, *hires} and not plain.is_blank(name)
+        new = plain.integer(id_) not in unusable_ids and not plain.is_blank(name)
         placed = plain.integer(department) in departments and plain.integer(job) in jobs
         assert fixes and (remaining is None) == (new and placed and plain.is_iso(text))
