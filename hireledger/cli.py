@@ -6,12 +6,13 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.jobs import ingest, migration, publishing, recovery
 from hireledger.plans import reports
 from hireledger.queries import all_queries
-from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, table_named
+from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, STORED_TABLES, table_named
 from hireledger.session import build_session
 from hireledger.sources.dataset import FEED, REQUESTS
 from hireledger.sources.exports import read_csv
@@ -20,14 +21,19 @@ from hireledger.storage import snapshots
 from hireledger.storage.commits import ConcurrentChangeError
 from hireledger.storage.store import Applied, Store
 from hireledger.streaming import holding, live_reports
-from hireledger.streaming.ingest import stream_feed, stream_hire_files, stream_requests
+from hireledger.streaming.ingest import (
+    LOADED_FILES,
+    stream_feed,
+    stream_hire_files,
+    stream_requests,
+)
 from hireledger.streaming.runner import StreamSink
 
 Arguments = argparse.Namespace
 
 _LIVE_REPORTS = {
-    "hires-by-quarter": lambda year: live_reports.HiresByQuarter(year),
-    "departments-above-average": lambda year: live_reports.DepartmentsAboveAverage(year),
+    "hires-by-quarter": live_reports.HiresByQuarter,
+    "departments-above-average": live_reports.DepartmentsAboveAverage,
     "daily-hires": lambda year: live_reports.DailyHires(),
     "reject-rate": lambda year: live_reports.RejectRate(),
 }
@@ -37,6 +43,11 @@ def _store(spark: SparkSession, args: Arguments) -> Store:
     return Store(spark, args.tables, args.logs)
 
 
+def _existing_store(spark: SparkSession, args: Arguments) -> Store:
+    """For commands that only make sense on stored data: a mistyped folder must not look empty."""
+    return Store(spark, args.tables, create=False)
+
+
 def _counts(*results: Applied) -> dict:
     return {
         "inserted": sum(applied.inserted for applied in results),
@@ -87,7 +98,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _backup(spark: SparkSession, args: Arguments) -> dict:
     """Write an Avro snapshot of one table."""
-    path = snapshots.backup_table(_store(spark, args), args.table, args.backups, args.narrow_ids)
+    store = _existing_store(spark, args)
+    path = snapshots.backup_table(store, args.table, args.backups, args.narrow_ids)
     return {"table": args.table, "snapshot": path}
 
 
@@ -112,24 +124,26 @@ def _retry(spark: SparkSession, args: Arguments) -> dict:
 
 def _publish(spark: SparkSession, args: Arguments) -> dict:
     """Lay the hires out by year for readers."""
-    store = _store(spark, args)
+    store = _existing_store(spark, args)
     published = publishing.publish_hires_by_year(store)
     return {"published": published, "folder": store.folders(publishing.HIRES_BY_YEAR)[0]}
 
 
 def _compact(spark: SparkSession, args: Arguments) -> dict:
-    """Rewrite a table that many small loads have built."""
-    return {"rows": publishing.compact(_store(spark, args), table_named(args.table))}
+    """Merge the small folders that many loads have left."""
+    tables = *STORED_TABLES, ingest.FEED_RECEIPTS, ingest.RESPONSES, LOADED_FILES
+    with _existing_store(spark, args).load() as load:
+        return {table.name: load.compact(table) for table in tables}
 
 
 def _unused(spark: SparkSession, args: Arguments) -> dict:
     """List the folders that no table or log uses any more."""
-    return {"unused": _store(spark, args).unused_folders()}
+    return {"unused": _existing_store(spark, args).unused_folders()}
 
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute one of the two main reports from the stored tables."""
-    store = _store(spark, args)
+    store = _existing_store(spark, args)
     tables = store.read(HIRES), store.read(DEPARTMENTS)
     if args.name == "hires-by-quarter":
         return reports.hires_by_quarter(*tables, store.read(JOBS), args.year, args.clock)
@@ -138,7 +152,7 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _live(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show a report that the feed stream keeps current."""
-    return _LIVE_REPORTS[args.name](args.year).read(_store(spark, args))
+    return _LIVE_REPORTS[args.name](args.year).read(_existing_store(spark, args))
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -185,21 +199,21 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--interval", help='such as "1 minute" (default: catch up and end)')
     sub.add_argument("--keep", nargs="+", choices=_LIVE_REPORTS, default=(), help="live reports")
 
-    sub = command(_backup, "table", "--backups", *store)
+    sub = command(_backup, "table", "--backups", "--tables")
     sub.add_argument("--narrow-ids", action="store_true", help="32-bit ids, for older readers")
     source = command(_restore, "table", *store).add_mutually_exclusive_group(required=True)
     source.add_argument("--backups", help="use the current snapshot in this folder")
     source.add_argument("--snapshot", help="use this Avro file or folder")
     command(_recover, "path", "--format", "--backups", *store)
     command(_retry, "path", *store)
-    command(_publish, *store)
-    command(_compact, "table", *store)
-    command(_unused, *store)
+    command(_publish, "--tables")
+    command(_compact, "--tables")
+    command(_unused, "--tables")
 
     main_reports = "hires-by-quarter", "departments-above-average"
-    sub = command(_report, "--year", "--output", *store, name=main_reports)
+    sub = command(_report, "--year", "--output", "--tables", name=main_reports)
     sub.add_argument("--clock", choices=("utc", "local"), default="utc")
-    command(_live, "--year", "--output", *store, name=list(_LIVE_REPORTS))
+    command(_live, "--year", "--output", "--tables", name=list(_LIVE_REPORTS))
     command(_query, "--data", "--output", name=sorted(all_queries()))
     return parser
 
@@ -209,7 +223,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, FileNotFoundError, ConcurrentChangeError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException, ConcurrentChangeError) as error:
         print(f"hireledger: {error}", file=sys.stderr)
         return 1
     if isinstance(result, dict):

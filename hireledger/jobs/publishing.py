@@ -15,7 +15,7 @@ from hireledger.plans.reports import (
     quarters_by_id,
     quarters_by_name,
 )
-from hireledger.schemas import HIRES, ORIGIN_TYPES, Table
+from hireledger.schemas import HIRES, Table
 from hireledger.storage.store import Store
 
 HIRES_BY_YEAR = Table(
@@ -84,13 +84,3 @@ def refresh_quarter_report(
             f"{' OR '.join(f'{move} != 0' for move in moved)} AS changed",
         )
         load.replace(saved_report(year), refreshed)
-
-
-def compact(store: Store, table: Table) -> int:
-    """Rewrite a table that many small loads have built as one folder, sorted by its first column.
-
-    The sort gives each file a narrow range of ids. Origin columns are kept. Returns the rows.
-    """
-    origin = (name for name in ORIGIN_TYPES if name not in table.columns)
-    with store.load() as load:
-        return load.replace(table, load.read(table, *origin).orderBy(table.columns[0]))["rows"]

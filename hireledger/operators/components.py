@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireledger.operators.skew import join_lookup
 from hireledger.session import materialize
 
-# A graph of at most this many edges (8 MB) is finished in one step instead of many tiny passes.
-FINISH_EDGES = 500_000
+# Once contraction has left at most this many edges (under 2 MB), one task finishes them, which is
+# quicker than a dozen more passes over next to nothing.
+FINISH_EDGES = 100_000
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
@@ -25,9 +27,9 @@ def _contraction(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
+    for end, other_end in ("ab", "ba"):
         renaming = labels.selectExpr(f"node AS {end}", f"component AS new_{end}")
-        edges = edges.join(renaming, end)
+        edges = join_lookup(edges, renaming, [end], spread=other_end)
     remaining = edges.where("new_a != new_b")
     return remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
 
@@ -65,6 +67,6 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     labels = materialize(_finish(edges))
     for earlier in reversed(passes):
         later = labels.selectExpr("node AS component", "component AS final")
-        joined = earlier.join(later, "component", "left")
+        joined = join_lookup(earlier, later, ["component"], spread="node", how="left")
         labels = materialize(joined.selectExpr("node", "coalesce(final, component) AS component"))
     return labels

@@ -67,7 +67,7 @@ def _spelling_pairs(spellings: DataFrame, block: Sequence[str]) -> DataFrame:
     """``block`` and the ``rarer`` and ``commoner`` text of all spellings one edit apart."""
 
     def keyed(name: str, cuts: Column) -> DataFrame:
-        keys = F.xxhash64(*block).alias("block"), F.explode(cuts).alias("cut")
+        keys = F.xxhash64(*block).alias("block"), F.posexplode(cuts).alias(f"at_{name}", "cut")
         return spellings.select(F.col("spelling").alias(name), *keys)
 
     def side(name: str) -> DataFrame:
@@ -76,15 +76,17 @@ def _spelling_pairs(spellings: DataFrame, block: Sequence[str]) -> DataFrame:
     holes, slots = _cut_keys("text", 1), _cut_keys("text", 0)
     # Spark's size estimate overlooks how much the keys multiply, so it must not broadcast them.
     cuts = keyed("b", F.concat(holes, slots)).hint("merge")
+    matches = keyed("a", holes).join(cuts, ["block", "cut"]).where("a != b")
+    # Comparing the two sides of the hole takes linear time, which Spark's levenshtein doesn't.
+    after_hole = "length(of_a.text) - hole - 1"
     return (
-        keyed("a", holes)
-        .join(cuts, ["block", "cut"])
-        .where("a != b")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        .distinct()
+        matches.groupBy("a", "b")
+        .agg(F.expr("min(at_a) AS hole"))
         .join(side("a"), "a")
         .join(side("b"), ["b", *block])
-        .where("levenshtein(of_a.text, of_b.text, 1) = 1")
+        .where("CASE length(of_a.text) - length(of_b.text) WHEN 1 THEN true WHEN 0 THEN a < b END")
+        .where("left(of_a.text, hole) = left(of_b.text, hole)")
+        .where(f"right(of_a.text, {after_hole}) = right(of_b.text, {after_hole})")
         .selectExpr(
             *block, "least(of_a, of_b).text AS rarer", "greatest(of_a, of_b).text AS commoner"
         )

@@ -18,6 +18,17 @@ _QUARTER_PRIOR = 2
 _MONTH_PRIOR = 5
 # The weight of simply repeating the last year, as a hedge against a season that has shifted.
 _REPEAT_WEIGHT = 0.25
+# A bulk import under one placeholder date looks like a huge season. So a quarter is fitted only up
+# to this many times its median over the years, and a month sways a suggestion by this much at most.
+_SPIKE_FACTOR = 2
+_MONTH_SWAY = 1.5
+
+
+def _without_spikes(counts: str, years: int) -> str:
+    """SQL for the quarterly ``counts`` of ``years``, with those far above their median lowered."""
+    same_quarter = f"filter({counts}, (other, at) -> at % 4 = period % 4)"
+    highest = f"{_SPIKE_FACTOR} * (array_sort({same_quarter})[{years // 2}] + {_QUARTER_PRIOR})"
+    return f"transform({counts}, (hired, period) -> least(hired, {highest}))"
 
 
 def _with_level(series: DataFrame, years: int) -> DataFrame:
@@ -43,16 +54,19 @@ def forecast_department_hires(
     """
     if history < 2:
         raise ValueError("a trend needs at least two years of history")
-    series = period_counts(hires, departments, year - history, year, per_year=4).selectExpr(
-        "*", f"slice(counts, 1, {4 * history}) AS past", "slice(counts, -4, 4) AS actuals"
+    series = (
+        period_counts(hires, departments, year - history, year, per_year=4)
+        .selectExpr("*", f"slice(counts, 1, {4 * history}) AS seen")
+        .selectExpr("*", f"{_without_spikes('seen', history)} AS past")
     )
     quarters = _with_level(series, history).selectExpr(
-        "*", "posexplode(actuals) AS (quarter, actual)"
+        "*", "posexplode(slice(counts, -4, 4)) AS (quarter, actual)"
     )
     in_season = array_sum("filter(past, (hired, period) -> period % 4 = quarter)")
     share = f"({in_season} + {_QUARTER_PRIOR}) / ({array_sum('past')} + {4 * _QUARTER_PRIOR})"
-    last_year = F.expr("element_at(past, quarter - 4)")
-    forecast = (1 - _REPEAT_WEIGHT) * F.expr(f"level * {share}") + _REPEAT_WEIGHT * last_year
+    # Starting from last year as it was keeps a sudden rise, such as a new department's.
+    change = F.expr(f"level * {share} - element_at(past, quarter - 4)")
+    forecast = F.expr("element_at(seen, quarter - 4)") + (1 - _REPEAT_WEIGHT) * change
     return quarters.select(
         "department_id", F.expr("quarter + 1 AS hire_quarter"), forecast.alias("forecast"), "actual"
     )
@@ -99,7 +113,9 @@ class DepartmentModel:
         seasons = self._counts.groupBy("department_id").agg(
             F.expr(_months("count")), F.expr("sum(IF(hire_month > 0, count, 0)) AS dated")
         )
-        season = f"transform(months, n -> (n + {_MONTH_PRIOR}) / (dated + {12 * _MONTH_PRIOR}))"
+        lift = f"12 * (n + {_MONTH_PRIOR}) / (dated + {12 * _MONTH_PRIOR})"
+        sway = f"least(greatest({lift}, 1 / {_MONTH_SWAY}D), {_MONTH_SWAY}D)"
+        season = f"transform(months, n -> {sway})"
         scores = (
             filled.join(seasons, "department_id")
             .selectExpr("*", f"posexplode(array_prepend({season}, 1D)) AS (hire_month, likelihood)")

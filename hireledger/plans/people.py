@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hireledger.functions.datetimes import hire_time
 from hireledger.functions.rules import with_computed
 from hireledger.functions.text import folded, integer_value
-from hireledger.operators.components import FINISH_EDGES, connected_components
+from hireledger.operators.components import connected_components
 from hireledger.operators.one_edit import one_edit_pairs
 from hireledger.operators.skew import join_group_totals, join_lookup
 from hireledger.plans.reports import dated_hires
@@ -55,7 +55,7 @@ def approx_distinct_names(hires: DataFrame, precision: int = 14) -> DataFrame:
     )
 
 
-def hire_identity_clusters(feed: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def hire_identity_clusters(feed: DataFrame) -> DataFrame:
     """Feed records chained together by a shared id, or a shared name and hire time.
 
     The graph is kept small: its nodes are ids, and only a person who appears under several ids
@@ -75,7 +75,7 @@ def hire_identity_clusters(feed: DataFrame, finish_edges: int = FINISH_EDGES) ->
     )
 
     edges = records.where("id != person_id").selectExpr("id AS a", "person_id AS b")
-    components = connected_components(edges, finish_edges)
+    components = connected_components(edges)
     # A cluster without any id is one person or one record, and is named by a seq instead.
     cluster = "node IS NULL AS by_seq", "coalesce(component, node, person_seq, seq) AS cluster"
     clustered = join_lookup(records, components, ["node"], "seq", "left").selectExpr("*", *cluster)

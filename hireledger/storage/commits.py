@@ -8,7 +8,7 @@ of it, and what a failed run wrote stays invisible. Nothing is overwritten or de
 import json
 import threading
 import uuid
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +40,14 @@ class Commit:
         folders = {name: list(paths) for name, paths in self.folders.items()}
         return Commit(self.version + 1, folders, dict(self.progress))
 
+    def rebased(self, old: str, new: str) -> "Commit":
+        """This state with the paths that start with ``old`` starting with ``new`` instead."""
+        folders = {
+            name: [new + path.removeprefix(old) if path.startswith(old) else path for path in paths]
+            for name, paths in self.folders.items()
+        }
+        return replace(self, folders=folders)
+
     def new_folder(self, parent: str) -> str:
         """An unused path under ``parent``. Paths of later commits sort later."""
         return f"{parent}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
@@ -73,15 +81,17 @@ class CommitLog:
 
     def read(self, version: int) -> Commit:
         """The state as of ``version``, counted from 1."""
-        return Commit(**json.loads(self._files.read_text(self._file(version))))
+        commit = Commit(**json.loads(self._files.read_text(self._file(version))))
+        return commit.rebased("./", f"{self.root}/")
 
     def publish(self, commit: Commit) -> None:
         """Make ``commit`` the current state, unless its version is taken by now."""
-        target = self._file(commit.version)
+        # Paths under the root are saved relative to it, so that it can be moved or copied whole.
+        text = json.dumps(asdict(commit.rebased(f"{self.root}/", "./")), indent=1)
         draft = commit.new_folder(f"{self.root}/_commits") + ".draft"
         try:
             with _PUBLISHING:
-                self._files.publish_text(target, draft, json.dumps(asdict(commit), indent=1))
+                self._files.publish_text(self._file(commit.version), draft, text)
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self.root} was changed by another writer") from error
 

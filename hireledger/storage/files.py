@@ -18,6 +18,10 @@ class FileSystem:
         """True if a file or folder lies at ``path``."""
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def paths_like(self, pattern: str) -> list[str]:
         """The absolute paths that match a pattern with wildcards."""
         matches = self._system.globStatus(self._path(pattern))

@@ -59,12 +59,10 @@ def write_snapshot(rows: DataFrame, table: Table, backup_dir: str, narrow_ids: b
 
 def snapshot_path(spark: SparkSession, table: Table, backup_dir: str) -> str:
     """Where the current snapshot of ``table`` lies; ``FileNotFoundError`` if there is none."""
-    commits = CommitLog(spark, f"{backup_dir}/{table.name}")
-    folders = commits.latest().folders.get(table.name)
-    if not folders:
+    current = CommitLog(spark, f"{backup_dir}/{table.name}").latest()
+    if table.name not in current.folders:
         raise FileNotFoundError(f"no snapshot of {table.name} in {backup_dir}")
-    # Only the last step of the path is used, so a backup folder can be moved or copied whole.
-    return f"{commits.root}/{folders[0].rsplit('/', 1)[1]}"
+    return current.folders[table.name][0]
 
 
 def read_snapshot(spark: SparkSession, table: Table, path: str) -> DataFrame:

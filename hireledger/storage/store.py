@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,19 +40,26 @@ def _read(spark: SparkSession, table: Table, folders: Sequence[str], *origin: st
 class Store:
     """Tables under ``table_dir`` and their reject log under ``log_dir``.
 
-    Opening a store creates the folders and the three stored tables where they are missing.
+    A missing store is created with its three tables empty, unless ``create`` is false. Without a
+    ``log_dir``, rejects go where the last ones went, or else to a folder inside ``table_dir``.
     """
 
-    def __init__(self, spark: SparkSession, table_dir: str, log_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, table_dir: str, log_dir: str | None = None, create: bool = True
+    ):
         self.spark = spark
         self._commits = CommitLog(spark, table_dir)
         self.table_dir = self._commits.root
-        log_dir = log_dir or f"{self.table_dir}/{_LOG}"
+        if self._commits.latest().version == 0:
+            if not create:
+                raise FileNotFoundError(f"no store in {table_dir}")
+            self._commits.publish(Commit(1, {table.name: [] for table in STORED_TABLES}))
+        if log_dir is None:
+            logged = self.log_folders()
+            log_dir = dirname(logged[-1]) if logged else f"{self.table_dir}/{_LOG}"
         log_files = FileSystem(spark, log_dir)
         log_files.make_folder(log_dir)
         self.log_dir = log_files.absolute(log_dir)
-        if self._commits.latest().version == 0:
-            self._commits.publish(Commit(1, {table.name: [] for table in STORED_TABLES}))
 
     def read(self, table: Table, *origin: str) -> DataFrame:
         """The committed rows of ``table``, followed by the ``origin`` columns asked for."""
@@ -182,6 +190,20 @@ class Load:
         self._add_folder(table.name, folder)
         return measured.get
 
+    def compact(self, table: Table, small_bytes: int = 2**30) -> int:
+        """Merge the folders of ``table`` under ``small_bytes`` into one, and return its rows.
+
+        They are sorted by the first column, which gives each file a narrow range of ids.
+        """
+        folders = self._draft.folders.get(table.name, [])
+        small = {path for path in folders if FileSystem(self.spark, path).size(path) < small_bytes}
+        if len(small) < 2:
+            return 0
+        origin = (name for name in ORIGIN_TYPES if name not in table.columns)
+        rows = _read(self.spark, table, sorted(small), *origin)
+        self._draft.folders[table.name] = [path for path in folders if path not in small]
+        return self.append(table, rows.orderBy(table.columns[0]))["rows"]
+
     def log(self, table: Table, rejects: DataFrame, record: Column) -> int:
         """Append one JSON line per reject, showing it as ``record``, and return their number.
 

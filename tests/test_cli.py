@@ -44,7 +44,7 @@ def test_a_stores_life(run, tmp_path):
 
     run("stream", "feed", *feed, "--checkpoint", tmp_path / "progress", "--keep", "daily-hires")
     assert run("live", "daily-hires") == [{"hire_day": "2021-08-05", "on_time": 1, "late": 0}]
-    assert run("compact", "hired_employees") == [{"rows": 3}]
+    assert run("compact")[0]["hired_employees"] == 3 and run("unused")[0]["unused"]
     assert run("restore", "hired_employees", *backups)[0]["restored"] == 2
     assert run("recover", *feed, *backups)[0]["inserted"] == 1
     assert run("publish")[0]["published"] == 3
@@ -62,6 +62,15 @@ def test_a_query_can_be_written_out(spark, sample_dir, tmp_path):
     assert spark.read.parquet(output).count() == 8
 
 
-def test_mistakes_get_a_message_and_a_status(spark, tmp_path, capsys):
-    assert main(["restore", "jobs", "--backups", str(tmp_path), "--tables", str(tmp_path)]) == 1
-    assert "no snapshot of jobs" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["restore", "jobs", "--backups"], "no snapshot of jobs"),
+        (["backup", "jobs", "--backups"], "no store in"),
+        (["load-csv", "jobs"], "Path does not exist"),
+        (["load-csv", "people"], "unknown table"),
+    ],
+)
+def test_mistakes_get_a_message_and_a_status(spark, tmp_path, capsys, arguments, message):
+    assert main([*arguments, str(tmp_path / "nowhere"), "--tables", str(tmp_path / "new")]) == 1
+    assert message in capsys.readouterr().err

@@ -4,11 +4,13 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hireledger import DEPARTMENTS, HIRES, JOBS
 from hireledger.plans.models import forecast_department_hires, suggest_departments
+from hireledger.plans.reports import year_over_year_hires
 from hireledger.queries import models
-from hireledger.sources.dataset import FEED
+from hireledger.sources.dataset import FEED, Dataset
 from tests import plain
 from tests.helpers import frame, rows, stored_rows
 from tests.hostile import START
@@ -53,6 +55,34 @@ def test_forecast_learns_from_all_four_years_and_no_others(spark):
     assert all(forecast(year) != usual for year in range(2018, 2022))
 
 
+def _with_bulk_import(data: Dataset, day: str):
+    """The stored hires and half as many again, made up, all of one department on one day."""
+    department = data.departments.selectExpr("min(id)").first()[0]
+    changes = {"datetime": F.lit(day), "department_id": F.lit(department)}
+    return data.hires.union(data.hires.sample(0.5, seed=1).withColumns(changes))
+
+
+@pytest.mark.parametrize("day", ["2018-05-05", "2020-05-05", "2021-05-05"])
+def test_a_bulk_import_does_not_derail_the_forecast(spark, sample_dir, day):
+    data = Dataset(spark, sample_dir)
+    hires = _with_bulk_import(data, day)
+    forecasts = rows(forecast_department_hires(hires, data.departments))
+    repeats = rows(year_over_year_hires(hires, data.departments, 2022))
+    error = sum(abs(forecast - actual) for *_, forecast, actual in forecasts)
+    assert error <= 1.05 * sum(abs(before - actual) for *_, actual, before, _ in repeats)
+
+
+def test_a_bulk_import_does_not_take_over_its_month(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    hires = _with_bulk_import(data, "2021-05-05")
+
+    def right(feed) -> int:
+        suggested = suggest_departments(feed, data.departments, data.jobs, hires)
+        return suggested.where("suggested_id = given_id").count()
+
+    assert right(data.feed) >= 0.98 * right(data.feed.withColumn("datetime", F.lit("")))
+
+
 def _training(data_dir: str) -> list[tuple]:
     departments, jobs = (plain.ids_of(data_dir, table.name) for table in (DEPARTMENTS, JOBS))
     pairs = (row[3:] for row in stored_rows(data_dir, HIRES.name))

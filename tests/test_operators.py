@@ -105,6 +105,11 @@ def test_one_edit_pairs_equal_brute_force(spark):
     assert bag(found) == expected
 
 
+def test_one_edit_pairs_of_very_long_texts(spark):
+    texts = spark.range(10).selectExpr("id", "0 AS team", "repeat('ab', 50000) || id AS text")
+    assert one_edit_pairs(texts, ["team"]).count() == math.comb(10, 2)
+
+
 def _points(spark, profiles):
     return frame(spark, "id bigint, profile array<double>", list(enumerate(profiles)))
 
