@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireledger.operators.frames import once_per
 from hireledger.schemas import Table
-from hireledger.sources.dataset import once_per_seq
 from hireledger.storage.store import Load
 
 
@@ -35,7 +35,7 @@ class Delivery:
         is noted there too, so a feed that arrives in order never has to read its receipts.
         """
         marker = f"{receipts.name}/highest_seq"
-        records, highest = once_per_seq(rows), load.progress.get(marker)
+        records, highest = once_per(rows, "seq"), load.progress.get(marker)
         if not self.row_count:
             return records
         load.progress[marker] = self.high if highest is None else max(highest, self.high)

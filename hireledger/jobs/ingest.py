@@ -13,7 +13,7 @@ from hireledger.functions.csv_text import csv_fields
 from hireledger.functions.text import integer_value
 from hireledger.jobs.deliveries import Delivery
 from hireledger.operators.admission import admit, ids_at_stake
-from hireledger.operators.frames import union_all
+from hireledger.operators.frames import once_per, union_all
 from hireledger.operators.validation import check_hires
 from hireledger.schemas import CATALOGS, DEPARTMENTS, HIRES, INTEGER_FIELDS, JOBS, Table
 from hireledger.session import side_by_side, staged
@@ -64,13 +64,14 @@ def ingest_hire_export(
     ``order`` identifies the lines. ``line_count`` is their counted number, if it is known.
     """
     records = export_records(lines, HIRES).drop("field_count").withColumnRenamed("line", "raw")
-    verdicts = admit(_checked(load, records), _stored_ids(load, records, line_count), order)
+    checked = once_per(_checked(load, records), *order)
+    verdicts = admit(checked, _stored_ids(load, records, line_count), order)
     return load.apply(HIRES, _raw_for_rejects(verdicts), csv_fields("raw"))
 
 
 def ingest_hire_fields(load: Load, records: DataFrame, order: Sequence[str]) -> Applied:
     """Like ``ingest_hire_export``, for records that are five text columns already."""
-    verdicts = admit(_checked_fields(load, records), load.read(HIRES), order)
+    verdicts = admit(once_per(_checked_fields(load, records), *order), load.read(HIRES), order)
     return load.apply(HIRES, _raw_for_rejects(verdicts), _logged_fields())
 
 

@@ -41,7 +41,8 @@ def admit(checked: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFr
 
     A record with a ``reason`` is invalid and reserves nothing. Of the others, the first per id
     is stored unless ``stored`` has the id; the rest are duplicates and get that as their reason.
-    ``order`` identifies a record, so joining the winners back on it can't be skewed.
+    ``order`` identifies a record, so joining the winners back on it can't be skewed. ``checked``
+    is used twice; pass it through ``once_per`` if it is costly.
     """
     winners = first_claims(checked.where("reason IS NULL"), stored, order)
     marked = checked.join(winners.selectExpr(*order, "true AS _first"), list(order), "left")

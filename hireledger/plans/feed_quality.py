@@ -22,11 +22,10 @@ from hireledger.functions.rules import with_computed
 from hireledger.functions.text import integer_value, is_blank
 from hireledger.operators.admission import admit, first_claims
 from hireledger.operators.changes import details, differing
-from hireledger.operators.frames import sums, union_all
+from hireledger.operators.frames import once_per, sums, union_all
 from hireledger.operators.skew import join_group_totals, join_lookup
 from hireledger.operators.validation import check_hires, inspect_hires, valid_hires
 from hireledger.schemas import CATALOGS, HIRES, INTEGER_FIELDS, STORED
-from hireledger.sources.dataset import once_per_seq
 
 _BY_SEQ = ["seq"]
 
@@ -36,7 +35,7 @@ def validate_hires(
 ) -> DataFrame:
     """``seq, accepted, reason`` per record; the reason of an accepted record is empty."""
     checked = check_hires(feed, departments, jobs)
-    verdicts = admit(once_per_seq(checked.select("seq", "id", "reason")), stored, _BY_SEQ)
+    verdicts = admit(once_per(checked.select("seq", "id", "reason"), "seq"), stored, _BY_SEQ)
     return verdicts.selectExpr(
         "seq", f"outcome = '{STORED}' AS accepted", "coalesce(reason, '') AS reason"
     )
@@ -104,7 +103,8 @@ def existing_id_conflicts(
     feed: DataFrame, departments: DataFrame, jobs: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Valid records whose id is stored: a ``resend`` if they equal the row, else a ``conflict``."""
-    sent = once_per_seq(valid_hires(feed, departments, jobs).select("seq", "id", details("sent")))
+    valid = valid_hires(feed, departments, jobs)
+    sent = once_per(valid.select("seq", "id", details("sent")), "seq")
     compared = join_lookup(sent, stored.select("id", details("kept")), ["id"], spread="seq")
     return compared.select("seq", "id", differing("sent", "kept").alias("differing")).selectExpr(
         "seq", "id", "IF(differing = '', 'resend', 'conflict') AS kind", "differing"
@@ -116,7 +116,7 @@ def repeated_feed_ids(feed: DataFrame, departments: DataFrame, jobs: DataFrame)
     valid = valid_hires(feed, departments, jobs).select("seq", "id", "batch_id", details("version"))
     # Most ids have one record. Dropping them first spares them the costly distinct counts.
     return (
-        join_group_totals(once_per_seq(valid), ["id"], spread="seq")
+        join_group_totals(once_per(valid, "seq"), ["id"], spread="seq")
         .groupBy("id")
         .agg(
             F.expr("min(seq) AS first_seq"),
@@ -131,8 +131,8 @@ def feed_batch_counters(
     feed: DataFrame, departments: DataFrame, jobs: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Per delivery, how many records would be inserted, are invalid or repeat an id."""
-    checked = check_hires(feed, departments, jobs)
-    records = once_per_seq(checked.selectExpr("seq", "batch_id", "id", "reason IS NULL AS passed"))
+    checked = check_hires(feed, departments, jobs).withColumn("passed", F.isnull("reason"))
+    records = once_per(checked.select("seq", "batch_id", "id", "passed"), "seq")
     winners = first_claims(records.where("passed"), stored, _BY_SEQ, carry=["batch_id"])
     tallies = union_all(
         feed.selectExpr("batch_id", "1 AS delivered"),
@@ -203,7 +203,7 @@ def _value_state() -> Column:
 
 def profile_feed_fields(feed: DataFrame) -> DataFrame:
     """Per raw field: null, blank, malformed, good and distinct values, and the greatest length."""
-    values = _field_values(once_per_seq(feed)).groupBy("field", "raw_value").count()
+    values = _field_values(once_per(feed, "seq")).groupBy("field", "raw_value").count()
     states = ("null", "blank", "malformed", "ok")
     # One row of weight 0 per field keeps all five in the profile of an empty feed.
     fields = feed.sparkSession.range(1).select(F.explode(F.lit(HIRES.columns)).alias("field"))

@@ -7,11 +7,11 @@ from hireledger.functions.datetimes import hire_time
 from hireledger.functions.rules import with_computed
 from hireledger.functions.text import folded, integer_value
 from hireledger.operators.components import connected_components
+from hireledger.operators.frames import once_per
 from hireledger.operators.one_edit import one_edit_pairs
 from hireledger.operators.skew import join_group_totals, join_lookup
 from hireledger.plans.reports import dated_hires
 from hireledger.session import materialize
-from hireledger.sources.dataset import once_per_seq
 
 _PERSON = ["person", "hired_at"]
 
@@ -69,7 +69,7 @@ def hire_identity_clusters(feed: DataFrame) -> DataFrame:
     )
     anchors = F.expr("min(id) AS person_id"), F.expr("min(seq) AS person_seq")
     records = materialize(
-        join_group_totals(once_per_seq(links), _PERSON, "seq", *anchors, how="left").selectExpr(
+        join_group_totals(once_per(links, "seq"), _PERSON, "seq", *anchors, how="left").selectExpr(
             "seq", "id", "person_id", "person_seq", "coalesce(id, person_id) AS node"
         )
     )

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hireledger.storage.files import FileSystem
 
@@ -79,10 +80,13 @@ def staged(frame: DataFrame, partition_by: str) -> Iterator[DataFrame]:
 def fanned_out(scan: DataFrame, key: str, fan_out: int = 8) -> DataFrame:
     """Deal each split of a small scan to up to ``fan_out`` idle cores, by its unique ``key``.
 
-    This pays off before costly parsing. An input with a split for every core is left alone.
+    This pays off before costly parsing, all the more as the small splits of a small Parquet file
+    often hold no row group at all. An input with two splits for every core is left alone.
     """
     splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(min(cores, splits * fan_out), key) if 0 < splits < cores else scan
+    if not 0 < splits < 2 * cores:
+        return scan
+    return scan.repartition(min(cores, splits * fan_out), F.xxhash64(key))
 
 
 def side_by_side[Item, Result](

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, STORED_TABLES, Table
 from hireledger.session import fanned_out, scratch_folder
@@ -98,11 +97,3 @@ class Dataset:
             for table in STORED_TABLES:
                 load.adopt(table, self.path(table))
         return store
-
-
-def once_per_seq(feed: DataFrame) -> DataFrame:
-    """One row per feed record. Copies are merged before the shuffle, however many there are."""
-    # Keeping the row as one struct is over twice as fast as dropDuplicates, which keeps each
-    # column apart, and lets every reader of the result share the same shuffle.
-    row = F.struct(*(name for name in feed.columns if name != "seq"))
-    return feed.groupBy("seq").agg(F.first(row).alias("row")).select("seq", "row.*")

@@ -1,8 +1,10 @@
 """Properties of the physical plans that decide how the jobs behave on large data."""
 
+import re
+
 import pytest
 
-from hireledger.queries import all_queries, audits, backups, exports, reports, requests
+from hireledger.queries import all_queries, audits, backups, exports, feed, reports, requests
 from tests.helpers import settings
 
 READ_ONLY = """
@@ -41,17 +43,21 @@ def test_a_report_on_published_hires_reads_one_folder_and_parses_nothing(spark,
 
 
 @pytest.mark.parametrize(
-    "query",
+    ("query", "shared_column"),
     [
-        reports.departments_above_average,
-        reports.above_average_by_year,
-        reports.top_jobs_per_department,
+        (reports.departments_above_average, "hired"),
+        (reports.above_average_by_year, "count"),
+        (reports.top_jobs_per_department, "sum"),
+        (feed.high_reject_batches, "broken|count"),
+        (feed.validate_hires, "first"),
+        (feed.feed_batch_counters, "first"),
+        (feed.existing_id_conflicts, "first"),
     ],
 )
-def test_totals_reuse_the_one_scan_of_the_hires(spark, sample_dir, query):
+def test_an_input_that_is_used_twice_is_worked_out_once(spark, sample_dir, query, shared_column):
     result = query(spark, sample_dir)
     result.collect()
-    assert "ReusedExchange" in plan_of(result)
+    assert re.search(rf"ReusedExchange \[.*\b({shared_column})#", plan_of(result))
 
 
 @pytest.mark.parametrize(
