@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from hireledger.jobs import ingest, migration, publishing, recovery
 from hireledger.plans import reports
 from hireledger.queries import all_queries
-from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, STORED_TABLES, table_named
+from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, STORED_TABLES, Table, table_named
 from hireledger.session import build_session
 from hireledger.sources.dataset import FEED, REQUESTS
 from hireledger.sources.exports import read_csv
@@ -48,6 +49,11 @@ def _existing_store(spark: SparkSession, args: Arguments) -> Store:
     return Store(spark, args.tables, create=False)
 
 
+def _input(reader: DataFrameReader | DataStreamReader, args: Arguments, shape: Table) -> DataFrame:
+    """Feed rows or requests. A damaged JSON row stops the job, as it has no place in the order."""
+    return reader.load(args.path, args.format, shape.schema, mode="FAILFAST")
+
+
 def _counts(*results: Applied) -> dict:
     return {
         "inserted": sum(applied.inserted for applied in results),
@@ -76,9 +82,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> dict:
     """Apply a batch of JSON requests or of feed records."""
     with _store(spark, args).load() as load:
         if args.kind == "feed":
-            feed = spark.read.load(args.path, args.format, FEED.schema)
-            return _counts(ingest.ingest_feed(load, feed))
-        requests = spark.read.load(args.path, args.format, REQUESTS.schema)
+            return _counts(ingest.ingest_feed(load, _input(spark.read, args, FEED)))
+        requests = _input(spark.read, args, REQUESTS)
         return _counts(*ingest.ingest_requests(load, requests).values())
 
 
@@ -88,11 +93,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     if args.kind == "csv":
         query = stream_hire_files(args.path, sink)
     elif args.kind == "feed":
-        feed = spark.readStream.load(args.path, args.format, FEED.schema)
+        feed = _input(spark.readStream, args, FEED)
         query = stream_feed(feed, sink, [_LIVE_REPORTS[name](args.year) for name in args.keep])
     else:
         start = holding.stream_held_hires if args.kind == "held-hires" else stream_requests
-        query = start(spark.readStream.load(args.path, args.format, REQUESTS.schema), sink)
+        query = start(_input(spark.readStream, args, REQUESTS), sink)
     query.awaitTermination()
 
 
@@ -111,7 +116,7 @@ def _restore(spark: SparkSession, args: Arguments) -> dict:
 
 def _recover(spark: SparkSession, args: Arguments) -> dict:
     """Restore all tables and replay the feed on top of them."""
-    feed = spark.read.load(args.path, args.format, FEED.schema)
+    feed = _input(spark.read, args, FEED)
     result = recovery.recover(_store(spark, args), args.backups, feed)
     return {"restored": result.restored, **_counts(result.replayed)}
 

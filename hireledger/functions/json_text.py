@@ -33,6 +33,7 @@ def with_document(frame: DataFrame, text: str) -> DataFrame:
     return frame.withColumn("document", _document(text))
 
 
+@column_rule
 def json_string(value: Column) -> Column:
     """The text of a JSON string; null for every other JSON type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

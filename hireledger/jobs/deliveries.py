@@ -36,7 +36,7 @@ class Delivery:
         """
         marker = f"{receipts.name}/highest_seq"
         records, highest = once_per(rows, "seq"), load.progress.get(marker)
-        if not self.row_count:
+        if self.high is None:
             return records
         load.progress[marker] = self.high if highest is None else max(highest, self.high)
         if highest is None or highest < self.low:

@@ -46,10 +46,14 @@ def admit(checked: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFr
     """
     winners = first_claims(checked.where("reason IS NULL"), stored, order)
     marked = checked.join(winners.selectExpr(*order, "true AS _first"), list(order), "left")
+    unplaced = " OR ".join(f"{name} IS NULL" for name in order)
     return marked.selectExpr(
         "* EXCEPT (reason, _first)",
         f"IF(_first, NULL, coalesce(reason, '{ID_EXISTS}')) AS reason",
-        f"IF(_first, '{STORED}', IF(reason IS NULL, '{DUPLICATE}', '{INVALID}')) AS outcome",
+        f"""CASE WHEN _first THEN '{STORED}'
+                 WHEN {unplaced} THEN raise_error('every record needs its {order[0]}')
+                 WHEN reason IS NULL THEN '{DUPLICATE}'
+                 ELSE '{INVALID}' END AS outcome""",
     )
 
 

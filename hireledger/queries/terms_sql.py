@@ -20,7 +20,7 @@ _AFTER_DATE = f"((?s:.){_TIME}([+-]{_TIME})?)?"
 
 def statement(*steps: str, select: str) -> str:
     """One statement from common table expressions and the final ``select``."""
-    return f"WITH RECURSIVE {', '.join(steps)}\n{select}"
+    return f"WITH {', '.join(steps)}\n{select}"
 
 
 def blank(text: str) -> str:

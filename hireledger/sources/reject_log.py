@@ -1,5 +1,6 @@
 """Reading a JSON-lines reject log back, damaged lines included."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.datetimes import hire_time
 from hireledger.functions.json_text import json_string, with_document
-from hireledger.functions.rules import let, with_computed
+from hireledger.functions.rules import with_computed
 from hireledger.schemas import HIRES
 from hireledger.sources.text_files import numbered_lines, read_numbered
 
@@ -17,9 +18,10 @@ def read_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_numbered(spark, path, numbered_lines).drop("file_name")
 
 
-@cache
-def _member(name: str) -> Column:
-    return json_string(F.try_variant_get("document", f"$.{name}", "variant"))
+def _members(value: str, names: Sequence[str]) -> Column:
+    """The variant column ``value`` as a struct of these members; null unless it is an object."""
+    shape = ", ".join(f"{name}: variant" for name in names)
+    return F.col(value).try_cast(f"struct<{shape}>")
 
 
 def log_entries(lines: DataFrame) -> DataFrame:
@@ -27,27 +29,25 @@ def log_entries(lines: DataFrame) -> DataFrame:
 
     A line is readable if it is a JSON object with a timestamp, a table and a reason.
     """
-    members = with_computed(
-        with_document(lines, "line"),
-        timestamp=_member("timestamp"),
-        table_name=_member("table"),
-        reason=_member("reason"),
+    entry = _members("document", ("timestamp", "table", "record", "reason"))
+    texts = with_computed(
+        with_computed(with_document(lines, "line"), entry=entry),
+        timestamp=json_string("entry.timestamp"),
+        table_name=json_string("entry.table"),
+        reason=json_string("entry.reason"),
     )
-    timed = with_computed(members, logged_at=hire_time("timestamp"))
-    return timed.selectExpr(
-        "* EXCEPT (timestamp, document)",
-        "try_variant_get(document, '$.record') AS record",
+    return with_computed(texts, logged_at=hire_time("timestamp")).selectExpr(
+        "* EXCEPT (document, entry, timestamp)",
+        "entry.record AS record",
         "logged_at IS NOT NULL AND table_name IS NOT NULL AND reason IS NOT NULL AS readable",
     )
 
 
 @cache
 def _field_text(place: int, name: str) -> Column:
-    """A field of ``record`` by position or by name, if it is a string or an integer literal."""
-    value = F.coalesce(
-        F.try_variant_get("record", f"$[{place}]", "variant"),
-        F.try_variant_get("record", f"$.{name}", "variant"),
-    )
+    """A logged field, by position or by name, if it is a string or an integer literal."""
+    field = F.expr(f"coalesce(get(by_position, {place}), by_name.{name})")
+    kind = F.schema_of_variant(field)
     # A variant can't tell a literal beyond 64 bits from a whole fraction, so for these rare
     # numbers the line is read once more, as text.
     as_written = F.expr(
@@ -55,18 +55,17 @@ def _field_text(place: int, name: str) -> Column:
         f" from_json(line, 'record struct<{name}: string>').record.{name})"
     )
     long_literal = F.regexp_substr(as_written, F.lit(r"\A-?\d++\z"))
-
-    def text(field: Column) -> Column:
-        kind = F.schema_of_variant(field)
-        exact = F.when(kind.isin("STRING", "BIGINT"), field.cast("string"))
-        return exact.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), long_literal)
-
-    return let(value, text)
+    exact = F.when(kind.isin("STRING", "BIGINT"), field.cast("string"))
+    return exact.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), long_literal)
 
 
 def logged_hires(lines: DataFrame) -> DataFrame:
     """The readable hire entries: ``line_no, logged_at, logged_reason, record`` and five fields."""
-    entries = log_entries(lines).where(f"readable AND table_name = '{HIRES.name}'")
+    entries = with_computed(
+        log_entries(lines).where(f"readable AND table_name = '{HIRES.name}'"),
+        by_position=F.col("record").try_cast("array<variant>"),
+        by_name=_members("record", HIRES.columns),
+    )
     fields = (_field_text(place, name).alias(name) for place, name in enumerate(HIRES.columns))
     reason = F.col("reason").alias("logged_reason")
     return entries.select("line_no", "logged_at", reason, "record", *fields)

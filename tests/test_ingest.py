@@ -141,3 +141,9 @@ def test_a_redelivered_feed_record_is_handled_once(spark, stocked):
         (record[0], dict(zip(HIRES.columns, record[3:]))) for record in (bad, resent)
     ]
     assert bag(stocked.rejects().select("reason")).total() == 2
+
+
+def test_a_record_without_a_place_in_the_order_fails_the_load(spark, stocked):
+    with pytest.raises(Exception, match="every record needs its request_id"):
+        _serve(spark, stocked, request(1, JOBS, (2, "Guide")), request(None, JOBS, (3, "Cook")))
+    assert ids(stocked, JOBS) == [1]
