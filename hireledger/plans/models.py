@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hireledger.functions.datetimes import hire_day
 from hireledger.operators.frames import array_sum
 from hireledger.operators.kmeans import kmeans
+from hireledger.operators.skew import broadcast_if_few
 from hireledger.operators.validation import inspect_hires
 from hireledger.plans.reports import REPORT_YEAR, dated_hires, period_counts, with_names
 from hireledger.session import materialize
@@ -32,7 +33,11 @@ def _without_spikes(counts: str, years: int) -> str:
 
 
 def _with_level(series: DataFrame, years: int) -> DataFrame:
-    """Add ``level``, the hires expected next year, from the quarterly counts in ``past``."""
+    """Add ``level``, the hires expected next year, from the quarterly counts in ``past``.
+
+    The least-squares slope of the yearly totals is shrunk by its noise. The level lies midway
+    between where that trend leads from the mean of all years, and from the last year alone.
+    """
     spread = years * (years**2 - 1) / 12
     twice_centred = f"2 * (period DIV 4) - {years - 1}"
     moment = array_sum(f"transform(past, (hired, period) -> hired * ({twice_centred}))")
@@ -122,7 +127,8 @@ class DepartmentModel:
             .selectExpr("*", "job_id AS job_id_value", "filled * likelihood AS score")
         )
         keys = ["job_id_value", "hire_month"]
-        joined = _with_hire_month(records).join(_likeliest(scores, *keys), keys, "left")
+        answers = broadcast_if_few(materialize(_likeliest(scores, *keys)))
+        joined = _with_hire_month(records).join(answers, keys, "left")
         return joined.select(*records.columns, "likeliest")
 
     def largest(self) -> Column:

@@ -5,8 +5,8 @@ import pytest
 from hireledger import DEPARTMENTS, HIRES, JOBS
 from hireledger.jobs.publishing import HIRES_BY_YEAR, publish_hires_by_year
 from hireledger.plans import reports
-from hireledger.queries import all_queries
-from tests.helpers import frame, ids, local_path, rows
+from hireledger.queries import all_queries, feed_sql, reports_sql, streams_sql
+from tests.helpers import assert_same_rows, frame, ids, local_path, rows, run_sql, tuples
 
 EDGES = [
     "2019-01-01T01:00:00+05:00",
@@ -75,3 +75,21 @@ def test_publishing_twice_leaves_one_copy_in_one_folder_per_year(spark, store):
     years = sorted(path.name.split("=")[1] for path in local_path(folder).glob("hire_year=*"))
     assert years == ["2018", "2019", "2020", "__HIVE_DEFAULT_PARTITION__"]
     assert ids(store, HIRES_BY_YEAR) == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize(
+    ("name", "sql", "option", "default", "chosen"),
+    [
+        ("top_jobs_per_department", reports_sql, {"k": 1}, "<= 3", "<= 1"),
+        ("monthly_hiring_trend", reports_sql, {"year": 2019}, "2021", "2019"),
+        ("refresh_quarter_report", reports_sql, {"year": 2020}, "2021", "2020"),
+        ("high_reject_batches", feed_sql, {"threshold": 0.5}, "z_score > 3", "z_score > 0.5"),
+        ("stream_daily_hires", streams_sql, {"late_days": 35}, "30 DAY", "35 DAY"),
+        ("stream_held_hires", streams_sql, {"hold_hours": 6}, "24 HOUR", "6 HOUR"),
+    ],
+)
+def test_parameters_take_effect(spark, hostile_dir, name, sql, option, default, chosen):
+    usual = getattr(sql, name.upper())
+    expected = run_sql(hostile_dir, usual.replace(default, chosen))
+    assert set(tuples(expected)) != set(tuples(run_sql(hostile_dir, usual)))
+    assert_same_rows(all_queries()[name](spark, hostile_dir, **option).toArrow(), expected)

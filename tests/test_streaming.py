@@ -24,7 +24,7 @@ from hireledger.streaming.ingest import (
 from hireledger.streaming.replay import CrashDrill, cut, replay
 from hireledger.streaming.runner import StreamSink
 from tests.helpers import assert_same_rows, frame, ids, log_text, request, rows, run_sql
-from tests.hostile import START
+from tests.hostile import HIGHEST, LOWEST, START
 
 
 class Inbox:
@@ -132,6 +132,14 @@ def test_a_batch_that_loses_a_race_is_judged_again(spark, feed, sink):
     assert rows(sink.store.rejects("seq").select("seq", "reason")) == [(1, "id already exists")]
 
 
+@pytest.mark.parametrize("hot", [LOWEST, HIGHEST])
+def test_input_is_cut_in_order_even_if_nearly_all_rows_share_an_end(spark, hot):
+    seqs = sorted([LOWEST, 0, HIGHEST, *[hot] * 50])
+    parts = cut(frame(spark, "seq bigint", [(seq,) for seq in seqs]), F.col("seq"))
+    assert len(parts) > 1
+    assert [seq for part in parts for (seq,) in sorted(rows(part))] == seqs
+
+
 # The copies of one record fill a third of this feed and stay together, so two of five cuts meet.
 @pytest.mark.parametrize(("deliveries", "batches"), [(1, 1), (5, 4)])
 def test_reports_do_not_depend_on_the_batches(spark, hostile_dir, tmp_path, deliveries, batches):
