@@ -1,18 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.operators.skew import join_lookup
+from hireledger.operators.skew import Lookup
 from hireledger.session import materialize
 
-# Once contraction has left at most this many edges (under 2 MB), one task finishes them, which is
-# quicker than a dozen more passes over next to nothing.
-FINISH_EDGES = 100_000
+# The graph shrinks with every pass, and the number of tasks shrinks with it.
+_TASK_EDGES = 1_000_000
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
@@ -26,47 +21,38 @@ def _contraction(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    for end, other_end in ("ab", "ba"):
-        renaming = labels.selectExpr(f"node AS {end}", f"component AS new_{end}")
-        edges = join_lookup(edges, renaming, [end], spread=other_end)
-    remaining = edges.where("new_a != new_b")
-    return remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    # Nested so that it is shipped by value: executors need numpy, but not this package.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack(batch.columns) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while (ends[:, 0] != ends[:, 1]).any():
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
+def _contracted(edges: DataFrame, labels: Lookup) -> DataFrame:
+    """The distinct edges between different labels."""
+    half = labels.join(edges.selectExpr("a AS node", "b AS other"), spread="other")
+    both = labels.join(half.selectExpr("other AS node", "node AS other", "component AS a"), "other")
+    remaining = both.where("a != component")
+    return remaining.selectExpr(
+        "least(a, component) AS a", "greatest(a, component) AS b"
+    ).distinct()
 
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
 
-
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the ends of the bigint edges ``a, b``.
 
     A component is named after one of its nodes. Each pass shrinks the graph by a constant factor
     in expectation, so long chains and hubs take a logarithmic number of ever cheaper passes.
     """
-    passes = []
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    passes: list[Lookup] = []
     edges = materialize(edges.select("a", "b").distinct())
-    while edges.count() > finish_edges:
-        passes.append(materialize(_contraction(edges, seed=len(passes))))
-        edges = materialize(_contracted(edges, passes[-1]).distinct())
-
-    labels = materialize(_finish(edges))
+    while remaining := edges.count():
+        tasks = max(cores, remaining // _TASK_EDGES)
+        edges = edges.coalesce(tasks)
+        labels = materialize(_contraction(edges, seed=len(passes)).coalesce(tasks))
+        passes.append(Lookup(labels, ["node"], size=2 * remaining))
+        edges = materialize(_contracted(edges, passes[-1]).coalesce(tasks))
+
+    if not passes:
+        return edges.selectExpr("a AS node", "b AS component")
+    later = passes.pop()
     for earlier in reversed(passes):
-        later = labels.selectExpr("node AS component", "component AS final")
-        joined = join_lookup(earlier, later, ["component"], spread="node", how="left")
-        labels = materialize(joined.selectExpr("node", "coalesce(final, component) AS component"))
-    return labels
+        members = earlier.table.selectExpr("node AS member", "component AS node")
+        joined = later.join(members, spread="member", how="left")
+        labels = joined.selectExpr("member AS node", "coalesce(component, node) AS component")
+        later = Lookup(materialize(labels), ["node"], earlier.size)
+    return later.table

@@ -8,6 +8,7 @@ final join are plain shuffles, which adaptive execution can split further.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,26 @@ def join_lookup(
     return _join_back(salted, _per_key(salted, keys).join(table, list(keys)), keys, how)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A materialized ``table`` without hot ``keys``, no larger than ``size`` narrow rows."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    size: int
+
+    @classmethod
+    def counted(cls, table: DataFrame, *keys: str) -> "Lookup":
+        """A lookup in the materialized, narrow rows of ``table``."""
+        return cls(table, keys, table.count())
+
+    def join(self, rows: DataFrame, spread: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table: by broadcast if it is small, or else by ``join_lookup``."""
+        if self.size <= BROADCAST_ROWS:
+            return rows.join(F.broadcast(self.table), list(self.keys), how)
+        return join_lookup(rows, self.table, self.keys, spread, how)
+
+
 def join_group_totals(
     rows: DataFrame, keys: Sequence[str], spread: str, *totals: Column, how: str = "inner"
 ) -> DataFrame:

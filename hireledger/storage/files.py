@@ -14,6 +14,10 @@ class FileSystem:
         """``path`` with its scheme and root, so that it means the same from any directory."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """``absolute``, with special characters escaped as other libraries expect."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """True if a file or folder lies at ``path``."""
         return self._system.exists(self._path(path))
@@ -51,12 +55,16 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, draft: str, text: str) -> None:
-        """Write ``text`` to ``draft`` and rename it to ``path``, which must not exist yet."""
-        stream = self._system.create(self._path(draft), False)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
+        stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, path: str, draft: str, text: str) -> None:
+        """Write ``text`` to ``draft`` and rename it to ``path``, which must not exist yet."""
+        self.write_bytes(draft, text.encode())
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise FileExistsError(path)

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from hireledger.operators import skew
 from hireledger.operators.admission import admit, ids_at_stake
 from hireledger.operators.components import connected_components
 from hireledger.operators.kmeans import kmeans
@@ -75,14 +76,15 @@ def test_previous_mark_carries_across_blocks_of_every_size(spark):
     assert bag(found) == Counter(expected)
 
 
-@pytest.mark.parametrize("finish_edges", [0, 200, 10**6])
-def test_components_of_chains_hubs_and_noise(spark, finish_edges):
+@pytest.mark.parametrize("broadcast_rows", [200, 10**6])
+def test_components_of_chains_hubs_and_noise(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(3)
     chain = [(node, node + 1) for node in range(600)]
     hub = [(hostile.LOWEST, node) for node in range(1000, 1400)]
     noise = [(rng.randrange(2000, 2500), rng.randrange(2000, 2500)) for _ in range(300)]
     edges = chain + hub + noise + [(9000, 9000), (1, 0)]
-    labels = connected_components(frame(spark, "a bigint, b bigint", edges), finish_edges)
+    labels = connected_components(frame(spark, "a bigint, b bigint", edges))
     members = defaultdict(list)
     for node, component in rows(labels):
         members[component].append(node)
