@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hireledger.functions.rules import with_computed
 from hireledger.llm.frames import as_table
 from hireledger.llm.license_templates import RESERVED, TEMPLATES
 from hireledger.operators.skew import Lookup, join_lookup
@@ -27,6 +28,8 @@ _LICENSE_FILE = r"(?i)\A(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]*|\.(?:txt|md|
 # Where passages end: blocks such as a comment header, the paragraphs in these, and lines.
 _BREAKS = (r"\n\s*\n", r"\n[^\p{L}\p{N}]*\n", r"\n")
 _PASSAGE = ["file", "passage"]
+# Keeps rounding errors in a bound from ruling a passage out.
+_SLACK = 1e-6
 
 
 def _terms(text: str) -> Column:
@@ -62,10 +65,33 @@ def _cues(postings: DataFrame, min_similarity: float) -> list[str]:
     """
     plainest_first = Window.partitionBy("template").orderBy(F.expr("idf * length(term)"), "term")
     so_far = F.sqrt(F.sum(F.pow("weight", 2)).over(plainest_first)) / F.col("template_norm")
-    needed = postings.withColumn("so_far", so_far).where(F.col("so_far") > min_similarity - 1e-6)
+    needed = postings.withColumn("so_far", so_far).where(F.col("so_far") > min_similarity - _SLACK)
     return needed.selectExpr("collect_set(term)").first()[0]
 
 
+def _within_reach(
+    passages: DataFrame, postings: DataFrame, top_idf: float, min_similarity: float
+) -> DataFrame:
+    """The passages that two bounds on the cosine can't rule out, judged from their own row.
+
+    Beside a cue, a passage needs enough of its own vector's length in the templates' vocabulary.
+    That part is longest if its terms are all rare and equally frequent, and the rest is shortest
+    if each of its terms occurs once. No passage that could match is lost.
+    """
+    cues = _cues(postings, min_similarity)
+    vocabulary, rarest = postings.selectExpr("collect_set(term)", "max(idf)").first()
+    kinds = F.col("known_kinds")
+    known = kinds * F.pow((1 + F.log(F.try_divide(F.size("known"), kinds))) * rarest, 2)
+    unknown = (F.size(F.array_distinct("terms")) - kinds) * top_idf**2
+    cued = passages.where(F.exists("terms", lambda term: term.isin(cues)))
+    split = with_computed(cued, known=F.filter("terms", lambda term: term.isin(vocabulary)))
+    return (
+        with_computed(split, known_kinds=F.size(F.array_distinct("known")))
+        .where(known >= (min_similarity - _SLACK) ** 2 * (known + unknown))
+        .select(*passages.columns)
+    )
+
+
 def _own_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]],
@@ -76,17 +102,11 @@ def _own_licenses(
     top_idf = 1 + math.log1p(len({spdx for spdx, _ in templates}))
     postings = materialize(_postings(files.sparkSession, templates, top_idf))
     vocabulary = materialize(postings.select("term", "idf").distinct())
-    cues = _cues(postings, min_similarity)
-
-    def has_cue(terms: Column | str) -> Column:
-        return F.exists(terms, lambda term: term.isin(cues))
-
     cuts = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS))
+    texts = files.select("file", F.posexplode(F.array_distinct(cuts)).alias("passage", "text"))
+    passages = with_computed(texts, terms=_terms("text")).drop("text")
     counts = (
-        files.where(has_cue(_terms("text")))
-        .select("file", F.posexplode(F.array_distinct(cuts)).alias("passage", "text"))
-        .select(*_PASSAGE, _terms("text").alias("terms"))
-        .where(has_cue("terms"))
+        _within_reach(passages, postings, top_idf, min_similarity)
         .repartition(*_PASSAGE)
         .select(*_PASSAGE, F.size("terms").alias("size"), F.explode_outer("terms").alias("term"))
         .groupBy(*_PASSAGE, "size", "term")
