@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.datetimes import hire_day
-from hireledger.operators.frames import array_sum
 from hireledger.operators.kmeans import kmeans
 from hireledger.operators.skew import broadcast_if_few
 from hireledger.operators.validation import inspect_hires
@@ -14,38 +13,65 @@ from hireledger.session import materialize
 # Yearly growth that is plausible for a department. A fitted trend is believed only as far as it
 # stands out from counting noise against this.
 _GROWTH_SPREAD = 0.3
-# Imagined hires per quarter and per month, which pull a small department's season towards flat.
+# Imagined hires per quarter, which pull a small department's season towards flat.
 _QUARTER_PRIOR = 2
-_MONTH_PRIOR = 5
+# For suggestions, a department's months are smoothed with a flat year, and have this weight. It is
+# small because the job says far more than the month, and one bulk import can fake a season.
+_SEASON_WEIGHT = 0.05
 # The weight of simply repeating the last year, as a hedge against a season that has shifted.
 _REPEAT_WEIGHT = 0.25
-# A bulk import under one placeholder date looks like a huge season. So a quarter is fitted only up
-# to this many times its median over the years, and a month sways a suggestion by this much at most.
-_SPIKE_FACTOR = 2
-_MONTH_SWAY = 1.5
+# A bulk import under one placeholder date looks like a huge season. In the fit, a count's weight
+# halves where it lies this many times its quarter's median and counting noise from that median.
+_OUTLIER_SCALE = 2
 
 
-def _without_spikes(counts: str, years: int) -> str:
-    """SQL for the quarterly ``counts`` of ``years``, with those far above their median lowered."""
-    same_quarter = f"filter({counts}, (other, at) -> at % 4 = period % 4)"
-    highest = f"{_SPIKE_FACTOR} * (array_sort({same_quarter})[{years // 2}] + {_QUARTER_PRIOR})"
-    return f"transform({counts}, (hired, period) -> least(hired, {highest}))"
+def _total(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (total, number) -> total + number)"
+
+
+def _weighted_sum(value: str, among: str) -> str:
+    """SQL for the sum of ``weights`` times ``value``, over each ``period`` that is ``among``."""
+    return _total(f"transform(weights, (weight, period) -> IF({among}, weight * {value}, 0))")
+
+
+def _with_robust_fit(series: DataFrame, years: int) -> DataFrame:
+    """Explain the quarterly counts in ``past`` as ``yearly`` totals times seasonal ``shares``.
+
+    It is one step of reweighted least squares, starting from the median of each quarter.
+    """
+    ranked = "array_sort(filter(past, (hired, period) -> period % 4 = quarter))"
+    median = f"({ranked}[{(years - 1) // 2}] + {ranked}[{years // 2}]) / 2"
+    usual = "medians[period % 4]"
+    residual = f"(hired - {usual}) / ({_OUTLIER_SCALE} * ({usual} + 3 * sqrt({usual} + 1)))"
+    in_quarter, in_year = "period % 4 = quarter", "period DIV 4 = year"
+    mean = f"{_weighted_sum('past[period]', in_quarter)} / {_weighted_sum('1', in_quarter)}"
+    covered = _weighted_sum("shares[period % 4]", in_year)
+    total = f"{_weighted_sum('past[period]', in_year)} / {covered}"
+    steps = {
+        "medians": f"transform(sequence(0, 3), quarter -> {median})",
+        "weights": f"transform(past, (hired, period) -> 1 / (1 + pow({residual}, 4)))",
+        "seasons": f"transform(sequence(0, 3), quarter -> {years} * {mean} + {_QUARTER_PRIOR})",
+        "shares": f"transform(seasons, season -> season / {_total('seasons')})",
+        "yearly": f"transform(sequence(0, {years - 1}), year -> {total})",
+    }
+    for name, step in steps.items():
+        series = series.withColumn(name, F.expr(step))
+    return series
 
 
 def _with_level(series: DataFrame, years: int) -> DataFrame:
-    """Add ``level``, the hires expected next year, from the quarterly counts in ``past``.
+    """Add ``level``, the hires expected next year, from the ``yearly`` totals.
 
-    The least-squares slope of the yearly totals is shrunk by its noise. The level lies midway
-    between where that trend leads from the mean of all years, and from the last year alone.
+    Their least-squares slope is shrunk by its noise. The level lies midway between where that
+    trend leads from the mean of all years, and from the last year alone.
     """
     spread = years * (years**2 - 1) / 12
-    twice_centred = f"2 * (period DIV 4) - {years - 1}"
-    moment = array_sum(f"transform(past, (hired, period) -> hired * ({twice_centred}))")
-    mean, slope = F.expr(array_sum("past")) / years, F.expr(moment) / (2 * spread)
+    moment = _total(f"transform(yearly, (hired, year) -> hired * (year - {(years - 1) / 2}D))")
+    mean, slope = F.expr(_total("yearly")) / years, F.expr(moment) / spread
     signal = _GROWTH_SPREAD**2 * spread * mean
     trend = slope * signal / (signal + 1)
     from_line = mean + trend * (years + 1) / 2
-    from_last_year = F.expr(array_sum("slice(past, -4, 4)")) + trend
+    from_last_year = F.element_at("yearly", -1) + trend
     return series.withColumn("level", F.greatest((from_line + from_last_year) / 2, F.lit(0.0)))
 
 
@@ -54,24 +80,19 @@ def forecast_department_hires(
 ) -> DataFrame:
     """Each department's expected hires per quarter of ``year``, next to the ``actual`` count.
 
-    A least-squares trend through the ``history`` years before gives the year's total, and the
+    A robust trend through the ``history`` years before gives the year's total, and the
     department's seasons over those years divide it among the quarters.
     """
     if history < 2:
         raise ValueError("a trend needs at least two years of history")
-    series = (
-        period_counts(hires, departments, year - history, year, per_year=4)
-        .selectExpr("*", f"slice(counts, 1, {4 * history}) AS seen")
-        .selectExpr("*", f"{_without_spikes('seen', history)} AS past")
-    )
-    quarters = _with_level(series, history).selectExpr(
+    series = period_counts(hires, departments, year - history, year, per_year=4)
+    series = series.selectExpr("*", f"slice(counts, 1, {4 * history}) AS past")
+    quarters = _with_level(_with_robust_fit(series, history), history).selectExpr(
         "*", "posexplode(slice(counts, -4, 4)) AS (quarter, actual)"
     )
-    in_season = array_sum("filter(past, (hired, period) -> period % 4 = quarter)")
-    share = f"({in_season} + {_QUARTER_PRIOR}) / ({array_sum('past')} + {4 * _QUARTER_PRIOR})"
-    # Starting from last year as it was keeps a sudden rise, such as a new department's.
-    change = F.expr(f"level * {share} - element_at(past, quarter - 4)")
-    forecast = F.expr("element_at(seen, quarter - 4)") + (1 - _REPEAT_WEIGHT) * change
+    # Where the fit can't explain last year, as with a new department, that year is repeated.
+    last, explained = (F.expr(f"element_at({name}, quarter - 4)") for name in ("past", "weights"))
+    forecast = last + (1 - _REPEAT_WEIGHT) * explained * (F.expr("level * shares[quarter]") - last)
     return quarters.select(
         "department_id", F.expr("quarter + 1 AS hire_quarter"), forecast.alias("forecast"), "actual"
     )
@@ -118,9 +139,8 @@ class DepartmentModel:
         seasons = self._counts.groupBy("department_id").agg(
             F.expr(_months("count")), F.expr("sum(IF(hire_month > 0, count, 0)) AS dated")
         )
-        lift = f"12 * (n + {_MONTH_PRIOR}) / (dated + {12 * _MONTH_PRIOR})"
-        sway = f"least(greatest({lift}, 1 / {_MONTH_SWAY}D), {_MONTH_SWAY}D)"
-        season = f"transform(months, n -> {sway})"
+        lift = "coalesce(try_divide(12 * n, dated), 1)"
+        season = f"transform(months, n -> 1 + {_SEASON_WEIGHT}D * ({lift} - 1))"
         scores = (
             filled.join(seasons, "department_id")
             .selectExpr("*", f"posexplode(array_prepend({season}, 1D)) AS (hire_month, likelihood)")

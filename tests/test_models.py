@@ -55,6 +55,24 @@ def test_forecast_learns_from_all_four_years_and_no_others(spark):
     assert all(forecast(year) != usual for year in range(2018, 2022))
 
 
+def test_every_hire_of_a_busy_quarter_reaches_the_fit(spark):
+    def forecast(busy: int) -> list[tuple]:
+        years = [2018] * busy + [2019, 2020, 2021] * 5
+        hires = frame(spark, HIRES, [(at, "x", f"{y}-02-01", 1, 1) for at, y in enumerate(years)])
+        return sorted(rows(forecast_department_hires(hires, frame(spark, DEPARTMENTS, [(1, "x")]))))
+
+    assert forecast(20) != forecast(21)
+
+
+def test_confidence_grows_with_the_season_however_strong(spark):
+    dated = [("2021-07-01", 1)] * 6 + [("2021-08-01", 1)] * 4 + [("2021-01-01", 2)] * 5
+    hires = frame(spark, HIRES, [(at, "x", *hire, 1) for at, hire in enumerate(dated)])
+    catalogs = frame(spark, DEPARTMENTS, [(1, "x"), (2, "y")]), frame(spark, JOBS, [(1, "z")])
+    feed = frame(spark, FEED, [(n, 0, START, "", "", f"2022-0{n}-01", "", "1") for n in (7, 8, 9)])
+    confidence = dict(rows(suggest_departments(feed, *catalogs, hires).select("seq", "confidence")))
+    assert confidence[7] > confidence[8] > confidence[9] == pytest.approx(2 / 3)
+
+
 def _with_bulk_import(data: Dataset, day: str):
     """The stored hires and half as many again, made up, all of one department on one day."""
     department = data.departments.selectExpr("min(id)").first()[0]
