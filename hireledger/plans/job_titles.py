@@ -1,27 +1,34 @@
 """One standard title for the many spellings of a job.
 
-Spellings that differ in case or spacing are one job. Spellings one letter apart are one job only
-if at least one looks like a slip, which shows in a word that hardly any other title uses. So
-``Bindery Fiyter`` joins ``Bindery Fitter``, while ``Baker`` and ``Maker`` stay apart once each is
-established. Grades never merge: ``Fitter L1`` is not ``Fitter L2``, nor ``Clerk II`` ``Clerk III``.
+Titles that differ only in case, spacing or punctuation are one job. Beyond that, single words are
+corrected, and only towards a word one edit away that is clearly commoner. So ``Fiyter`` becomes
+``Fitter`` wherever it stands, while ``Head Writer`` and ``Head Waiter``, both in real use, stay
+apart. Grades never merge: ``Fitter L1`` is not ``Fitter L2``, nor ``Clerk II`` ``Clerk III``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.rules import with_computed
-from hireledger.functions.text import folded, squeezed
-from hireledger.operators.components import connected_components
+from hireledger.functions.text import squeezed
+from hireledger.operators.frames import union_all
 from hireledger.operators.one_edit import one_edit_pairs
-from hireledger.operators.skew import join_group_totals
+from hireledger.operators.skew import Lookup, join_group_totals
 from hireledger.operators.validation import check_catalog
 from hireledger.schemas import JOBS
 from hireledger.session import materialize
 from hireledger.sources.exports import export_records
 from hireledger.sources.requests import records_for
 
-# Numbers, Roman numerals and single letters standing alone: the marks of a grade.
-_GRADE = r"(?U)\d+|\b(?:[ivx]+|\p{L})\b"
+TITLE_RATIO = 5
+USE_RATIO = 100
+
+_LETTER = r"\p{L}\p{M}\p{N}+#"
+_PIECE = f"[{_LETTER}]+|[^{_LETTER}]+"
+# Roman numerals and single letters standing alone mark a grade, as all digits do.
+_GRADE = r"\A(?:[ivx]+|\p{L})\z"
+# Short words lie one edit apart by chance. Below this length, the evidence needed grows quickly.
+_TELLING_LENGTH = 4
 
 
 def title_mentions(
@@ -39,79 +46,117 @@ def title_mentions(
     )
 
 
-def _spellings(titles: DataFrame) -> DataFrame:
-    """One row per folded ``text``, with its best-looking ``form`` and how far it can be trusted.
+def _words_of(text: str) -> str:
+    """SQL for the lower-case words of ``text``, or all of it if it has none."""
+    words = f"array_join(regexp_extract_all({text}, r'[{_LETTER}]+', 0), ' ')"
+    return f"lower(coalesce(nullif({words}, ''), {text}))"
+
+
+def _is_mixed_case(text: str) -> str:
+    return f"{text} NOT IN (upper({text}), lower({text}))"
+
+
+def _vocabulary(pieces: DataFrame) -> DataFrame:
+    """Per word its ``usage``: in how many titles it stands, their uses, and its best form."""
+    form = f"max(struct({_is_mixed_case('form')}, uses, piece)).piece AS form"
+    usage = f"struct(count(DISTINCT spelling) AS titles, sum(uses) AS uses, {form}) AS usage"
+    return pieces.where(f"piece RLIKE r'[{_LETTER}]'").groupBy("text").agg(F.expr(usage))
+
 
-    ``support`` is the number of spellings that use its rarest word.
+def _neighbours(pieces: DataFrame, vocabulary: Lookup) -> DataFrame:
+    """``text, usage, near_text, near`` for each word and whatever is one edit from it.
+
+    That may be two adjacent words, run together by a slip. They are as common as the rarer one.
     """
-    mixed_case = "form NOT IN (upper(form), lower(form))"
-    spellings = (
-        titles.withColumn("form", squeezed("title"))
-        .groupBy("text")
-        .agg(
-            F.expr(f"max(struct({mixed_case}, hires, mentions, form)).form AS form"),
-            F.expr("sum(hires) AS hires"),
-            F.expr("sum(mentions) AS mentions"),
-        )
+    following = F.lead(F.struct("text", "usage")).over(Window.partitionBy("title").orderBy("at"))
+    both = """max(struct(least(usage.titles, next.usage.titles) AS titles,
+                         least(usage.uses, next.usage.uses) AS uses,
+                         usage.form || ' ' || next.usage.form AS form)) AS usage"""
+    phrases = (
+        vocabulary.join(pieces, spread="title")
+        .withColumn("next", following)
+        .where(f"NOT (text RLIKE r'{_GRADE}' OR next.text RLIKE r'{_GRADE}')")
+        .groupBy(F.expr("text || ' ' || next.text AS text"))
+        .agg(F.expr(both))
     )
-    words = spellings.selectExpr(
-        "*", r"explode_outer(array_distinct(regexp_extract_all(text, r'(?U)\w+', 0))) AS word"
+    terms = materialize(
+        union_all(vocabulary.table.where(f"NOT text RLIKE r'{_GRADE}'"), phrases).selectExpr(
+            "monotonically_increasing_id() AS id", "*", r"regexp_replace(text, r'\D', '') AS digits"
+        )
     )
     return (
-        join_group_totals(words, ["word"], "text", how="left")
-        .groupBy(*spellings.columns)
-        .agg(F.expr("min(coalesce(group_size, 1)) AS support"))
-        .selectExpr(
-            "monotonically_increasing_id() AS id",
-            "text",
-            f"array_join(regexp_extract_all(text, r'{_GRADE}', 0), ' ') AS grade",
-            "struct(support, hires, mentions, form) AS trust",
-        )
+        one_edit_pairs(terms.drop("usage"), ["digits"])
+        .selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id, near_id)")
+        .join(terms.where("NOT contains(text, ' ')"), "id")
+        .join(terms.selectExpr("id AS near_id", "text AS near_text", "usage AS near"), "near_id")
+        .select("text", "usage", "near_text", "near")
     )
 
 
-def _corrections(spellings: DataFrame, min_support: int, min_length: int) -> DataFrame:
-    """Edges from each doubtful spelling to the most trusted one that is one edit away.
+def _corrections(neighbours: DataFrame, title_ratio: float, use_ratio: float) -> DataFrame:
+    """``text, meant`` for the words that are slips, or slips made in copying a slip."""
+    shorter = "least(length(text), length(meant.form))"
+    doubt = f"pow(greatest({_TELLING_LENGTH} / {shorter}, 1), 2)"
+    titles, uses = "meant.titles / usage.titles", "meant.uses / usage.uses"
+    widespread = f"least({titles}, sqrt({titles} * {uses})) >= {title_ratio} * {doubt}"
+    well_used = f"{titles} >= 1 AND {uses} >= {use_ratio} * {doubt}"
 
-    An established spelling starts no edge and a doubtful one only one, so no chain of slips can
-    tie two established spellings together.
-    """
-    long_enough = spellings.where(f"length(text) >= {min_length:d}").select("id", "text", "grade")
-    neighbours = one_edit_pairs(long_enough, ["grade"]).selectExpr(
-        "stack(2, id_a, id_b, id_b, id_a) AS (a, b)"
-    )
-    doubtful = spellings.where(f"trust.support < {min_support:d}").selectExpr("id AS a")
-    return (
-        neighbours.join(doubtful, "a")
-        .join(spellings.selectExpr("id AS b", "trust"), "b")
-        .groupBy("a")
-        .agg(F.expr("max_by(b, trust) AS b"))
-    )
+    def likeliest(offers: DataFrame) -> DataFrame:
+        convincing = offers.where(f"{widespread} OR {well_used}")
+        return convincing.groupBy("text").agg(F.expr("max(meant) AS meant"))
+
+    direct = neighbours.withColumnRenamed("near", "meant")
+    doubtful = likeliest(direct).selectExpr("text AS near_text")
+    found = [materialize(likeliest(direct.join(doubtful, "near_text", "left_anti")))]
+    while not found[-1].isEmpty():
+        unexplained = neighbours.join(union_all(*found), "text", "left_anti")
+        offers = unexplained.join(found[-1].withColumnRenamed("text", "near_text"), "near_text")
+        found.append(materialize(likeliest(offers)))
+    return union_all(*found)
 
 
-def standard_titles(mentions: DataFrame, min_support: int = 3, min_length: int = 6) -> DataFrame:
+def standard_titles(
+    mentions: DataFrame, title_ratio: float = TITLE_RATIO, use_ratio: float = USE_RATIO
+) -> DataFrame:
     """Map each non-blank title of ``title_mentions`` to its ``standard_title``.
 
-    ``match`` is ``standard``, ``case or spacing`` or ``misspelling``. A spelling is established
-    if each of its words occurs in ``min_support`` spellings. Titles shorter than ``min_length``
-    are left alone, as one letter says too much there.
+    ``match`` is ``standard``, ``case or spacing`` or ``misspelling``. A word is clearly commoner
+    than another if it stands in ``title_ratio`` times as many titles and their uses (hires and
+    mentions) bear that out, or if it has ``use_ratio`` times the uses. Words under four letters
+    need more of either, so that ``PR`` and ``HR`` stay apart. Both ratios must exceed 1.
     """
-    titles = materialize(with_computed(mentions, text=folded("title")).where("text != ''"))
-    spellings = materialize(_spellings(titles))
-    components = connected_components(_corrections(spellings, min_support, min_length))
-    members = spellings.join(components.withColumnRenamed("node", "id"), "id", "left")
-    best = F.expr("max(trust).form AS best_form")
-    standards = join_group_totals(members, ["component"], "id", best, how="left").selectExpr(
-        "text", "coalesce(best_form, trust.form) AS standard_title", "trust.form AS own_form"
+    pieces = materialize(
+        with_computed(mentions, form=squeezed("title"))
+        .selectExpr("*", "hires + mentions AS uses", f"xxhash64({_words_of('form')}) AS spelling")
+        .selectExpr("*", f"posexplode(regexp_extract_all(form, r'{_PIECE}', 0)) AS (at, piece)")
+        .withColumn("text", F.lower("piece"))
     )
-    return titles.join(standards, "text").selectExpr(
-        "title",
-        "standard_title",
-        """CASE standard_title WHEN title THEN 'standard'
-                               WHEN own_form THEN 'case or spacing'
-                               ELSE 'misspelling' END AS match""",
-        "mentions",
-        "hires",
+    vocabulary = Lookup.counted(materialize(_vocabulary(pieces)), "text")
+    corrections = _corrections(materialize(_neighbours(pieces, vocabulary)), title_ratio, use_ratio)
+    words = Lookup(vocabulary.table.join(corrections, "text", "left"), ["text"], vocabulary.size)
+
+    rewritten = "sort_array(collect_list(struct(at, coalesce(meant.form, piece) AS piece))).piece"
+    mended = (
+        words.join(pieces, spread="title", how="left")
+        .groupBy(*mentions.columns)
+        .agg(
+            F.expr(f"array_join({rewritten}, '') AS mended"),
+            F.expr("count(meant) = 0 AS intact"),
+            F.expr("min(usage.titles) AS support"),
+        )
+        # A stray or missing space makes no other job, unless it stands between digits.
+        .withColumn("job", F.regexp_replace(F.expr(_words_of("mended")), r"(?<!\d) | (?!\d)", ""))
+    )
+    trust = f"struct(intact, support, {_is_mixed_case('mended')}, hires, mentions, mended)"
+    best = F.expr(f"max({trust}).mended AS best")
+    same_words = f"{_words_of('standard_title')} = {_words_of('title')}"
+    match = f"""CASE WHEN standard_title = title THEN 'standard'
+                     WHEN {same_words} THEN 'case or spacing'
+                     ELSE 'misspelling' END AS match"""
+    return (
+        join_group_totals(materialize(mended), ["job"], "title", best, how="left")
+        .withColumn("standard_title", F.coalesce("best", "mended"))
+        .selectExpr("title", "standard_title", match, "mentions", "hires")
     )
 
 

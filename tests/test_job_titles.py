@@ -1,6 +1,8 @@
 """Standard job titles. The titles here are made up, and some are misspelled on purpose."""
 
 import random
+import re
+from collections import Counter
 from itertools import product
 
 from hireledger.plans.job_titles import standard_titles
@@ -43,12 +45,50 @@ def test_random_slips_are_traced_back(spark):
     assert all(found[title][0] == title for title in REAL)
 
 
+# An uneven catalog, with real jobs that are one letter apart.
+CATALOG = {
+    **{"HR Manager": 400, "HR Assistant": 700, "HR Director": 30, "HR Partner": 90},
+    **{"PR Manager": 40, "UX Designer": 120, "UI Designer": 300, "UI Engineer": 200},
+    **{"Head Writer": 600, "Head Waiter": 800, "Waiter": 2500, "Wine Waiter": 150},
+    **{"Baker": 300, "Cabinet Maker": 250, "Tool Maker": 400, "Banker": 90, "Nurse": 900},
+    **{"C Developer": 50, "C# Developer": 500, "C++ Developer": 300, "Accountant": 1500},
+    **{"Shift Scheduler": 700, "Plant Scheduler": 260, "Porter": 800, "Sorter": 350},
+}
+
+
+def test_wrong_merges_and_missed_slips_in_an_uneven_catalog(spark):
+    rng, origin = random.Random(8), {}
+    for title in (title for title, hires in CATALOG.items() if hires >= 250):
+        at = len(title) - rng.randrange(1, 4)
+        origin[title[:at] + "q" + title[at + rng.randrange(2) :]] = title
+    certain = {"Nurce": "Nurse", "Nurcce": "Nurse", "Kroulind Sheduler": "Kroulind Scheduler"}
+    certain |= {"Shift-Scheduler": "Shift Scheduler", "Head Wai ter": "Head Waiter"}
+    found = _standardized(spark, CATALOG | dict.fromkeys([*origin, *certain], 1))
+    standard = {title: result for title, (result, _) in found.items()}
+    assert [title for title in CATALOG if standard[title] != title] == []
+    assert {slip: standard[slip] for slip in certain} == certain
+    assert all(standard[slip] in (slip, title) for slip, title in origin.items())
+    assert sum(standard[slip] == title for slip, title in origin.items()) >= 0.9 * len(origin)
+
+
 def test_every_stored_title_is_mapped_once_and_standards_are_stable(spark, data_dir):
     found = rows(models.standardize_job_titles(spark, data_dir).select("title", "standard_title"))
     stored = {job for _, job in stored_rows(data_dir, "jobs") if not plain.is_blank(job)}
     by_spelling = {plain.folded(title): standard for title, standard in found}
+    words = set(re.findall(r"\w+", " ".join(by_spelling)))
     assert len(dict(found)) == len(found) and stored <= dict(found).keys()
-    assert all(by_spelling[plain.folded(standard)] == standard for _, standard in found)
+    for _, standard in found:
+        # A mended title may be new as a whole, but never in any of its words.
+        assert by_spelling.get(plain.folded(standard), standard) == standard
+        assert set(re.findall(r"\w+", standard.lower())) <= words
+
+
+def test_no_rare_word_is_left_beside_a_common_one(spark, data_root):
+    found = rows(models.standardize_job_titles(spark, str(data_root / "sf0.1")))
+    standards = {standard.lower() for _, standard, *_ in found}
+    titles = Counter(word for title in standards for word in set(re.findall(r"\w+", title)))
+    rare, common = [w for w in titles if titles[w] < 3], [w for w in titles if titles[w] >= 15]
+    assert [pair for pair in product(rare, common) if plain.one_edit_apart(*pair)] == []
 
 
 def test_standardized_report_regroups_the_plain_one(spark, data_dir):
