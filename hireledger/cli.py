@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from hireledger.jobs import ingest, migration, publishing, recovery
+from hireledger.jobs.answers import ANSWERS
 from hireledger.plans import reports
 from hireledger.queries import all_queries
 from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, STORED_TABLES, Table, table_named
@@ -28,7 +29,7 @@ from hireledger.streaming.ingest import (
     stream_hire_files,
     stream_requests,
 )
-from hireledger.streaming.runner import StreamSink
+from hireledger.streaming.runner import StreamSink, arrivals
 
 Arguments = argparse.Namespace
 
@@ -54,17 +55,14 @@ def _input(reader: DataFrameReader | DataStreamReader, args: Arguments, shape: T
     return reader.load(args.path, args.format, shape.schema, mode="FAILFAST")
 
 
-def _counts(*results: Applied) -> dict:
-    return {
-        "inserted": sum(applied.inserted for applied in results),
-        "rejected": sum(applied.rejected for applied in results),
-    }
+def _counts(applied: Applied) -> dict:
+    return {"inserted": applied.inserted, "rejected": applied.rejected}
 
 
 def _migrate(spark: SparkSession, args: Arguments) -> dict:
     """Load the three historical CSV exports."""
     counts = migration.migrate(
-        spark, args.data, args.tables, args.logs, args.run_id, args.through_line
+        spark, args.data, args.tables, args.logs, args.run_id, args.through_line, args.commit_lines
     )
     return {name: asdict(lines) for name, lines in counts.items()}
 
@@ -80,24 +78,26 @@ def _load_csv(spark: SparkSession, args: Arguments) -> dict:
 
 def _ingest(spark: SparkSession, args: Arguments) -> dict:
     """Apply a batch of JSON requests or of feed records."""
-    with _store(spark, args).load() as load:
-        if args.kind == "feed":
-            return _counts(ingest.ingest_feed(load, _input(spark.read, args, FEED)))
+    store = _store(spark, args)
+    if args.kind == "requests":
         requests = _input(spark.read, args, REQUESTS)
-        return _counts(*ingest.ingest_requests(load, requests).values())
+        return asdict(ingest.serve_requests(store, requests, args.answers))
+    with store.load() as load:
+        return _counts(ingest.ingest_feed(load, _input(spark.read, args, FEED)))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Ingest the files that arrive in a folder."""
     sink = StreamSink(_store(spark, args), args.checkpoint, args.interval)
+    reader = arrivals(spark, args.batch_bytes)
     if args.kind == "csv":
-        query = stream_hire_files(args.path, sink)
+        query = stream_hire_files(args.path, sink, args.batch_bytes)
     elif args.kind == "feed":
-        feed = _input(spark.readStream, args, FEED)
+        feed = _input(reader, args, FEED)
         query = stream_feed(feed, sink, [_LIVE_REPORTS[name](args.year) for name in args.keep])
     else:
         start = holding.stream_held_hires if args.kind == "held-hires" else stream_requests
-        query = start(_input(spark.readStream, args, REQUESTS), sink)
+        query = start(_input(reader, args, REQUESTS), sink)
     query.awaitTermination()
 
 
@@ -114,6 +114,12 @@ def _restore(spark: SparkSession, args: Arguments) -> dict:
     return {"table": args.table, "restored": restored}
 
 
+def _restore_all(spark: SparkSession, args: Arguments) -> dict:
+    """Replace each table by its snapshot, unless that repeats an id."""
+    outcomes = snapshots.restore_all(_store(spark, args), args.backups)
+    return {name: asdict(outcome) for name, outcome in outcomes.items()}
+
+
 def _recover(spark: SparkSession, args: Arguments) -> dict:
     """Restore all tables and replay the feed on top of them."""
     feed = _input(spark.read, args, FEED)
@@ -136,7 +142,7 @@ def _publish(spark: SparkSession, args: Arguments) -> dict:
 
 def _compact(spark: SparkSession, args: Arguments) -> dict:
     """Merge the small folders that many loads have left."""
-    tables = *STORED_TABLES, ingest.FEED_RECEIPTS, ingest.RESPONSES, LOADED_FILES
+    tables = *STORED_TABLES, ingest.FEED_RECEIPTS, ANSWERS, LOADED_FILES
     with _existing_store(spark, args).load() as load:
         return {table.name: load.compact(table) for table in tables}
 
@@ -195,13 +201,21 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_migrate, "--data", *store)
     sub.add_argument("--run-id", help="runs with the same id continue one another")
     sub.add_argument("--through-line", type=int, help="stop after this line of the hires")
+    sub.add_argument(
+        "--commit-lines",
+        type=int,
+        default=migration.LINES_PER_COMMIT,
+        help="with --run-id, commit about this many lines at a time",
+    )
     command(_load_csv, "table", "path", *store)
-    command(_ingest, "path", "--format", *store, kind=("requests", "feed"))
+    sub = command(_ingest, "path", "--format", *store, kind=("requests", "feed"))
+    sub.add_argument("--answers", help="new folder for each request's status, counts and errors")
 
     kinds = "requests", "feed", "csv", "held-hires"
     sub = command(_stream, "path", "--format", "--year", *store, kind=kinds)
     sub.add_argument("--checkpoint", required=True, help="folder of the stream's progress")
     sub.add_argument("--interval", help='such as "1 minute" (default: catch up and end)')
+    sub.add_argument("--batch-bytes", type=int, help="input per batch (default: all that is new)")
     sub.add_argument("--keep", nargs="+", choices=_LIVE_REPORTS, default=(), help="live reports")
 
     sub = command(_backup, "table", "--backups", "--tables")
@@ -209,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     source = command(_restore, "table", *store).add_mutually_exclusive_group(required=True)
     source.add_argument("--backups", help="use the current snapshot in this folder")
     source.add_argument("--snapshot", help="use this Avro file or folder")
+    command(_restore_all, "--backups", *store)
     command(_recover, "path", "--format", "--backups", *store)
     command(_retry, "path", *store)
     command(_publish, "--tables")

@@ -7,6 +7,17 @@ from hireledger.functions.rules import column_rule, let
 from hireledger.functions.text import PADDING, SIGNED_DIGITS
 
 _WHOLE_NUMBER_TEXT = rf"\A{PADDING}{SIGNED_DIGITS}(?:\.0++)?{PADDING}\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Spark would round a number with an exponent or very many digits to a double. So such numbers are
+# wrapped as text before parsing. No other double is left then, so the wrapper can't be forged.
+_UP_TO_A_LONG_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|-?[\d.]{{1,18}}+(?![\d.eE]))*+)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+_WRAPPER = '$1{"mark":0e0,"literal":"$2"}'
+_WRAPPED = "OBJECT<literal: STRING, mark: DOUBLE>"
+
+# Spark's parser gives up on text that is nested deeper, has a longer key, or is longer than this.
+_MAX_DEPTH, _MAX_KEY_CHARS, _MAX_BYTES = 999, 50_000, 16_000_000
 
 
 @column_rule
@@ -14,42 +25,72 @@ def _document(text: Column) -> Column:
     # Spark stops reading after the first complete value and would accept `{} junk`. Parsing
     # `[text, seal]` and finding the seal in second place proves that text is exactly one value.
     seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    exact = F.regexp_replace(text, _UP_TO_A_LONG_NUMBER + _NUMBER, _WRAPPER)
+    pair = F.concat(F.lit("["), exact, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def first_if_sealed(parsed: Column) -> Column:
         sealed = F.try_variant_get(parsed, "$[1]", "bigint") == seal
         return F.when(sealed, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    return let(pair, first_if_sealed)
+    return let(F.try_parse_json(pair), first_if_sealed)
 
 
 def with_document(frame: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the column ``text`` parsed, or null unless all of it is valid JSON.
 
-    Of a repeated key the last counts. Spark offers that only as a session setting, which this
-    function therefore turns on.
+    It is also null for text ``beyond_parser_limits``. Of a repeated key the last counts. Spark
+    offers that only as a session setting, which this function therefore turns on.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return frame.withColumn("document", _document(text))
 
 
+def beyond_parser_limits(text: str) -> str:
+    """SQL: whether unparsed ``text`` may yet be valid, being balanced but too deep or too long."""
+    brackets = rf"""regexp_replace({text}, r'{_STRING}|[^"\[\]{{}}]++', '')"""
+    step = "IF(bracket IN ('[', '{'), 1, -1)"
+    long_key = rf"""exists(regexp_extract_all({text}, r'{_STRING}\s*+:?', 0),
+        quoted -> length(quoted) > {_MAX_KEY_CHARS} AND endswith(quoted, ':'))"""
+    return f"""length({text}) > {_MAX_DEPTH} AND aggregate(split({brackets}, ''), array(0, 0),
+        (depth, bracket) -> array(depth[0] + {step}, greatest(depth[0], depth[1])),
+        depth -> depth[0] = 0
+            AND (depth[1] > {_MAX_DEPTH} OR octet_length({text}) > {_MAX_BYTES} OR {long_key}))"""
+
+
 @column_rule
 def json_string(value: Column) -> Column:
     """The text of a JSON string; null for every other JSON type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def long_number(value: Column) -> Column:
+    """A number with an exponent or over 18 places, as it was written; null for anything else."""
+    literal = F.try_variant_get(value, "$.literal", "string")
+    return F.when(F.schema_of_variant(value) == _WRAPPED, literal)
+
+
+def _whole_value(literal: Column) -> Column:
+    """The number ``literal`` exactly, if it is whole and fits 64 bits."""
+    mantissa = F.regexp_extract(literal, r"\A[^eE]*", 0)
+    digits = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    exponent = F.regexp_extract(F.concat(literal, F.lit("e0")), r"[eE]([+-]?\d+)", 1)
+    places = F.length(F.substring_index(mantissa, ".", 1)) + exponent.cast("double")
+    zeros = places - F.length(digits)
+    value = F.concat(digits, F.repeat(F.lit("0"), zeros.try_cast("int"))).try_cast("bigint")
+    return F.when(digits.isin("", "-"), 0).when(zeros.between(0, 18), value)
+
+
 def json_whole_number(value: Column) -> Column:
     """A JSON value as an id: ``5``, ``5.0``, ``5e0``, ``"5"`` and ``"5.0"`` give 5, ``true`` 1.
 
     Null for anything else, such as ``5.5``, ``"1e3"``, ``null`` or a value beyond 64 bits.
+    Nothing is ever rounded.
     """
     kind = F.schema_of_variant(value)
     text = value.cast("string")
     digits = F.replace(F.substring_index(text, ".", 1), F.lit("_"))
-    whole_double = F.when(value.cast("double") % 1 == 0, text.try_cast("decimal(38,0)"))
     return (
         F.when(kind.isin("BIGINT", "BOOLEAN"), value.cast("bigint"))
-        .when(kind == "DOUBLE", whole_double.try_cast("bigint"))
+        .when(kind == _WRAPPED, let(long_number(value), _whole_value))
         .when(text.rlike(_WHOLE_NUMBER_TEXT), digits.try_cast("bigint"))
     )

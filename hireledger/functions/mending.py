@@ -13,7 +13,7 @@ from hireledger.functions.text import integer_value, is_blank, squeezed
 
 _OTHER_SEPARATORS = r"[;\t|]"
 _DATE_LIKE = r"\A\s*(?:\d{4}[-W\d]{3}|\d{1,2}/\d{1,2}/\d{4})"
-_DECORATED_INTEGER = r"\A\s*(?:[#a-zA-Z]|--)?(\d{1,18})(?:\.0+|_)?\s*\z"
+_DECORATED_INTEGER = r"\A\s*(?:[#a-zA-Z]|--)?(\d++)(?:\.0+|_)?\s*\z"
 _SLASHED_DATE = r"\A\s*(\d{1,2})[/.](\d{1,2})[/.](\d{4})\b"
 _ZONE_NAME = r"(?i)(?<=\d) ?(?:z|utc|gmt)\z"
 _MONTH_AFTER_DAY = r"\A(\d{4})-(1[3-9]|[23]\d)-(\d\d)"
@@ -44,7 +44,8 @@ def realignment(fields: Column) -> Column:
 def integer_fix(text: Column) -> Column:
     """A fix for ids such as ``#56``, ``x78``, ``26.0`` or ``18_``."""
     digits = F.regexp_extract(text, _DECORATED_INTEGER, 1)
-    return fix("stray characters", integer_value(text).isNull() & (digits != ""), digits)
+    fits = digits.try_cast("bigint").isNotNull()
+    return fix("stray characters", integer_value(text).isNull() & fits, digits)
 
 
 @column_rule

@@ -17,16 +17,15 @@ from hireledger.storage.store import Load
 
 @dataclass(frozen=True)
 class Delivery:
-    """The size and the range of ``seq`` of some feed rows."""
+    """The range of ``seq`` of some feed rows."""
 
-    row_count: int
     low: int | None
     high: int | None
 
     @classmethod
     def of(cls, feed: DataFrame) -> "Delivery":
         """Measure ``feed``."""
-        return cls(*feed.selectExpr("count(*)", "min(seq)", "max(seq)").first())
+        return cls(*feed.selectExpr("min(seq)", "max(seq)").first())
 
     def unseen(self, rows: DataFrame, load: Load, receipts: Table) -> DataFrame:
         """One of this delivery's ``rows`` per record that is not in ``receipts``.

@@ -5,36 +5,37 @@ id is appended, and every other record is logged with its reason.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.csv_text import csv_fields
+from hireledger.functions.rules import with_computed
 from hireledger.functions.text import integer_value
+from hireledger.jobs.answers import ANSWERS, CREATED, RESPONSES, answers
 from hireledger.jobs.deliveries import Delivery
 from hireledger.operators.admission import admit, ids_at_stake
-from hireledger.operators.frames import once_per, union_all
+from hireledger.operators.frames import once_per
 from hireledger.operators.validation import check_hires
-from hireledger.schemas import CATALOGS, DEPARTMENTS, HIRES, INTEGER_FIELDS, JOBS, Table
-from hireledger.session import side_by_side, staged
+from hireledger.schemas import CATALOGS, DEPARTMENTS, HIRES, INTEGER_FIELDS, JOBS, STORED, Table
+from hireledger.session import materialize, side_by_side, staged
 from hireledger.sources.exports import export_records
-from hireledger.sources.requests import MAX_RECORDS, UNKNOWN_TARGET, gate, unpacked
-from hireledger.storage.store import Applied, Load
+from hireledger.sources.requests import MAX_RECORDS, gate, unpacked
+from hireledger.storage.files import FileSystem
+from hireledger.storage.store import Applied, Load, Store
 
 FEED_RECEIPTS = Table("feed_receipts", "seq bigint")
-RESPONSES = Table("responses", "request_id bigint, status int, inserted bigint, rejected bigint")
-
-# The HTTP status of a served request, of an unknown target and of a malformed body.
-CREATED, NOT_FOUND, UNPROCESSABLE = 201, 404, 422
 
 _REQUEST_ORDER = ("request_id", "record_index")
 # A few catalog records among many hires would otherwise leave a tiny file in every task.
 _MIN_TASK_RECORDS = 10_000
 
 
-def _stored_ids(load: Load, records: DataFrame, record_count: int | None) -> DataFrame:
-    incoming = records.select(integer_value("id").alias("id"))
-    return ids_at_stake(load.read(HIRES), incoming, record_count)
+def _admitted(load: Load, checked: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``admit`` for checked hires, which are worked out only once."""
+    checked = materialize(checked)
+    return admit(checked, ids_at_stake(load.read(HIRES), checked.where("reason IS NULL")), order)
 
 
 def _checked(load: Load, records: DataFrame) -> DataFrame:
@@ -57,21 +58,28 @@ def _raw_for_rejects(verdicts: DataFrame) -> DataFrame:
 
 
 def ingest_hire_export(
-    load: Load, lines: DataFrame, order: Sequence[str] = ("line_no",), line_count: int | None = None
+    load: Load, lines: DataFrame, order: Sequence[str] = ("line_no",)
 ) -> Applied:
     """Append the new, valid lines of a hires export. A reject is logged with all its fields.
 
-    ``order`` identifies the lines. ``line_count`` is their counted number, if it is known.
+    ``order`` identifies the lines. They are judged without their text, and only the rejects are
+    joined back to it.
     """
-    records = export_records(lines, HIRES).drop("field_count").withColumnRenamed("line", "raw")
-    checked = once_per(_checked(load, records), *order)
-    verdicts = admit(checked, _stored_ids(load, records, line_count), order)
+    checked = _checked(load, export_records(lines, HIRES)).select(*order, "id", "reason")
+    rejects = _admitted(load, checked, order).where("reason IS NOT NULL").drop("id")
+    judged = lines.join(rejects, list(order), "left").fillna({"outcome": STORED})
+    verdicts = (
+        export_records(judged, HIRES)
+        .withColumns({name: integer_value(name) for name in INTEGER_FIELDS})
+        .withColumnRenamed("line", "raw")
+        .drop("field_count")
+    )
     return load.apply(HIRES, _raw_for_rejects(verdicts), csv_fields("raw"))
 
 
 def ingest_hire_fields(load: Load, records: DataFrame, order: Sequence[str]) -> Applied:
     """Like ``ingest_hire_export``, for records that are five text columns already."""
-    verdicts = admit(once_per(_checked_fields(load, records), *order), load.read(HIRES), order)
+    verdicts = _admitted(load, _checked_fields(load, records), order)
     return load.apply(HIRES, _raw_for_rejects(verdicts), _logged_fields())
 
 
@@ -80,9 +88,9 @@ def ingest_feed(load: Load, feed: DataFrame) -> Applied:
 
     A redelivered record is thus neither stored nor logged again, however late it comes.
     """
-    delivery = Delivery.of(feed)
-    checked = delivery.unseen(_checked_fields(load, feed), load, FEED_RECEIPTS)
-    verdicts = admit(checked, _stored_ids(load, feed, delivery.row_count), ["seq"])
+    checked = Delivery.of(feed).unseen(_checked_fields(load, feed), load, FEED_RECEIPTS)
+    incoming = with_computed(feed, value=integer_value("id")).selectExpr("value AS id")
+    verdicts = admit(checked, ids_at_stake(load.read(HIRES), incoming), ["seq"])
     return load.apply(HIRES, _raw_for_rejects(verdicts), _logged_fields(), FEED_RECEIPTS)
 
 
@@ -112,43 +120,59 @@ def _insert_posted(load: Load, records: DataFrame, sizes: dict[str, int]) -> dic
     if HIRES.name in sizes:
         catalogs = (_growing(ids, results.get(catalog)) for catalog, ids in before.items())
         checked = check_hires(posted(HIRES), *catalogs, as_of="request_id")
-        stored = ids_at_stake(load.read(HIRES), posted(HIRES), sizes[HIRES.name])
+        stored = ids_at_stake(load.read(HIRES), posted(HIRES))
         results[HIRES] = insert(HIRES, checked, stored)
     return {table.name: applied for table, applied in results.items()}
 
 
-def _responses(records: DataFrame, results: dict[str, Applied]) -> DataFrame:
-    refusal = f"IF(verdict = '{UNKNOWN_TARGET}', {NOT_FOUND}, {UNPROCESSABLE}) AS status"
-    refused = records.where("table_name IS NULL").selectExpr(
-        "request_id", refusal, "boolean(NULL) AS stored"
-    )
-    served = (
-        applied.verdicts.selectExpr("request_id", f"{CREATED} AS status", "stored")
-        for applied in results.values()
-    )
-    return (
-        union_all(refused, *served)
-        .groupBy("request_id", "status")
-        .agg(F.expr("count_if(stored) AS inserted"), F.expr("count_if(NOT stored) AS rejected"))
-    )
-
-
 def ingest_requests(
-    load: Load, requests: DataFrame, only: Sequence[Table] = (), max_records: int = MAX_RECORDS
+    load: Load,
+    requests: DataFrame,
+    only: Sequence[Table] = (),
+    max_records: int = MAX_RECORDS,
+    explain: bool = False,
 ) -> dict[str, Applied]:
     """Apply JSON batch requests as if they were served one by one, in ``request_id`` order.
 
     A malformed request is refused whole and logs nothing. A hire sees the departments and jobs
     of earlier requests, but not of later ones. Each request's status and counts are appended to
-    ``RESPONSES``. With ``only``, requests for any other target are ignored. Returns what was
-    applied, by the name of each table that got records.
+    ``RESPONSES``, and with ``explain`` its errors too. With ``only``, requests for any other target
+    are ignored. Returns what was applied, by the name of each table that got records.
     """
     if only:
         requests = requests.where(F.col("target").isin(*(table.name for table in only)))
-    with staged(unpacked(gate(requests, max_records)), "table_name") as records:
+    with staged(unpacked(gate(requests, max_records, explain)), "table_name") as records:
         # At most four rows: the three tables, and null for refused requests.
         sizes = dict(records.groupBy("table_name").count().collect())
         results = _insert_posted(load, records, sizes)
-        answered = load.append(RESPONSES, _responses(records, results))["rows"]
+        answered = load.append(RESPONSES, answers(records, results, explain))["rows"]
     load.report(RESPONSES, requests=answered, refused=sizes.get(None, 0))
     return results
+
+
+@dataclass(frozen=True)
+class Served:
+    """How many records were inserted and rejected, and how many requests were refused whole."""
+
+    inserted: int
+    rejected: int
+    refused: int
+
+
+def serve_requests(store: Store, requests: DataFrame, answer_dir: str | None = None) -> Served:
+    """Run ``ingest_requests`` as one load, and write each answer to the new folder ``answer_dir``.
+
+    Answers are JSON lines. They go out only once the load is committed, and stay in ``ANSWERS``.
+    """
+    if answer_dir and FileSystem(store.spark, answer_dir).exists(answer_dir):
+        raise ValueError(f"the folder for the answers exists already: {answer_dir}")
+    with store.load() as load:
+        results = ingest_requests(load, requests, explain=True).values()
+        written = load.last_appended(ANSWERS)
+    if answer_dir:
+        written.write.json(answer_dir, ignoreNullFields=True)
+    return Served(
+        inserted=sum(applied.inserted for applied in results),
+        rejected=sum(applied.rejected for applied in results),
+        refused=written.where(F.col("status") != CREATED).count(),
+    )

@@ -14,8 +14,11 @@ from hireledger.operators.validation import check_catalog
 from hireledger.schemas import CATALOGS, HIRES, STORED_TABLES, Catalog, Table
 from hireledger.session import side_by_side
 from hireledger.sources.exports import export_records, read_export
+from hireledger.storage.commits import ConcurrentChangeError
 from hireledger.storage.store import Load, Store
 
+LINES_PER_COMMIT = 1_000_000_000
+
 
 @dataclass(frozen=True)
 class LineCounts:
@@ -24,6 +27,9 @@ class LineCounts:
     loaded: int = 0
     rejected: int = 0
 
+    def __add__(self, other: "LineCounts") -> "LineCounts":
+        return LineCounts(self.loaded + other.loaded, self.rejected + other.rejected)
+
 
 def merge_catalog(load: Load, catalog: Catalog, lines: DataFrame) -> LineCounts:
     """Merge a catalog's export into it: known ids are renamed, new ids added, bad lines logged."""
@@ -35,40 +41,90 @@ def merge_catalog(load: Load, catalog: Catalog, lines: DataFrame) -> LineCounts:
     return LineCounts(loaded, rejected)
 
 
+def _digest(lines: DataFrame) -> int:
+    """A checksum of numbered lines. That of two ranges together is the XOR of theirs."""
+    return lines.selectExpr("coalesce(bit_xor(xxhash64(line_no, line)), 0)").first()[0]
+
+
+def _between(lines: DataFrame, after: int | None, through: int | None) -> DataFrame:
+    if after is not None:
+        lines = lines.where(F.col("line_no") > after)
+    return lines if through is None else lines.where(F.col("line_no") <= through)
+
+
+def _range_ends(lines: DataFrame, lines_per_commit: int) -> list[int]:
+    """The last ``line_no`` of each of the ranges in which ``lines`` are committed."""
+    count, last = lines.selectExpr("count(*)", "max(line_no)").first()
+    ranges = -(-count // lines_per_commit)
+    if ranges < 2:
+        return [last] * ranges
+    fractions = [step / ranges for step in range(1, ranges)]
+    return sorted({*lines.select(F.percentile_approx("line_no", fractions)).first()[0], last})
+
+
+def _load_export(load: Load, table: Table, lines: DataFrame) -> LineCounts:
+    if isinstance(table, Catalog):
+        return merge_catalog(load, table, lines)
+    applied = ingest_hire_export(load, lines)
+    return LineCounts(applied.inserted, applied.rejected)
+
+
+def _continue_export(
+    store: Store,
+    table: Table,
+    lines: DataFrame,
+    run_id: str,
+    through_line: int | None,
+    lines_per_commit: int,
+) -> LineCounts:
+    """Load the lines that the run hasn't handled, range by range, noting its progress in each."""
+    line_key, digest_key = (f"migration/{run_id}/{table.name}/{key}" for key in ("line", "digest"))
+    progress = next(store.history()).progress
+    done, counts = progress.get(line_key), LineCounts()
+    if done is not None and _digest(_between(lines, None, done)) != progress[digest_key]:
+        raise ValueError(
+            f"run {run_id} can't go on: up to line {done}, the export of {table.name} is no longer"
+            " what it loaded. Put the files back as they were, or start a new run."
+        )
+    for end in _range_ends(_between(lines, done, through_line), lines_per_commit):
+        part = _between(lines, done, end)
+        with store.load() as load:
+            if load.progress.get(line_key) != done:
+                raise ConcurrentChangeError(f"another job is continuing run {run_id}")
+            counts += _load_export(load, table, part)
+            load.progress[digest_key] = load.progress.get(digest_key, 0) ^ _digest(part)
+            load.progress[line_key] = done = end
+    return counts
+
+
 def migrate_exports(
     store: Store,
     exports: Mapping[Table, DataFrame],
     run_id: str | None = None,
     through_line: int | None = None,
+    lines_per_commit: int = LINES_PER_COMMIT,
 ) -> dict[str, LineCounts]:
-    """Merge the catalogs, then append the hires that are valid against them.
+    """Merge the catalogs, then append the hires up to ``through_line`` that are valid against them.
 
-    A second run changes no table, though it logs the lines it rejects anew. Runs that share a
-    ``run_id`` continue one another instead: each commit records how far the run got, so after a
-    crash, or a planned stop at ``through_line`` of the hires, nothing is loaded or logged twice.
+    Without a ``run_id`` this is one commit. A second run changes no table, though it logs the
+    lines it rejects anew. Runs that share a ``run_id`` commit about ``lines_per_commit`` lines at a
+    time and continue one another, so after a crash nothing is lost, or loaded or logged twice. If
+    the lines handled before have changed or moved since, the run stops with a ``ValueError``.
     Returns the counts of the lines that this call handled, by table name.
     """
-    counts = dict.fromkeys(STORED_TABLES, LineCounts())
-    catalogs_done, last_line = f"migration/{run_id}/catalogs", f"migration/{run_id}/hire_line"
-
-    with store.load() as load:
-        if catalogs_done not in load.progress:
-            counts |= side_by_side(
-                store.spark, lambda table: merge_catalog(load, table, exports[table]), CATALOGS
+    if run_id:
+        stops = {HIRES: through_line}
+        return {
+            table.name: _continue_export(
+                store, table, exports[table], run_id, stops.get(table), lines_per_commit
             )
-            if run_id:
-                load.progress[catalogs_done] = 1
-
+            for table in STORED_TABLES
+        }
     with store.load() as load:
-        lines = exports[HIRES]
-        if last_line in load.progress:
-            lines = lines.where(F.col("line_no") > load.progress[last_line])
-        if through_line is not None:
-            lines = lines.where(F.col("line_no") <= through_line)
-        applied = ingest_hire_export(load, lines)
-        counts[HIRES] = LineCounts(applied.inserted, applied.rejected)
-        if run_id and applied.inserted + applied.rejected:
-            load.progress[last_line] = applied.verdicts.selectExpr("max(line_no)").first()[0]
+        counts = side_by_side(
+            store.spark, lambda table: merge_catalog(load, table, exports[table]), CATALOGS
+        )
+        counts[HIRES] = _load_export(load, HIRES, _between(exports[HIRES], None, through_line))
     return {table.name: handled for table, handled in counts.items()}
 
 
@@ -79,10 +135,12 @@ def migrate(
     log_dir: str | None = None,
     run_id: str | None = None,
     through_line: int | None = None,
+    lines_per_commit: int = LINES_PER_COMMIT,
 ) -> dict[str, LineCounts]:
     """Run ``migrate_exports`` on the exports in ``data_dir``, creating the store if needed."""
-    exports = {table: read_export(spark, data_dir, table) for table in STORED_TABLES}
-    return migrate_exports(Store(spark, table_dir, log_dir), exports, run_id, through_line)
+    exports = side_by_side(spark, lambda table: read_export(spark, data_dir, table), STORED_TABLES)
+    store = Store(spark, table_dir, log_dir)
+    return migrate_exports(store, exports, run_id, through_line, lines_per_commit)
 
 
 def migration_summary(store: Store) -> DataFrame:

@@ -1,6 +1,7 @@
 """Who gets an id: insert-if-absent for records, and upsert for catalog exports."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +10,36 @@ from hireledger.operators.skew import BROADCAST_ROWS
 from hireledger.operators.validation import ID_EXISTS
 from hireledger.schemas import DUPLICATE, INVALID, STORED, Catalog
 
+_PUSHED_RANGES = 12
+# The sign and the logarithm in quarter octaves: about 500 classes for all 64-bit ids.
+_MAGNITUDE = "int(signum(id) * 4 * log2(abs(double(id)) + 1))"
 
-def ids_at_stake(stored: DataFrame, incoming: DataFrame, incoming_count: int | None) -> DataFrame:
-    """The stored ids that the ``incoming`` ids must be checked against.
 
-    If the incoming ids were counted and are few, they are broadcast and pick out their matches,
-    so that a small batch never shuffles a large table. Otherwise this is all stored ids.
+def _covering(ranges: list[tuple[int, int]]) -> str:
+    """SQL for a few ranges of ``id`` that cover the sorted ``ranges`` but for their widest gaps."""
+    gaps = [(before[1], after[0]) for before, after in pairwise(ranges)]
+    skipped = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _PUSHED_RANGES - 1])
+    lows, highs = [ranges[0][0], *(gap[1] for gap in skipped)], [gap[0] for gap in skipped]
+    bounds = zip(lows, [*highs, ranges[-1][1]])
+    return " OR ".join(f"id >= {low}L AND id <= {high}L" for low, high in bounds)
+
+
+def ids_at_stake(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored ids that the ``id`` column of ``incoming`` must be checked against.
+
+    The incoming ids are measured first. Their ranges are pushed into the stored scan, which then
+    skips the row groups outside them; a stray id only adds a range of its own. If the ids are few,
+    they are broadcast and pick out their matches, so a small batch never shuffles a large table.
     """
-    if incoming_count is None or incoming_count > BROADCAST_ROWS:
-        return stored.select("id")
-    return F.broadcast(stored.select("id").join(F.broadcast(incoming), "id", "left_semi"))
+    ids = incoming.select("id").where("id IS NOT NULL")
+    measures = F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("size")
+    classes = ids.groupBy(F.expr(_MAGNITUDE)).agg(*measures).collect()
+    if not classes:
+        return stored.select("id").limit(0)
+    nearby = stored.select("id").where(_covering(sorted((row.low, row.high) for row in classes)))
+    if sum(row.size for row in classes) > BROADCAST_ROWS:
+        return nearby
+    return F.broadcast(nearby.join(F.broadcast(ids), "id", "left_semi"))
 
 
 def first_claims(
@@ -42,7 +63,7 @@ def admit(checked: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFr
     A record with a ``reason`` is invalid and reserves nothing. Of the others, the first per id
     is stored unless ``stored`` has the id; the rest are duplicates and get that as their reason.
     ``order`` identifies a record, so joining the winners back on it can't be skewed. ``checked``
-    is used twice; pass it through ``once_per`` if it is costly.
+    is used twice; materialize it or pass it through ``once_per`` if it is costly.
     """
     winners = first_claims(checked.where("reason IS NULL"), stored, order)
     marked = checked.join(winners.selectExpr(*order, "true AS _first"), list(order), "left")

@@ -1,7 +1,7 @@
 """The row rules, shared by every way in: exports, requests, the feed, the log and snapshots.
 
 Catalog joins carry no hint. Spark broadcasts a catalog whose measured size is under its threshold,
-and otherwise shuffles both sides, where adaptive execution splits a hot department.
+and otherwise shuffles both sides. They join on distinct ids, so they can't multiply rows.
 """
 
 from functools import cache
@@ -27,16 +27,17 @@ BAD_CATALOG_ID = "id is not a valid integer"
 def with_presence(
     rows: DataFrame, key: str, catalog: DataFrame, flag: str, as_of: str | None = None
 ) -> DataFrame:
-    """Add ``flag``: whether the row's ``key`` is an ``id`` of ``catalog``.
+    """Add ``flag``: whether the row's ``key`` is an ``id`` of ``catalog``, once or more often.
 
     With ``as_of``, both sides have a column of that name, and an entry only counts for rows that
     come after it. An entry whose ``as_of`` is null has always been there.
     """
-    entries, matches = ["id AS _entry"], f"{key} = _entry"
+    entries, matches = catalog.selectExpr("id AS _entry").distinct(), f"{key} = _entry"
     if as_of:
-        entries.append(f"{as_of} AS _since")
+        since = F.expr(f"IF(count({as_of}) = count(*), min({as_of}), NULL) AS _since")
+        entries = catalog.groupBy(F.expr("id AS _entry")).agg(since)
         matches += f" AND (_since IS NULL OR _since < {as_of})"
-    joined = rows.join(catalog.selectExpr(*entries), F.expr(matches), "left")
+    joined = rows.join(entries, F.expr(matches), "left")
     return joined.selectExpr(*rows.columns, f"_entry IS NOT NULL AS {flag}")
 
 

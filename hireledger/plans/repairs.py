@@ -11,10 +11,11 @@ from hireledger.functions.csv_text import csv_fields
 from hireledger.functions.mending import datetime_fix, day_first_vote, fix, integer_fix, realignment
 from hireledger.functions.rules import with_computed
 from hireledger.functions.text import folded, integer_value, is_blank
+from hireledger.operators.admission import admit, ids_at_stake
 from hireledger.operators.changes import DETAILS, details
 from hireledger.operators.frames import union_all
 from hireledger.operators.skew import join_lookup
-from hireledger.operators.validation import ID_EXISTS, check_hires
+from hireledger.operators.validation import check_hires
 from hireledger.plans.models import DepartmentModel
 from hireledger.schemas import HIRES, INTEGER_FIELDS
 from hireledger.session import materialize
@@ -91,7 +92,7 @@ def _filled_from_store(rows: DataFrame, hires: DataFrame) -> DataFrame:
         name: fix("from stored hire", is_blank(name) & same_hire, F.expr(f"string(kept.{name})"))
         for name in DETAILS
     }
-    return _mended(joined, **fills).selectExpr(*rows.columns, "kept IS NOT NULL AS id_taken")
+    return _mended(joined, **fills).select(*rows.columns)
 
 
 def _with_usual_department(
@@ -113,19 +114,21 @@ def propose_repairs(
     """One proposal per row of ``rejected_records`` for which any fix is known.
 
     A row has the ``original`` fields as JSON, the five proposed ones, the ``fixes`` applied and
-    the ``remaining_reason``, null if the proposal would be stored today. A missing department is
-    guessed from the job only with at least ``min_confidence``.
+    the ``remaining_reason``, null if the proposal would be stored today. Of several that claim one
+    id, that is the first by source and position. A missing department is guessed from the job only
+    with at least ``min_confidence``.
     """
     rows = materialize(_realigned(rejected.withColumnRenamed("reason", "rejected_for")))
     rows = _filled_from_store(materialize(_reformatted(rows)), hires)
     rows = _with_usual_department(rows, DepartmentModel(hires, departments, jobs), min_confidence)
     proposals = rows.where("fixes != ''").withColumn("proposed", F.struct(*HIRES.columns))
-    return check_hires(proposals, departments, jobs).selectExpr(
+    checked = materialize(check_hires(proposals, departments, jobs))
+    return admit(checked, ids_at_stake(hires, checked), ["source", "position"]).selectExpr(
         "source",
         "position",
         "rejected_for AS reason",
         "original",
         "proposed.*",
         "fixes",
-        f"coalesce(reason, IF(id_taken, '{ID_EXISTS}', NULL)) AS remaining_reason",
+        "reason AS remaining_reason",
     )

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.jobs.ingest import RESPONSES, ingest_requests
+from hireledger.jobs.answers import ANSWERS, RESPONSES
+from hireledger.jobs.ingest import ingest_requests, serve_requests
 from hireledger.operators.frames import stacked
 from hireledger.plans import reports
 from hireledger.schemas import CATALOGS, DEPARTMENTS, HIRES, JOBS, Table
+from hireledger.session import scratch_folder
 from hireledger.sources.dataset import Dataset
 from hireledger.sources.requests import MAX_RECORDS, gate, records_for
 from hireledger.storage.store import Store
@@ -56,6 +58,15 @@ def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _served(spark, data_dir).read(RESPONSES)
 
 
+def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve all requests, write each sender's answer, and read it back with its errors as text."""
+    data, answer_dir = Dataset(spark, data_dir), f"{scratch_folder(spark, 'outbox')}/answers"
+    serve_requests(data.working_copy(), data.requests, answer_dir)
+    errors = "transform(errors, error -> concat_ws(': ', error.record_index, error.reason))"
+    written = spark.read.schema(ANSWERS.schema).json(answer_dir)
+    return written.selectExpr(*RESPONSES.columns, f"{errors} AS errors")
+
+
 def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve all requests, and read back from the log every record they rejected."""
     store = _served(spark, data_dir)

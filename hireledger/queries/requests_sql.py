@@ -11,6 +11,7 @@ from hireledger.queries.terms_sql import (
     statement,
     timed,
 )
+from hireledger.schemas import STORED_TABLES
 
 _ZERO_FRACTION = r"(\.0+)?"
 _ORDER = "request_id, record_index"
@@ -52,7 +53,8 @@ GATE_STEPS = (
                     THEN json_extract(document, '$.records[*]') END AS elements
         FROM ingest_requests)""",
     f"""typed AS (
-        SELECT request_id, received_at, target, record_index, {_number("id")}, {_string("name")},
+        SELECT request_id, received_at, target, record_index, element,
+               {_number("id")}, {_string("name")},
                {_string("datetime")}, {_number("department_id")}, {_number("job_id")},
                {_string("department")}, {_string("job")}
         FROM (SELECT request_id, received_at, target, unnest(elements) AS element,
@@ -71,7 +73,9 @@ GATE_STEPS = (
                     WHEN record_count > 1000 THEN 'too many records'
                     WHEN bad_records > 0 THEN 'bad record' ELSE 'ok' END AS verdict
         FROM bodies LEFT JOIN bad USING (request_id))""",
-    "records AS (FROM typed SEMI JOIN (FROM gated WHERE verdict = 'ok') USING (request_id))",
+    """records AS (
+        SELECT * EXCLUDE (element) FROM typed
+        SEMI JOIN (FROM gated WHERE verdict = 'ok') USING (request_id))""",
     "hire_records AS (FROM records WHERE target = 'hired_employees')",
 )
 CATALOG_STEPS = (
@@ -126,6 +130,35 @@ REPLAY_REQUESTS = statement(
     FROM gated LEFT JOIN verdicts USING (request_id) GROUP BY 1, 2""",
 )
 
+_FIELD_FAULTS = " UNION ALL ".join(
+    f"""SELECT {_ORDER}, {place},
+               if(json_exists(element, '$.{name}'), 'invalid {name}', 'missing {name}')
+        FROM spoiled WHERE target = '{table.name}' AND is_object AND {name} IS NULL"""
+    for table in STORED_TABLES
+    for place, name in enumerate(table.columns)
+)
+
+ANSWER_REQUESTS = statement(
+    *SERVICE_STEPS,
+    """spoiled AS (
+        SELECT *, json_type(element) = 'OBJECT' AS is_object FROM typed
+        SEMI JOIN (FROM gated WHERE verdict = 'bad record') USING (request_id))""",
+    f"""faults AS (
+        SELECT {_ORDER}, 0 AS place, reason FROM verdicts WHERE reason IS NOT NULL
+        UNION ALL SELECT {_ORDER}, 0, 'not an object' FROM spoiled WHERE NOT is_object
+        UNION ALL {_FIELD_FAULTS})""",
+    """listed AS (
+        SELECT request_id, list(record_index || ': ' || reason ORDER BY record_index, place) AS told
+        FROM faults GROUP BY request_id)""",
+    select="""
+    SELECT request_id,
+           CASE verdict WHEN 'ok' THEN 201 WHEN 'unknown target' THEN 404 ELSE 422 END AS status,
+           if(status = 201, record_count - coalesce(len(told), 0), 0) AS inserted,
+           if(status = 201, coalesce(len(told), 0), 0) AS rejected,
+           coalesce(told, if(status = 422, ['invalid body'], [])) AS errors
+    FROM gated LEFT JOIN listed USING (request_id)""",
+)
+
 REQUEST_ERRORS = statement(*SERVICE_STEPS, select="SELECT * FROM verdicts WHERE reason IS NOT NULL")
 
 INGEST_AND_RANK_DEPARTMENTS = statement(

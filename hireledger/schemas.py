@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. ``schema`` is DDL text with one ``name type`` per column."""
+    """A named table. ``schema`` is DDL text of ``name type`` pairs, with no space in a type."""
 
     name: str
     schema: str
@@ -14,7 +14,7 @@ class Table:
     @property
     def types(self) -> dict[str, str]:
         """Column name to SQL type, in table order."""
-        return dict(column.split() for column in self.schema.split(","))
+        return dict(column.split() for column in self.schema.split(", "))
 
     @property
     def columns(self) -> list[str]:

@@ -1,6 +1,7 @@
 """Running on a cluster: settings, the shared folder for intermediate results, and idle cores."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
@@ -38,14 +41,15 @@ def shared_folder(spark: SparkSession) -> str:
     is refused, because files on one machine's disk are lost with that machine.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if folder is None:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hireledger-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if folder is None:
+            if context.master.split("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="hireledger-")
+        if in_use is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

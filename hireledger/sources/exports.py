@@ -6,13 +6,14 @@ from hireledger.functions.csv_text import file_safe, unquoted, written_fields
 from hireledger.functions.rules import with_computed
 from hireledger.schemas import Table
 from hireledger.sources.dataset import EXPORTS, Dataset
-from hireledger.sources.text_files import numbered_csv_records, read_numbered
+from hireledger.sources.text_files import csv_records, physical_lines, without_byte_order_marks
 from hireledger.storage.files import FileSystem
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, file_name, line`` for every record of a CSV file, or of a folder of them."""
-    return read_numbered(spark, path, numbered_csv_records)
+    records = csv_records(physical_lines(spark.read, path))
+    return without_byte_order_marks(records).select("line_no", "file_name", "line")
 
 
 def write_csv(lines: DataFrame, folder: str, split_by: tuple[str, ...] = ()) -> None:

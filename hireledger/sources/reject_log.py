@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.functions.datetimes import hire_time
-from hireledger.functions.json_text import json_string, with_document
+from hireledger.functions.json_text import json_string, long_number, with_document
 from hireledger.functions.rules import with_computed
 from hireledger.schemas import HIRES
-from hireledger.sources.text_files import numbered_lines, read_numbered
+from hireledger.sources.text_files import physical_lines, plain_records, without_byte_order_marks
 
 
 def read_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``line_no, line`` for log files, such as those in ``Store.log_folders``, in path order."""
-    return read_numbered(spark, path, numbered_lines).drop("file_name")
+    records = plain_records(physical_lines(spark.read, path))
+    return without_byte_order_marks(records).select("line_no", "line")
 
 
 def _members(value: str, names: Sequence[str]) -> Column:
@@ -47,16 +48,8 @@ def log_entries(lines: DataFrame) -> DataFrame:
 def _field_text(place: int, name: str) -> Column:
     """A logged field, by position or by name, if it is a string or an integer literal."""
     field = F.expr(f"coalesce(get(by_position, {place}), by_name.{name})")
-    kind = F.schema_of_variant(field)
-    # A variant can't tell a literal beyond 64 bits from a whole fraction, so for these rare
-    # numbers the line is read once more, as text.
-    as_written = F.expr(
-        f"coalesce(get(from_json(line, 'record array<string>').record, {place}),"
-        f" from_json(line, 'record struct<{name}: string>').record.{name})"
-    )
-    long_literal = F.regexp_substr(as_written, F.lit(r"\A-?\d++\z"))
-    exact = F.when(kind.isin("STRING", "BIGINT"), field.cast("string"))
-    return exact.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), long_literal)
+    exact = F.when(F.schema_of_variant(field).isin("STRING", "BIGINT"), field.cast("string"))
+    return exact.otherwise(F.regexp_substr(long_number(field), F.lit(r"\A-?\d++\z")))
 
 
 def logged_hires(lines: DataFrame) -> DataFrame:

@@ -3,13 +3,20 @@
 A request is judged from its own row, so the gate needs no shuffle.
 """
 
+from collections.abc import Callable
 from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.functions.json_text import json_string, json_whole_number, with_document
+from hireledger.functions.json_text import (
+    beyond_parser_limits,
+    json_string,
+    json_whole_number,
+    long_number,
+    with_document,
+)
 from hireledger.functions.rules import let
 from hireledger.schemas import STORED_TABLES, Table
 
@@ -18,7 +25,22 @@ OK, UNKNOWN_TARGET = "ok", "unknown target"
 
 # Every record has the columns of all three tables; those of other tables are null.
 RECORD_TYPES = {name: kind for table in STORED_TABLES for name, kind in table.types.items()}
-_READERS = {"bigint": json_whole_number, "string": json_string}
+FAULTS = "array<struct<record_index:int,reason:string>>"
+
+
+def _elements(table: Table) -> Column:
+    """The elements of ``records`` as structs of variants, with null for an absent key."""
+    shape = ", ".join(f"{name}: variant" for name in table.columns)
+    return F.try_variant_get("document", "$.records", f"array<struct<{shape}>>")
+
+
+def _value(field: Column, kind: str) -> Column:
+    """A record's ``field`` as a value of type ``kind``; null unless it is an allowed one."""
+    return json_whole_number(field) if kind == "bigint" else let(json_string(field), _unless_empty)
+
+
+def _unless_empty(text: Column) -> Column:
+    return F.when(text != "", text)
 
 
 def _typed_records(table: Table) -> Column:
@@ -27,39 +49,58 @@ def _typed_records(table: Table) -> Column:
 
     def typed(element: Column) -> Column:
         values = {
-            name: _READERS[kind](element[name]) if name in own else F.lit(None).cast(kind)
+            name: _value(element[name], kind) if name in own else F.lit(None).cast(kind)
             for name, kind in RECORD_TYPES.items()
         }
         return let(F.struct(*(value.alias(name) for name, value in values.items())), if_complete)
 
     def if_complete(record: Column) -> Column:
-        present = (
-            record[name] != "" if kind == "string" else record[name].isNotNull()
-            for name, kind in own.items()
+        return F.when(reduce(and_, (record[name].isNotNull() for name in own)), record)
+
+    return F.transform(_elements(table), typed)
+
+
+def _faults(table: Table) -> Column:
+    """Everything that is wrong with the elements of ``records``, by index and then by column."""
+
+    def of_fields(fields: Column) -> Column:
+        reasons = (
+            F.when(fields[name].isNull(), f"missing {name}").when(
+                _value(fields[name], kind).isNull(), f"invalid {name}"
+            )
+            for name, kind in table.types.items()
         )
-        return F.when(reduce(and_, present), record)
+        return F.when(fields.isNull(), F.lit(["not an object"])).otherwise(F.array(*reasons))
+
+    def of_element(element: Column, index: Column) -> Column:
+        fields = F.when(long_number(element).isNull(), element.try_cast("map<string, variant>"))
+        reasons = F.filter(let(fields, of_fields), lambda reason: reason.isNotNull())
+        return F.transform(reasons, lambda reason: F.struct(index, reason))
 
-    shape = ", ".join(f"{name}: variant" for name in own)
-    return F.transform(F.try_variant_get("document", "$.records", f"array<struct<{shape}>>"), typed)
+    elements = F.try_variant_get("document", "$.records", "array<variant>")
+    return F.flatten(F.transform(elements, of_element)).cast(FAULTS)
 
 
 @cache
-def _records_by_target() -> Column:
+def _by_target(read: Callable[[Table], Column]) -> Column:
     return F.coalesce(
-        *(F.when(F.col("target") == table.name, _typed_records(table)) for table in STORED_TABLES)
+        *(F.when(F.col("target") == table.name, read(table)) for table in STORED_TABLES)
     )
 
 
-def gate(requests: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+def gate(requests: DataFrame, max_records: int = MAX_RECORDS, explain: bool = False) -> DataFrame:
     """Replace ``body`` by ``verdict``, ``record_count``, ``bad_records`` and typed ``records``.
 
     The verdict is ``ok`` only for 1 to ``max_records`` records that each hold every column of
-    the target with the right type. One bad record refuses the whole request.
+    the target with the right type. One bad record refuses the whole request; with ``explain``,
+    its ``faults`` name each record and field at fault. A body that may be JSON, but is too deep
+    or too long for Spark's parser, is refused as ``beyond limits``.
     """
     targets = ", ".join(f"'{table.name}'" for table in STORED_TABLES)
     verdict = f"""
         CASE WHEN target NOT IN ({targets}) THEN '{UNKNOWN_TARGET}'
-             WHEN document IS NULL THEN 'not json'
+             WHEN document IS NULL
+                 THEN IF({beyond_parser_limits("body")}, 'beyond limits', 'not json')
              WHEN records IS NULL THEN 'no records'
              WHEN record_count = 0 THEN 'empty batch'
              WHEN record_count > {max_records:d} THEN 'too many records'
@@ -69,22 +110,25 @@ def gate(requests: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
         "record_count": F.expr("array_size(records)"),
         "bad_records": F.expr("array_size(filter(records, record -> record IS NULL))"),
     }
-    return (
+    gated = (
         with_document(requests, "body")
-        .withColumn("records", _records_by_target())
+        .withColumn("records", _by_target(_typed_records))
         .withColumns(counts)
         .withColumn("verdict", F.expr(verdict))
-        .drop("body", "document")
     )
+    if explain:
+        faults = F.when(F.col("verdict") == "bad record", _by_target(_faults))
+        gated = gated.withColumn("faults", faults)
+    return gated.drop("body", "document")
 
 
 def unpacked(gated: DataFrame) -> DataFrame:
     """One row per record of the requests that passed, with ``table_name`` and ``record_index``.
 
-    A refused request leaves one row with just its ``verdict``, and a null ``table_name``.
+    A refused request leaves one row with its own columns only, and a null ``table_name``.
     """
     records = f"posexplode_outer(IF(verdict = '{OK}', records, NULL)) AS (record_index, record)"
-    return gated.selectExpr("request_id", "received_at", "verdict", "target", records).selectExpr(
+    return gated.selectExpr("* EXCEPT (records, record_count, bad_records)", records).selectExpr(
         "* EXCEPT (target, record)", "IF(record IS NULL, NULL, target) AS table_name", "record.*"
     )
 

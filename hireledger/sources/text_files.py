@@ -1,26 +1,42 @@
 """Numbered records from raw text files, with every file read in parallel.
 
 A quoted CSV field may hold line breaks, and Spark's answer to that (``multiLine``) reads each file
-in one task. Here files are split as usual. Each split works out where its records end under both
-assumptions, that it starts inside quotes or outside, and a pass over one summary row per split
-then tells which assumption holds.
+in one task. Here files are split as usual. While a split is scanned, it works out where its records
+end under both assumptions, that it starts inside quotes or outside. One summary row per split then
+tells which assumption holds. Only the lines of records that span several are ever shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameReader, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hireledger.functions.csv_text import ends_in_quotes
-from hireledger.operators.skew import broadcast_if_few
+from hireledger.operators.skew import Lookup
 from hireledger.session import materialize
 
+MAX_RECORD_BYTES = 2**27
+
 _SPLIT = ["file_name", "split_start"]
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_TRACED = """file_name string, split_start bigint, file_size bigint, text string, offset bigint,
+    if_closed struct<ended: bigint, fragment: boolean, open: boolean>,
+    if_open struct<ended: bigint, fragment: boolean, open: boolean>"""
+_STARTS = pa.schema(
+    {"file_name": pa.string()}
+    | dict.fromkeys(["split_start", "earlier_files", "records_before", "bytes_before"], pa.int64())
+    | dict.fromkeys(["in_quotes", "marked", "terminated"], pa.bool_())
+)
 
 
 def physical_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-    """The UTF-8 lines under ``path``, from ``spark.read`` or ``spark.readStream``."""
+    """The UTF-8 text under ``path``, cut after each LF, from ``spark.read`` or ``readStream``."""
     return (
         reader.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
@@ -28,139 +44,152 @@ def physical_lines(reader: DataFrameReader | DataStreamReader, path: str | list[
         .selectExpr(
             "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS split_start",
-            "value AS line",
+            "_metadata.file_size AS file_size",
+            r"concat(value, '\n') AS text",
         )
     )
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
+def _traced(steps: DataFrame) -> DataFrame:
+    """Follow the quotes through each split, once from a closed start and once from an open one.
 
-def _sum_before(amount: Column, window: WindowSpec) -> Column:
-    return F.sum(amount).over(_so_far(window)) - amount
+    ``from_closed`` and ``from_open`` of ``steps`` say whether a quote is open after a line if it
+    was closed, or open, before. For either start, a line learns how many records ``ended`` before
+    it in its split, whether it is only a ``fragment`` of its own, and whether it leaves one
+    ``open``.
+    """
 
+    # Nested so that it is shipped by value: executors need numpy, but not this package.
+    def outlook(lines: pa.RecordBatch, was_open: bool, ended: int) -> tuple[pa.Array, tuple]:
+        closed, opened = (np.asarray(lines[name]) for name in ("from_closed", "from_open"))
+        # A line keeps the state, flips it, or settles it whatever it was.
+        flipped = np.logical_xor.accumulate(closed & ~opened)
+        settled = np.maximum.accumulate(np.where(closed == opened, np.arange(len(lines)), -1))
+        after = np.append(closed ^ flipped, was_open)[settled] ^ flipped
+        ends = ended + np.cumsum(~after)
+        fields = [ends - ~after, after | np.append(was_open, after[:-1]), after]
+        result = pa.StructArray.from_arrays(fields, ["ended", "fragment", "open"])
+        return result, (after[-1], ends[-1])
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            changes = pc.or_(*(pc.not_equal(batch[key][1:], batch[key][:-1]) for key in _SPLIT))
+            for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+                lines = batch[start:stop]
+                if (split := lines[:1].select(_SPLIT).to_pylist()) != current:
+                    current, offset, states = split, 0, [(False, 0), (True, 0)]
+                sizes = pc.binary_length(lines["text"]).to_numpy()
+                ends = offset + np.cumsum(sizes)
+                outlooks, states = zip(*(outlook(lines, *state) for state in states))
+                offset = ends[-1]
+                names = [*lines.schema.names[:4], "offset", "if_closed", "if_open"]
+                yield pa.record_batch([*lines.columns[:4], ends - sizes, *outlooks], names)
+
+    return materialize(steps.mapInArrow(trace, _TRACED))
+
+
+def _summaries(traced: DataFrame) -> list[Row]:
+    """One row per split in reading order: no more than Spark itself lists to plan the scan."""
+    last_line = "max(struct(offset, octet_length(text) AS size, if_closed, if_open)) AS last"
+    splits = traced.groupBy(*_SPLIT, "file_size").agg(F.expr(last_line))
+    return sorted(splits.select(*_SPLIT, "file_size", "last.*").collect())
+
+
+def _split_starts(summaries: list[Row]) -> Iterator[tuple]:
+    """The row of ``_STARTS`` for each split: what came before it, and what its file is like."""
+    earlier_files = 0
+    for file_name, own in groupby(summaries, attrgetter("file_name")):
+        splits = list(own)
+        # Spark hides a byte order mark and whether the last line has an end. The size tells.
+        hidden = splits[0].file_size - sum(split.offset + split.size for split in splits)
+        marked, terminated = hidden in (2, 3), hidden not in (-1, 2)
+        records, size, in_quotes = 0, 3 * marked, False
+        for split in splits:
+            before = earlier_files, records, size, in_quotes
+            yield file_name, split.split_start, *before, marked, terminated
+            last = split.if_open if in_quotes else split.if_closed
+            records += last.ended + (not last.open)
+            size, in_quotes = size + split.offset + split.size, last.open
+        earlier_files += records + in_quotes
+
+
+def _refuse_oversized(fragments: DataFrame, max_record_bytes: int) -> None:
+    sizes = fragments.groupBy("file_name", "line_no").agg(
+        F.expr("min(byte_offset) AS start"), F.expr("sum(octet_length(text)) AS size")
+    )
+    for record in sizes.where(F.col("size") > max_record_bytes).orderBy("line_no").take(1):
+        raise ValueError(
+            f"the record at byte {record.start} of {record.file_name} takes {record.size} bytes,"
+            f" more than the {max_record_bytes} allowed; is a quote left open there?"
+        )
 
-def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Turn each step's effect on the quote state into that of all steps up to it.
 
-    ``from_closed`` and ``from_open`` say whether a quote is open after the step if it was closed,
-    or open, before. A step either keeps the state, flips it, or settles it whatever it was.
-    """
-    flipped = F.count_if(F.col("from_closed") & ~F.col("from_open")).over(_so_far(window)) % 2 == 1
-    settles = F.expr("CASE WHEN from_closed = from_open THEN from_closed != flipped END")
-    return (
-        steps.withColumn("flipped", flipped)
-        .withColumn("settled", F.last(settles, ignorenulls=True).over(_so_far(window)))
-        .withColumns(
-            {
-                "from_closed": F.expr("coalesce(settled, false) != flipped"),
-                "from_open": F.expr("coalesce(settled, true) != flipped"),
-            }
+def _records(steps: DataFrame, max_record_bytes: int) -> DataFrame:
+    traced = _traced(steps)
+    summaries = _summaries(traced)
+    starts = [dict(zip(_STARTS.names, start)) for start in _split_starts(summaries)]
+    table = steps.sparkSession.createDataFrame(pa.Table.from_pylist(starts, _STARTS))
+    lines = (
+        Lookup(table, _SPLIT, len(starts))
+        .join(traced, spread="offset")
+        .selectExpr(
+            "*",
+            "IF(in_quotes, if_open, if_closed) AS actual",
+            "marked AND split_start + offset = 0 AS has_mark",
+        )
+        .selectExpr(
+            "earlier_files + records_before + actual.ended + 1 AS line_no",
+            "file_name",
+            "records_before + actual.ended + 1 AS record_no",
+            "IF(has_mark, 0, bytes_before + offset) AS byte_offset",
+            f"IF(has_mark, concat('{_BYTE_ORDER_MARK}', text), text) AS text",
+            "actual.open",
+            "terminated",
+            "actual.fragment",
         )
-        .drop("flipped", "settled")
+    )
+    fragments = lines.where("fragment")
+    if sum(split.offset + split.size for split in summaries) > max_record_bytes:
+        _refuse_oversized(fragments, max_record_bytes)
+    rejoined = fragments.groupBy("line_no", "file_name", "record_no", "terminated", "fragment").agg(
+        F.expr("min(byte_offset) AS byte_offset"),
+        F.expr("array_join(sort_array(collect_list(struct(byte_offset, text))).text, '') AS text"),
+        F.expr("bool_and(open) AS open"),
+    )
+    line_end = r"IF(open, int(NOT terminated), IF(endswith(text, '\r\n'), 2, 1))"
+    return (
+        lines.where("NOT fragment")
+        .unionByName(rejoined)
+        .selectExpr(*lines.columns[:4], f"left(text, length(text) - {line_end}) AS line")
     )
 
 
-def _in_reading_order(lines: DataFrame) -> tuple[DataFrame, WindowSpec]:
-    # Taken straight from the scan, these ids rise within a split and are the same on a retry.
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
-    return placed, Window.partitionBy(*_SPLIT).orderBy("place")
-
-
-def _in_file() -> WindowSpec:
-    return Window.partitionBy("file_name").orderBy("split_start")
-
-
-def _with_summary(lines: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    return lines.join(broadcast_if_few(materialize(summary)), keys)
-
-
-def _without_line_end(records: DataFrame) -> DataFrame:
-    line = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line")
-    return records.select("line_no", "file_name", line)
-
-
-def numbered_lines(lines: DataFrame) -> DataFrame:
-    """``line_no, file_name, line`` for ``physical_lines``, counted from 1 in each file."""
-    placed, in_split = _in_reading_order(lines)
-    counted = materialize(placed.withColumn("number", F.row_number().over(in_split)))
-    sizes = counted.groupBy(*_SPLIT).count()
-    starts = sizes.select(*_SPLIT, _sum_before(F.col("count"), _in_file()).alias("before"))
-    numbered = _with_summary(counted, starts, _SPLIT).selectExpr("*", "before + number AS line_no")
-    return _without_line_end(numbered)
-
-
-def _traced(lines: DataFrame) -> DataFrame:
-    """Follow the quotes through each split, once from a closed start and once from an open one.
+def csv_records(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """``line_no, file_name, record_no, byte_offset, line`` for the records in ``physical_lines``.
 
-    For either start, a line learns how many records ``ended`` before it in its split, and whether
-    it is only a ``fragment`` of its own record.
+    A record ends at a CRLF, a lone CR or a lone LF outside quotes, and ``line`` is its text
+    verbatim. ``record_no`` counts from 1 in each file, and ``line_no`` through all files in the
+    order of their paths. A quote that is never closed runs to the end of its file. A record is
+    never cut short: if its lines exceed ``max_record_bytes``, a ``ValueError`` says where it is.
     """
-    placed, in_split = _in_reading_order(lines)
+    pieces = r"regexp_extract_all(text, r'[^\r\n]*+(?:\r\n?|\n)', 0)"
+    has_lone_cr = r"instr(text, '\r') BETWEEN 1 AND length(text) - 2"
+    cut = lines.withColumn("text", F.expr(f"explode(IF({has_lone_cr}, {pieces}, array(text)))"))
     steps = {
-        "from_closed": ends_in_quotes("line"),
-        "from_open": ~F.col("line").contains('"') | ends_in_quotes(F.concat(F.lit('"'), "line")),
+        "from_closed": ends_in_quotes("text"),
+        "from_open": ~F.col("text").contains('"') | ends_in_quotes(F.concat(F.lit('"'), "text")),
     }
+    return _records(cut.withColumns(steps), max_record_bytes)
 
-    def outlook(state: str, starts_open: bool) -> Column:
-        ended = _sum_before((~F.col(state)).cast("int"), in_split)
-        fragment = F.col(state) | F.lag(state, 1, starts_open).over(in_split)
-        return F.struct(ended.alias("ended"), fragment.alias("fragment"))
 
-    outlooks = {"if_closed": outlook("from_closed", False), "if_open": outlook("from_open", True)}
-    return _chained(placed.withColumns(steps), in_split).withColumns(outlooks)
+def plain_records(lines: DataFrame) -> DataFrame:
+    """Like ``csv_records``, for text in which every LF or CRLF ends a record."""
+    steps = lines.selectExpr("*", "false AS from_closed", "false AS from_open")
+    return _records(steps, MAX_RECORD_BYTES)
 
 
-def _split_starts(traced: DataFrame) -> DataFrame:
-    """Per split, whether it starts ``in_quotes`` and how many records ended ``before`` it."""
-    splits = traced.groupBy(*_SPLIT).agg(
-        F.expr("count_if(NOT from_closed) AS ends_from_closed"),
-        F.expr("count_if(NOT from_open) AS ends_from_open"),
-        F.expr("max_by(from_closed, place) AS from_closed"),
-        F.expr("max_by(from_open, place) AS from_open"),
-    )
-    record_ends = F.expr("IF(in_quotes, ends_from_open, ends_from_closed)")
-    return (
-        _chained(splits, _in_file())
-        .withColumn("in_quotes", F.lag("from_closed", 1, False).over(_in_file()))
-        .select(*_SPLIT, "in_quotes", _sum_before(record_ends, _in_file()).alias("before"))
-    )
-
-
-def numbered_csv_records(lines: DataFrame) -> DataFrame:
-    """Like ``numbered_lines``, but lines broken inside a quoted field form one record.
-
-    A quote that is never closed runs to the end of its file, not counting the last line end.
-    """
-    traced = materialize(_traced(lines))
-    numbered = (
-        _with_summary(traced, _split_starts(traced), _SPLIT)
-        .selectExpr("*", "IF(in_quotes, if_open, if_closed) AS actual")
-        .selectExpr("*", "before + actual.ended + 1 AS line_no")
-    )
-    fragments = F.array_sort(F.collect_list(F.struct("split_start", "place", "line")))
-    rejoined = (
-        numbered.where("actual.fragment")
-        .groupBy("line_no", "file_name")
-        .agg(F.array_join(fragments["line"], "\n").alias("line"))
-    )
-    whole = numbered.where("NOT actual.fragment").select(*rejoined.columns)
-    return _without_line_end(whole.unionByName(rejoined))
-
-
-def read_numbered(
-    spark: SparkSession, path: str | list[str], number: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Read and ``number`` the files under ``path``; ``line_no`` runs on from file to file."""
-    lines = physical_lines(spark.read, path)
-    records = number(lines)
-    if len(lines.inputFiles()) <= 1:
-        return records
-    sizes = records.groupBy("file_name").agg(F.max("line_no").alias("size"))
-    # This window sees one row per file, no more than the listing that Spark plans the scan from.
-    before = _sum_before(F.col("size"), Window.orderBy("file_name"))
-    starts = sizes.select("file_name", before.alias("before"))
-    return _with_summary(records, starts, ["file_name"]).selectExpr(
-        "before + line_no AS line_no", "file_name", "line"
-    )
+def without_byte_order_marks(records: DataFrame) -> DataFrame:
+    """``records`` without the mark that some editors put before a file's first one."""
+    is_marked = f"byte_offset = 0 AND startswith(line, '{_BYTE_ORDER_MARK}')"
+    return records.withColumn("line", F.expr(f"IF({is_marked}, substr(line, 2), line)"))

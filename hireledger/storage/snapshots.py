@@ -2,11 +2,12 @@
 
 import json
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, Table, table_named
+from hireledger.schemas import DEPARTMENTS, HIRES, JOBS, STORED_TABLES, Table, table_named
 from hireledger.storage.commits import CommitLog
 from hireledger.storage.files import FileSystem
 from hireledger.storage.store import Load, Store
@@ -20,6 +21,14 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 _RECORD_NAMES = {DEPARTMENTS: "Department", JOBS: "Job", HIRES: "HiredEmployee"}
 
 
+class RepeatedIdsError(ValueError):
+    """A snapshot would break its table's primary key, as it holds ``count`` ids more than once."""
+
+    def __init__(self, path: str, count: int, example: int):
+        super().__init__(f"{path} repeats {count} ids, such as {example}; nothing was restored")
+        self.count = count
+
+
 def avro_schema(table: Table, narrow_ids: bool = False) -> str:
     """The fixed Avro schema of ``table``: its columns in order, none of them nullable."""
     kinds = {"bigint": "int" if narrow_ids else "long", "string": "string"}
@@ -58,11 +67,17 @@ def write_snapshot(rows: DataFrame, table: Table, backup_dir: str, narrow_ids: b
 
 
 def snapshot_path(spark: SparkSession, table: Table, backup_dir: str) -> str:
-    """Where the current snapshot of ``table`` lies; ``FileNotFoundError`` if there is none."""
+    """Where the current snapshot of ``table`` lies; ``FileNotFoundError`` if there is none.
+
+    It is the last that ``write_snapshot`` wrote, or else the file ``<table>.avro``.
+    """
     current = CommitLog(spark, f"{backup_dir}/{table.name}").latest()
-    if table.name not in current.folders:
+    if table.name in current.folders:
+        return current.folders[table.name][0]
+    single_file = f"{backup_dir}/{table.name}.avro"
+    if not FileSystem(spark, backup_dir).exists(single_file):
         raise FileNotFoundError(f"no snapshot of {table.name} in {backup_dir}")
-    return current.folders[table.name][0]
+    return single_file
 
 
 def read_snapshot(spark: SparkSession, table: Table, path: str) -> DataFrame:
@@ -82,8 +97,16 @@ def backup_table(store: Store, table_name: str, backup_dir: str, narrow_ids: boo
 
 
 def load_snapshot(load: Load, table: Table, path: str) -> int:
-    """Replace ``table`` by the snapshot at ``path`` as part of ``load``; returns its records."""
-    restored = load.replace(table, read_snapshot(load.spark, table, path))["rows"]
+    """Replace ``table`` by the snapshot at ``path`` as part of ``load``; returns its records.
+
+    A snapshot that holds an id twice, even in equal records, is a ``RepeatedIdsError``.
+    """
+    records = read_snapshot(load.spark, table, path)
+    repeats = records.groupBy("id").count().where("count > 1")
+    repeated, example = repeats.selectExpr("count(*)", "min(id)").first()
+    if repeated:
+        raise RepeatedIdsError(path, repeated, example)
+    restored = load.replace(table, records)["rows"]
     load.report(table, restored=restored)
     return restored
 
@@ -93,8 +116,8 @@ def restore_table(
 ) -> int:
     """Replace one stored table by a snapshot, all or nothing, and return the number of records.
 
-    The snapshot is the one at ``path``, or else the current one in ``backup_dir``. Nothing is
-    validated and nothing cascades: hires stay even if their department is gone afterwards.
+    The snapshot is the one at ``path``, or else the current one in ``backup_dir``. Only its ids are
+    checked, and nothing cascades: hires stay even if their department is gone afterwards.
     """
     table = table_named(table_name)
     if path is None and backup_dir is None:
@@ -102,3 +125,27 @@ def restore_table(
     path = path or snapshot_path(store.spark, table, backup_dir)
     with store.load() as load:
         return load_snapshot(load, table, path)
+
+
+@dataclass(frozen=True)
+class Restoration:
+    """The ``records`` that a table was restored to, or None and the ids its snapshot repeats."""
+
+    records: int | None
+    repeated_ids: int = 0
+
+
+def restore_all(store: Store, backup_dir: str) -> dict[str, Restoration]:
+    """Restore each stored table on its own from ``backup_dir``, and tell how it went, by name.
+
+    A table whose snapshot repeats an id keeps its rows. If a snapshot is missing, no table changes.
+    """
+    paths = {table.name: snapshot_path(store.spark, table, backup_dir) for table in STORED_TABLES}
+    outcomes = {}
+    for name, path in paths.items():
+        try:
+            outcomes[name] = Restoration(restore_table(store, name, path=path))
+        except RepeatedIdsError as refusal:
+            logger.warning("%s: %s", name, refusal)
+            outcomes[name] = Restoration(None, refusal.count)
+    return outcomes

@@ -1,6 +1,7 @@
 """The Parquet tables and the reject log, and the loads that change them together."""
 
 import logging
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -156,11 +157,20 @@ class Load:
         The first time, or if the table was replaced in between, it is all rows and False.
         """
         bookmark, current = f"{table.name} read by {reader}", self._draft.folders[table.name]
-        seen = self._draft.folders.get(bookmark)
-        only_appended = seen is not None and current[: len(seen)] == seen
-        self._draft.folders[bookmark] = list(current)
-        unseen = current[len(seen) :] if only_appended else current
-        return _read(self.spark, table, unseen), only_appended
+
+        def digest(count: int) -> int:
+            paths = (path.removeprefix(self._store.table_dir) for path in current[:count])
+            return zlib.crc32("\n".join(paths).encode())
+
+        seen = self.progress.get(f"{bookmark}/folders", 0)
+        only_appended = self.progress.get(f"{bookmark}/digest") == digest(seen)
+        self.progress[f"{bookmark}/folders"] = len(current)
+        self.progress[f"{bookmark}/digest"] = digest(len(current))
+        return _read(self.spark, table, current[seen:] if only_appended else current), only_appended
+
+    def last_appended(self, table: Table) -> DataFrame:
+        """The rows that the latest ``append`` added to ``table``."""
+        return _read(self.spark, table, self._draft.folders[table.name][-1:])
 
     def report(self, table: Table, **counts: int) -> None:
         """Record counts for ``table`` in the commit and in the application's log."""

@@ -1,7 +1,7 @@
 """Continuous ingest of the feed, of JSON requests and of CSV files.
 
 Ids stay taken forever, so the state of these streams is the store itself and needs no watermark.
-Each batch is counted, and a small one is checked against the stored ids without shuffling them.
+A batch reads only the stored ids in the ranges of its own, and a small one shuffles none of them.
 """
 
 from collections.abc import Sequence
@@ -15,10 +15,10 @@ from hireledger.jobs.ingest import ingest_feed, ingest_hire_export, ingest_reque
 from hireledger.operators.validation import check_hires
 from hireledger.schemas import DEPARTMENTS, DUPLICATE, INVALID, JOBS, STORED, Table
 from hireledger.session import fanned_out, materialize
-from hireledger.sources.text_files import numbered_csv_records, physical_lines
+from hireledger.sources.text_files import csv_records, physical_lines, without_byte_order_marks
 from hireledger.storage.store import Load
 from hireledger.streaming.live_reports import LiveReport, RejectRate
-from hireledger.streaming.runner import StreamSink
+from hireledger.streaming.runner import StreamSink, arrivals
 
 MONITOR_RECEIPTS = Table("monitor_receipts", "seq bigint")
 LOADED_FILES = Table(
@@ -70,16 +70,20 @@ def stream_requests(
     return sink.start(requests, handle)
 
 
-def stream_hire_files(drop_dir: str, sink: StreamSink) -> StreamingQuery:
+def stream_hire_files(
+    drop_dir: str, sink: StreamSink, batch_bytes: int | None = None
+) -> StreamingQuery:
     """Load each headerless hires CSV file that appears under ``drop_dir``, once.
 
     Files must appear whole, by a move or rename. Those of one batch are applied in the order of
-    their paths, and each file's counts are appended to ``LOADED_FILES``.
+    their paths, and each file's counts are appended to ``LOADED_FILES``. For ``batch_bytes`` see
+    ``arrivals``.
     """
 
     def handle(load: Load, batch: DataFrame) -> None:
-        lines = materialize(numbered_csv_records(batch))
-        applied = ingest_hire_export(load, lines, ["file_name", "line_no"], lines.count())
+        records = without_byte_order_marks(csv_records(batch))
+        lines = records.selectExpr("record_no AS line_no", "file_name", "line")
+        applied = ingest_hire_export(load, lines, ["file_name", "line_no"])
         per_file = applied.verdicts.groupBy("file_name").agg(
             F.expr(f"count_if(outcome = '{STORED}') AS inserted"),
             F.expr(f"count_if(outcome = '{DUPLICATE}') AS duplicate"),
@@ -87,6 +91,4 @@ def stream_hire_files(drop_dir: str, sink: StreamSink) -> StreamingQuery:
         )
         load.append(LOADED_FILES, per_file)
 
-    # By default Spark ignores a file that is a week older than the newest, as old exports are.
-    reader = sink.store.spark.readStream.option("maxFileAge", "36500d")
-    return sink.start(physical_lines(reader, drop_dir), handle)
+    return sink.start(physical_lines(arrivals(sink.store.spark, batch_bytes), drop_dir), handle)

@@ -9,8 +9,8 @@ from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hireledger.storage.commits import ConcurrentChangeError
 from hireledger.storage.store import Load, Store
@@ -20,6 +20,17 @@ BatchHandler = Callable[[Load, DataFrame], object]
 _ATTEMPTS = 10
 
 
+def arrivals(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of the files that arrive in a folder, none of which is ever skipped.
+
+    With ``batch_bytes``, a backlog is worked off in batches of about that size, oldest file first.
+    A larger file is a batch of its own.
+    """
+    # By default Spark ignores a file that is a week older than the newest, as old exports are.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
 @dataclass(frozen=True)
 class StreamSink:
     """Where a stream writes, and how it runs.

@@ -36,7 +36,9 @@ def test_a_stores_life(run, tmp_path):
 
     [counts] = run("migrate", "--data", tmp_path, "--logs", tmp_path / "logs")
     assert counts["hired_employees"] == {"loaded": 1, "rejected": 1}
-    assert run("ingest", "requests", calls, "--format", "json") == one_inserted
+    served = run("ingest", "requests", calls, "--format", "json", "--answers", tmp_path / "out")
+    assert served == [{"inserted": 1, "rejected": 0, "refused": 0}]
+    assert any('"status":201' in file.read_text() for file in (tmp_path / "out").glob("*.json"))
     assert run("retry", tmp_path / "logs") == one_inserted
     assert run("load-csv", "jobs", tmp_path / "jobs.csv") == [{"loaded": 1, "rejected": 0}]
     for table in ("departments", "jobs", "hired_employees"):
@@ -46,6 +48,7 @@ def test_a_stores_life(run, tmp_path):
     assert run("live", "daily-hires") == [{"hire_day": "2021-08-05", "on_time": 1, "late": 0}]
     assert run("compact")[0]["hired_employees"] == 3 and run("unused")[0]["unused"]
     assert run("restore", "hired_employees", *backups)[0]["restored"] == 2
+    assert run("restore-all", *backups)[0]["jobs"] == {"records": 2, "repeated_ids": 0}
     assert run("recover", *feed, *backups)[0]["inserted"] == 1
     assert run("publish")[0]["published"] == 3
     assert [tuple(row.values()) for row in run("report", "hires-by-quarter")] == [

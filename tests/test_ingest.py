@@ -8,7 +8,8 @@ import pytest
 
 from hireledger import DEPARTMENTS, HIRES, JOBS
 from hireledger.jobs import migration
-from hireledger.jobs.ingest import RESPONSES, ingest_feed, ingest_requests
+from hireledger.jobs.answers import RESPONSES
+from hireledger.jobs.ingest import Served, ingest_feed, ingest_requests, serve_requests
 from hireledger.jobs.migration import LineCounts, migrate
 from hireledger.sources.dataset import FEED, REQUESTS
 from tests.helpers import bag, frame, ids, log_text, request, rows
@@ -96,6 +97,61 @@ def test_a_migration_continues_after_a_stop_and_a_crash(store, run_migration, mo
     assert _logged(store, "table", "line_no", "record", "reason") == REJECTS
 
 
+def test_an_unplanned_crash_keeps_the_ranges_before_it(store, run_migration, monkeypatch):
+    ingest = migration.ingest_hire_export
+
+    def crash_once_hires_are_stored(load, lines):
+        if ids(store, HIRES):
+            raise ConnectionError
+        return ingest(load, lines)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(migration, "ingest_hire_export", crash_once_hires_are_stored)
+        run_migration(run_id="move", lines_per_commit=3)
+    assert ids(store, HIRES) == [7]
+    run_migration(run_id="move")
+    _assert_migrated(store)
+    assert _logged(store, "table", "line_no", "record", "reason") == REJECTS
+
+
+def test_a_run_refuses_moved_lines_and_takes_appended_ones(store, run_migration, tmp_path):
+    run_migration(run_id="move", through_line=2)
+    export, added = tmp_path / "hired_employees.csv", "9,Cy,2021-01-05,1,1\n"
+    export.write_text(added + EXPORTS[export.name])
+    with pytest.raises(ValueError, match="no longer what it loaded"):
+        run_migration(run_id="move")
+    export.write_text(EXPORTS[export.name] + added)
+    run_migration(run_id="move")
+    assert ids(store, HIRES) == [7, 8, 9]
+
+
+def test_every_sender_gets_an_answer(spark, stocked, tmp_path):
+    calls = [
+        request(1, JOBS, ("1", "Again"), (2, "Guide")),
+        (2, START, "jobs", '{"records": [{"id": 3, "job": "x"}, 1e5, {"id": null}, null]}'),
+        (3, START, "jobs", "{"),
+        (4, START, "people", "{}"),
+    ]
+    served = serve_requests(stocked, frame(spark, REQUESTS, calls), str(tmp_path / "answers"))
+    assert served == Served(inserted=1, rejected=1, refused=3)
+    lines = (file.read_text().splitlines() for file in (tmp_path / "answers").glob("*.json"))
+    taken = {"record_index": 0, "reason": "id already exists", "record": {"id": 1, "job": "Again"}}
+    faults = [(1, "not an object"), (2, "invalid id"), (2, "missing job"), (3, "not an object")]
+    assert sorted(tuple(json.loads(line).values()) for own in lines for line in own) == [
+        (1, 201, 1, 1, [taken]),
+        (2, 422, 0, 0, [{"record_index": at, "reason": reason} for at, reason in faults]),
+        (3, 422, 0, 0, [{"reason": "invalid body"}]),
+        (4, 404, 0, 0, []),
+    ]
+
+
+def test_a_repeated_catalog_id_does_not_double_a_hire(spark, stocked):
+    with stocked.load() as load:
+        load.append(DEPARTMENTS, frame(spark, DEPARTMENTS, [(1, "Twin")]))
+    _serve(spark, stocked, request(1, HIRES, (2, "Bo Ek", "2021-01-05", 1, 1)))
+    assert ids(stocked, HIRES) == [1, 2]
+
+
 def _serve(spark, store, *requests: tuple):
     with store.load() as load:
         results = ingest_requests(load, frame(spark, REQUESTS, requests))

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from hireledger.operators import skew
+from hireledger.operators import admission, skew
 from hireledger.operators.admission import admit, ids_at_stake
 from hireledger.operators.components import connected_components
 from hireledger.operators.kmeans import kmeans
@@ -21,8 +21,9 @@ from tests.helpers import bag, frame, rows, settings
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
 
-@pytest.mark.parametrize("record_count", [None, 500, 10**9])
-def test_admission_equals_inserting_one_by_one(spark, record_count):
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_admission_equals_inserting_one_by_one(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(admission, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(1)
     records = [(at // 7, at % 7, rng.randrange(60), rng.choice([None, "bad"])) for at in range(500)]
     taken, expected = set(range(20)), []
@@ -36,10 +37,20 @@ def test_admission_equals_inserting_one_by_one(spark, record_count):
             expected.append((request, index, id_, None, "stored"))
 
     checked = frame(spark, "a bigint, b int, id bigint, reason string", rng.sample(records, 500))
-    verdicts = admit(checked, ids_at_stake(spark.range(20), checked, record_count), ["a", "b"])
+    verdicts = admit(checked, ids_at_stake(spark.range(20), checked), ["a", "b"])
     assert bag(verdicts) == Counter(expected)
 
 
+def test_no_id_falls_between_the_pushed_ranges(spark):
+    rng = random.Random(2)
+    ids = {rng.choice([-1, 1]) * rng.getrandbits(rng.randrange(1, 64)) for _ in range(900)}
+    ids = sorted((id_,) for id_ in ids | {hostile.LOWEST, 0, hostile.HIGHEST})
+    stored = frame(spark, "id bigint", ids)
+    for incoming in (ids, ids[::50], []):
+        found = ids_at_stake(stored, frame(spark, "id bigint", [*incoming, (None,)]))
+        assert sorted(rows(found)) == incoming
+
+
 def _largest_share(joined) -> float:
     sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
     return max(sizes) / sum(sizes)

@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from hireledger import HIRES
+from hireledger.jobs.ingest import ingest_feed, ingest_hire_export, ingest_hire_fields
 from hireledger.queries import all_queries, audits, backups, exports, feed, reports, requests
-from tests.helpers import settings
+from hireledger.sources.dataset import EXPORTS, FEED
+from hireledger.sources.exports import read_csv
+from tests.helpers import frame, local_path, settings
+from tests.hostile import START
 
 READ_ONLY = """
     above_average_by_year backup_diff catalog_name_collisions catalog_upsert_preview
@@ -80,3 +85,32 @@ def test_row_by_row_jobs_do_not_shuffle_an_input_of_many_splits(spark, sample_di
 )
 def test_json_is_parsed_once(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("parseJson") == 1
+
+
+@pytest.mark.parametrize("source", ["export", "log", "feed"])
+def test_a_small_load_reads_only_stored_ids_near_its_own(spark, stocked, monkeypatch, source):
+    fields = [(str(id_), "Bo Ek", "2021-01-05", "1", "1") for id_ in (0, 9000, 9001)]
+    records = frame(spark, FEED, [(at, 0, START, *own) for at, own in enumerate(fields)])
+    lines = frame(spark, EXPORTS[HIRES], [(n, "a", ",".join(own)) for n, own in enumerate(fields)])
+    ingest = {
+        "export": lambda load: ingest_hire_export(load, lines),
+        "log": lambda load: ingest_hire_fields(load, records, ["seq"]),
+        "feed": lambda load: ingest_feed(load, records),
+    }[source]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), stocked.load() as load:
+        monkeypatch.setattr(load, "apply", lambda table, verdicts, *_: plan_of(verdicts))
+        plan = ingest(load)
+    for low, high in [(0, 0), (9000, 9001)]:
+        assert f"And(GreaterThanOrEqual(id,{low}),LessThanOrEqual(id,{high}))" in plan
+    assert re.findall(r"(\w+Join) .*Left(?:Semi|Anti)", plan) == ["BroadcastHashJoin"] * 2
+    if source == "export":
+        assert not re.search(r"\bname#", plan[plan.index("Exchange") :])
+
+
+def test_raw_files_are_stored_once_and_only_broken_records_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('1,"two\nlines"\n2,b\n')
+    shared = local_path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    plan = plan_of(read_csv(spark, str(tmp_path)))
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan

@@ -10,7 +10,7 @@ from hireledger.queries.models import repair_rejected_records
 from hireledger.sources.dataset import EXPORTS, FEED, REJECT_LOG
 from tests import plain
 from tests.helpers import frame, rows
-from tests.hostile import START
+from tests.hostile import HIGHEST, START
 
 STORED = [(1, "Ana Lind", "2021-01-01T08:00:00Z", 4, 9)]
 
@@ -89,7 +89,21 @@ def test_proposals_called_complete_pass_the_rules(spark, data_dir):
     departments, jobs, hires = (plain.ids_of(data_dir, t.name) for t in (DEPARTMENTS, JOBS, HIRES))
     found, unusable_ids = rows(repair_rejected_records(spark, data_dir)), {None, *hires}
     assert len({row[:2] for row in found}) == len(found)
-    for *_, id_, name, text, department, job, fixes, remaining in found:
+    for *_, id_, name, text, department, job, fixes, remaining in sorted(found):
         new = plain.integer(id_) not in unusable_ids and not plain.is_blank(name)
         placed = plain.integer(department) in departments and plain.integer(job) in jobs
         assert fixes and (remaining is None) == (new and placed and plain.is_iso(text))
+        if remaining is None:
+            unusable_ids.add(plain.integer(id_))
+
+
+def test_the_first_complete_proposal_gets_a_contested_id(propose):
+    longest = str(HIGHEST)
+    lines = [f"#{longest},Bo,2021-03-04,{department},9" for department in (77, 4, 4)]
+    found = propose([*lines, f"#{HIGHEST + 1},Bo,2021-03-04,4,9"], [lines[1].split(",")])
+    assert {place: (row["id"], row["remaining_reason"]) for place, row in found.items()} == {
+        ("csv", 0): (longest, "department_id 77 does not exist"),
+        ("csv", 1): (longest, None),
+        ("csv", 2): (longest, "id already exists"),
+        ("feed", 0): (longest, "id already exists"),
+    }

@@ -67,6 +67,32 @@ def test_ids_are_whole_numbers_in_any_spelling(spark):
     assert _typed(spark, "id", expected) == expected
 
 
+def test_ids_are_never_rounded(spark):
+    refused = ["1e-400", "5.00000000000000000001e0", "9.223372036854775808e18", "1e" + "9" * 30]
+    refused += ["5." + "0" * 50 + "1", '{"mark": 0e0, "literal": "5"}', "01e1", "1e", "1.e1"]
+    expected = dict.fromkeys(refused) | {
+        "9007199254740993e0": 9007199254740993,
+        "9.223372036854775807e18": HIGHEST,
+        "-92233720368547758080E-1": LOWEST,
+        "5." + "0" * 2000: 5,
+        "0.001e+3": 1,
+        "-0e" + "9" * 30: 0,
+    }
+    assert _typed(spark, "id", expected) == expected
+    assert _typed(spark, "job", ['"\\" 1e5"', "1e5"]) == {'"\\" 1e5"': '" 1e5', "1e5": None}
+
+
+def test_a_body_too_big_to_parse_is_not_called_invalid(spark):
+    def body(extra: str) -> str:
+        return f'{{"records": [{GOOD}], {extra}}}'
+
+    nested = [body(f'"x": {"[" * depth}{"]" * depth}') for depth in (998, 999, 1100)]
+    long = [body(f'"{"k" * 60_000}": 1'), body(f'"x": "{"v" * 21_000_000}"')]
+    broken = [nested[2][:-2], body(f'"x": "{"[" * 60_000}",')]
+    verdicts = [verdict for verdict, *_ in _verdicts(spark, nested + long + broken).values()]
+    assert verdicts == ["ok", *["beyond limits"] * 4, *["not json"] * 2]
+
+
 def test_names_are_non_empty_strings(spark):
     expected = {'"  "': "  ", '"5"': "5", '"\\ud842\\udfb7\\n"': "𠮷\n", '"null"': "null"}
     expected |= dict.fromkeys(['""', "5", "null", "true", '["x"]', "{}"])

@@ -10,7 +10,14 @@ from hireledger.jobs.ingest import ingest_feed
 from hireledger.jobs.recovery import recover, restore_missing_hires, retry_rejects
 from hireledger.sources.dataset import FEED
 from hireledger.sources.reject_log import read_log
-from hireledger.storage.snapshots import backup_table, restore_table, write_snapshot
+from hireledger.storage.snapshots import (
+    RepeatedIdsError,
+    Restoration,
+    backup_table,
+    restore_all,
+    restore_table,
+    write_snapshot,
+)
 from tests.helpers import frame, ids, local_path, log_text, rows
 from tests.hostile import START
 
@@ -85,6 +92,25 @@ def test_narrow_ids_are_read_back_and_never_wrapped(spark, store, backup_dir):
         assert restore_table(store, "jobs", **source) == 1 and ids(store, JOBS) == [2**31 - 1]
 
 
+def test_plain_files_are_found_and_repeated_ids_refused(spark, stocked, backup_dir, tmp_path):
+    def put(table, *records: tuple) -> None:
+        path = write_snapshot(frame(spark, table, records).coalesce(1), table, backup_dir, True)
+        (tmp_path / f"{table.name}.avro").write_bytes(*_avro_files(path).values())
+
+    put(DEPARTMENTS, (5, "Grounds"))
+    put(JOBS, (2, "Guide"), (2, "Guide"), (3, "a"), (3, "b"), (3, "c"), (4, "Cook"))
+    with pytest.raises(RepeatedIdsError, match="repeats 2 ids, such as 2"):
+        restore_table(stocked, "jobs", str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no snapshot of hired_employees"):
+        restore_all(stocked, str(tmp_path))
+    assert ids(stocked, DEPARTMENTS) == [1]
+
+    put(HIRES)
+    outcomes = restore_all(stocked, str(tmp_path))
+    assert list(outcomes.values()) == [Restoration(1), Restoration(None, 2), Restoration(0)]
+    assert [ids(stocked, table) for table in (DEPARTMENTS, JOBS, HIRES)] == [[5], [1], []]
+
+
 def _feed(spark, *records: tuple):
     fields = ((seq, 0, START, id_, "Bo Ek", "2021-02-01", "1", job) for seq, id_, job in records)
     return frame(spark, FEED, fields)

@@ -211,3 +211,16 @@ def test_hires_wait_across_restarts_until_their_time_is_up(spark, sink, tmp_path
     assert state() == [[], [2, 3], [3, 4]]
     cleared = sink.store.read(holding.CLEARED).select("status", "released_at")
     assert dict(rows(cleared)) == {"released": noon + day, "ready": None}
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_by_age(stocked, tmp_path):
+    (tmp_path / "drop").mkdir()
+    for age, name in enumerate(["newer", "older"]):
+        file = tmp_path / "drop" / f"{name}.csv"
+        file.write_text(f"2,{name},2021-01-05,1,1\n{age + 3},Cy,2021-01-05,1,1\n")
+        os.utime(file, (0, 10**9 - age))
+    batches = []
+    sink = StreamSink(stocked, str(tmp_path / "progress"), after_commit=batches.append)
+    stream_hire_files(str(tmp_path / "drop"), sink, batch_bytes=10).awaitTermination()
+    assert batches == [0, 1] and ids(stocked, HIRES) == [1, 2, 3, 4]
+    assert rows(stocked.read(HIRES).where("id = 2").select("name")) == [("older",)]

@@ -1,6 +1,7 @@
 """Raw files are read into the same records as Python's csv module finds, however they are split."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -10,6 +11,7 @@ from hireledger import HIRES
 from hireledger.functions.csv_text import csv_fields
 from hireledger.sources.exports import read_csv, read_export
 from hireledger.sources.reject_log import read_log
+from hireledger.sources.text_files import csv_records, physical_lines
 from tests.helpers import rows, settings
 
 
@@ -26,7 +28,7 @@ def _expected(*texts: str) -> list[tuple]:
 def test_records_survive_any_split(spark, tmp_path, split_bytes):
     # Made-up noise in which quotes open and close at random, and one field of many lines.
     rng = random.Random(split_bytes)
-    pieces = ["a", "é", ",", ',"', '"', '""', "\n", "\n", "\r\n"]
+    pieces = ["a", "é", ",", ',"', '"', '""', "\n", "\n", "\r\n", "\r"]
     texts = ["".join(rng.choices(pieces, k=700)) + "end" for _ in range(3)]
     texts.append('1,"' + "no quotes here\n" * 20 + '",x\n\n2,last line without an end')
     for number, text in enumerate(texts):
@@ -36,16 +38,35 @@ def test_records_survive_any_split(spark, tmp_path, split_bytes):
         assert _records(read_csv(spark, str(tmp_path))) == _expected(*texts)
 
 
-def test_an_open_quote_ends_at_the_last_line_end_of_its_file(spark, tmp_path):
+def test_an_open_quote_runs_to_the_end_of_its_file(spark, tmp_path):
     (tmp_path / "a b.csv").write_text('1,"never\nclosed\n')
     (tmp_path / "b.csv").write_text("2,fine\n")
     lines = rows(read_csv(spark, str(tmp_path)).orderBy("line_no"))
     assert [(at, path.rsplit("/", 1)[1], line) for at, path, line in lines] == [
-        (1, "a b.csv", '1,"never\nclosed'),
+        (1, "a b.csv", '1,"never\nclosed\n'),
         (2, "b.csv", "2,fine"),
     ]
 
 
+def test_records_are_verbatim_and_know_their_offsets(spark, tmp_path):
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    (tmp_path / "a.csv").write_bytes(f'{mark}1,é\r2,"b\r"\r\n\r3,"open'.encode())
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"4,d\r5,e\r"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 7}):
+        records = csv_records(physical_lines(spark.read, str(tmp_path))).drop("file_name")
+    assert sorted(rows(records)) == [
+        *((1, 1, 0, f"{mark}1,é"), (2, 2, 8, '2,"b\r"'), (3, 3, 16, ""), (4, 4, 17, '3,"open')),
+        *((5, 1, 0, "4,d"), (6, 2, 4, "5,e")),
+    ]
+    assert _records(read_csv(spark, str(tmp_path)))[0] == (1, ("1", "é"))
+
+
+def test_a_runaway_quote_is_named_instead_of_being_gathered(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('1,fine\n2,"open\n' + "3,swallowed\n" * 500)
+    with pytest.raises(ValueError, match="record at byte 7 of .*a.csv takes 6008 bytes"):
+        csv_records(physical_lines(spark.read, str(tmp_path)), max_record_bytes=1000)
+
+
 def test_log_lines_are_never_joined(spark, tmp_path):
     lines = ['"cut off', "", *(f'{{"n": {number}}}' for number in range(50))]
     (tmp_path / "rejects.log").write_text("\n".join(lines))
