@@ -46,7 +46,8 @@ def test_corrupted_lines_are_restored_exactly(propose):
     lines += ['50,"Ek, Bo",2021-03-04T00:00:00Z,,9']
     found = propose(lines)
     assert [_fields(found["csv", at]) for at in range(len(lines))] == [original] * len(lines)
-    assert {proposal["remaining_reason"] for proposal in found.values()} == {None}
+    first, *later = (found["csv", at]["remaining_reason"] for at in range(len(lines)))
+    assert first is None and set(later) == {"id already exists"}
 
 
 def test_open_day_and_month_follow_the_senders_habit(propose):
