@@ -24,7 +24,7 @@ from hireledger.llm.frames import as_table, identity, spare_name
 from hireledger.llm.tasks import Columns, map_batches, with_derived
 from hireledger.operators.components import connected_components
 from hireledger.operators.frames import union_all
-from hireledger.operators.skew import broadcast_if_few, join_group_totals, join_lookup
+from hireledger.operators.skew import Lookup, broadcast_if_few
 from hireledger.session import materialize
 
 SHINGLE_WORDS = 3
@@ -34,6 +34,7 @@ CELL_SIZE = 512
 
 _SEED = 42
 _CELL = ["free", "fixed"]
+_IDENTITIES = ["document", "leader"]
 _HASHES_AT_ONCE = 2**15
 
 
@@ -166,6 +167,19 @@ def near_links(
     return map_batches(ordered, search, "a bigint, b bigint")
 
 
+def _leaders(distinct: DataFrame, components: DataFrame) -> Lookup:
+    """``fingerprint, leader`` where a fingerprint is shared or linked. Most are neither."""
+    linked = Lookup.counted(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    members = as_table(
+        linked.join(distinct, spread="fingerprint", how="left")
+        .where("n > 1 OR component IS NOT NULL")
+        .withColumn("component", F.coalesce("component", "fingerprint"))
+    )
+    size, firsts = members.count(), members.groupBy("component").agg(F.expr("min(first) AS leader"))
+    led = Lookup(firsts, ["component"], size).join(members, spread="fingerprint")
+    return Lookup(led.select("fingerprint", "leader"), ["fingerprint"], size)
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -173,12 +187,13 @@ def near_duplicate_groups(
     pivots: int = PIVOTS,
     cell_size: int = CELL_SIZE,
 ) -> DataFrame:
-    """``doc_id, fingerprint, component_id, leader`` for every row of ``docs``, repeated or not.
+    """``doc_id, fingerprint, component_id`` for every row of ``docs``, repeated or not.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
-    ``component_id`` is the smallest id that links lead to. ``leader`` is that document's identity.
-    Null and empty texts all have fingerprint 0, and link like any other. A row with a null id
-    joins its group, whose ``component_id`` is null only if no member has an id.
+    ``component_id`` is the smallest id that links lead to. ``document`` and ``leader`` follow: the
+    identities of the row and of that first document. Null and empty texts all have fingerprint 0,
+    and link like any other. A row with a null id joins its group, whose ``component_id`` is null
+    only if no member has an id.
 
     Equal fingerprints shrink to one before the search, so copies cost nothing there.
     """
@@ -187,15 +202,15 @@ def near_duplicate_groups(
             identity().alias("document"), "fingerprint"
         )
     )
-    distinct = as_table(prints.groupBy("fingerprint").agg(F.min("document").alias("first")))
-    components = connected_components(near_links(distinct, max_distance, pivots, cell_size))
-    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    led = join_group_totals(linked, ["component"], "fingerprint", F.min("first").alias("leader"))
-    leaders = distinct.join(led.select("fingerprint", "leader"), "fingerprint", "left").selectExpr(
-        "fingerprint", "coalesce(leader, first) AS leader"
+    distinct = as_table(
+        prints.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("n"))
     )
-    return join_lookup(prints, leaders, ["fingerprint"], spread="document").selectExpr(
-        "document.doc_id", "fingerprint", "leader.doc_id AS component_id", "leader"
+    components = connected_components(near_links(distinct, max_distance, pivots, cell_size))
+    return (
+        _leaders(distinct, components)
+        .join(prints, spread="document", how="left")
+        .withColumn("leader", F.coalesce("leader", "document"))
+        .selectExpr("document.doc_id", "fingerprint", "leader.doc_id AS component_id", *_IDENTITIES)
     )
 
 
