@@ -16,7 +16,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -217,12 +217,19 @@ def near_duplicate_groups(
 def without_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One unchanged row of ``docs`` for each of its ``near_duplicate_groups``: the leader.
 
-    If rows repeat the leader's id and text, one of them stays.
+    If rows repeat the leader's id and text, one of them stays. Only the identities of surplus rows
+    are joined to ``docs``, so no text is shuffled if they are few enough to broadcast.
     """
     key = spare_name(docs)
+    surplus = as_table(
+        groups.groupBy(F.col("document").alias(key), F.expr("document = leader AS leads"))
+        .count()
+        .where("count > 1 OR NOT leads")
+    )
     keyed = docs.select("*", identity().alias(key))
-    copy = spare_name(keyed)
-    # Spark drops surplus copies on the map side, and the join reuses the window's shuffle.
-    single = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    leaders = groups.select(F.col("leader").alias(key)).distinct()
-    return single.where(F.col(copy) == 1).join(leaders, key, "left_semi").drop(key, copy)
+    kept = keyed.join(broadcast_if_few(surplus.select(key)), key, "left_anti")
+    repeated_leaders = surplus.where("leads").select(key)
+    if not repeated_leaders.isEmpty():
+        copies = keyed.join(broadcast_if_few(repeated_leaders), key, "left_semi")
+        kept = kept.union(copies.dropDuplicates([key]))
+    return kept.drop(key)
