@@ -16,7 +16,6 @@ from hireledger.functions.text import integer_value
 from hireledger.jobs.answers import ANSWERS, CREATED, RESPONSES, answers
 from hireledger.jobs.deliveries import Delivery
 from hireledger.operators.admission import admit, ids_at_stake
-from hireledger.operators.frames import once_per
 from hireledger.operators.validation import check_hires
 from hireledger.schemas import CATALOGS, DEPARTMENTS, HIRES, INTEGER_FIELDS, JOBS, STORED, Table
 from hireledger.session import materialize, side_by_side, staged
