@@ -6,6 +6,7 @@ import pytest
 import tiktoken
 
 from hireledger.llm.tokenizer import Tokenizer
+from hireledger.operators import skew
 from tests.helpers import frame
 from tests.llm.corpus import DOCUMENTS, odd_rows, with_clashes
 
@@ -33,3 +34,10 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return frame(spark, DOCUMENTS, [])
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch) -> None:
+    """Run a test with the joins of small data, and again with those of large data."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)

@@ -44,7 +44,7 @@ def test_overlap_equals_brute_force(spark, broadcast_bytes):
     assert found == [(doc_id, *plain_overlap(text, items, 4)) for doc_id, text in enumerate(texts)]
 
 
-def test_threshold_case_and_span_removal(spark):
+def test_threshold_case_and_span_removal(spark, either_join):
     item = "Émile saw"
     texts = [item + " x" * 38, item + " x" * 39, "émile saw", "(so) ÉMILE_-_SAW, it.\nEnd", None]
     docs = documents(spark, texts)

@@ -1,9 +1,6 @@
 """Main text from made-up sites, with and without telling markup."""
 
-import pytest
-
 from hireledger.llm.html_extraction import deduce_templates, extract_main_text
-from hireledger.operators import skew
 from tests.helpers import frame, rows
 from tests.llm.corpus import prose, with_clashes
 
@@ -35,9 +32,7 @@ def unmarked_page(number: int) -> tuple[str, str]:
     return html, "\n".join([f"Story {number}", *blocks])
 
 
-@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
-def test_a_template_is_deduced_from_sibling_pages(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+def test_a_template_is_deduced_from_sibling_pages(spark, either_join):
     site = [unmarked_page(number) for number in range(18)]
     pages = [(f"https://News.example:80/{n}", html) for n, (html, _) in enumerate(site)]
     story = f"<article><h1>Same</h1><p>{line(1, 200)}</p>"

@@ -43,7 +43,7 @@ TREE = [
 ]
 
 
-def test_own_and_inherited_licences(spark):
+def test_own_and_inherited_licences(spark, either_join):
     files = [(number, path, text) for number, (path, text, *_) in enumerate(TREE)]
     result = scan_licenses(with_clashes(frame(spark, FILES, files)))
     found = sorted(rows(result.select("doc_id", "path", "license", "license_path")))

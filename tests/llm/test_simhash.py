@@ -64,7 +64,7 @@ def test_no_link_is_lost_in_crowded_cells(spark, max_distance, cell_size):
     assert groups_of(values, links) == groups_of(values, expected)
 
 
-def test_sample_groups_equal_brute_force(spark, sample_dir):
+def test_sample_groups_equal_brute_force(spark, sample_dir, either_join):
     ids, texts = zip(*(row[:2] for row in stored_rows(sample_dir, "documents")))
     prints = list(map(plain_fingerprint, texts))
     expected = [
@@ -75,7 +75,7 @@ def test_sample_groups_equal_brute_force(spark, sample_dir):
     assert bag(simhash_groups(spark, sample_dir)) == Counter(expected)
 
 
-def test_odd_and_missing_rows(odd_docs, no_docs):
+def test_odd_and_missing_rows(odd_docs, no_docs, either_join):
     groups = as_table(near_duplicate_groups(odd_docs))
     alone = [(doc_id, doc_id) for doc_id in (3, 4, 5, 6, 10, 10, None)]
     expected = [(0, 0), (1, 0), (2, 0), (11, 11), (12, 11), *alone]
