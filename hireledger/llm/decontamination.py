@@ -21,14 +21,17 @@ BROADCAST_BYTES = 2**27
 
 # Words are separated by the ASCII characters that are neither letters nor digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All other characters are listed, as Java matches that much faster than the negated class.
+_WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]++"
 _WINDOW_BYTES = "64 + octet_length(phrase) + octet_length(array_join(items, '')) + 16 * size(items)"
 
 
 def _words() -> Column:
     """The words of ``text`` with A to Z in lower case. Null has none."""
     text = F.coalesce("text", F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]++"), 0).alias("words")
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -132,7 +135,7 @@ def without_hit_spans(docs: DataFrame, overlap: DataFrame) -> DataFrame:
     found = spare_name(docs)
     hits = overlap.where("n_hit > 0").select(F.struct("document", "hit_words").alias(found))
     lead = F.regexp_extract("text", rf"\A[{_SEPARATORS}]*+", 0)
-    pieces = F.regexp_extract_all("text", F.lit(f"[^{_SEPARATORS}]++[{_SEPARATORS}]*+"), 0)
+    pieces = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*+"), 0)
 
     def unhit(words: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), f"{found}.hit_words")

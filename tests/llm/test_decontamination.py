@@ -44,6 +44,16 @@ def test_overlap_equals_brute_force(spark, broadcast_bytes):
     assert found == [(doc_id, *plain_overlap(text, items, 4)) for doc_id, text in enumerate(texts)]
 
 
+def test_only_ascii_signs_and_spaces_separate_words(spark):
+    characters = [chr(point) for point in (*range(0x180), 0x2028, 0xFFFF, 0x1F642, 0x10FFFF)]
+    docs = documents(spark, [f"A{character}b" for character in characters])
+    overlap = benchmark_overlap(docs, frame(spark, ITEMS, [(1, "a B")]))
+    assert sorted(rows(overlap.select("doc_id", "n_words", "n_hit"))) == [
+        (doc_id, 2, 2) if character.isascii() and not character.isalnum() else (doc_id, 1, 0)
+        for doc_id, character in enumerate(characters)
+    ]
+
+
 def test_threshold_case_and_span_removal(spark, either_join):
     item = "Émile saw"
     texts = [item + " x" * 38, item + " x" * 39, "émile saw", "(so) ÉMILE_-_SAW, it.\nEnd", None]
