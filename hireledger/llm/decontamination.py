@@ -10,14 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.llm.frames import identity, spare_name
+from hireledger.llm.frames import BROADCAST_BYTES, broadcast_if_small, identity, spare_name
 from hireledger.operators.frames import union_all
 from hireledger.operators.skew import broadcast_if_few
 from hireledger.session import materialize
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-BROADCAST_BYTES = 2**27
 
 # Words are separated by the ASCII characters that are neither letters nor digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -127,13 +126,17 @@ def without_contaminated(docs: DataFrame, overlap: DataFrame) -> DataFrame:
     return keyed.join(broadcast_if_few(condemned), key, "left_anti").drop(key)
 
 
-def without_hit_spans(docs: DataFrame, overlap: DataFrame) -> DataFrame:
+def without_hit_spans(
+    docs: DataFrame, overlap: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """All rows of ``docs``, with every hit word and the separators after it cut from ``text``.
 
-    A text without hits stays as it is, even if it is null. No other column is adjusted.
+    A text without hits stays as it is, even if it is null. No other column is adjusted. No text is
+    shuffled if the positions of all hits fit into ``broadcast_bytes``.
     """
     found = spare_name(docs)
     hits = overlap.where("n_hit > 0").select(F.struct("document", "hit_words").alias(found))
+    hits = broadcast_if_small(hits, f"128 + 5L * size({found}.hit_words)", broadcast_bytes)
     lead = F.regexp_extract("text", rf"\A[{_SEPARATORS}]*+", 0)
     pieces = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*+"), 0)
 

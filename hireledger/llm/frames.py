@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from hireledger.session import scratch_folder
 
+# The most bytes that are ever broadcast of rows whose width depends on the data.
+BROADCAST_BYTES = 2**27
+
 
 def spare_name(frame: DataFrame, *reserved: str) -> str:
     """A name for a working column that clashes with none of ``frame``, nor with ``reserved``."""
@@ -35,3 +38,10 @@ def as_table(frame: DataFrame) -> DataFrame:
     path = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_if_small(frame: DataFrame, row_bytes: str, limit: int) -> DataFrame:
+    """``frame`` as a table, broadcast if the SQL ``row_bytes`` adds up to ``limit`` at most."""
+    table = as_table(frame)
+    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(table) if size <= limit else table

@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireledger.llm.frames import BROADCAST_BYTES, broadcast_if_small
 from hireledger.llm.tasks import Columns, with_derived
 from hireledger.llm.tokenizer import ENCODE_BYTES, Tokenizer
 
@@ -193,12 +194,17 @@ def apply_edits(trees: DataFrame, tokenizer: Tokenizer, leaf_chars: int = LEAF_C
     return with_derived(trees, apply, schema, inputs, ENCODE_BYTES).drop("edits")
 
 
-def with_edits(trees: DataFrame, edits: DataFrame) -> DataFrame:
+def with_edits(
+    trees: DataFrame, edits: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Gather a table of ``doc_id, start, length, replacement`` into the column ``edits``.
 
     It holds one revision, so a document has no more edits than its texts have characters.
-    Repeated rows count once, and edits of a null or unknown id are ignored.
+    Repeated rows count once, and edits of a null or unknown id are ignored. A revision that fits
+    into ``broadcast_bytes`` goes to the documents, so no text or tree is shuffled for it.
     """
     gathered = F.sort_array(F.collect_set(F.struct("start", "length", "replacement")))
     per_document = edits.groupBy("doc_id").agg(gathered.alias("edits"))
-    return trees.drop("edits").join(per_document, "doc_id", "left")
+    row_bytes = "64 + 56L * size(edits) + octet_length(array_join(edits.replacement, ''))"
+    revision = broadcast_if_small(per_document, row_bytes, broadcast_bytes)
+    return trees.drop("edits").join(revision, "doc_id", "left")

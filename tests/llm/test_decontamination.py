@@ -10,7 +10,7 @@ from hireledger.llm.decontamination import (
     without_contaminated,
     without_hit_spans,
 )
-from tests.helpers import bag, frame, rows
+from tests.helpers import bag, frame, rows, settings
 from tests.llm.corpus import documents, prose, with_clashes
 
 ITEMS = "item_id bigint, text string"
@@ -64,6 +64,17 @@ def test_threshold_case_and_span_removal(spark, either_join):
     assert [cleaned[2], cleaned[3], cleaned[4]] == ["émile saw", "(so) it.\nEnd", None]
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "shuffled"), [(10**6, False), (100, True)])
+def test_few_hits_are_cut_without_shuffling_texts(spark, broadcast_bytes, shuffled):
+    docs = documents(spark, ["one two three", "four"])
+    overlap = benchmark_overlap(docs, frame(spark, ITEMS, [(1, "two")]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        cleaned = without_hit_spans(docs, overlap, broadcast_bytes)
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+        assert sorted(rows(cleaned)) == [(0, "one three"), (1, "four")]
+    assert ("Exchange hashpartitioning" in plan) == shuffled
+
+
 def test_odd_and_missing_rows(spark, odd_docs, no_docs):
     items = [(1, prose(1, lang="bb")), (1, prose(1, lang="bb")), (None, prose(2)), (2, None)]
     benchmark = with_clashes(frame(spark, ITEMS, items))

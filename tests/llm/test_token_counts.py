@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hireledger.llm.frames import as_table
 from hireledger.llm.token_counts import apply_edits, with_edits, with_token_trees
-from tests.helpers import frame, rows
+from tests.helpers import frame, rows, settings
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 
 EDITS = "doc_id bigint, start int, length int, replacement string"
@@ -67,6 +67,17 @@ def test_odd_edits_and_the_cost_of_a_small_one(spark, tokenizer, plain_encode):
     assert result["n_chars_encoded"][0] < 600 and result["n_chars_encoded"][-1] == 0
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "shuffled"), [(10**6, False), (1000, True)])
+def test_a_small_revision_shuffles_no_text(spark, tokenizer, broadcast_bytes, shuffled):
+    trees = with_token_trees(documents(spark, ["one", "two"]), tokenizer)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        revised = with_edits(trees, frame(spark, EDITS, [(1, 0, 2, "o" * 1000)]), broadcast_bytes)
+        plan = revised._jdf.queryExecution().executedPlan().toString()
+        texts = dict(rows(apply_edits(revised, tokenizer).select("doc_id", "text")))
+    assert texts == {0: "one", 1: "o" * 1001}
+    assert ("Exchange hashpartitioning" in plan) == shuffled
+
+
 def test_odd_and_missing_rows(odd_docs, no_docs, tokenizer, plain_encode):
     counted = with_token_trees(odd_docs.withColumn("n_tokens", F.lit("stale")), tokenizer)
     expected = [(len(plain_encode(row[1])), *["mine"] * len(CLASHING)) for row in odd_rows()]
