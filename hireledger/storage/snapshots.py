@@ -99,14 +99,15 @@ def backup_table(store: Store, table_name: str, backup_dir: str, narrow_ids: boo
 def load_snapshot(load: Load, table: Table, path: str) -> int:
     """Replace ``table`` by the snapshot at ``path`` as part of ``load``; returns its records.
 
-    A snapshot that holds an id twice, even in equal records, is a ``RepeatedIdsError``.
+    A snapshot that holds an id twice, even in equal records, is a ``RepeatedIdsError``, which must
+    end the load. Ids are checked in the uncommitted Parquet copy, where they can be read alone, so
+    the Avro records are decoded only once.
     """
-    records = read_snapshot(load.spark, table, path)
-    repeats = records.groupBy("id").count().where("count > 1")
+    restored = load.replace(table, read_snapshot(load.spark, table, path))["rows"]
+    repeats = load.read(table).groupBy("id").count().where("count > 1")
     repeated, example = repeats.selectExpr("count(*)", "min(id)").first()
     if repeated:
         raise RepeatedIdsError(path, repeated, example)
-    restored = load.replace(table, records)["rows"]
     load.report(table, restored=restored)
     return restored
 
