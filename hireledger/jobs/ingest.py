@@ -16,6 +16,7 @@ from hireledger.functions.text import integer_value
 from hireledger.jobs.answers import ANSWERS, CREATED, RESPONSES, answers
 from hireledger.jobs.deliveries import Delivery
 from hireledger.operators.admission import admit, ids_at_stake
+from hireledger.operators.frames import observed
 from hireledger.operators.validation import check_hires
 from hireledger.schemas import CATALOGS, DEPARTMENTS, HIRES, INTEGER_FIELDS, JOBS, STORED, Table
 from hireledger.session import materialize, side_by_side, staged
@@ -29,6 +30,7 @@ FEED_RECEIPTS = Table("feed_receipts", "seq bigint")
 _REQUEST_ORDER = ("request_id", "record_index")
 # A few catalog records among many hires would otherwise leave a tiny file in every task.
 _MIN_TASK_RECORDS = 10_000
+_REFUSED = "refused"
 
 
 def _admitted(load: Load, checked: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -113,10 +115,10 @@ def _insert_posted(load: Load, records: DataFrame, sizes: dict[str, int]) -> dic
         all_valid = posted(catalog).selectExpr("*", "string(NULL) AS reason")
         return insert(catalog, all_valid, load.read(catalog))
 
-    before = {catalog: load.read(catalog) for catalog in CATALOGS if HIRES.name in sizes}
-    addressed = [catalog for catalog in CATALOGS if catalog.name in sizes]
+    before = {catalog: load.read(catalog) for catalog in CATALOGS if sizes[HIRES.name]}
+    addressed = [catalog for catalog in CATALOGS if sizes[catalog.name]]
     results = side_by_side(load.spark, insert_entries, addressed)
-    if HIRES.name in sizes:
+    if sizes[HIRES.name]:
         catalogs = (_growing(ids, results.get(catalog)) for catalog, ids in before.items())
         checked = check_hires(posted(HIRES), *catalogs, as_of="request_id")
         stored = ids_at_stake(load.read(HIRES), posted(HIRES))
@@ -140,12 +142,16 @@ def ingest_requests(
     """
     if only:
         requests = requests.where(F.col("target").isin(*(table.name for table in only)))
-    with staged(unpacked(gate(requests, max_records, explain)), "table_name") as records:
-        # At most four rows: the three tables, and null for refused requests.
-        sizes = dict(records.groupBy("table_name").count().collect())
+    counts = {
+        name: F.expr(f"count_if(coalesce(table_name, '{_REFUSED}') = '{name}')")
+        for name in (DEPARTMENTS.name, JOBS.name, HIRES.name, _REFUSED)
+    }
+    counted, measured = observed(unpacked(gate(requests, max_records, explain)), counts)
+    with staged(counted, "table_name") as records:
+        sizes = measured.get
         results = _insert_posted(load, records, sizes)
         answered = load.append(RESPONSES, answers(records, results, explain))["rows"]
-    load.report(RESPONSES, requests=answered, refused=sizes.get(None, 0))
+    load.report(RESPONSES, requests=answered, refused=sizes[_REFUSED])
     return results
 
 

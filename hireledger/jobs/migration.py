@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,15 @@ class LineCounts:
 def merge_catalog(load: Load, catalog: Catalog, lines: DataFrame) -> LineCounts:
     """Merge a catalog's export into it: known ids are renamed, new ids added, bad lines logged."""
     checked = check_catalog(export_records(lines, catalog), catalog)
-    merged = upsert(checked, load.read(catalog), catalog).drop("old_name")
-    loaded = load.replace(catalog, merged, lines=F.expr("coalesce(sum(line_count), 0)"))["lines"]
-    rejected = load.log(catalog, checked.where("reason IS NOT NULL"), csv_fields("line"))
+
+    def merge() -> int:
+        merged = upsert(checked, load.read(catalog), catalog).drop("old_name")
+        return load.replace(catalog, merged, lines=F.expr("coalesce(sum(line_count), 0)"))["lines"]
+
+    def log() -> int:
+        return load.log(catalog, checked.where("reason IS NOT NULL"), csv_fields("line"))
+
+    loaded, rejected = side_by_side(load.spark, call, [merge, log]).values()
     load.report(catalog, loaded=loaded, rejected=rejected)
     return LineCounts(loaded, rejected)
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hireledger.schemas import Catalog, Table
@@ -19,6 +19,13 @@ def array_sum(numbers: str) -> str:
     return f"aggregate({numbers}, 0L, (total, number) -> total + number)"
 
 
+def observed(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """``rows``, and the aggregates ``measures``, taken by the job that first computes them."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return rows.observe(observation, *named), observation
+
+
 def once_per(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per ``keys``, for rows that are copies if their keys are equal.
 

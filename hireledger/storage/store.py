@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireledger.operators.frames import observed
 from hireledger.schemas import ORIGIN_TYPES, OUTCOMES, STORED, STORED_TABLES, Table
 from hireledger.storage.commits import FOLDER_GLOB, Commit, CommitLog, version_of
 from hireledger.storage.files import FileSystem
@@ -195,8 +196,8 @@ class Load:
         Returns their number as ``rows`` and the aggregates in ``measures``, taken while writing.
         """
         folder = self._draft.new_folder(f"{self._store.table_dir}/{table.name}")
-        observed, measured = _observe(rows, {"rows": F.count("*"), **measures})
-        observed.write.partitionBy(*table.partition_by).parquet(folder)
+        counted, measured = observed(rows, {"rows": F.count("*"), **measures})
+        counted.write.partitionBy(*table.partition_by).parquet(folder)
         self._add_folder(table.name, folder)
         return measured.get
 
@@ -228,8 +229,8 @@ class Load:
             *(name for name in ORIGIN_TYPES if name in rejects.columns),
         )
         folder = self._draft.new_folder(self._store.log_dir)
-        observed, measured = _observe(lines, {"rows": F.count("*")})
-        observed.write.json(folder, ignoreNullFields=True)
+        counted, measured = observed(lines, {"rows": F.count("*")})
+        counted.write.json(folder, ignoreNullFields=True)
         logged = measured.get["rows"]
         if logged:
             self._add_folder(_LOG, folder)
@@ -247,9 +248,9 @@ class Load:
         """
         sizes = {outcome: F.expr(f"count_if(outcome = '{outcome}')") for outcome in OUTCOMES}
         split = verdicts.selectExpr("*", f"outcome = '{STORED}' AS stored")
-        observed, measured = _observe(split, sizes)
+        counted, measured = observed(split, sizes)
         folder = self._draft.new_folder(f"{self._store.table_dir}/{table.name}")
-        observed.write.partitionBy("stored").parquet(folder)
+        counted.write.partitionBy("stored").parquet(folder)
 
         written = self.spark.read.schema(split.schema).parquet(folder)
         inserted, invalid, duplicate = (measured.get[outcome] for outcome in OUTCOMES)
@@ -264,9 +265,3 @@ class Load:
 
     def _add_folder(self, name: str, folder: str) -> None:
         self._draft.folders.setdefault(name, []).append(folder)
-
-
-def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    return rows.observe(observation, *named), observation
