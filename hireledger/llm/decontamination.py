@@ -2,10 +2,12 @@
 
 The benchmark's word windows are hashed and broadcast. Every window of every document probes that
 set where the document is read, and a hit is verified word by word. Only hits are shuffled.
+
+Short items make windows of many lengths. Each word is tried only with the lengths of the windows
+that start with it, so they don't multiply the cost of the scan.
 """
 
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ def _words() -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct window once: its hash ``key``, ``length``, ``phrase`` and ``items``."""
+    """Each distinct window once: ``key``, ``first_hash``, ``length``, ``phrase``, ``items``."""
     return (
         benchmark.select(F.col("item_id").cast("string"), _words())
         .where("size(words) > 0")
@@ -43,6 +45,7 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         .agg(F.collect_set("item_id").alias("items"))
         .selectExpr(
             "xxhash64(transform(words, word -> xxhash64(word))) AS key",
+            "xxhash64(words[0]) AS first_hash",
             "size(words) AS length",
             "array_join(words, ' ') AS phrase",
             "items",
@@ -50,22 +53,25 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _scan(docs: DataFrame, windows: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """A row per verified hit, and at least one row per document.
 
     From the first explode to the last select this is one generated loop, so a document's arrays
     are not copied for each of its words.
     """
+    starts = windows.groupBy("first_hash").agg(F.collect_set("length").alias("lengths"))
     probes = (
         docs.select(identity().alias("document"), _words())
         .selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes")
         .selectExpr("*", "posexplode_outer(hashes) AS (at, first_hash)")
-        .withColumn("tried", F.explode(F.lit(list(lengths))))
+        .join(F.broadcast(materialize(starts)), "first_hash", "left")
+        .where("lengths IS NOT NULL OR coalesce(at, 0) = 0")
+        .withColumn("tried", F.explode_outer("lengths"))
         .selectExpr("*", "xxhash64(slice(hashes, at + 1, tried)) AS key")
     )
     verified = "length = tried AND array_join(slice(words, at + 1, length), ' ') = phrase"
     return (
-        probes.join(F.broadcast(windows), "key", "left")
+        probes.join(F.broadcast(windows.drop("first_hash")), "key", "left")
         .where("phrase IS NOT NULL OR coalesce(at, 0) = 0")
         .selectExpr(
             "document",
@@ -94,11 +100,10 @@ def benchmark_overlap(
     ``broadcast_bytes`` is split by hash, and the documents are scanned once for each part.
     """
     windows = materialize(_benchmark_windows(benchmark, window_words))
-    size, lengths = windows.selectExpr(f"sum({_WINDOW_BYTES})", "collect_set(length)").first()
+    size = windows.selectExpr(f"sum({_WINDOW_BYTES})").first()[0]
     parts = (size or 0) // broadcast_bytes + 1
     *earlier, last = (
-        _scan(docs, windows.where(f"pmod(key, {parts}) = {part}"), lengths or [window_words])
-        for part in range(parts)
+        _scan(docs, windows.where(f"pmod(key, {parts}) = {part}")) for part in range(parts)
     )
     covered = "flatten(transform(spans, span -> sequence(span.at, span.at + span.length - 1)))"
     enough = f"100 * n_hit >= {min_hit_percent} * n_words"

@@ -54,6 +54,15 @@ def test_only_ascii_signs_and_spaces_separate_words(spark):
     ]
 
 
+def test_items_of_every_length_may_start_with_one_word(spark):
+    words = [f"w{number}" for number in range(15)]
+    items = [(length, " ".join(words[:length])) for length in range(1, 16)]
+    texts = [" ".join(["other", *words[:length]]) for length in range(16)] + [" ".join(words[1:])]
+    overlap = benchmark_overlap(documents(spark, texts), frame(spark, ITEMS, items))
+    found = sorted(rows(overlap.select("doc_id", "n_words", "hit_words", "items")))
+    assert found == [(doc_id, *plain_overlap(text, items, 13)) for doc_id, text in enumerate(texts)]
+
+
 def test_threshold_case_and_span_removal(spark, either_join):
     item = "Émile saw"
     texts = [item + " x" * 38, item + " x" * 39, "émile saw", "(so) ÉMILE_-_SAW, it.\nEnd", None]
