@@ -18,7 +18,11 @@ DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 ENCODE_BYTES = 2**22
 
 # The usual pre-token pattern of byte-level BPE, made possessive so that long runs need no stack.
-_PRE_TOKEN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# White space has to leave its last character to the next word, so it is taken in stretches.
+_PRE_TOKEN = (
+    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+    r"|\s++$|(?>\s{1,1000}(?=\s))+|\s"
+)
 
 _SPACES = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
 _IS_SPACE = byte_set(ASCII_SPACE)

@@ -33,6 +33,16 @@ def test_endless_runs_are_encoded(tokenizer):
     assert tokenizer.count(pa.array(["a" * 1_200_000, " " * 1_200_000 + "a"])).min() > 0
 
 
+@pytest.mark.parametrize(("space", "word"), [(" ", "“"), ("\n", "あ"), ("\xa0", "a")])
+def test_white_space_of_any_length_may_stand_before_a_word(tokenizer, plain_encode, space, word):
+    for length in (1, 2, 999, 1000, 1001, 1002, 2001, 50_000):
+        text = space * length + word
+        assert tokenizer.encode(pa.array([text]))[0].tolist() == plain_encode(text)
+    run = space * 1_200_000
+    whole, *parts = tokenizer.count(pa.array([run + space + word, run, space + word]))
+    assert whole == sum(parts)
+
+
 @pytest.mark.parametrize("leaf_chars", [1, 8])
 def test_counts_stay_exact_over_revisions(spark, tokenizer, plain_encode, leaf_chars):
     chance = random.Random(leaf_chars)
