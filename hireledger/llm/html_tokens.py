@@ -27,6 +27,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read thousands of digits, and eight lie beyond the last code point already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _KINDS = dict.fromkeys("main section div center form table tbody tr td".split(), BOX)
 _KINDS["article"] = ARTICLE
@@ -57,6 +59,10 @@ _FURNITURE_WORDS = {
 _QUALIFIERS = {"has", "with", "no", "tag", "category"}
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _names_furniture(name: str) -> bool:
     words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)] or [""]
     return words[0] not in _QUALIFIERS and bool({words[0], words[-1]} & _FURNITURE_WORDS)
@@ -124,7 +130,7 @@ class Page:
         self._muted_by, self._muted_depth, self._muted_in = None, 0, None
         for text, *markup in batched(_MARKUP.split(html), 3):
             if text and not self._muted_depth:
-                self._texts.append(unescape(text))
+                self._texts.append(_decoded(text))
                 self._link_chars += self._in_link * len(self._texts[-1])
             if markup and markup[1]:
                 self._handle(markup[1][0] == "/", *_tag(markup[1]))

@@ -73,6 +73,12 @@ def test_pages_without_a_template_go_by_their_markup(spark):
     assert extracted(spark, pages) == [(text, False) for text in SINGLE_PAGES.values()]
 
 
+def test_a_character_reference_may_have_any_number_of_digits(spark):
+    zeros, ones = "0" * 5000, "1" * 5000
+    html = f"<p>&#{zeros}233; &#{ones}; &#{zeros}; &#x{ones}; &#000128578"
+    assert extracted(spark, [(None, html)]) == [("é \ufffd \ufffd \ufffd 🙂", False)]
+
+
 def test_repeated_and_missing_rows(spark):
     repeated = frame(spark, PAGES, [(None, "http://a.example/", "<p>Hello")] * 6)
     result = extract_main_text(repeated, deduce_templates(repeated))
