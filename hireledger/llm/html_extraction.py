@@ -42,7 +42,7 @@ _TEMPLATE = "host string, elements array<bigint>, fixed_texts array<bigint>, mai
 
 def _hosted(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
-    html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
+    html = F.coalesce("html", F.lit(""))
     return pages.select("page_id", "url", host.alias("host"), html.alias("html"))
 
 

@@ -85,7 +85,8 @@ def with_derived(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``derive`` computes from Arrow arrays of ``inputs``.
 
-    The first input is a text, and ``derive`` gets about ``slice_bytes`` of it at a time.
+    The first input is a text, and ``derive`` gets about ``slice_bytes`` of it at a time. Bytes in
+    it that are not UTF-8 reach ``derive`` as the replacement character.
     """
     _ship_library(rows.sparkSession)
     struct = StructType.fromDDL(schema)
@@ -98,6 +99,6 @@ def with_derived(
         )
         return pa.concat_arrays([_batch(part, fields).to_struct_array() for part in parts])
 
-    result = spare_name(rows, *fields.names)
-    derived = rows.select("*", F.arrow_udf(run, struct)(*inputs).alias(result))
+    result, text = spare_name(rows, *fields.names), F.make_valid_utf8(inputs[0])
+    derived = rows.select("*", F.arrow_udf(run, struct)(text, *inputs[1:]).alias(result))
     return derived.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)

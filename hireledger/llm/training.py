@@ -53,7 +53,8 @@ class ClassSample:
         rows = labelled.withColumn("class", place.cast("int")).where(
             uniform("doc_id", "text") < F.get(shares, "class")
         )
-        return cls(rows.select("text", "class"), tuple(sizes), np.array(list(sizes.values())))
+        rows = rows.select(F.make_valid_utf8("text").alias("text"), "class")
+        return cls(rows, tuple(sizes), np.array(list(sizes.values())))
 
     def totals(self, features: Callable[[pa.Array], Sparse], width: int) -> np.ndarray:
         """Per class, the column sums of the ``features`` of its texts, added up by Spark."""
