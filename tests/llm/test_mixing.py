@@ -48,6 +48,15 @@ def test_targets_out_of_reach_or_unknown(spark, caplog):
         fit_mixture(table, THREE_DOMAINS, {"w": 1})
 
 
+def test_a_stray_domain_does_not_shrink_the_corpus(spark):
+    sizes = [(1, 9 * 10**8, [1.0, 0, 0]), (2, 10**8, [0, 1.0, 0]), (3, 10, [0, 0, 1.0])]
+    with_stray, without = (
+        fit_mixture(frame(spark, MEMBERSHIPS, own), THREE_DOMAINS, max_rate=1.0).expected
+        for own in (sizes, sizes[:2])
+    )
+    assert with_stray.tolist() == pytest.approx([without[0], 10**8, 10])
+
+
 def test_sources_are_mixed_from_a_few_labels(spark, tokenizer, plain_encode):
     sources = ["aa"] * 7 + ["bb"] * 2 + ["cc"]
     texts = [(n, prose(n, 40, sources[n % 10]), sources[n % 10]) for n in range(2000)]
