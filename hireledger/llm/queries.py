@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from hireledger.llm.decontamination import benchmark_overlap
 from hireledger.llm.html_extraction import deduce_templates, extract_main_text
 from hireledger.llm.language_id import fit_language_model, with_language
-from hireledger.llm.mixing import domain_memberships, fit_domain_model, fit_mixture, with_rates
+from hireledger.llm.mixing import (
+    PROVENANCE_TRUST,
+    domain_memberships,
+    fit_domain_model,
+    fit_mixture,
+    with_rates,
+)
 from hireledger.llm.quality_classifier import QualityModel, fit_quality_model, with_quality_score
 from hireledger.llm.quality_rules import fit_quality_trees, with_quality_verdict
 from hireledger.llm.simhash import near_duplicate_groups
@@ -94,13 +100,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_rates(
     spark: SparkSession,
     data_dir: str,
-    domain: str = "lang",
+    domain: str = "source",
     weights: Mapping[str, float] | None = None,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """How often to take each document, so that the values of ``domain`` get their ``weights``."""
     docs = read_table(spark, data_dir, "documents")
-    model = fit_domain_model(docs, domain)
+    model = fit_domain_model(docs, domain, trust=PROVENANCE_TRUST)
     memberships = domain_memberships(docs, model, Tokenizer.from_file(tokenizer_path))
     named = F.map_from_arrays(F.lit(list(model.domains)).cast("array<string>"), "posterior")
     return with_rates(memberships, fit_mixture(memberships, model, weights)).select(

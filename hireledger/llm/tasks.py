@@ -10,7 +10,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -80,7 +80,7 @@ def with_derived(
     rows: DataFrame,
     derive: Callable[..., Columns],
     schema: str,
-    inputs: Sequence[str] = ("text",),
+    inputs: Sequence[Column | str] = ("text",),
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``derive`` computes from Arrow arrays of ``inputs``.

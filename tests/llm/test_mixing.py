@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from hireledger.llm.mixing import (
+    PROVENANCE_TRUST,
     DomainModel,
     domain_memberships,
     fit_domain_model,
@@ -16,6 +17,7 @@ from hireledger.llm.mixing import (
 from tests.helpers import bag, frame, rows
 from tests.llm.corpus import prose
 
+SOURCED = "doc_id bigint, text string, source string"
 MEMBERSHIPS = "lot bigint, n_tokens bigint, posterior array<double>"
 THREE_DOMAINS = DomainModel(("x", "y", "z"), np.zeros(3), np.zeros((3, 2)), 1)
 
@@ -60,7 +62,7 @@ def test_a_stray_domain_does_not_shrink_the_corpus(spark):
 def test_sources_are_mixed_from_a_few_labels(spark, tokenizer, plain_encode):
     sources = ["aa"] * 7 + ["bb"] * 2 + ["cc"]
     texts = [(n, prose(n, 40, sources[n % 10]), sources[n % 10]) for n in range(2000)]
-    docs = frame(spark, "doc_id bigint, text string, source string", texts)
+    docs = frame(spark, SOURCED, texts)
     model = fit_domain_model(docs.where("doc_id < 300"), "source")
     memberships, weights = domain_memberships(docs, model, tokenizer), dict(aa=0.3, bb=0.4, cc=0.3)
     mixture = fit_mixture(memberships, model, weights)
@@ -75,9 +77,36 @@ def test_sources_are_mixed_from_a_few_labels(spark, tokenizer, plain_encode):
     assert Counter(row[0] for row in drawn) == copies
 
 
-def test_odd_and_missing_rows(odd_docs, no_docs, tokenizer):
+def test_sources_that_read_alike_are_mixed_by_their_labels(spark, tokenizer, plain_encode):
+    sources = ["web"] * 7 + ["news"] * 2 + ["books"]
+    docs = frame(spark, SOURCED, [(n, prose(n, 40), sources[n % 10]) for n in range(3000)])
+    model = fit_domain_model(docs, "source", trust=PROVENANCE_TRUST)
+    weights = dict(web=0.4, news=0.35, books=0.25)
+    mixture = fit_mixture(domain_memberships(docs, model, tokenizer), model, weights)
+
+    tokens = Counter()
+    for _, text, source in rows(mixed(docs, mixture)):
+        tokens[source] += len(plain_encode(text))
+    shares = {name: size / tokens.total() for name, size in tokens.items()}
+    assert shares == pytest.approx(weights, abs=0.03)
+
+
+def test_a_text_overrules_a_wrong_label_and_stands_in_for_none(spark, tokenizer):
+    labelled = [(n, prose(n, lang=lang), lang) for n, lang in enumerate(["aa", "bb"] * 50)]
+    model = fit_domain_model(frame(spark, SOURCED, labelled), "source", trust=0.9)
+    text = prose(500, lang="bb")
+    docs = [(0, text, "aa"), (1, text, None), (2, text, "new"), (3, None, "bb"), (4, "", None)]
+    memberships = domain_memberships(frame(spark, SOURCED, docs), model, tokenizer)
+    shares = [share for _, share in sorted(rows(memberships.selectExpr("doc_id", "posterior[1]")))]
+    assert shares == pytest.approx([1, 1, 1, 0.95, 0.5], abs=0.001)
+    with pytest.raises(ValueError, match="trust"):
+        fit_domain_model(frame(spark, SOURCED, labelled), "source", trust=1)
+
+
+@pytest.mark.parametrize("trust", [0, PROVENANCE_TRUST])
+def test_odd_and_missing_rows(odd_docs, no_docs, tokenizer, trust):
     def mix(docs, labelled):
-        model = fit_domain_model(labelled, "lang")
+        model = fit_domain_model(labelled, "lang", trust=trust)
         return mixed(docs, fit_mixture(domain_memberships(docs, model, tokenizer), model))
 
     drawn = bag(mix(odd_docs, odd_docs))

@@ -26,7 +26,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     labels = [(n, 1) for n in texts] + [(n, 0) for n in range(500, 590)]
     texts |= {n: junk(n) for n in range(500, 590)}
     texts |= {600: texts[101], 601: texts[400] + " kaku", 700: prose(700) + " " + prose(7, 20)}
-    planted = [(n, text, langs.get(n), "web", len(text)) for n, text in texts.items()]
+    sources = {n: "books" if langs.get(n) == "bb" else "web" for n in texts}
+    planted = [(n, text, langs.get(n), sources[n], len(text)) for n, text in texts.items()]
     folder = write_corpus(tmp_path, planted + odd_rows(), labels, [(1, prose(7, 20))])
 
     docs, left, removed = with_clashes(queries.read_table(spark, folder, "documents")), {*texts}, []
@@ -37,7 +38,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         removed.append(left - set(ids))
         left &= set(ids)
     assert removed[:3] == [set(range(500, 590)), {600, 601}, {700}]
-    assert len(removed[3]) > 20 and "bb" not in map(langs.get, removed[3])
+    assert len(removed[3]) > 20 and "books" not in map(sources.get, removed[3])
     assert len(ids) == len(set(ids))
     index = corpus_pipeline.write_shards(spark, docs, folder)
     assert {doc_id for row in index.collect() for doc_id in row.doc_ids} == set(ids)
