@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from hireledger.llm.decontamination import benchmark_overlap, without_contaminated
 from hireledger.llm.frames import as_table
-from hireledger.llm.mixing import domain_memberships, fit_domain_model, fit_mixture, mixed
+from hireledger.llm.mixing import (
+    PROVENANCE_TRUST,
+    domain_memberships,
+    fit_domain_model,
+    fit_mixture,
+    mixed,
+)
 from hireledger.llm.quality_classifier import without_low_quality
 from hireledger.llm.queries import quality_model, read_table
 from hireledger.llm.simhash import near_duplicate_groups, without_near_duplicates
@@ -37,13 +43,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return without_contaminated(docs, overlap)
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages until the small ones have their smoothed share of the tokens.
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Thin out the large sources until the small ones have their smoothed share of the tokens.
 
     No rate is above 1, so the copies that were just removed don't come back as repeats. A document
-    with a null ``lang`` is placed by its text like any other.
+    with a null ``source`` is placed by its text alone.
     """
-    model = fit_domain_model(docs, "lang")
+    model = fit_domain_model(docs, "source", trust=PROVENANCE_TRUST)
     memberships = domain_memberships(docs, model, Tokenizer.from_file())
     return mixed(docs, fit_mixture(memberships, model, max_rate=1.0))
 
@@ -62,7 +68,7 @@ STAGES = [
     ("quality_classifier", drop_low_quality),
     ("simhash_near_dedup", drop_near_duplicates),
     ("benchmark_decontamination", drop_contaminated),
-    ("mixing", mix_languages),
+    ("mixing", mix_sources),
     ("token_shards", write_shards),
 ]
 
