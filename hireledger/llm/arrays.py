@@ -1,6 +1,7 @@
 """Many texts as flat arrays, so that words are found and counted without a loop over them."""
 
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,15 @@ class Sparse:
         """The product of each row with the dense vector ``weights``."""
         return self.row_sums(weights[self.columns] * self.values)
 
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        """The product with a dense ``matrix``, in one pass over cells that are sorted by row."""
+        product = np.empty((self.height, matrix.shape[1]))
+        edges = np.searchsorted(self.rows, np.arange(self.height + 1)).tolist()
+        for row, (first, stop) in enumerate(pairwise(edges)):
+            weights = matrix.take(self.columns[first:stop], axis=0).astype(float)
+            product[row] = np.einsum("i,ij->j", self.values[first:stop], weights)
+        return product
+
     def with_unit_rows(self) -> "Sparse":
         """This matrix with every row that has cells scaled to length 1."""
         return replace(self, values=self.values / np.sqrt(self.row_sums(self.values**2))[self.rows])

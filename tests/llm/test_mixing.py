@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from hireledger.llm.arrays import Sparse
 from hireledger.llm.mixing import (
     PROVENANCE_TRUST,
     DomainModel,
@@ -19,7 +20,14 @@ from tests.llm.corpus import prose
 
 SOURCED = "doc_id bigint, text string, source string"
 MEMBERSHIPS = "lot bigint, n_tokens bigint, posterior array<double>"
-THREE_DOMAINS = DomainModel(("x", "y", "z"), np.zeros(3), np.zeros((3, 2)), 1)
+THREE_DOMAINS = DomainModel(("x", "y", "z"), np.full(3, 1 / 3), np.zeros((2, 3)), 1)
+
+
+def test_all_domains_at_once_score_like_one_by_one():
+    chance = np.random.default_rng(2)
+    owners, codes = chance.choice([1, 2, 4], 500), chance.integers(0, 99, 500, np.uint64)
+    words, weights = Sparse.damped_counts(owners, codes, 6, 6), chance.normal(size=(64, 5))
+    assert words.times(weights) == pytest.approx(np.column_stack(list(map(words.dot, weights.T))))
 
 
 def test_rates_equal_plain_projected_gradient_descent(spark):
