@@ -25,11 +25,13 @@ MIN_SHARED_TERMS = 3
 # Words and version numbers. Years are skipped, and "2.0" reads as "2".
 _TERM = r"\p{L}++|(?<!\d)(?<!\d\.)\d{1,2}+(?!\d)(?:\.[1-9])?"
 _LICENSE_FILE = r"(?i)\A(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]*|\.(?:txt|md|rst|lesser|lib))?\z"
-# Where passages end: blocks such as a comment header, the paragraphs in these, and lines.
-_BREAKS = (r"\n\s*\n", r"\n[^\p{L}\p{N}]*\n", r"\n")
-_PASSAGE = ["file", "passage"]
+# Where passages end: blocks such as a comment header, the paragraphs in these, lines and sentences.
+_BREAKS = (r"\n\s*\n", r"\n[^\p{L}\p{N}]*\n", r"\n", r"[.!?]\s")
+_PASSAGE = ["file", "is_window", "passage"]
 # Keeps rounding errors in a bound from ruling a passage out.
 _SLACK = 1e-6
+# A window is one number, which makes repeats cheap to drop: its start, and then its template.
+_WINDOW_START, _WINDOW_TEMPLATE = "int(passage >> 32)", f"int(passage & {2**32 - 1})"
 
 
 def _terms(text: str) -> Column:
@@ -39,7 +41,10 @@ def _terms(text: str) -> Column:
 def _postings(
     spark: SparkSession, templates: Sequence[tuple[str, str]], top_idf: float
 ) -> DataFrame:
-    """``term, idf, template, license, weight, template_norm`` for every term of every template."""
+    """``term, idf, template, license, weight, template_norm`` for every term of every template.
+
+    ``places`` says where the term stands among the template's ``length`` terms.
+    """
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     licences = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     norm = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy("template")))
@@ -47,26 +52,59 @@ def _postings(
         spark.range(1, numPartitions=1)
         .select(F.posexplode(listed).alias("template", "pair"))
         .selectExpr("template", "pair[0] AS license", "pair[1] AS text")
-        .withColumn("term", F.explode(_terms("text")))
-        .groupBy("template", "license", "term")
-        .count()
+        .withColumn("length", F.size(_terms("text")))
+        .select("*", F.posexplode(_terms("text")).alias("place", "term"))
+        .groupBy("template", "license", "length", "term")
+        .agg(F.collect_list("place").alias("places"))
         .withColumn("idf", top_idf - F.log1p(licences))
-        .withColumn("weight", F.expr("(1 + ln(count)) * idf"))
+        .withColumn("weight", F.expr("(1 + ln(size(places))) * idf"))
         .withColumn("template_norm", norm)
-        .drop("count")
     )
 
 
-def _cues(postings: DataFrame, min_similarity: float) -> list[str]:
-    """Terms of which a passage needs one to reach ``min_similarity`` with any template.
+def _cues(postings: DataFrame, min_similarity: float) -> DataFrame:
+    """The postings of which a passage needs one to reach ``min_similarity`` with their template.
 
     A cosine is at most the length of the part of the template's unit vector that is shared. So
     each template can spare its plainest terms, as long as together they fall short of that.
     """
     plainest_first = Window.partitionBy("template").orderBy(F.expr("idf * length(term)"), "term")
     so_far = F.sqrt(F.sum(F.pow("weight", 2)).over(plainest_first)) / F.col("template_norm")
-    needed = postings.withColumn("so_far", so_far).where(F.col("so_far") > min_similarity - _SLACK)
-    return needed.selectExpr("collect_set(term)").first()[0]
+    return postings.withColumn("so_far", so_far).where(F.col("so_far") > min_similarity - _SLACK)
+
+
+def _windows(
+    files: DataFrame, postings: DataFrame, min_similarity: float, min_shared_terms: int
+) -> DataFrame:
+    """As passages, the terms that a template covers when it is laid over a text, cue upon cue.
+
+    So a wording is cut out exactly, whatever stands around it and however it is wrapped. Windows
+    that share too little with their template to match it, by the bound of ``_cues``, are left out.
+    """
+    shares = "map_from_entries(collect_list(struct(term, pow(weight / template_norm, 2))))"
+    wordings = materialize(postings.groupBy("template", "length").agg(F.expr(f"{shares} shares")))
+    shifts = F.expr("flatten(collect_list(transform(places, at -> template - (bigint(at) << 32))))")
+    by_cue = dict(_cues(postings, min_similarity).groupBy("term").agg(shifts).collect())
+    shifts_of = F.from_json(F.lit(json.dumps(by_cue)), "map<string, array<bigint>>")
+
+    def around(term: Column, at: Column) -> Column:
+        laid = F.transform(shifts_of[term], lambda shift: F.shiftleft(at.cast("long"), 32) + shift)
+        return F.when(term.isin(list(by_cue)), laid).otherwise(F.array())
+
+    texts = with_computed(files, words=_terms("text")).drop("text")
+    laid = with_computed(texts, windows=F.array_distinct(F.flatten(F.transform("words", around))))
+    spans = (
+        laid.selectExpr("file", "words", "explode(windows) AS passage")
+        .selectExpr("*", f"{_WINDOW_START} AS start", f"{_WINDOW_TEMPLATE} AS template")
+        .join(F.broadcast(wordings), "template")
+    )
+    covered = F.expr("slice(words, greatest(start, 0) + 1, length + least(start, 0))")
+    cut = with_computed(spans, terms=covered).drop("words")
+    shared = F.array_intersect(F.map_keys("shares"), "terms")
+    reach = F.aggregate(shared, F.lit(0.0), lambda total, term: total + F.col("shares")[term])
+    return cut.where(
+        (F.size(shared) >= min_shared_terms) & (F.sqrt(reach) >= min_similarity - _SLACK)
+    ).selectExpr("file", "true AS is_window", "passage", "terms")
 
 
 def _within_reach(
@@ -78,7 +116,7 @@ def _within_reach(
     That part is longest if its terms are all rare and equally frequent, and the rest is shortest
     if each of its terms occurs once. No passage that could match is lost.
     """
-    cues = _cues(postings, min_similarity)
+    cues = _cues(postings, min_similarity).selectExpr("collect_set(term)").first()[0]
     vocabulary, rarest = postings.selectExpr("collect_set(term)", "max(idf)").first()
     kinds = F.col("known_kinds")
     known = kinds * F.pow((1 + F.log(F.try_divide(F.size("known"), kinds))) * rarest, 2)
@@ -104,7 +142,9 @@ def _own_licenses(
     vocabulary = materialize(postings.select("term", "idf").distinct())
     cuts = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS))
     texts = files.select("file", F.posexplode(F.array_distinct(cuts)).alias("passage", "text"))
-    passages = with_computed(texts, terms=_terms("text")).drop("text")
+    pieces = with_computed(texts, terms=_terms("text")).withColumn("is_window", F.lit(False))
+    windows = _windows(files, postings, min_similarity, min_shared_terms)
+    passages = pieces.drop("text").unionByName(windows)
     counts = (
         _within_reach(passages, postings, top_idf, min_similarity)
         .repartition(*_PASSAGE)
@@ -123,19 +163,28 @@ def _own_licenses(
     )
     cosine = "round(sum(own * weight / norm / template_norm), 9) AS similarity"
     matches = (
-        Lookup.counted(postings.drop("idf"), "term")
+        Lookup.counted(postings.drop("idf", "length", "places"), "term")
         .join(vectors, spread="file")
-        .groupBy(*_PASSAGE, "template", "license", "template_norm")
+        .groupBy(*_PASSAGE, "size", "template", "license", "template_norm")
         .agg(F.expr(cosine), F.expr("count(*) AS shared"))
         .where((F.col("similarity") >= min_similarity) & (F.col("shared") >= min_shared_terms))
     )
-    closest = F.expr("max(struct(similarity, template_norm, license)) AS match")
-    strongest = f"""max(struct(license != '{RESERVED}' AS grants,
-        round(similarity * template_norm, 6) AS evidence, license, similarity)) AS match"""
+    # A window speaks only for the template that it was cut for, and only if none is closer.
+    fits = f"NOT is_window OR template = {_WINDOW_TEMPLATE} AS fits"
+    closest = F.expr(f"max(struct(similarity, template_norm, license, {fits})) AS match")
+    best = "max(struct(evidence, similarity, size))"
+    # A window is cut to fit, so a passage that is as long says more about the file's own wording.
+    reported = "IF(uncut.size >= best.size, uncut, best).similarity AS similarity"
+    strongest = f"max(struct(license != '{RESERVED}', evidence, license, similarity)) AS match"
     return (
-        matches.groupBy(*_PASSAGE)
+        matches.groupBy(*_PASSAGE, "size")
         .agg(closest)
-        .select("file", "match.*")
+        .where("match.fits")
+        .select("file", "is_window", "size", "match.*")
+        .withColumn("evidence", F.expr("round(similarity * template_norm, 6)"))
+        .groupBy("file", "license")
+        .agg(F.expr(f"{best} AS best"), F.expr(f"{best} FILTER (WHERE NOT is_window) AS uncut"))
+        .selectExpr("file", "license", "best.evidence", reported)
         .groupBy("file")
         .agg(F.expr(strongest))
         .select("file", "match.license", "match.similarity")
@@ -169,9 +218,12 @@ def scan_licenses(
 ) -> DataFrame:
     """``doc_id, path, license, similarity, license_path, basis`` per row of ``doc_id, path, text``.
 
-    The whole text and each block, paragraph and line of it is a passage, which takes its closest
-    template. Of a file's matches, a grant beats a mere reservation of rights, and then the one
-    with more of its wording wins; ties go to the identifier that sorts last. ``basis`` is ``own``
+    The whole text and each block, paragraph, line and sentence of it is a passage, which takes its
+    closest template. So is each window of a template's length around one of its telling terms,
+    though its ``similarity`` yields to that of another passage as long, with the same licence.
+
+    Of a file's matches, a grant beats a mere reservation of rights, and then the one with more of
+    its wording wins; ties go to the identifier that sorts last. ``basis`` is ``own``
     for such a file, ``inherited`` if the nearest ``LICENSE`` or ``COPYING`` file above it decides,
     and ``none`` otherwise, with null for the rest. A licence file that matches no template gives
     ``NOASSERTION``, so that nothing under unknown terms inherits a licence from further up.

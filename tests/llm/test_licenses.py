@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from hireledger.llm.license_templates import LONG_TEXTS, RESERVED
+from hireledger.llm.license_templates import LONG_TEXTS, RESERVED, TEMPLATES
 from hireledger.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.helpers import frame, rows
 from tests.llm.corpus import prose, with_clashes
@@ -70,5 +70,33 @@ def test_similarity_is_the_tf_idf_cosine_even_for_repeated_rows(spark):
     assert found == [(basis, "A", pytest.approx(cosine)) for basis in ["inherited", *["own"] * 3]]
 
 
+# Notices and near misses, made up for the test.
+SHARED_LINES = {
+    "Acme Widgets is released under the MIT License.": "MIT",
+    "Copyright (c) 2020 Acme Inc. Licensed under the MIT License.": "MIT",
+    "Copyright 2020 Acme Inc. Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "All rights reserved.\nAcme Widgets is released under\n# the ISC License since May": "ISC",
+    "Acme Widgets ships today. Apache License, Version 2.0. Ask Acme Inc.": "Apache-2.0",
+    "Acme Widgets Inc, Springfield, all rights reserved worldwide": RESERVED,
+    "Acme Widgets is released under the Madeup License.": None,
+    "Acme Widgets is licensed under CC BY-ND 4.0 since May": None,
+    "They studied under the MIT professor who lost a driving license.": None,
+}
+
+
+def test_notices_that_share_their_line_with_other_words(spark):
+    files = frame(spark, FILES, [(n, f"{n}.py", text) for n, text in enumerate(SHARED_LINES)])
+    found = sorted(rows(scan_licenses(files).select("doc_id", "license")))
+    assert found == list(enumerate(SHARED_LINES.values()))
+
+
+def test_every_wording_is_found_in_the_middle_of_a_sentence(spark):
+    filler = " ".join(re.findall(r"\w+", prose(4, 400)))
+    texts = [" ".join([filler, *wording.rstrip(".").split(), filler]) for _, wording in TEMPLATES]
+    files = frame(spark, FILES, [(n, None, text) for n, text in enumerate(texts)])
+    found = sorted(rows(scan_licenses(files).select("doc_id", "license", "similarity")))
+    assert found == [(n, spdx, pytest.approx(1)) for n, (spdx, _) in enumerate(TEMPLATES)]
+
+
 def test_no_files(spark):
     assert rows(scan_licenses(frame(spark, FILES, []))) == []
