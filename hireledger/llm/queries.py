@@ -108,9 +108,8 @@ def mixing_rates(
     docs = read_table(spark, data_dir, "documents")
     model = fit_domain_model(docs, domain, trust=PROVENANCE_TRUST)
     memberships = domain_memberships(docs, model, Tokenizer.from_file(tokenizer_path))
-    named = F.map_from_arrays(F.lit(list(model.domains)).cast("array<string>"), "posterior")
     return with_rates(memberships, fit_mixture(memberships, model, weights)).select(
-        "doc_id", "n_tokens", named.alias("posterior"), "rate", "copies"
+        "doc_id", "n_tokens", model.named_shares().alias("posterior"), "rate", "copies"
     )
 
 

@@ -12,9 +12,6 @@ from hireledger.llm.arrays import Sparse
 from hireledger.llm.frames import uniform
 from hireledger.llm.tasks import Columns, map_batches, slices
 
-# A model holds a weight vector per class, so their number bounds its size.
-MAX_CLASSES = 256
-
 
 def binary_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``doc_id, text, label`` for at most ``max_rows`` documents with a ``label`` of 0 or 1.
@@ -34,27 +31,36 @@ def binary_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int)
 
 @dataclass(frozen=True)
 class ClassSample:
-    """``rows`` of ``text, class``. A class is a place in ``names``; ``sizes`` are unsampled."""
+    """``rows`` of ``text, class``. A class is a place in ``names``; ``sizes`` are unsampled.
+
+    ``others`` are the labels that were not made classes.
+    """
 
     rows: DataFrame
     names: tuple[str, ...]
     sizes: np.ndarray
+    others: tuple[str, ...] = ()
 
     @classmethod
-    def draw(cls, docs: DataFrame, label: str, per_class: int) -> "ClassSample":
-        """About ``per_class`` documents for each non-null ``label``, or all if it has fewer."""
+    def draw(
+        cls, docs: DataFrame, label: str, per_class: int, largest: int | None = None
+    ) -> "ClassSample":
+        """About ``per_class`` documents for each non-null ``label``, or all if it has fewer.
+
+        If ``largest`` is given, only so many labels become classes: those with the most documents.
+        """
         labelled = docs.select("doc_id", "text", F.col(label).cast("string").alias("label"))
         labelled = labelled.where("label IS NOT NULL")
-        sizes = dict(labelled.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1))
-        if len(sizes) > MAX_CLASSES:
-            raise ValueError(f"{label} has more than {MAX_CLASSES} distinct values")
+        counts = dict(labelled.groupBy("label").count().collect())
+        ranked = sorted(counts, key=lambda name: (-counts[name], name))
+        sizes = {name: counts[name] for name in sorted(ranked[:largest])}
         place = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("label")) - 1
         shares = F.lit([per_class / size for size in sizes.values()]).cast("array<double>")
         rows = labelled.withColumn("class", place.cast("int")).where(
             uniform("doc_id", "text") < F.get(shares, "class")
         )
         rows = rows.select(F.make_valid_utf8("text").alias("text"), "class")
-        return cls(rows, tuple(sizes), np.array(list(sizes.values())))
+        return cls(rows, tuple(sizes), np.array(list(sizes.values())), tuple(ranked[len(sizes) :]))
 
     def totals(self, features: Callable[[pa.Array], Sparse], width: int) -> np.ndarray:
         """Per class, the column sums of the ``features`` of its texts, added up by Spark."""

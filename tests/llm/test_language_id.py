@@ -67,3 +67,13 @@ def test_odd_and_missing_rows(odd_docs, no_docs, model):
         predicted = with_language(odd_docs, fit_language_model(known))
         assert {row.lang_pred for row in predicted.select("lang_pred").collect()} == expected
     assert rows(with_language(no_docs, model)) == []
+
+
+def test_hundreds_of_languages(spark):
+    # Made-up languages, each of which repeats its own six letters.
+    letters = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz"), (260, 6))
+    texts = [(n, f"{''.join(own)} " * 40, f"l{n}") for n, own in enumerate(letters)]
+    docs = frame(spark, LABELLED, texts).coalesce(2)
+    model = fit_language_model(docs, hash_bits=13)
+    assert len(model.languages) == 260
+    assert with_language(docs, model).where("lang_pred != lang").isEmpty()

@@ -15,6 +15,7 @@ from hireledger.llm.mixing import (
     mixed,
     with_rates,
 )
+from hireledger.llm.queries import mixing_rates
 from tests.helpers import bag, frame, rows
 from tests.llm.corpus import prose
 
@@ -99,6 +100,25 @@ def test_sources_that_read_alike_are_mixed_by_their_labels(spark, tokenizer, pla
     assert shares == pytest.approx(weights, abs=0.03)
 
 
+def test_every_source_of_a_long_tail_has_its_own_target(spark, tokenizer, tmp_path):
+    sources = ["hot"] * 600 + [f"site{n:03d}" for n in range(300)] * 2
+    docs = frame(spark, SOURCED, [(n, prose(n, 30), name) for n, name in enumerate(sources)])
+    docs = docs.coalesce(2)
+    model = fit_domain_model(docs, "source", trust=PROVENANCE_TRUST)
+    assert sorted(model.all_domains) == sorted(set(sources)) and "hot" in model.domains
+    mixture = fit_mixture(domain_memberships(docs, model, tokenizer), model)
+
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rated, tokens = mixing_rates(spark, str(tmp_path)).collect(), Counter()
+    for row in rated:
+        assert sum(row.posterior.values()) == pytest.approx(1)
+        tokens.update({name: row.rate * row.n_tokens * own for name, own in row.posterior.items()})
+    assert [tokens[name] for name in model.all_domains] == pytest.approx(mixture.target, rel=0.02)
+    assert mixture.target.min() > 0
+    copies = Counter({row.doc_id: row.copies for row in rated})
+    assert Counter(row[0] for row in rows(mixed(docs, mixture))) == copies
+
+
 def test_a_text_overrules_a_wrong_label_and_stands_in_for_none(spark, tokenizer):
     labelled = [(n, prose(n, lang=lang), lang) for n, lang in enumerate(["aa", "bb"] * 50)]
     model = fit_domain_model(frame(spark, SOURCED, labelled), "source", trust=0.9)
