@@ -6,6 +6,9 @@
 3. The valid classes make a tree. Its fixed text is dropped, and its other text fills slots. The
    element that holds most of what varies from page to page is the main slot.
 
+This is done for each host as a whole, and again for each of its layouts: the pages that are built
+of the same boxes. So a layout needs no share of its host to get fixed texts and a slot of its own.
+
 A vector is carried as a sum of hashes, so a host of any size is added up on the map side.
 """
 
@@ -16,6 +19,7 @@ from itertools import chain
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from hireledger.llm.frames import as_table
 from hireledger.llm.html_tokens import ARTICLE, BOX, ROOT, TEXT, Page, Token
@@ -37,7 +41,13 @@ _TOKEN = (
     "struct<token: bigint, parent: bigint, kind: int,"
     " count: bigint, prose: bigint, headline: bigint>"
 )
-_TEMPLATE = "host string, elements array<bigint>, fixed_texts array<bigint>, main_slot bigint"
+_TEMPLATE = (
+    "host string, layout bigint,"
+    " elements array<bigint>, fixed_texts array<bigint>, main_slot bigint"
+)
+# The pages that a template is deduced from, and the layout that stands for all of a host's.
+_GROUP = ["host", "layout"]
+_WHOLE_HOST = -1
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
@@ -46,40 +56,52 @@ def _hosted(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", host.alias("host"), html.alias("html"))
 
 
+def _layout(page: Page) -> int:
+    """A hash of the roles of the page's boxes, apart from those in furniture or in an article."""
+    roles, outer = set(), {page.elements[0]}
+    for element in page.elements:
+        if element.parent in outer and not element.furniture and element.kind >= BOX:
+            roles.add(element.role)
+            if element.kind != ARTICLE:
+                outer.add(element)
+    return xxh64_intdigest(repr(sorted(roles)).encode()) >> 1
+
+
 def _page_tokens(htmls: pa.Array) -> Columns:
     def row(token: Token) -> tuple:
         return token.token, token.parent, token.kind, token.count, token.prose, token.headline
 
-    return [[list(map(row, Page(html).tokens().values())) for html in htmls.to_pylist()]]
+    pages = map(Page, htmls.to_pylist())
+    return list(zip(*((_layout(page), list(map(row, page.tokens().values()))) for page in pages)))
 
 
-def _by_host(table: DataFrame, width: str) -> Lookup:
-    """A lookup in one row per host, each as large as ``width`` narrow rows."""
+def _by_group(table: DataFrame, width: str) -> Lookup:
+    """A lookup in one row per host and layout, each as large as ``width`` narrow rows."""
     table = as_table(table)
-    return Lookup(table, ["host"], table.selectExpr(f"coalesce(sum({width}), 0)").first()[0])
+    return Lookup(table, _GROUP, table.selectExpr(f"coalesce(sum({width}), 0)").first()[0])
 
 
 def _equivalence_classes(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """``host, vector, support, tokens`` for the frequent classes that hold markup.
+    """``host, layout, vector, support, tokens`` for the frequent classes that hold markup.
 
-    A host has at most ``1 / min_share`` times as many frequent tokens as its average page.
+    A group has at most ``1 / min_share`` times as many frequent tokens as its average page.
     """
     texts = f"filter(tokens, token -> token.kind = {TEXT}).token"
     occurrences = pages.selectExpr(
-        "host", "page", "tokens", "tokens[0].prose AS page_prose", f"xxhash64({texts}) AS content"
+        *_GROUP, "page", "tokens", "tokens[0].prose AS page_prose", f"xxhash64({texts}) AS content"
     ).selectExpr("* EXCEPT (tokens)", "inline(tokens)")
-    vectors = occurrences.groupBy("host", "token", "parent", "kind").agg(
+    vectors = occurrences.groupBy(*_GROUP, "token", "parent", "kind").agg(
         F.expr("sum(shiftright(xxhash64(page, count), 24)) AS vector"),
         F.expr("count(*) AS support"),
         F.expr("min(content) != max(content) AS pages_differ"),
         *(F.sum(name).alias(name) for name in ("count", "prose", "headline", "page_prose")),
     )
-    sizes = pages.groupBy("host").agg(F.expr("count(*) AS host_pages"))
+    sizes = pages.groupBy(*_GROUP).agg(F.expr("count(*) AS group_pages"))
     return (
-        _by_host(sizes.where(F.col("host_pages") >= min_pages), "1")
+        _by_group(sizes.where(F.col("group_pages") >= min_pages), "1")
         .join(vectors.where(f"support >= {min_pages:d} AND pages_differ"), spread="token")
-        .where(F.col("support") >= min_share * F.col("host_pages"))
-        .groupBy("host", "vector", "support")
+        .where(F.col("support") >= min_share * F.col("group_pages"))
+        .groupBy(*_GROUP, "vector", "support")
         .agg(
             F.expr("collect_list(struct(token, parent, kind, count, prose, headline)) AS tokens"),
             F.expr(f"sum(IF(kind = {TEXT}, prose, 0)) > {_COPIED_SHARE} * max(page_prose) AS copy"),
@@ -92,20 +114,20 @@ def _equivalence_classes(pages: DataFrame, min_pages: int, min_share: float) ->
 
 def _ordered(classes: DataFrame, pages: DataFrame) -> DataFrame:
     """The classes whose tokens stand in one order on nearly all their pages."""
-    members = classes.groupBy("host").agg(
+    members = classes.groupBy(*_GROUP).agg(
         F.expr("collect_list(struct(vector, tokens.token AS members)) AS classes")
     )
     orders = (
-        _by_host(members, "size(flatten(classes.members))")
-        .join(pages.selectExpr("host", "page", "tokens.token AS sequence"), spread="page")
-        .selectExpr("host", "sequence", "inline(classes)")
-        .selectExpr("host", "vector", "array_intersect(sequence, members) AS seen")
+        _by_group(members, "size(flatten(classes.members))")
+        .join(pages.selectExpr(*_GROUP, "page", "tokens.token AS sequence"), spread="page")
+        .selectExpr(*_GROUP, "sequence", "inline(classes)")
+        .selectExpr(*_GROUP, "vector", "array_intersect(sequence, members) AS seen")
         .where("size(seen) > 0")
-        .groupBy("host", "vector", F.xxhash64("seen"))
+        .groupBy(*_GROUP, "vector", F.xxhash64("seen"))
         .count()
     )
-    commonest = orders.groupBy("host", "vector").agg(F.max("count").alias("agreeing"))
-    return classes.join(commonest, ["host", "vector"]).where(
+    commonest = orders.groupBy(*_GROUP, "vector").agg(F.max("count").alias("agreeing"))
+    return classes.join(commonest, [*_GROUP, "vector"]).where(
         f"agreeing >= {_ORDERED_SHARE} * support"
     )
 
@@ -161,12 +183,13 @@ def _main_slot(tree: dict[int, Token], fixed_texts: Collection[int]) -> int:
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         rows = []
-        for host, classes in zip(*batch.columns):
+        for host, layout, classes in zip(*batch.columns):
             tree = _nested([[Token(**token) for token in tokens] for tokens in classes.as_py()])
             fixed = sorted(role for role, token in tree.items() if token.kind == TEXT)
             if tree:
                 elements = sorted(tree.keys() - set(fixed))
-                rows.append((host.as_py(), elements, fixed, _main_slot(tree, fixed)))
+                slot = _main_slot(tree, fixed)
+                rows.append((host.as_py(), layout.as_py(), elements, fixed, slot))
         if rows:
             yield list(zip(*rows))
 
@@ -174,20 +197,23 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def deduce_templates(
     pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
 ) -> DataFrame:
-    """``host, elements, fixed_texts, main_slot`` from all ``page_id, url, html`` rows.
+    """``host, layout, elements, fixed_texts, main_slot`` from all ``page_id, url, html`` rows.
 
-    A token is frequent if it is on at least ``min_pages`` pages and ``min_share`` of its host's.
-    Hosts with fewer pages, or with nothing but copies of one page, get no template. Pages without
+    Pages are grouped by host and layout, and once more by host alone, as ``layout`` -1.
+    A token is frequent if it is on at least ``min_pages`` pages and ``min_share`` of its group's.
+    Groups with fewer pages, or with nothing but copies of one page, get no template. Pages without
     a host or without any text don't count.
     """
-    parsed = with_derived(
-        _hosted(pages).where("host IS NOT NULL"), _page_tokens, f"tokens array<{_TOKEN}>", ["html"]
+    schema = f"layout bigint, tokens array<{_TOKEN}>"
+    parsed = with_derived(_hosted(pages).where("host IS NOT NULL"), _page_tokens, schema, ["html"])
+    tokens = (
+        as_table(parsed.selectExpr(*_GROUP, "xxhash64(page_id, url) AS page", "tokens"))
+        .where(f"array_contains(tokens.kind, {TEXT})")
+        .withColumn("layout", F.explode(F.array("layout", F.lit(_WHOLE_HOST))))
     )
-    tokens = as_table(parsed.selectExpr("host", "xxhash64(page_id, url) AS page", "tokens"))
-    tokens = tokens.where(f"array_contains(tokens.kind, {TEXT})")
     classes = as_table(_equivalence_classes(tokens, min_pages, min_share))
-    per_host = _ordered(classes, tokens).groupBy("host").agg(F.collect_list("tokens"))
-    return map_batches(per_host, _templates, _TEMPLATE)
+    per_group = _ordered(classes, tokens).groupBy(*_GROUP).agg(F.collect_list("tokens"))
+    return map_batches(per_group, _templates, _TEMPLATE)
 
 
 def _slot_text(html: str, fixed_texts: set[int], slot: int | None) -> str:
@@ -216,6 +242,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     markup itself calls a menu, advert, comment or the like. References are decoded, white space
     within a block becomes one space, and blocks are joined by line breaks. ``<br>`` ends a block.
 
+    The fixed texts are those of the page's layout and of its host. The slot is its layout's, or
+    its host's if the layout has no template.
     A page whose host is null or has no template, or which lacks its template's main slot, gets a
     slot by the same rule from its own prose. Null or empty HTML gives an empty text.
     """
@@ -224,7 +252,21 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         own = zip(htmls.to_pylist(), fixed, slots.to_pylist())
         return [[_slot_text(html, set(texts.as_py() or ()), slot) for html, texts, slot in own]]
 
-    by_host = _by_host(templates.drop("elements"), "1 + size(fixed_texts)")
-    matched = by_host.join(_hosted(pages), spread="page_id, url", how="left")
+    def layouts(htmls: pa.Array) -> Columns:
+        return [[_layout(Page(html)) for html in htmls.to_pylist()]]
+
+    by_group = _by_group(templates.drop("elements"), "1 + size(fixed_texts)")
+    laid_out = with_derived(_hosted(pages), layouts, "layout bigint", ["html"])
+    own = (
+        by_group.join(laid_out, spread="page_id, url", how="left")
+        .withColumnsRenamed({"fixed_texts": "own_texts", "main_slot": "own_slot"})
+        .withColumn("layout", F.lit(_WHOLE_HOST).cast("bigint"))
+    )
+    matched = by_group.join(own, spread="page_id, url", how="left").withColumns(
+        {
+            "fixed_texts": F.expr("concat(nvl(own_texts, array()), nvl(fixed_texts, array()))"),
+            "main_slot": F.coalesce("own_slot", "main_slot"),
+        }
+    )
     extracted = with_derived(matched, extract, "text string", ["html", "fixed_texts", "main_slot"])
     return extracted.selectExpr("page_id", "url", "text", "main_slot IS NOT NULL AS templated")

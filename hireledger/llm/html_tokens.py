@@ -94,6 +94,11 @@ class Element:
     parent: "Element | None"
     furniture: bool
 
+    @property
+    def kind(self) -> int:
+        """The kind of this element's token."""
+        return _KINDS.get(self.name, FLOW)
+
 
 @dataclass(slots=True)
 class Block:
@@ -202,7 +207,7 @@ class Page:
         for element in self.elements:
             if element.role not in tokens:
                 parent = element.parent and element.parent.role
-                tokens[element.role] = Token(element.role, parent, _KINDS.get(element.name, FLOW))
+                tokens[element.role] = Token(element.role, parent, element.kind)
             tokens[element.role].count += 1
         for block in self.blocks:
             token = tokens.setdefault(block.token, Token(block.token, block.element.role, TEXT))

@@ -44,6 +44,19 @@ def test_a_template_is_deduced_from_sibling_pages(spark, either_join):
     assert [text for text, _ in result[18:]] == [f"Same\n{line(1, 200)}"] * 12 + ["Another layout"]
 
 
+def test_a_layout_with_a_small_share_of_its_host_has_its_own_template(spark):
+    def recipe(number: int) -> tuple[str, str]:
+        html = (
+            f"<section class=k><h1>Recipe {number}</h1><p>{line(9000 + number)}"
+            "<p>Cook at your own risk.</section><section class=m><p>From our kitchen</section>"
+        )
+        return html, f"Recipe {number}\n{line(9000 + number)}"
+
+    site = [*map(unmarked_page, range(60)), *map(recipe, range(6))]
+    pages = [(f"https://news.example/{n}", html) for n, (html, _) in enumerate(site)]
+    assert extracted(spark, pages) == [(text, True) for _, text in site]
+
+
 SINGLE_PAGES = {
     None: "",
     "": "",
