@@ -104,6 +104,26 @@ class Sparse:
         return replace(self, values=self.values / np.sqrt(self.row_sums(self.values**2))[self.rows])
 
 
+@dataclass(frozen=True)
+class PatchedColumns:
+    """A matrix whose columns equal ``base``, but for one of ``patches`` each: rows and values."""
+
+    base: np.ndarray
+    patches: tuple[tuple[np.ndarray, np.ndarray], ...]
+
+    def __getitem__(self, part: tuple[np.ndarray, slice]) -> np.ndarray:
+        """Some distinct rows and a slice of the columns, as a dense matrix."""
+        rows, patches = part[0], self.patches[part[1]]
+        # A spare last row takes the values of all rows that were not asked for.
+        places = np.full(len(self.base), len(rows))
+        places[rows] = np.arange(len(rows))
+        dense = np.empty((len(rows) + 1, len(patches)), self.base.dtype)
+        dense[:-1] = self.base[rows, None]
+        for column, (patched, values) in zip(dense.T, patches):
+            column[places.take(patched)] = values
+        return dense[:-1]
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, free of overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)

@@ -30,13 +30,15 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
 
 
-def as_table(frame: DataFrame) -> DataFrame:
+def as_table(frame: DataFrame, group_bytes: int | None = None) -> DataFrame:
     """Compute ``frame`` once into Parquet in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint it is compressed, and its readers get only the columns they ask for.
+    Readers take thousands of rows at once, so very wide rows need row groups of ``group_bytes``.
     """
     path = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
-    frame.write.parquet(path)
+    options = {"parquet.block.size": group_bytes} if group_bytes else {}
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

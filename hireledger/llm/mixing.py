@@ -10,16 +10,16 @@ Measured per token, that loss has curvature at most 1, so whole steps converge.
 aggregation in Spark and one number per domain, and replaying the steps gives any document's rate.
 So rates are never collected, nor joined back to the texts.
 
-There may be any number of domains. Those of a long tail are *hard*: their documents belong to them
-alone, by their label. The same loss is then least at ``target / available``, which takes no steps.
+Every domain is learned and has a share in every posterior, however many there are. The model holds
+only the words that each domain uses, and tasks score a few texts and domains at a time.
 """
 
 import json
 import logging
 import string
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +27,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.llm.arrays import ASCII_SPACE, Sparse, Utf8, byte_set, hashed, softmax
+from hireledger.llm.arrays import (
+    ASCII_SPACE,
+    PatchedColumns,
+    Sparse,
+    Utf8,
+    byte_set,
+    hashed,
+    softmax,
+)
 from hireledger.llm.frames import as_table, spare_name, uniform
-from hireledger.llm.tasks import Columns, with_derived
+from hireledger.llm.tasks import Columns, map_batches, map_column, slices, with_derived
 from hireledger.llm.tokenizer import ENCODE_BYTES, Tokenizer
 from hireledger.llm.training import ClassSample
 
 logger = logging.getLogger(__name__)
 
 DOCS_PER_DOMAIN = 5000
-# Each soft domain costs a weight vector in the model and a share in every document's posterior.
-SOFT_DOMAINS = 256
 MAX_RATE = 4.0
 SMOOTHING_EXPONENT = 0.7
 # A fitting ``trust`` for labels that record where a document was fetched.
@@ -46,9 +52,14 @@ PROVENANCE_TRUST = 0.95
 _IN_WORD = ~byte_set(ASCII_SPACE + string.punctuation.encode())
 # The share of each domain's word distribution that is taken from all domains together.
 _SHARED_WORDS = 0.1
-_STEPS_PER_CHECKPOINT = 8
 # Under smoothed weights, a domain below this share of the largest one holds no other back.
 _MINOR_SHARE = 0.01
+# A domain below this share of all tokens has its tolerance narrowed in proportion.
+_SMALL_SHARE = 0.02
+# These bound what a task holds at once. No result depends on them.
+_DOMAINS_AT_ONCE = 128
+_SHARES_AT_ONCE = 2**20
+_ROW_GROUP_BYTES = 2**23
 
 
 def _words(texts: pa.Array, bits: int) -> Sparse:
@@ -56,9 +67,8 @@ def _words(texts: pa.Array, bits: int) -> Sparse:
     return Sparse.damped_counts(rows, hashed(words), bits, len(texts))
 
 
-def _item(values: Sequence, kind: str, place: str) -> Column:
-    """``values[place]``, from a single literal however many ``values`` there are."""
-    return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{kind}>"), place)
+def _blocks(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]
 
 
 @dataclass(frozen=True)
@@ -66,58 +76,56 @@ class DomainModel:
     """Naive Bayes over hashed words, with one column of ``log_likelihood`` per domain.
 
     The share ``trust`` of a document's prior goes to the domain in its own ``label`` column.
-    A document labelled with one of the ``hard_domains`` belongs wholly to that.
     """
 
     domains: tuple[str, ...]
     prior: np.ndarray
-    log_likelihood: np.ndarray
+    log_likelihood: np.ndarray | PatchedColumns
     hash_bits: int
     label: str | None = None
     trust: float = 0.0
-    hard_domains: tuple[str, ...] = ()
 
     @property
     def all_domains(self) -> tuple[str, ...]:
-        """The classifier's ``domains``, and then the ``hard_domains``."""
-        return self.domains + self.hard_domains
+        """The domains that a mixture has targets for: all that were learned."""
+        return self.domains
 
-    @cached_property
-    def _hard_places(self) -> dict[str, int]:
-        return {name: place for place, name in enumerate(self.hard_domains)}
+    def _names(self) -> Column:
+        """``domains`` as a single literal, however many there are."""
+        return F.from_json(F.lit(json.dumps(self.domains)), "array<string>")
 
     def inputs(self) -> list[Column]:
-        """The arguments of ``assign``: text, its label's place in ``domains`` or -1, and label."""
-        names = F.lit(list(self.domains)).cast("array<string>")
+        """The arguments of ``posteriors``: text, and its label's place in ``domains`` or -1."""
         label = (F.col(self.label) if self.trust else F.lit(None)).cast("string")
-        place = F.array_position(names, label) - 1
-        return [F.col("text"), F.coalesce(place, F.lit(-1)), F.make_valid_utf8(label)]
-
-    def assign(self, texts: pa.Array, places: pa.Array, labels: pa.Array) -> Columns:
-        """Per text, its posterior and None, or an empty one and its place in ``hard_domains``."""
-        hard = [self._hard_places.get(label) for label in labels.to_pylist()]
-        pairs = zip(self.posteriors(texts, places), hard)
-        return [shares if place is None else shares[:0] for shares, place in pairs], hard
+        place = F.array_position(self._names(), label) - 1
+        return [F.col("text"), F.coalesce(place, F.lit(-1))]
 
     def named_shares(self) -> Column:
         """For a row of ``domain_memberships``, its shares by the names of their domains."""
-        soft = F.map_from_arrays(F.lit(list(self.domains)).cast("array<string>"), "posterior")
-        hard = F.create_map(_item(self.hard_domains, "string", "hard_domain"), F.lit(1.0))
-        return F.when(F.isnull("hard_domain"), soft).otherwise(hard)
+        return F.map_from_arrays(self._names(), "posterior")
+
+    def parts(self, count: int) -> list[slice]:
+        """``count`` texts as runs whose ``posteriors`` are small enough to hold at once."""
+        return _blocks(count, 1 + _SHARES_AT_ONCE // max(len(self.domains), 1))
 
-    def posteriors(self, texts: pa.Array, places: pa.Array) -> list[np.ndarray]:
+    def posteriors(self, texts: pa.Array, places: pa.Array) -> np.ndarray:
         """Each text's probability of each domain; its prior if it has no words.
 
         Words are far from independent, so their evidence grows only as the root of their number.
         """
         if not self.domains:
-            return [np.zeros(0)] * len(texts)
+            return np.zeros((len(texts), 0))
         words = _words(texts, self.hash_bits)
-        evidence = words.times(self.log_likelihood)
         damping = np.sqrt(np.maximum(words.row_sums(words.values), 1))
         labelled = places.to_numpy()[:, None] == np.arange(len(self.domains))
         priors = (1 - self.trust) * self.prior + self.trust * labelled
-        return list(softmax(np.log(priors) + evidence / damping[:, None]))
+        return softmax(np.log(priors) + self._evidence(words) / damping[:, None])
+
+    def _evidence(self, words: Sparse) -> np.ndarray:
+        coded = pa.array(words.columns).dictionary_encode()
+        used, words = coded.dictionary.to_numpy(), replace(words, columns=coded.indices.to_numpy())
+        blocks = _blocks(len(self.domains), _DOMAINS_AT_ONCE)
+        return np.hstack([words.times(self.log_likelihood[used, block]) for block in blocks])
 
 
 def fit_domain_model(
@@ -126,76 +134,86 @@ def fit_domain_model(
     docs_per_domain: int = DOCS_PER_DOMAIN,
     hash_bits: int = 16,
     trust: float = 0.0,
-    soft_domains: int = SOFT_DOMAINS,
 ) -> DomainModel:
     """Learn the column ``domain`` from about ``docs_per_domain`` texts of each non-null value.
 
     ``trust`` is how likely a document's own label is taken to be right before its text is read.
     Above 0, the documents to be mixed need that column too, and sources that read alike can be
     told apart. A text can still overrule its label, and decides alone if that is null or new.
-
-    With ``trust``, the classifier learns the ``soft_domains`` with the most documents, and all
-    others are hard domains, each with a target of its own. Without it, it learns every domain.
     """
     if not 0 <= trust < 1:
         raise ValueError("trust must be at least 0 and below 1")
-    sample = ClassSample.draw(labelled, domain, docs_per_domain, soft_domains if trust else None)
-    counts = sample.totals(partial(_words, bits=hash_bits), 2**hash_bits)
-    own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    shared = (counts.sum(axis=0) + 1) / (counts.sum() + 2**hash_bits)
-    likelihood = (1 - _SHARED_WORDS) * own + _SHARED_WORDS * shared
-    log_likelihood = np.ascontiguousarray(np.log(likelihood).T, np.float32)
+    sample = ClassSample.draw(labelled, domain, docs_per_domain)
+    used = sample.sparse_totals(partial(_words, bits=hash_bits), 2**hash_bits)
+    overall = np.ones(2**hash_bits)
+    for words, counts in used:
+        overall[words] += counts
+    shared, patches = _SHARED_WORDS * (overall / overall.sum()), []
+    for words, counts in used:
+        own = (1 - _SHARED_WORDS) * (counts / max(counts.sum(), 1))
+        patches.append((words, np.log(own + shared[words]).astype(np.float32)))
+    log_likelihood = PatchedColumns(np.log(shared).astype(np.float32), tuple(patches))
     prior = sample.sizes / sample.sizes.sum()
-    return DomainModel(sample.names, prior, log_likelihood, hash_bits, domain, trust, sample.others)
+    return DomainModel(sample.names, prior, log_likelihood, hash_bits, domain, trust)
 
 
 def domain_memberships(docs: DataFrame, model: DomainModel, tokenizer: Tokenizer) -> DataFrame:
     """A stored table of ``doc_id, n_tokens, posterior`` and a ``lot`` to draw by, row for row.
 
-    ``hard_domain`` is a place in the model's ``hard_domains``, with an empty posterior, or null.
     A null or empty text has no tokens, and so no weight in any total.
     """
 
-    def measure(texts: pa.Array, places: pa.Array, labels: pa.Array) -> Columns:
-        return tokenizer.count(texts), *model.assign(texts, places, labels)
-
-    schema = "n_tokens bigint, posterior array<double>, hard_domain int"
-    measured = with_derived(docs, measure, schema, model.inputs(), ENCODE_BYTES)
-    lot = _lot().alias("lot")
-    return as_table(measured.select("doc_id", "n_tokens", "posterior", "hard_domain", lot))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for run in slices(batch["text"], ENCODE_BYTES):
+                ids, texts, places, lots = batch[run].columns
+                tokens = tokenizer.count(texts)
+                for part in model.parts(len(texts)):
+                    shares = list(model.posteriors(texts[part], places[part]))
+                    yield ids[part], tokens[part], shares, lots[part]
+
+    text, place = model.inputs()
+    inputs = docs.select(
+        "doc_id", F.make_valid_utf8(text).alias("text"), place.alias("place"), _lot().alias("lot")
+    )
+    schema = f"doc_id {inputs.dtypes[0][1]}, n_tokens bigint, posterior array<double>, lot bigint"
+    return as_table(map_batches(inputs, measure, schema), _ROW_GROUP_BYTES)
 
 
 def _lot() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _stepped(rate: Column, posterior: str, steps: Sequence[list[float]], limit: float) -> Column:
-    """``rate`` after the gradient ``steps``, each followed by projection onto [0, ``limit``]."""
+def _matrix(posteriors: pa.Array, domains: int) -> np.ndarray:
+    return posteriors.flatten().to_numpy().reshape(len(posteriors), domains)
 
-    def descend(before: Column, step: Column) -> Column:
-        pulls = F.zip_with(posterior, step, lambda share, excess: share * excess)
-        after = F.aggregate(pulls, before, lambda total, pull: total - pull)
-        return F.least(F.greatest(after, F.lit(0.0)), F.lit(float(limit)))
 
-    rows = ", ".join(f"array({', '.join(f'{excess!r}D' for excess in step)})" for step in steps)
-    return F.aggregate(F.expr(f"array({rows})"), rate, descend) if steps else rate
+def _stepped(shares: np.ndarray, start: float, steps: np.ndarray, limit: float) -> np.ndarray:
+    """Per row of ``shares``, ``start`` after the ``steps``, each projected onto [0, ``limit``]."""
+    rates = np.full(len(shares), start, float)
+    for step in steps:
+        rates = np.clip(rates - np.einsum("ij,j->i", shares, step), 0, limit)
+    return rates
 
 
-def _domain_tokens(rated: DataFrame, domains: int) -> np.ndarray:
-    shares = rated.selectExpr("rate * n_tokens AS taken", "posterior").selectExpr(
-        "taken", "posexplode(posterior) AS (domain, share)"
-    )
-    totals = dict(shares.groupBy("domain").agg(F.expr("sum(taken * share)")).collect())
+def _domain_tokens(
+    memberships: DataFrame, domains: int, rates: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The tokens that each domain gets if documents are taken at the ``rates`` of their shares."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        tokens = np.zeros(domains)
+        for batch in batches:
+            shares = _matrix(batch["posterior"], domains)
+            tokens += np.einsum("i,ij->j", rates(shares) * batch["n_tokens"].to_numpy(), shares)
+        yield np.arange(domains), tokens
+
+    shares = memberships.select("n_tokens", "posterior")
+    sums = map_batches(shares, partial_sums, "domain bigint, tokens double")
+    totals = dict(sums.groupBy("domain").agg(F.sum("tokens")).collect())
     return np.array([totals.get(domain, 0.0) for domain in range(domains)])
 
 
-def _hard_tokens(memberships: DataFrame, domains: int) -> np.ndarray:
-    if not domains:
-        return np.zeros(0)
-    totals = dict(memberships.groupBy("hard_domain").agg(F.sum("n_tokens")).collect())
-    return np.array([totals.get(domain, 0) for domain in range(domains)], float)
-
-
 @dataclass(frozen=True)
 class Mixture:
     """Fitted rates, and for ``model.all_domains`` the tokens on offer, asked for and expected."""
@@ -207,14 +225,26 @@ class Mixture:
     available: np.ndarray
     target: np.ndarray
     expected: np.ndarray
-    hard_rates: tuple[float, ...] = ()
 
-    def rate(self, posterior: str, hard_domain: str = "hard_domain") -> Column:
-        """How often a document with the given columns of memberships is taken, on average."""
-        soft = _stepped(F.lit(self.start), posterior, self.steps, self.max_rate)
-        if not self.hard_rates:
-            return soft
-        return F.coalesce(_item(self.hard_rates, "double", hard_domain), soft)
+    def _rates(self) -> Callable[[np.ndarray], np.ndarray]:
+        """From shares to rates, as a function that doesn't take the model along to the tasks."""
+        return partial(_stepped, start=self.start, steps=np.array(self.steps), limit=self.max_rate)
+
+    def rate(self, posterior: str) -> Column:
+        """How often a document with the given column of memberships is taken, on average."""
+        rates, domains = self._rates(), len(self.model.domains)
+
+        def replay(posteriors: pa.Array) -> pa.Array:
+            return pa.array(rates(_matrix(posteriors, domains)))
+
+        return map_column(posterior, replay, "double") if self.steps else F.lit(self.start)
+
+    def text_rates(self, texts: pa.Array, places: pa.Array) -> Columns:
+        """``rate`` straight from the model's ``inputs``, so that no posterior leaves the task."""
+        rates, taken = self._rates(), np.empty(len(texts))
+        for part in self.model.parts(len(texts)):
+            taken[part] = rates(self.model.posteriors(texts[part], places[part]))
+        return [taken]
 
 
 def _target_shares(
@@ -248,13 +278,12 @@ def fit_mixture(
     a hundredth of the largest gives only what it can, so a stray label can't shrink the corpus.
 
     The fit ends when every domain is within ``tolerance`` of the total from its target, or no
-    longer getting closer. Targets that can't be met are logged, and met as closely as possible.
+    longer getting closer. Domains under a fiftieth of the total must come closer in proportion, so
+    a long tail is fitted too. Targets that can't be met are logged, and met as closely as possible.
     If there are no tokens or no domains, there is nothing to balance, and all rates are 1.
     """
     domains = len(model.domains)
-    rated = memberships.selectExpr("n_tokens", "posterior", "1D AS rate")
-    hard_tokens = _hard_tokens(memberships, len(model.hard_domains))
-    available = np.append(_domain_tokens(rated, domains), hard_tokens)
+    available = _domain_tokens(memberships, domains, lambda shares: np.ones(len(shares)))
     if not available.sum():
         return Mixture(model, 1.0, (), max_rate, available, available, available)
 
@@ -268,24 +297,18 @@ def fit_mixture(
     total_tokens, scale = target.sum(), np.maximum(available, 1)
     # Rounding hides the order in which Spark added the totals up.
     start = round(float(min(total_tokens / available.sum(), max_rate)), 9)
-    base, expected = rated.withColumn("rate", F.lit(start)), start * available
-    hard_rates = np.minimum(np.round(target / scale, 9), max_rate)[domains:]
-    hard_rates[hard_tokens == 0] = start
-    expected[domains:] = hard_rates * hard_tokens
-    steps, stored, moved = [], 0, np.inf
-    while np.abs(expected - target).max() > tolerance * total_tokens:
-        if len(steps) == max_steps or moved < tolerance * total_tokens / 10:
+    expected = start * available
+    slack = tolerance * np.minimum(np.maximum(target, expected) / _SMALL_SHARE, total_tokens)
+    steps, moved = [], np.inf
+    while (np.abs(expected - target) > slack).any():
+        if len(steps) == max_steps or (moved <= slack / 10).all():
             logger.warning("domain tokens %s miss their targets %s", expected, target)
             break
-        if len(steps) - stored == _STEPS_PER_CHECKPOINT:
-            base, stored = as_table(rated), len(steps)
-        steps.append(np.round((expected - target) / scale, 9)[:domains].tolist())
-        rate = _stepped(F.col("rate"), "posterior", steps[stored:], max_rate)
-        rated = base.withColumn("rate", rate)
-        before, expected = expected, np.append(_domain_tokens(rated, domains), expected[domains:])
-        moved = np.abs(expected - before).max()
-    totals = available, target, expected
-    return Mixture(model, start, tuple(steps), max_rate, *totals, tuple(hard_rates.tolist()))
+        steps.append(np.round((expected - target) / scale, 9).tolist())
+        rates = partial(_stepped, start=start, steps=np.array(steps), limit=max_rate)
+        before, expected = expected, _domain_tokens(memberships, domains, rates)
+        moved = np.abs(expected - before)
+    return Mixture(model, start, tuple(steps), max_rate, available, target, expected)
 
 
 def _copies(rate: Column, lot: Column, seed: int) -> Column:
@@ -304,10 +327,8 @@ def mixed(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
     Rows equal in id and text share one draw. Null and empty texts get the rate of their prior.
     """
-    model, posterior = mixture.model, spare_name(docs)
-    hard = spare_name(docs, posterior)
-    schema = f"{posterior} array<double>, {hard} int"
-    placed = with_derived(docs, model.assign, schema, model.inputs())
-    copy = spare_name(placed)
-    copies = F.array_repeat(F.lit(0), _copies(mixture.rate(posterior, hard), _lot(), seed))
-    return placed.select("*", F.explode(copies).alias(copy)).drop(posterior, hard, copy)
+    rate = spare_name(docs)
+    rated = with_derived(docs, mixture.text_rates, f"{rate} double", mixture.model.inputs())
+    copy = spare_name(rated)
+    copies = F.array_repeat(F.lit(0), _copies(F.col(rate), _lot(), seed))
+    return rated.select("*", F.explode(copies).alias(copy)).drop(rate, copy)

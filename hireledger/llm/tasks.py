@@ -76,6 +76,12 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_column(column: str, work: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """The values of type ``kind`` that ``work`` makes of each Arrow array of ``column``."""
+    _ship_library(SparkSession.active())
+    return F.arrow_udf(work, kind)(column)
+
+
 def with_derived(
     rows: DataFrame,
     derive: Callable[..., Columns],

@@ -31,39 +31,28 @@ def binary_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int)
 
 @dataclass(frozen=True)
 class ClassSample:
-    """``rows`` of ``text, class``. A class is a place in ``names``; ``sizes`` are unsampled.
-
-    ``others`` are the labels that were not made classes.
-    """
+    """``rows`` of ``text, class``. A class is a place in ``names``; ``sizes`` are unsampled."""
 
     rows: DataFrame
     names: tuple[str, ...]
     sizes: np.ndarray
-    others: tuple[str, ...] = ()
 
     @classmethod
-    def draw(
-        cls, docs: DataFrame, label: str, per_class: int, largest: int | None = None
-    ) -> "ClassSample":
-        """About ``per_class`` documents for each non-null ``label``, or all if it has fewer.
-
-        If ``largest`` is given, only so many labels become classes: those with the most documents.
-        """
+    def draw(cls, docs: DataFrame, label: str, per_class: int) -> "ClassSample":
+        """About ``per_class`` documents for each non-null ``label``, or all if it has fewer."""
         labelled = docs.select("doc_id", "text", F.col(label).cast("string").alias("label"))
         labelled = labelled.where("label IS NOT NULL")
-        counts = dict(labelled.groupBy("label").count().collect())
-        ranked = sorted(counts, key=lambda name: (-counts[name], name))
-        sizes = {name: counts[name] for name in sorted(ranked[:largest])}
+        sizes = dict(sorted(labelled.groupBy("label").count().collect()))
         place = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("label")) - 1
         shares = F.lit([per_class / size for size in sizes.values()]).cast("array<double>")
         rows = labelled.withColumn("class", place.cast("int")).where(
             uniform("doc_id", "text") < F.get(shares, "class")
         )
         rows = rows.select(F.make_valid_utf8("text").alias("text"), "class")
-        return cls(rows, tuple(sizes), np.array(list(sizes.values())), tuple(ranked[len(sizes) :]))
+        return cls(rows, tuple(sizes), np.array(list(sizes.values())))
 
-    def totals(self, features: Callable[[pa.Array], Sparse], width: int) -> np.ndarray:
-        """Per class, the column sums of the ``features`` of its texts, added up by Spark."""
+    def _cell_totals(self, features: Callable[[pa.Array], Sparse], width: int) -> DataFrame:
+        """The ``total`` of each ``cell`` in use, which is ``class * width + column``."""
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
@@ -75,7 +64,25 @@ class ClassSample:
                     yield coded.dictionary, np.bincount(coded.indices.to_numpy(), matrix.values)
 
         partial = map_batches(self.rows, partial_sums, "cell bigint, total double")
-        summed = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+        return partial.groupBy("cell").agg(F.sum("total").alias("total"))
+
+    def totals(self, features: Callable[[pa.Array], Sparse], width: int) -> np.ndarray:
+        """Per class, the column sums of the ``features`` of its texts, added up by Spark."""
+        summed = self._cell_totals(features, width).toArrow()
         totals = np.zeros((len(self.names), width))
         totals.flat[summed["cell"].to_numpy()] = summed["total"].to_numpy()
         return totals
+
+    def sparse_totals(
+        self, features: Callable[[pa.Array], Sparse], width: int
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``totals`` without the zeros: per class, the columns that it uses and their sums."""
+        cells = self._cell_totals(features, width).selectExpr(
+            f"cell div {width} AS class", f"struct(int(cell % {width}) AS column, total) AS used"
+        )
+        grouped = cells.groupBy("class").agg(F.expr("sort_array(collect_list(used)) AS used"))
+        found = grouped.toArrow()
+        totals = [(np.zeros(0, np.int32), np.zeros(0))] * len(self.names)
+        for place, used in zip(found["class"].to_pylist(), found["used"]):
+            totals[place] = tuple(np.array(values) for values in used.values.flatten())
+        return totals

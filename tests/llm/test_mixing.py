@@ -3,12 +3,14 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hireledger.llm.arrays import Sparse
 from hireledger.llm.mixing import (
     PROVENANCE_TRUST,
     DomainModel,
+    _words,
     domain_memberships,
     fit_domain_model,
     fit_mixture,
@@ -119,6 +121,47 @@ def test_every_source_of_a_long_tail_has_its_own_target(spark, tokenizer, tmp_pa
     assert Counter(row[0] for row in rows(mixed(docs, mixture))) == copies
 
 
+def test_the_smallest_of_many_sources_is_known_by_its_words(spark, tokenizer):
+    labelled = [(n, prose(n), f"site{n % 300:03d}") for n in range(600)]
+    labelled.append((600, prose(600, 400, "bb"), "tiny"))
+    model = fit_domain_model(frame(spark, SOURCED, labelled), "source", trust=PROVENANCE_TRUST)
+    text = prose(601, 400, "bb")
+    docs = [(0, text, None), (1, text, "site000"), (2, prose(602, 400), "tiny")]
+    memberships = domain_memberships(frame(spark, SOURCED, docs), model, tokenizer)
+    shares = dict(memberships.select("doc_id", model.named_shares()).collect())
+    assert [shares[n].get("tiny", 0) for n in range(3)] == pytest.approx([1, 1, 0], abs=0.001)
+
+
+def test_posteriors_over_many_sources_equal_plain_naive_bayes(spark, tokenizer):
+    texts, places = [prose(n, 20) for n in range(1500)], np.arange(1500) % 1100
+    sourced = [(n, texts[n], f"site{place:04d}") for n, place in enumerate(places)]
+    docs = frame(spark, SOURCED, sourced).coalesce(1)
+    model = fit_domain_model(docs, "source", hash_bits=10, trust=0.9)
+    memberships = domain_memberships(docs, model, tokenizer).orderBy("doc_id").collect()
+    assert {len(row.posterior) for row in memberships} == {1100}
+
+    cells, words, labels = _words(pa.array(texts), 10), np.zeros((1500, 1024)), np.eye(1100)[places]
+    words[cells.rows, cells.columns] = cells.values
+    counts = words.T @ labels
+    shared = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 1024)
+    evidence = words @ np.log(0.9 * counts / counts.sum(axis=0) + 0.1 * shared)
+    priors = 0.9 * labels + 0.1 * labels.mean(axis=0)
+    odds = priors * np.exp(evidence / np.sqrt(words.sum(axis=1, keepdims=True)))
+    posteriors = [row.posterior for row in memberships]
+    np.testing.assert_allclose(posteriors, odds / odds.sum(axis=1, keepdims=True), rtol=1e-5)
+
+
+def test_sources_that_are_all_tiny_still_meet_their_weights(spark, tokenizer):
+    docs = frame(spark, SOURCED, [(n, prose(n, 30), f"site{n}") for n in range(1200)]).coalesce(1)
+    model = fit_domain_model(docs, "source", trust=PROVENANCE_TRUST)
+    memberships = domain_memberships(docs, model, tokenizer)
+    weights = {f"site{n}": 40 + n % 2 * 40 for n in range(1200)}
+    mixture = fit_mixture(memberships, model, weights, sum(weights.values()))
+    assert dict(zip(model.all_domains, mixture.expected)) == pytest.approx(weights, rel=0.05)
+    copies = Counter(dict(rows(with_rates(memberships, mixture).select("doc_id", "copies"))))
+    assert Counter(row[0] for row in rows(mixed(docs, mixture))) == copies
+
+
 def test_a_text_overrules_a_wrong_label_and_stands_in_for_none(spark, tokenizer):
     labelled = [(n, prose(n, lang=lang), lang) for n, lang in enumerate(["aa", "bb"] * 50)]
     model = fit_domain_model(frame(spark, SOURCED, labelled), "source", trust=0.9)
