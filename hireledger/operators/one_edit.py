similar_hire_names: match name keys within each block's partition

Symptom: The query shuffled 232 MB to search 31 MB of hires.
Evidence: Names were exploded into keys before the shuffle. 4.4 million half keys moved twice (69 and 75 MB), and a row per cut followed, though few keys match anything.
Fix: one_edit_pairs sends a text to its block's partition as one row and drops unmatched keys there. Partitions follow the input's splits; one with over twice its share of the text keeps the salted join, so a busy day stays spread. Job title standardization uses the same operator.
Effect: at 1 GB of input CPU 756 -> 644 s, shuffle 3.19 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 169 MB; at 6 GB of input CPU 4275 -> 2606 s, shuffle 31.66 -> 9.18 GB, spill 5.17 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 1074 -> 403 MB; with hot keys, at 1 GB of input CPU 736 -> 672 s, shuffle 3.03 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -4,13 +4,17 @@ Every text gets one key per *hole* (a letter taken out) and per *slot* (a place
 each a hash of what lies to its left and right. Two different texts share a hole if a letter was
 replaced, and one's hole is the other's slot if a letter was inserted. So the join on these keys
 yields only true pairs, and the work is linear in the letters plus the pairs found.
+
+A text has many keys, and most match nothing. So it travels to its block's partition as one row,
+and keys without a match are dropped there. Only blocks that would overload a task are shuffled key
+by key, which spreads them.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.operators.skew import join_group_totals, join_lookup
@@ -51,6 +55,27 @@ def _cut_keys(text: str, width: int, chunk_size: int = 256) -> Column:
     return cut_keys(text)
 
 
+def _by_block(rows: DataFrame, block: Sequence[str], fan_out: int) -> tuple[DataFrame, DataFrame]:
+    """Materialized ``rows`` in two parts: those now partitioned by ``block``, and the crowded rest.
+
+    There are ``fan_out`` partitions for each one of ``rows``, to leave room for the keys. One that
+    would get over twice its share of the text is crowded, and its rows stay where they are.
+    """
+    partitions = fan_out * max(rows.rdd.getNumPartitions(), 1)
+    partition = F.pmod(F.hash(*block), F.lit(partitions))
+    sizes = dict(rows.groupBy(partition).agg(F.expr("sum(octet_length(text) + 1)")).collect())
+    limit = 2 * sum(sizes.values()) / partitions
+    crowded = partition.isin([number for number, size in sizes.items() if size > limit])
+    return rows.where(~crowded).repartition(partitions, *block), rows.where(crowded)
+
+
+def _shared(keyed: DataFrame, keys: Sequence[str], holder: str) -> DataFrame:
+    """The rows whose ``keys`` also occur with another value of ``holder``."""
+    group = Window.partitionBy(*keys)
+    several = F.min(holder).over(group) != F.max(holder).over(group)
+    return keyed.withColumn("_several", several).where("_several").drop("_several")
+
+
 def _sharing_a_half(rows: DataFrame, block: Sequence[str]) -> DataFrame:
     """The rows that can have a partner: one edit leaves one half of the shorter text intact."""
     sizes = ("length(text) DIV 2", "(length(text) - 1) DIV 2")
@@ -59,24 +84,44 @@ def _sharing_a_half(rows: DataFrame, block: Sequence[str]) -> DataFrame:
         for side in ("left", "right")
         for size in sizes
     )
-    keyed = rows.selectExpr("id", f"explode(array_distinct(array({halves}))) AS half")
-    return rows.join(join_group_totals(keyed, ["half"], "id"), "id", "left_semi")
+    half = F.expr(f"explode(array_distinct(array({halves}))) AS half")
+    gathered, crowded = _by_block(rows.dropna(subset=["id", "text"]), block, fan_out=4)
+    # A row is found once for each half that it shares, and kept for the lowest.
+    found = (
+        _shared(gathered.select("*", half), ["half", *block], "text")
+        .withColumn("lowest", F.min("half").over(Window.partitionBy("text", *block)))
+        .where("half = lowest")
+        .select(*rows.columns)
+    )
+    spread = join_group_totals(crowded.select("id", half), ["half"], "id")
+    return found.unionByName(crowded.join(spread, "id", "left_semi"))
 
 
 def _spelling_pairs(spellings: DataFrame, block: Sequence[str]) -> DataFrame:
     """``block`` and the ``rarer`` and ``commoner`` text of all spellings one edit apart."""
 
-    def keyed(name: str, cuts: Column) -> DataFrame:
-        keys = F.xxhash64(*block).alias("block"), F.posexplode(cuts).alias(f"at_{name}", "cut")
-        return spellings.select(F.col("spelling").alias(name), *keys)
+    def keyed(texts: DataFrame, cuts: Column) -> DataFrame:
+        return texts.select("spelling", "block", "letters", F.posexplode(cuts).alias("at", "cut"))
 
     def side(name: str) -> DataFrame:
         return spellings.selectExpr(f"spelling AS {name}", f"(copies, text) AS of_{name}", *block)
 
     holes, slots = _cut_keys("text", 1), _cut_keys("text", 0)
+    # The keys are made ahead of the shuffle, as Spark forgets a partitioning at a Python function.
+    texts = spellings.withColumns(
+        {"block": F.xxhash64(*block), "letters": F.length("text"), "holes": holes, "slots": slots}
+    )
+    gathered, crowded = _by_block(texts, ["block"], fan_out=16)
+    cuts = F.concat("holes", "slots")
+    shared = materialize(_shared(keyed(gathered, cuts), ["cut", "block"], "spelling"))
+    by_hole = shared.where("at < letters").unionByName(keyed(crowded, holes))
     # Spark's size estimate overlooks how much the keys multiply, so it must not broadcast them.
-    cuts = keyed("b", F.concat(holes, slots)).hint("merge")
-    matches = keyed("a", holes).join(cuts, ["block", "cut"]).where("a != b")
+    by_cut = shared.unionByName(keyed(crowded, cuts)).hint("merge")
+    matches = (
+        by_hole.selectExpr("spelling AS a", "block", "at AS at_a", "cut")
+        .join(by_cut.selectExpr("spelling AS b", "block", "cut"), ["block", "cut"])
+        .where("a != b")
+    )
     # Comparing the two sides of the hole takes linear time, which Spark's levenshtein doesn't.
     after_hole = "length(of_a.text) - hole - 1"
     return (

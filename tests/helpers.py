@@ -1,6 +1,7 @@
 """Building small frames and comparing results."""
 
 import json
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -46,6 +47,27 @@ def settings(spark, values: dict):
             spark.conf.set(name, value)
 
 
+def shuffled(spark, build) -> Counter:
+    """Build and run a DataFrame; the shuffle ``rows`` and bytes ``written`` and ``read`` for it."""
+    context = spark.sparkContext
+    tag = uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        build().write.format("noop").mode("overwrite").save()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    totals = Counter()
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = engine.statusStore().lastStageAttempt(number)
+        totals["rows"] += stage.shuffleWriteRecords()
+        totals["written"] += stage.shuffleWriteBytes()
+        totals["read"] += stage.shuffleReadBytes()
+    return totals
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from hireledger.operators import admission, skew
+from hireledger.operators import admission, one_edit, skew
 from hireledger.operators.admission import admit, ids_at_stake
 from hireledger.operators.components import connected_components
 from hireledger.operators.kmeans import kmeans
@@ -16,7 +16,7 @@ from hireledger.operators.one_edit import one_edit_pairs
 from hireledger.operators.ordering import with_previous_mark
 from hireledger.operators.skew import join_group_totals, join_lookup
 from tests import hostile, plain
-from tests.helpers import bag, frame, rows, settings
+from tests.helpers import bag, frame, rows, settings, shuffled
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
@@ -123,6 +123,51 @@ def test_one_edit_pairs_of_very_long_texts(spark):
     assert one_edit_pairs(texts, ["team"]).count() == math.comb(10, 2)
 
 
+def test_one_edit_pairs_do_not_shuffle_keys_that_match_nothing(spark):
+    # One text in ten shares its first half with another of its team, but none has a partner.
+    start = "left(md5(string(IF(id % 20 = 1, id - 1, id))), 10)"
+    texts = spark.range(20_000, numPartitions=2).selectExpr(
+        "id", "id DIV 10 AS team", f"{start} || left(sha1(string(id)), 10) AS text"
+    )
+    assert shuffled(spark, lambda: one_edit_pairs(texts, ["team"]))["rows"] < 2 * 20_000
+
+
+def test_a_busy_block_is_not_gathered_in_one_task(spark):
+    texts = spark.range(20_000, numPartitions=4).selectExpr(
+        "id", "IF(id % 5 = 0, 0, id) AS team", "md5(string(id)) AS text"
+    )
+    gathered, crowded = one_edit._by_block(texts, ["team"], fan_out=4)
+    assert gathered.where("team = 0").isEmpty() and _largest_share(gathered) < 0.1
+    assert bag(gathered) + bag(crowded) == bag(texts)
+
+
+@pytest.mark.parametrize("other_teams", [0, 300], ids=["crowded", "gathered"])
+def test_one_edit_pairs_of_null_empty_and_repeated_rows(spark, other_teams):
+    repeated = [(1, 0, "abcd"), (1, 0, "abcd"), (2, 0, "abxd"), (2, 0, "other"), (3, 0, "abcd")]
+    empty = [(4, 0, ""), (5, 0, "z")]
+    nulls = [(None, 0, "abc"), (6, 0, None), (7, None, "abcd"), (8, None, "abce")]
+    expected = Counter({(1, 2, 0): 2, (2, 3, 0): 1, (4, 5, 0): 1})
+    records = repeated + empty + nulls
+    for team in range(1, other_teams + 1):
+        records += [(10 * team, team, "abcd"), (10 * team + 1, team, "abd")]
+        expected[10 * team, 10 * team + 1, team] = 1
+    texts = frame(spark, "id bigint, team int, text string", records).coalesce(2)
+    assert bag(one_edit_pairs(texts, ["team"])) == expected
+
+
+def test_one_edit_pairs_of_quiet_blocks_beside_a_busy_one(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("aé𠮷", k=rng.randrange(8))) for _ in range(1500)]
+    records = [(id_, id_ % 5 and id_ % 97, text) for id_, text in enumerate(texts)]
+    expected = Counter(
+        (a[0], b[0], a[1])
+        for a, b in combinations(records, 2)
+        if a[1] == b[1] and plain.one_edit_apart(a[2], b[2])
+    )
+    found = one_edit_pairs(frame(spark, "id bigint, team int, text string", records), ["team"])
+    assert bag(found) == expected
+
+
 def _points(spark, profiles):
     return frame(spark, "id bigint, profile array<double>", list(enumerate(profiles)))
 
