@@ -26,6 +26,7 @@ from hireledger.operators.frames import once_per, sums, union_all
 from hireledger.operators.skew import join_group_totals, join_lookup
 from hireledger.operators.validation import check_hires, inspect_hires, valid_hires
 from hireledger.schemas import CATALOGS, HIRES, INTEGER_FIELDS, STORED
+from hireledger.session import materialize
 
 _BY_SEQ = ["seq"]
 
@@ -111,12 +112,22 @@ def existing_id_conflicts(
     )
 
 
+def _sole_claims(feed: DataFrame) -> DataFrame:
+    """The ``seq`` of each record whose id no other record holds, valid or not."""
+    alone = "min(seq) = max(seq) AND every(seq IS NOT NULL) AS alone"
+    claims = feed.groupBy(integer_value("id")).agg(F.expr("min(seq) AS seq"), F.expr(alone))
+    # These are most of the feed, far more than Spark estimates, so it must not broadcast them.
+    return claims.where("alone").select("seq").hint("merge")
+
+
 def repeated_feed_ids(feed: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Ids that several valid records claim: who came first, and in how many versions."""
     valid = valid_hires(feed, departments, jobs).select("seq", "id", "batch_id", details("version"))
-    # Most ids have one record. Dropping them first spares them the costly distinct counts.
+    # Most ids have one record. Those are dropped where copies are merged, already partitioned by
+    # seq, which spares their text a second shuffle and the costly distinct counts.
+    contested = materialize(once_per(valid, "seq").join(_sole_claims(feed), "seq", "left_anti"))
     return (
-        join_group_totals(once_per(valid, "seq"), ["id"], spread="seq")
+        join_group_totals(contested, ["id"], spread="seq")
         .groupBy("id")
         .agg(
             F.expr("min(seq) AS first_seq"),
