@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.operators.skew import BROADCAST_ROWS
@@ -24,6 +24,14 @@ def _covering(ranges: list[tuple[int, int]]) -> str:
     return " OR ".join(f"id >= {low}L AND id <= {high}L" for low, high in bounds)
 
 
+def id_ranges(rows: DataFrame) -> Column:
+    """A filter that every ``id`` of ``rows`` passes: a few ranges, measured by one scan."""
+    bounds = F.min("id").alias("low"), F.max("id").alias("high")
+    classes = rows.where("id IS NOT NULL").groupBy(F.expr(_MAGNITUDE)).agg(*bounds).collect()
+    ranges = sorted((row.low, row.high) for row in classes)
+    return F.expr(_covering(ranges)) if ranges else F.lit(False)
+
+
 def ids_at_stake(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored ids that the ``id`` column of ``incoming`` must be checked against.
 

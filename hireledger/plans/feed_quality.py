@@ -20,7 +20,7 @@ from hireledger.functions.datetimes import (
 )
 from hireledger.functions.rules import with_computed
 from hireledger.functions.text import integer_value, is_blank
-from hireledger.operators.admission import admit, first_claims
+from hireledger.operators.admission import admit, first_claims, id_ranges
 from hireledger.operators.changes import details, differing
 from hireledger.operators.frames import once_per, sums, union_all
 from hireledger.operators.skew import join_group_totals, join_lookup
@@ -103,10 +103,17 @@ def unknown_references(feed: DataFrame, departments: DataFrame, jobs: DataFrame)
 def existing_id_conflicts(
     feed: DataFrame, departments: DataFrame, jobs: DataFrame, stored: DataFrame
 ) -> DataFrame:
-    """Valid records whose id is stored: a ``resend`` if they equal the row, else a ``conflict``."""
-    valid = valid_hires(feed, departments, jobs)
+    """Valid records whose id is stored: a ``resend`` if they equal the row, else a ``conflict``.
+
+    The ids of both sides are measured first. A row outside the other side's ranges has no match
+    and is not shuffled. Where ids ascend, that spares the feed's new hires and the old stored ones.
+    """
+    maybe_stored = id_ranges(stored)
+    maybe_sent = id_ranges(feed_ids(feed).where(maybe_stored))
+    valid = valid_hires(feed, departments, jobs).where(maybe_stored)
     sent = once_per(valid.select("seq", "id", details("sent")), "seq")
-    compared = join_lookup(sent, stored.select("id", details("kept")), ["id"], spread="seq")
+    nearby = stored.select(*HIRES.columns).where(maybe_sent)
+    compared = join_lookup(sent, nearby, ["id"], spread="seq").select("*", details("kept"))
     return compared.select("seq", "id", differing("sent", "kept").alias("differing")).selectExpr(
         "seq", "id", "IF(differing = '', 'resend', 'conflict') AS kind", "differing"
     )

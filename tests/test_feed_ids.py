@@ -1,14 +1,14 @@
-"""Ids that the feed repeats. All people and records here are made up for the tests."""
+"""Feed ids that are repeated or already stored. All records are made up for the tests."""
 
 from collections import Counter
 
 import pytest
 
-from hireledger import DEPARTMENTS, JOBS
+from hireledger import DEPARTMENTS, HIRES, JOBS
 from hireledger.plans import feed_quality
 from hireledger.sources.dataset import FEED
 from tests.helpers import bag, frame, settings, shuffled
-from tests.hostile import START
+from tests.hostile import HIGHEST, LOWEST, START
 
 DAY = "2021-01-05"
 ONLY_CATALOGS_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": 1000}
@@ -57,3 +57,47 @@ def test_only_distinct_valid_records_repeat_an_id(spark, catalogs):
     expected = Counter([(2, 2, 3, 2, 2), (4, 12, 2, 1, 1)])
     assert bag(feed_quality.repeated_feed_ids(feed, *catalogs)) == expected
     assert feed_quality.repeated_feed_ids(_feed(spark, []), *catalogs).isEmpty()
+
+
+def test_rows_outside_the_other_sides_id_ranges_are_not_shuffled(spark, catalogs):
+    stored = _long_feed(spark, 20_000, "seq").selectExpr(
+        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in HIRES.types.items())
+    )
+    feed = _long_feed(spark, 20_000, "seq + 19900")
+
+    def conflicts():
+        return feed_quality.existing_id_conflicts(feed, *catalogs, stored)
+
+    with settings(spark, ONLY_CATALOGS_BROADCAST):
+        assert conflicts().count() == 100
+        assert shuffled(spark, conflicts)["rows"] < 1000
+
+
+def test_conflicts_are_found_for_ids_of_every_size(spark, catalogs):
+    ids = [LOWEST, 0, HIGHEST, *(sign * 3**power for sign in (-1, 1) for power in range(40))]
+    stored = frame(spark, HIRES, [(id_, "Ana", DAY, 1, 1) for id_ in ids[:-5]])
+    records = [(seq, 1, f" {id_:+_}", "Bo") for seq, id_ in enumerate(ids) if seq % 7 != 6]
+    expected = Counter((seq, ids[seq], "conflict", "name") for seq, *_ in records[:-5])
+    found = feed_quality.existing_id_conflicts(_feed(spark, records), *catalogs, stored)
+    assert bag(found) == expected
+
+
+def test_conflicts_of_null_empty_and_repeated_rows(spark, catalogs):
+    names = [(1, "Ana"), (1, "ana"), (2, None), (3, ""), (None, "Di")]
+    hires = [(id_, name, DAY, 1, 1) for id_, name in names]
+    valid = [(1, 1, "1", "Ana"), (1, 1, "1", "Ana"), (2, 1, "02", "Bo"), (None, None, "3", "Cy")]
+    invalid = [(3, 1, None, "Di"), (4, 1, "", "Di"), (5, 1, "3", ""), (6, 1, "2", None)]
+
+    def conflicts(records, stored):
+        feed, table = _feed(spark, records), frame(spark, HIRES, stored)
+        return bag(feed_quality.existing_id_conflicts(feed, *catalogs, table))
+
+    assert conflicts(valid + invalid, hires) == Counter(
+        [
+            (1, 1, "resend", ""),
+            (1, 1, "conflict", "name"),
+            (2, 2, "resend", ""),
+            (None, 3, "conflict", "name"),
+        ]
+    )
+    assert not conflicts(valid, []) and not conflicts([], hires)
